@@ -1,0 +1,22 @@
+"""Submitting independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run the actions at once, wait for all of them, and raise the first failure.
+
+    Small tables then share the cluster with large ones instead of queueing behind them. Each
+    action inherits the caller's job group, so stopping a stream cancels its writes too.
+    """
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
+        futures = [pool.submit(action) for action in inheriting]
+    return [future.result() for future in futures]

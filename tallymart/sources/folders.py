@@ -1,0 +1,54 @@
+"""Folder listings through Hadoop, so that every path Spark can read works: local, HDFS, S3."""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A path on the session's file system."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self._file_system.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead of a folder."""
+        return self._file_system.isFile(self._path)
+
+    def create(self) -> None:
+        """Make the folder and its parents where missing."""
+        self._file_system.mkdirs(self._path)
+
+    def create_temporary(self) -> None:
+        """Make a folder that did not exist before and is removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        self._file_system.deleteOnExit(self._path)
+
+    def names(self) -> list[str]:
+        """The names of the folder's direct children; none if it is missing."""
+        if not self.exists():
+            return []
+        return [child.getPath().getName() for child in self._file_system.listStatus(self._path)]
+
+    def mark(self, name: str) -> None:
+        """Leave an empty file of this name in the folder, unless there is one."""
+        self._file_system.createNewFile((self / name)._path)

@@ -1,0 +1,51 @@
+"""Running a stream from its checkpoint."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from tallymart.operators.messages import decode_lines, sales_messages
+from tallymart.operators.skew import spread
+from tallymart.operators.star import accepted_messages
+
+BatchHandler = Callable[[DataFrame, int], None]
+
+
+@dataclass(frozen=True)
+class StreamRun:
+    """Where a stream keeps its restart state, and for how long it runs.
+
+    By default it takes in what has arrived and stops, which suits a scheduler. With ``every``,
+    such as ``"30 seconds"``, it keeps running.
+    """
+
+    checkpoint: str
+    every: str | None = None
+
+    def until_done(self, writer: DataStreamWriter) -> None:
+        """Start the writer and wait. A failed batch is raised here, and the next run repeats it."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
+        """Hand every batch and its number to ``handle``, which must tolerate a repeat."""
+        self.until_done(stream.writeStream.outputMode(mode).foreachBatch(handle))
+
+    def each_decoded_batch(self, records: DataFrame, handle: BatchHandler) -> None:
+        """``each_batch`` over the topic's sales messages, decoded but not yet checked."""
+        self.each_batch(
+            sales_messages(records),
+            lambda batch, batch_id: handle(decode_lines(spread(batch, "msg_offset")), batch_id),
+        )
+
+    def each_accepted_batch(self, records: DataFrame, handle: BatchHandler) -> None:
+        """``each_batch`` over the sales lines that have all of the star's keys."""
+        self.each_decoded_batch(
+            records, lambda decoded, batch_id: handle(accepted_messages(decoded), batch_id)
+        )
