@@ -22,22 +22,23 @@ def buying_habits(log: DataFrame) -> DataFrame:
     )
 
 
-def _standardised_point(customers: DataFrame) -> Column:
-    """The logarithms of the habits, each scaled to mean 0 and variance 1 over all customers."""
+def _standardised_axes(customers: DataFrame) -> list[Column]:
+    """The logarithms of the habits that vary, each scaled to mean 0 and variance 1."""
     logs = [F.log(name) for name in _HABITS]
-    moments = customers.agg(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    axes = [
-        (log - mean) / spread if spread > _CONSTANT_BELOW else F.lit(0.0)
-        for log, (mean, spread) in zip(logs, moments, strict=True)
+    moments = [F.struct(F.avg(log), F.zeroifnull(F.stddev_pop(log))) for log in logs]
+    return [
+        (log - mean) / spread
+        for log, (mean, spread) in zip(logs, customers.agg(*moments).first(), strict=True)
+        if spread > _CONSTANT_BELOW
     ]
-    return array_to_vector(F.array(*axes))
 
 
 def customer_segments(log: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """``buying_habits`` with a k-means ``segment``, counted from 0."""
     customers = materialize(buying_habits(log))
-    if customers.isEmpty():
+    axes = _standardised_axes(customers)
+    if not axes:
         return customers.withColumn("segment", F.lit(0))
-    points = customers.withColumn("features", _standardised_point(customers))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    points = customers.withColumn("features", array_to_vector(F.array(*axes)))
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -31,7 +31,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with the given schema."""
-    return spark.range(0).select().to(schema).limit(0)
+    columns = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
+    return spark.range(0).select(*columns).limit(0)
 
 
 def valid_rows(rows: DataFrame, schema: StructType) -> DataFrame:

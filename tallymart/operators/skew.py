@@ -1,13 +1,17 @@
 """Keeping every task busy when keys or input files are uneven."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot if it may hold more than this share of the rows, so at most 500 keys are.
-HOT_SHARE = 0.002
+# Hot keys are found in a sample. It decides only how even a join's tasks are, never its result.
+SAMPLE_FRACTION = 0.01
+MAX_HOT_KEYS = 500
+# Pieces are hashed to tasks at random, so tasks come out even only if each gets many.
+_PIECES_PER_TASK = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -36,10 +40,10 @@ class Lookup:
 
     A table within Spark's broadcast limit is joined as it is: the rows do not move, so skew
     does not matter. Beyond the limit, one pass finds the hot keys; their rows are salted over
-    all tasks and only their table rows are repeated. The pass is shared by all joins of one
+    many tasks and only their table rows are repeated. The pass is shared by all joins of one
     ``Lookup``. The salt is a hash of the row, so a task that is run again sends each row to
     the same place. Rows that are equal throughout share a salt and are left to Spark's adaptive
-    skew join.
+    skew join. The keys must have the same types on both sides.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -47,21 +51,26 @@ class Lookup:
         self._keys = list(keys)
 
     @cached_property
-    def _is_hot(self) -> Column:
+    def _salts(self) -> Column:
+        """How many ways each key is split: in proportion to its share of a sample of the rows."""
         key_hash = F.xxhash64(*self._keys)
-        hashes = self._rows.select(key_hash.alias("key_hash"))
-        frequent = hashes.freqItems(["key_hash"], HOT_SHARE).first()[0]
-        return key_hash.isin(frequent)
+        sample = self._rows.select(key_hash.alias("key")).sample(SAMPLE_FRACTION, seed=0)
+        counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
+        hottest = dict(counts.take(MAX_HOT_KEYS + 1))
+        pieces = _PIECES_PER_TASK * shuffle_partitions(self._rows.sparkSession)
+        piece = max(hottest.pop(None, 0) / pieces, 1)
+        salts = {key: math.ceil(count / piece) for key, count in hottest.items() if count > piece}
+        if not salts:
+            return F.lit(1)
+        by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+        return F.when(key_hash.isin(*salts), by_hash[key_hash]).otherwise(1)
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join of the rows with ``table``."""
         if _spark_will_broadcast(table):
             return self._rows.join(table, self._keys, how)
-        salts = shuffle_partitions(table.sparkSession)
-        row_salt = F.pmod(F.hash(*self._rows.columns), F.lit(salts))
-        last_salt = F.when(self._is_hot, salts - 1).otherwise(0)
-        salted = self._rows.withColumn("_salt", F.when(self._is_hot, row_salt).otherwise(0))
-        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        salted = self._rows.withColumn("_salt", F.pmod(F.hash(*self._rows.columns), self._salts))
+        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.load import load_warehouse
-from tallymart.schemas import ORDER_LINE
+from tallymart.schemas import CHANGE_EVENT, ORDER_LINE
 from tallymart.sources.files import stream_files
 from tallymart.sources.log import TransactionLog
 from tallymart.sources.staging import Staging
@@ -22,7 +22,7 @@ from tallymart.sources.stores import CatalogStore, ConnectorStore, FolderStore,
 from tallymart.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.progress import ProgressLog
-from tallymart.streaming.publish import publish_log
+from tallymart.streaming.publish import archive_topic, publish_changes, publish_log
 from tallymart.streaming.run import StreamRun
 from tallymart.streaming.star import stage_sales_topic
 
@@ -119,6 +119,15 @@ class Mart:
         if self.publish:
             publish_log(self.log, self.topic, self._run("publish"))
 
+    def publish_changes(self, feed_path: str, every: str | None = None) -> None:
+        """Feed the topic from files of change events, for lines that are captured elsewhere."""
+        events = stream_files(self.spark, feed_path, CHANGE_EVENT)
+        publish_changes(events, self.topic, self._run("publish_changes", every))
+
+    def archive(self, every: str | None = None) -> None:
+        """Copy the topic's new records to the archive."""
+        archive_topic(self.topic.stream(), f"{self.home}/archive", self._run("archive", every))
+
     def stage(self, every: str | None = None) -> None:
         """Take the topic's new messages into staging; with ``every``, keep doing so."""
         progress = self.progress if self.log_progress else None

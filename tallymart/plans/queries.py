@@ -1,6 +1,8 @@
 """Each whole job, run on the tables of a data folder.
 
-Every call works in a new scratch folder and returns what it then reads back.
+A job keeps its tables and restart state in the folder ``home`` and returns what it reads back
+from there. Called again with the same ``home``, it resumes; without one, it starts afresh in a
+scratch folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,18 +37,18 @@ def _run_chain(mart: Mart, data_dir: str) -> DataFrame:
     return mart.warehouse.read(INVOICES)
 
 
-def capture_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_orders(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The lines that the new orders append to the transaction log."""
-    log = Mart.at(spark, scratch_folder(spark)).log
+    log = Mart.at(spark, home or scratch_folder(spark)).log
     log.ensure(read_table(spark, data_dir, "transaction_log"))
     orders = read_table(spark, data_dir, "order_lines")
     return capture.capture_orders(orders, _catalogs(spark, data_dir), log, batch_id=0)
 
 
-def encode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_change_records(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The whole log written as topic records: each message beside the fields that it holds."""
     records = messages.encode_change_records(read_table(spark, data_dir, "transaction_log"))
-    written = rewrite(records, f"{scratch_folder(spark)}/topic")
+    written = rewrite(records, f"{home or scratch_folder(spark)}/replayed_log")
     return messages.parse_transactions(written).select(
         F.col("msg_offset").alias("line_seq"),
         "topic",
@@ -55,17 +57,17 @@ def encode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_star_schema(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """All seven staging tables, rebuilt from the log."""
-    mart = Mart.at(spark, scratch_folder(spark))
+    mart = Mart.at(spark, home or scratch_folder(spark))
     log = read_table(spark, data_dir, "transaction_log")
     backfill.backfill_star_schema(log, mart.staging, mart.rejects_path("backfill"))
     return stack(mart.staging.read_all(), STAGING_ROW)
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """All seven warehouse tables, loaded from the exported staging tables."""
-    mart = Mart.at(spark, scratch_folder(spark))
+    mart = Mart.at(spark, home or scratch_folder(spark))
     load.load_warehouse(StagingExport(spark, data_dir), mart.warehouse, mart.rejects_path("load"))
     return stack(mart.warehouse.read_all(), WAREHOUSE_ROW)
 
@@ -78,9 +80,9 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(mart.warehouse.read_all(), WAREHOUSE_ROW)
 
 
-def orders_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_to_warehouse(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The warehouse's invoices after the log and the new orders have gone down the whole chain."""
-    return _run_chain(Mart.at(spark, scratch_folder(spark)), data_dir)
+    return _run_chain(Mart.at(spark, home or scratch_folder(spark)), data_dir)
 
 
 def external_store_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,27 +102,31 @@ def external_store_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_chain(Mart.at(spark, home, **stand_ins), data_dir)
 
 
-def merge_inventory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_inventory_totals(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """The staged daily product totals with the log's units merged in."""
-    totals = InventoryTotals(spark, scratch_folder(spark))
+    totals = InventoryTotals(spark, f"{home or scratch_folder(spark)}/inventory_totals")
     totals.ensure(read_table(spark, data_dir, "staged_inventory"))
     totals.merge(read_table(spark, data_dir, "transaction_log"), batch_id=0)
     return totals.read()
 
 
-def dedupe_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_log_lines(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The log without the lines that retries inserted again."""
     log = read_table(spark, data_dir, "transaction_log")
-    return write_clean_log(log, f"{scratch_folder(spark)}/clean_log")
+    return write_clean_log(log, f"{home or scratch_folder(spark)}/clean_log")
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_history(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Every version of each customer's name, credit limit and location."""
     log = read_table(spark, data_dir, "transaction_log")
-    return write_customer_history(log, f"{scratch_folder(spark)}/customer_history")
+    return write_customer_history(log, f"{home or scratch_folder(spark)}/customer_history")
 
 
-def export_invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_invoice_documents(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Every invoice with its nested lines, as read back from the JSON export."""
     log = read_table(spark, data_dir, "transaction_log")
-    return billing.export_invoice_documents(log, f"{scratch_folder(spark)}/invoices")
+    return billing.export_invoice_documents(log, f"{home or scratch_folder(spark)}/invoices")

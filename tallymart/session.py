@@ -1,0 +1,25 @@
+"""The Spark session of the command line. The library itself runs on any session it is given."""
+
+from pyspark import SparkConf, SparkContext
+from pyspark.sql import SparkSession
+
+# Applied only where neither spark-submit nor the cluster's defaults have a value.
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split skewed join partitions even where that costs a later stage its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Running totals never expire, so their state must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def open_session() -> SparkSession:
+    """The session that is already running, or a new one with the mart's defaults."""
+    running = SparkSession.getActiveSession()
+    if running:
+        return running
+    configured = SparkContext.getOrCreate(SparkConf().setAppName("tallymart")).getConf()
+    unset = {key: value for key, value in DEFAULTS.items() if not configured.contains(key)}
+    return SparkSession.builder.config(map=unset).getOrCreate()

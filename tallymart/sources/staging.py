@@ -103,5 +103,9 @@ class Staging:
         """Rewrite each table that has gathered ``min_batches`` to one stored row per key."""
         self._for_each_table(lambda table: self.stored(table).compact(min_batches))
 
+    def superseded(self) -> list[str]:
+        """The folders that compaction or a backfill has made unnecessary."""
+        return [path for table in self.tables for path in self.stored(table).superseded()]
+
     def _for_each_table(self, action: Callable[[StarTable], object]) -> list:
         return run_together(self.store.spark, [partial(action, table) for table in self.tables])

@@ -62,5 +62,9 @@ class UpsertTable:
     def compact(self, min_batches: int = 1) -> None:
         """Nothing piles up in a keyed store."""
 
+    def superseded(self) -> list[str]:
+        """Nothing is left behind in a keyed store."""
+        return []
+
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return conform(rows, self.schema).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint"))

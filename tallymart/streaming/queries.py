@@ -1,6 +1,8 @@
 """Each streaming job, run over the topic or change feed of a data folder until it has caught up.
 
-Every call works in a new scratch folder and returns what it then reads back.
+A job keeps its tables and restart state in the folder ``home`` and returns what it reads back
+from there. Called again with the same ``home``, it resumes; without one, it starts afresh in a
+scratch folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,24 +51,28 @@ def _accepted_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.accepted_messages(decode_lines(sales_messages(_topic(spark, data_dir).stream())))
 
 
-def _new_output(spark: SparkSession) -> tuple[str, StreamRun]:
-    home = scratch_folder(spark)
+def _workplace(spark: SparkSession, home: str | None = None) -> tuple[str, StreamRun]:
+    home = home or scratch_folder(spark)
     return f"{home}/output", StreamRun(f"{home}/checkpoint")
 
 
 def _keep_table(
-    spark: SparkSession, data_dir: str, table: star.StarTable, initial: StagingExport | None = None
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None,
+    table: star.StarTable,
+    initial: StagingExport | None = None,
 ) -> DataFrame:
-    output, run = _new_output(spark)
+    output, run = _workplace(spark, home)
     staging = Staging.at(spark, output, [table])
     staging.ensure(initial)
     stage_accepted_lines(_topic(spark, data_dir).stream(), staging, run)
     return staging.read(table)
 
 
-def read_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_change_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Subscribe to the sales topic and mirror it; key and value are shown in hexadecimal."""
-    output, run = _new_output(spark)
+    output, run = _workplace(spark, home)
     mirror = FolderTopic(spark, output)
     run.until_done(mirror.sink(sales_messages(_topic(spark, data_dir).stream())))
     return mirror.read().select(
@@ -74,77 +80,81 @@ def read_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_changes(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Publish the change feed to a topic and show the fields that its messages hold."""
-    output, run = _new_output(spark)
+    output, run = _workplace(spark, home)
     topic = FolderTopic(spark, output)
     publish.publish_changes(_feed(spark, data_dir), topic, run)
     written = parse_transactions(topic.read(publish.PUBLISHED_CHANGE))
     return written.select("topic", "lsn", *LINE.names)
 
 
-def archive_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_change_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Archive the sales topic and show the archived records as text."""
-    archive = publish.archive_topic(_topic(spark, data_dir).stream(), *_new_output(spark))
+    archive = publish.archive_topic(_topic(spark, data_dir).stream(), *_workplace(spark, home))
     size = F.length("msg_value").alias("value_bytes")
     return decode_key_value(archive).select(*_RECORD, "arrival_date", "key_text", "value_text", size)
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_messages(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """The sales messages that staging cannot take, with the reason and their text."""
-    output, run = _new_output(spark)
+    output, run = _workplace(spark, home)
     records = _topic(spark, data_dir).stream()
     _, rejects = quarantine(records, f"{output}/passed", f"{output}/rejects", run)
     raw_text = utf8_text(F.col("msg_value")).alias("raw_text")
     return rejects.select(*_RECORD, "reason", "null_columns", raw_text)
 
 
-def stream_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_schema(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """All seven staging tables as the sales topic fills them."""
-    output, run = _new_output(spark)
+    output, run = _workplace(spark, home)
     staging = Staging.at(spark, f"{output}/staging")
     stage_sales_topic(_topic(spark, data_dir), staging, f"{output}/rejects", run)
     return star.stack(staging.read_all(), star.STAGING_ROW)
 
 
-def stream_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_fact(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Running amount and weight per invoice, product and day."""
-    return _keep_table(spark, data_dir, star.SALES)
+    return _keep_table(spark, data_dir, home, star.SALES)
 
 
-def stream_invoice_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_invoice_dim(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Running amount per invoice, day and customer."""
-    return _keep_table(spark, data_dir, star.INVOICES)
+    return _keep_table(spark, data_dir, home, star.INVOICES)
 
 
-def stream_logistics_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_logistics_dim(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Running weight per invoice, customer and location."""
-    return _keep_table(spark, data_dir, star.LOGISTICS)
+    return _keep_table(spark, data_dir, home, star.LOGISTICS)
 
 
-def stream_inventory_track(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inventory_track(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Running units sold per product and day."""
-    return _keep_table(spark, data_dir, star.INVENTORY)
+    return _keep_table(spark, data_dir, home, star.INVENTORY)
 
 
-def stream_time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_time_dim(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """A calendar row per order date, with the time of its last line."""
-    return _keep_table(spark, data_dir, star.TIME)
+    return _keep_table(spark, data_dir, home, star.TIME)
 
 
-def stream_customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_dim(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The staged customers, upserted with each customer's last line."""
-    return _keep_table(spark, data_dir, star.CUSTOMER, StagingExport(spark, data_dir))
+    return _keep_table(spark, data_dir, home, star.CUSTOMER, StagingExport(spark, data_dir))
 
 
-def stream_product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_product_dim(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each product's name and unit weight as on its last line."""
-    return _keep_table(spark, data_dir, star.PRODUCTS)
+    return _keep_table(spark, data_dir, home, star.PRODUCTS)
 
 
 def compact_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two periods of the topic, compact, stage the third, and total each table."""
-    output, run = _new_output(spark)
+    output, run = _workplace(spark)
     topic, staging = FolderTopic(spark, f"{output}/topic"), Staging.at(spark, f"{output}/staging")
     for _ in topic.replay(_topic(spark, data_dir).read(), periods=3):
         stage_sales_topic(topic, staging, f"{output}/rejects", run)
@@ -165,7 +175,7 @@ def compact_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging stream's progress when it starts two periods behind and restarts for a third."""
-    output, run = _new_output(spark)
+    output, run = _workplace(spark)
     topic, staging = FolderTopic(spark, f"{output}/topic"), Staging.at(spark, f"{output}/staging")
     arrivals = topic.replay(_topic(spark, data_dir).read(), periods=3)
     next(arrivals)
@@ -177,68 +187,70 @@ def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.read()
 
 
-def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_totals(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The star's four totals, kept in the state store and upserted as they change."""
     totals = running_totals(_accepted_stream(spark, data_dir))
-    return sinks.sink_updates(totals, TOTAL_KEYS, *_new_output(spark))
+    return sinks.sink_updates(totals, TOTAL_KEYS, *_workplace(spark, home))
 
 
-def sink_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_snapshot(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Units sold per product and day, written in full after every batch."""
     totals = star.INVENTORY.of(_accepted_stream(spark, data_dir))
-    return sinks.sink_snapshot(totals, *_new_output(spark))
+    return sinks.sink_snapshot(totals, *_workplace(spark, home))
 
 
-def sink_keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_keyed_rows(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each customer's last line on the topic, with the record that it came from."""
     rows = _accepted_stream(spark, data_dir).select(*star.CUSTOMER.columns, *_RECORD)
-    return sinks.sink_keyed_rows(rows, star.CUSTOMER.keys, ARRIVAL.names, *_new_output(spark))
+    return sinks.sink_keyed_rows(rows, star.CUSTOMER.keys, ARRIVAL.names, *_workplace(spark, home))
 
 
-def cdc_merge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_merge_lines(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The current invoice lines after all inserts, updates and deletes of the change feed."""
-    return merge_lines(_feed(spark, data_dir), *_new_output(spark))
+    return merge_lines(_feed(spark, data_dir), *_workplace(spark, home))
 
 
-def cdc_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_net_sales(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Daily product totals net of the change feed's corrections."""
-    return keep_net_sales(_feed(spark, data_dir), *_new_output(spark))
+    return keep_net_sales(_feed(spark, data_dir), *_workplace(spark, home))
 
 
-def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_resends(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each distinct sales message once, with the main fields of its line."""
-    distinct = drop_resends(_topic(spark, data_dir).stream(), *_new_output(spark))
+    distinct = drop_resends(_topic(spark, data_dir).stream(), *_workplace(spark, home))
     fields = ("invoice_number", "product_code", "order_date", "quantity", "total_price")
     return decode_lines(distinct).select("value_sha256", "msg_partition", "msg_offset", *fields)
 
 
-def stream_capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capture_latency(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """How long each captured insert took to reach the topic."""
     records = _topic(spark, data_dir).stream()
-    return track_capture_latency(_feed(spark, data_dir), records, *_new_output(spark))
+    return track_capture_latency(_feed(spark, data_dir), records, *_workplace(spark, home))
 
 
-def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_sales(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Sales per local order hour and location."""
-    return keep_hourly_sales(_topic(spark, data_dir).stream(), *_new_output(spark))
+    return keep_hourly_sales(_topic(spark, data_dir).stream(), *_workplace(spark, home))
 
 
-def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_sessions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each customer's runs of orders with at most 30 minutes between them."""
-    return track_order_sessions(_topic(spark, data_dir).stream(), *_new_output(spark))
+    return track_order_sessions(_topic(spark, data_dir).stream(), *_workplace(spark, home))
 
 
-def stream_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_check(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Lines of unknown products, without a price, or more than 10% off the list price."""
     catalog = read_table(spark, data_dir, "product_catalog")
-    return check_prices(_topic(spark, data_dir).stream(), catalog, *_new_output(spark))
+    return check_prices(_topic(spark, data_dir).stream(), catalog, *_workplace(spark, home))
 
 
-def stream_credit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_credit_alerts(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The line with which a customer first passed their credit limit in each month."""
-    return keep_credit_alerts(_topic(spark, data_dir).stream(), *_new_output(spark))
+    return keep_credit_alerts(_topic(spark, data_dir).stream(), *_workplace(spark, home))
 
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The customers and products on at least 1% of the topic's lines."""
-    return track_heavy_hitters(_topic(spark, data_dir).stream(), *_new_output(spark))
+    return track_heavy_hitters(_topic(spark, data_dir).stream(), *_workplace(spark, home))

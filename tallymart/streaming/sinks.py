@@ -10,7 +10,19 @@ from pyspark.sql.types import LongType
 from tallymart.operators.keyed import latest_by_key
 from tallymart.schemas import layout, types_of
 from tallymart.sources.batch_table import BatchTable
-from tallymart.streaming.run import StreamRun
+from tallymart.streaming.run import BatchHandler, StreamRun
+
+
+def _each_stateful_batch(
+    totals: DataFrame, mode: str, table: BatchTable, write: BatchHandler, run: StreamRun
+) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.holds(batch_id):
+            # The table skips a repeated batch, but the state store advances only if it is computed.
+            batch.write.format("noop").mode("overwrite").save()
+        write(batch, batch_id)
+
+    run.each_batch(totals, handle, mode)
 
 
 def sink_snapshot(totals: DataFrame, path: str, run: StreamRun) -> DataFrame:
@@ -20,7 +32,7 @@ def sink_snapshot(totals: DataFrame, path: str, run: StreamRun) -> DataFrame:
     writes only what changed.
     """
     table = BatchTable(totals.sparkSession, path, layout(**types_of(totals.schema)))
-    run.each_batch(totals, table.replace, mode="complete")
+    _each_stateful_batch(totals, "complete", table, table.replace, run)
     return table.read()
 
 
@@ -33,7 +45,7 @@ def sink_updates(totals: DataFrame, keys: Sequence[str], path: str, run: StreamR
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table.append(changed.withColumn("revision", F.lit(batch_id)), batch_id)
 
-    run.each_batch(totals, upsert, mode="update")
+    _each_stateful_batch(totals, "update", table, upsert, run)
     return table.read().select(*totals.columns)
 
 
