@@ -17,5 +17,6 @@ def format_invoice_number(number: Column) -> Column:
 
 def decode_invoice_number(label: Column) -> Column:
     """The number of a label that is an optional prefix plus digits fitting a bigint, else null."""
-    digits = F.regexp_substr(label, F.lit(rf"(?<=^|^{LABEL_PREFIX})[0-9]++\z"))
-    return digits.try_cast("bigint")
+    after_prefix = F.substr(label, F.lit(len(LABEL_PREFIX) + 1))
+    digits = F.when(label.startswith(LABEL_PREFIX), after_prefix).otherwise(label)
+    return F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))

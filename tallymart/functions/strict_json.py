@@ -1,16 +1,13 @@
 """Expressions that make ``from_json`` strict about types and about the text around an object.
 
 Left alone, Spark's parser coerces: it reads ``"1.5"`` as money and ``true`` as a customer code,
-and it ignores whatever follows the closing brace. Two tools close that gap inside the JVM:
-
-* ``regular_object_pattern`` recognises the usual, well-typed message, on which the plain parser
-  is already right.
-* ``tokenize`` handles every other text. It rewrites each string and number into a *token*, a
-  string that still tells what it was: text follows a leading space, and a number's exact
-  spelling precedes a trailing one. ``token_value`` then accepts a token only for its own type.
+and it ignores whatever follows the closing brace. So before parsing, each string and number is
+rewritten into a *token*, a string that still tells what it was: text follows a leading space,
+and a number's exact spelling precedes a trailing one. A field then takes only tokens of its own
+type. Everything stays inside the JVM.
 """
 
-from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,20 +24,17 @@ from pyspark.sql.types import (
 
 from tallymart.schemas import layout
 
-# JSON values that are certain to fit a Spark type (decimals have 15 or more integer digits).
-_INTEGER = r"-?+(?:0|[1-9][0-9]{{0,{}}}+)"
+# JSON values that are certain to fit each Spark type; decimals must allow 15 integer digits.
+_UNESCAPED = r'[^"\\\x00-\x1f]*'
 _FITTING_VALUE = {
-    StringType: r'"[ !#-\[\]-\x{10FFFF}]*+'
-    r'(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[ !#-\[\]-\x{10FFFF}]*+)*+"',
-    IntegerType: _INTEGER.format(8),
-    LongType: _INTEGER.format(17),
-    DecimalType: _INTEGER.format(13) + r"(?:\.[0-9]{1,30}+)?+|-?+[1-9]\.[0-9]{1,30}+E-?+[0-9]",
+    StringType: rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"',
+    IntegerType: r"-?(?:[1-9][0-9]{0,8}|0)",
+    LongType: r"-?(?:[1-9][0-9]{0,17}|0)",
+    DecimalType: r"-?(?:[1-9][0-9]{0,13}|0)(?:\.[0-9]{1,30})?|-?[1-9]\.[0-9]{1,30}E-?[0-9]",
 }
 
-_STRING_OR_NUMBER = (
-    r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"?'
-    r"|(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
-)
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"?'
+_NUMBER = r"(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
 _MARK = " "
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -49,51 +43,65 @@ _PARSER_OPTIONS = {
 }
 
 
-def regular_object_pattern(schema: StructType) -> str:
-    """A pattern for compact JSON objects holding only declared fields, each null or well typed."""
-    names_by_value = defaultdict(list)
-    for field in schema:
-        names_by_value[_FITTING_VALUE[type(field.dataType)]].append(field.name)
-    member = "|".join(
-        f'(?:{"|".join(names)})":(?:{value}|null)' for value, names in names_by_value.items()
+def parse_object(text: Column, schema: StructType, usual_fields: Sequence[str]) -> Column:
+    """The text's top-level fields as a struct; null if the text is not exactly one JSON object.
+
+    A missing, mistyped or too large field is null on its own, and of a repeated name the last
+    value counts. Text takes strings and the digits of integers, integers take only integers,
+    and decimals take any number, rounded half up.
+
+    A compact, well-typed object of just the ``usual_fields``, in that order, leaves the parser
+    nothing to coerce. It skips the tokens, which halves its cost.
+    """
+
+    def typed(tokens: Column) -> Column:
+        fields = [_token_value(tokens[_MARK + f.name], f.dataType).alias(f.name) for f in schema]
+        return F.struct(*fields)
+
+    members = ",".join(
+        f'"{name}":(?:{_FITTING_VALUE[type(schema[name].dataType)]}|null)' for name in usual_fields
     )
-    return rf'^\{{(?:"(?:{member})(?:,(?=")|(?=\}})))*+\}}\z'
+    token_struct = layout(end=StringType(), **{_MARK + name: StringType() for name in schema.names})
+    is_usual = text.rlike(rf"^\{{{members}\}}\z")
+    return F.when(is_usual, F.from_json(text, schema)).otherwise(_read(text, token_struct, typed))
 
 
-def tokenize(text: Column, names: list[str] | None = None) -> Column:
-    """Parse text into tokens, for the fields named or for all; read it with ``object_tokens``.
+def object_shape(text: Column) -> Column:
+    """The ``names`` and JSON ``types`` of an object's top-level fields as written, else null."""
 
-    The text is parsed as the first element of an array whose second element is an end mark.
-    Only a text that is one whole JSON object leaves that mark in second place, and no text can
-    forge it, because all of its own names are marked as tokens.
-    """
-    if names is None:
-        element = MapType(StringType(), StringType())
-    else:
-        element = layout(end=StringType(), **{_MARK + name: StringType() for name in names})
-    marked = F.regexp_replace(text, _STRING_OR_NUMBER, f'"$2{_MARK}$1"')
-    framed = F.concat(F.lit('{"pair":['), marked, F.lit(',{"end":""}]}'))
-    return F.from_json(framed, layout(pair=ArrayType(element), fault=StringType()), _PARSER_OPTIONS)
+    def shape(tokens: Column) -> Column:
+        names = F.transform(F.map_keys(tokens), _token_text)
+        types = F.transform(F.map_values(tokens), _token_type)
+        return F.struct(names.alias("names"), types.alias("types"))
+
+    return _read(text, MapType(StringType(), StringType()), shape)
 
 
-def object_tokens(tokenized: Column) -> Column:
-    """The tokens of the object's top-level fields; null if the text was not exactly one object."""
-    pair = tokenized["pair"]
-    return F.when(tokenized["fault"].isNull() & F.get(pair, 1)["end"].isNotNull(), F.get(pair, 0))
+def _read(text: Column, tokens_as: DataType, use: Callable[[Column], Column]) -> Column:
+    """Apply ``use`` to the tokens of a text that is exactly one object.
+
+    The text is parsed as the first element of an array whose second element is an end mark.
+    Only one whole object leaves that mark in second place, and no text can forge it, because
+    all of its own names have become tokens.
+    """
 
+    def if_whole(parsed: Column) -> Column:
+        tokens, end_mark = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)["end"]
+        whole = parsed["fault"].isNull() & end_mark.isNotNull() & tokens.isNotNull()
+        return F.when(whole, use(tokens))
 
-def field_token(tokens: Column, name: str) -> Column:
-    """The token of one named field. Of a repeated name the last value counts."""
-    return tokens[_MARK + name]
+    marked = F.regexp_replace(text, f"(?s){_STRING}|{_NUMBER}", f'"$2{_MARK}$1"')
+    framed = F.concat(F.lit('{"pair":['), marked, F.lit(',{"end":""}]}'))
+    frame = layout(pair=ArrayType(tokens_as), fault=StringType())
+    # As a lambda's argument, the parse is evaluated once however many fields use it.
+    return F.transform(F.array(F.from_json(framed, frame, _PARSER_OPTIONS)), if_whole)[0]
 
 
-def token_text(token: Column) -> Column:
-    """The text of a token that was a JSON string, such as a field name."""
+def _token_text(token: Column) -> Column:
     return F.substr(token, F.lit(len(_MARK) + 1))
 
 
-def token_type(token: Column) -> Column:
-    """The JSON type that a token was written as."""
+def _token_type(token: Column) -> Column:
     return (
         F.when(token.isNull(), "null")
         .when(token.startswith(_MARK), "string")
@@ -104,17 +112,11 @@ def token_type(token: Column) -> Column:
     )
 
 
-def token_value(token: Column, kind: DataType) -> Column:
-    """The token as a value of ``kind``; null if it is mistyped or too large.
-
-    Text takes strings and the digits of integers, integers take only integers, and decimals
-    take any number, rounded half up.
-    """
+def _token_value(token: Column, kind: DataType) -> Column:
     is_string = token.startswith(_MARK)
     if isinstance(kind, StringType):
-        return F.when(is_string, token_text(token)).otherwise(
-            F.regexp_substr(token, F.lit(f"^-?[0-9]+(?={_MARK})"))
-        )
+        digits = F.regexp_substr(token, F.lit(f"^-?[0-9]+(?={_MARK})"))
+        return F.when(is_string, _token_text(token)).otherwise(digits)
     number = F.when(~is_string, token)
     if isinstance(kind, DecimalType):
         # Scaling a number such as 1e-99999999 exactly would stall the task.

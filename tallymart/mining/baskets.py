@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.nulls import all_present
 from tallymart.operators.messages import with_invoice_numbers
-from tallymart.operators.skew import lookup
+from tallymart.operators.skew import attach, lookup
 from tallymart.sources.scratch import materialize
 
 BASKET = ("invoice_number", "crm", "order_date")
@@ -84,8 +84,11 @@ def pair_affinity(log: DataFrame, min_baskets: int = 3) -> DataFrame:
         .agg(F.count("*").alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)
     )
-    pairs = lookup(materialize(pairs), supports.toDF("product_a", "baskets_a"), ["product_a"])
-    pairs = lookup(pairs, supports.toDF("product_b", "baskets_b"), ["product_b"])
+    pairs = attach(
+        materialize(pairs),
+        product_a=supports.toDF("product_a", "baskets_a"),
+        product_b=supports.toDF("product_b", "baskets_b"),
+    )
     both, with_a = F.col("pair_baskets").cast("double"), F.col("baskets_a").cast("double")
     return pairs.select(
         "product_a",

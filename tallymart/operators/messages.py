@@ -1,9 +1,10 @@
 """Invoice lines to JSON messages and back. Everything here works on tables and on streams."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions import strict_json
 from tallymart.functions.clock import (
     calendar_parts,
     decode_order_date,
@@ -12,7 +13,9 @@ from tallymart.functions.clock import (
     valid_time,
 )
 from tallymart.functions.labels import decode_invoice_number
+from tallymart.functions.strict_json import parse_object
 from tallymart.functions.text import utf8_text
+from tallymart.operators.once import with_column_once
 from tallymart.schemas import LINE, SALES_TOPIC, WIRE_LINE
 
 _SET_BY_SENDER = 0
@@ -30,14 +33,10 @@ def decode_key_value(records: DataFrame) -> DataFrame:
     )
 
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that Spark evaluates them once per row.
-
-    The optimizer copies an ordinary column's expression into every filter that mentions it,
-    which would parse a message once per key column. It leaves a generator's output alone.
-    """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+@cache
+def _wire_line() -> Column:
+    """Built once, because it is a large expression and every batch of a stream needs it."""
+    return parse_object(F.col("_text"), WIRE_LINE, usual_fields=LINE.names)
 
 
 def parse_transactions(records: DataFrame) -> DataFrame:
@@ -46,26 +45,9 @@ def parse_transactions(records: DataFrame) -> DataFrame:
     No record is dropped. A value that is not one JSON object gives nulls throughout; a missing,
     mistyped or too large field is null on its own.
     """
-    text, regular = F.col("_text"), F.col("_regular")
-    texts = records.withColumn("_text", utf8_text(F.col("msg_value"))).withColumn(
-        "_regular", text.rlike(strict_json.regular_object_pattern(WIRE_LINE))
-    )
-    parsed = compute_once(
-        texts,
-        _typed=F.from_json(F.when(regular, text), WIRE_LINE),
-        _tokenized=strict_json.tokenize(F.when(~regular, text), WIRE_LINE.names),
-    )
-    parsed = compute_once(parsed, _tokens=strict_json.object_tokens(F.col("_tokenized")))
-    typed, tokens = F.col("_typed"), F.col("_tokens")
-    fields = [
-        F.coalesce(
-            typed[field.name],
-            strict_json.token_value(strict_json.field_token(tokens, field.name), field.dataType),
-        ).alias(field.name)
-        for field in WIRE_LINE
-    ]
-    is_object = typed.isNotNull() | tokens.isNotNull()
-    return parsed.select(*records.columns, *fields, is_object.alias("is_object"))
+    texts = records.withColumn("_text", utf8_text(F.col("msg_value")))
+    parsed = with_column_once(texts, "_line", _wire_line())
+    return parsed.select(*records.columns, "_line.*", F.isnotnull("_line").alias("is_object"))
 
 
 def with_invoice_numbers(lines: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ size instead, evaluates the window inside each slice, and hands the few groups t
 the summary of their other slices.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
+from tallymart.operators.once import with_column_once
 from tallymart.operators.skew import shuffle_partitions
 
 ROWS_PER_SLICE = 2_000_000
@@ -90,74 +90,66 @@ def ordered_scan(
     to four times, mostly for a few columns, so materialize it first if it is costly to compute.
     """
     sort_key = F.struct(*by, *order_by)
-    cuts, cut_count = _cut_points(rows.select(sort_key.alias("key")))
-    sliced = rows.withColumns(
-        {"_slice": _cuts_below(sort_key, cuts, cut_count), "_group": _group_of(sort_key, by)}
+    cuts = _Cuts.sampled(rows.select(sort_key.alias("key")), by)
+    grouped = rows.withColumn("_group", _group_of(sort_key, by))
+
+    in_slice = Window.partitionBy("_slice", *by).orderBy(*order_by)
+    inside = cuts.with_slice(grouped, sort_key).withColumns(
+        {name: m.over(m.value, in_slice) for name, m in measures.items()}
+    )
+
+    position, over_slices = F.struct(*order_by), Window.partitionBy("_group").orderBy("_slice")
+    carried = (
+        cuts.with_slice(grouped.where(F.xxhash64("_group").isin(cuts.group_hashes)), sort_key)
+        .groupBy("_slice", "_group")
+        .agg(*[m.summarise(m.value, position).alias(f"_{name}") for name, m in measures.items()])
+        .withColumns({f"_{n}": m.over(F.col(f"_{n}"), over_slices) for n, m in measures.items()})
     )
-    window = Window.partitionBy("_slice", *by).orderBy(*order_by)
-    inside = sliced.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
-    carried = _carried_values(sliced, by, order_by, cuts, measures)
-    # At most two groups per slice cross a cut, so this broadcasts at most 2 * MAX_SLICES rows.
+    # A group with k cuts spans at most k + 1 slices, so this is at most 2 * MAX_SLICES rows.
     return inside.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
         *rows.columns,
         *[m.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, m in measures.items()],
     )
 
 
-def _cut_points(keys: DataFrame) -> tuple[Column, int]:
-    """A constant, sorted array of sampled keys that cuts the rows evenly, and its length.
-
-    The sample decides only how even the slices are; any cuts give the same result.
-    """
-    total = keys.count()
-    wanted = max(_SLICES_PER_TASK * shuffle_partitions(keys.sparkSession), total / ROWS_PER_SLICE)
-    slices = min(math.ceil(wanted), MAX_SLICES)
-    sample = keys.sample(min(1.0, slices * _SAMPLE_PER_SLICE / max(total, 1)), seed=0)
-    in_order = F.sort_array(F.collect_list("key"))
-    stride = F.floor(F.count("*") / slices) + 1
-    picked = F.filter("keys", lambda _, index: (index + 1) % F.col("stride") == 0)
-    text, count = (
-        sample.agg(in_order.alias("keys"), stride.alias("stride"))
-        .select(F.to_json(picked, _EXACT_TIMESTAMPS), F.size(picked))
-        .first()
-    )
-    cuts = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), _EXACT_TIMESTAMPS)
-    return F.sort_array(cuts), count
-
-
-def _cuts_below(key: Column, cuts: Column, count: int) -> Column:
-    """How many cuts lie below the key, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(max(count.bit_length(), 1)))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(
-            F.try_element_at(cuts, below + step) < key, below + step
-        ).otherwise(below),
-    )
-
-
 def _group_of(key: Column, by: Sequence[str]) -> Column:
     """The group of a sort key as one struct, in which nulls compare as equal."""
     return F.struct(F.lit(True).alias("_any"), *[key[name].alias(name) for name in by])
 
 
-def _carried_values(
-    sliced: DataFrame,
-    by: Sequence[str],
-    order_by: Sequence[str],
-    cuts: Column,
-    measures: dict[str, Measure],
-) -> DataFrame:
-    """For the groups at either end of each slice, what their other slices contribute."""
-    lower, upper = (_group_of(F.get(cuts, F.col("_slice") + shift), by) for shift in (-1, 0))
-    position = F.struct(*order_by)
-    summaries = (
-        sliced.where(F.col("_group").isin(lower, upper))
-        .groupBy("_slice", "_group")
-        .agg(*[m.summarise(m.value, position).alias(f"_{name}") for name, m in measures.items()])
-    )
-    window = Window.partitionBy("_group").orderBy("_slice")
-    return summaries.withColumns(
-        {f"_{name}": m.over(F.col(f"_{name}"), window) for name, m in measures.items()}
-    )
+@dataclass(frozen=True)
+class _Cuts:
+    """Fewer than ``MAX_SLICES`` sort keys, ascending and as JSON, and the groups they fall in."""
+
+    key_type: DataType
+    keys: list[str]
+    group_hashes: set[int]
+
+    @classmethod
+    def sampled(cls, keys: DataFrame, by: Sequence[str]) -> "_Cuts":
+        """Cuts that make even slices. Any others would give the same result, only more slowly."""
+        total, tasks = keys.count(), shuffle_partitions(keys.sparkSession)
+        slices = min(max(_SLICES_PER_TASK * tasks, total // ROWS_PER_SLICE), MAX_SLICES)
+        sample = keys.sample(min(1.0, slices * _SAMPLE_PER_SLICE / max(total, 1)), seed=0).agg(
+            F.sort_array(F.collect_list("key")).alias("keys"),
+            (F.floor(F.count("*") / slices) + 1).alias("stride"),
+        )
+        picked = F.filter("keys", lambda _, index: (index + 1) % F.col("stride") == 0)
+        key_type, text = keys.schema["key"].dataType, F.to_json("key", _EXACT_TIMESTAMPS)
+        group_hash = F.xxhash64(_group_of(F.from_json(text, key_type, _EXACT_TIMESTAMPS), by))
+        cuts = sample.select(F.explode(picked).alias("key")).select(text, group_hash).take(slices)
+        return cls(key_type, [key for key, _ in cuts], {group for _, group in cuts})
+
+    def with_slice(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Add ``_slice``, the number of cuts below the row's key.
+
+        This is a binary search with its steps written out, which keeps it in generated code.
+        Each step compares with one level of the search tree and settles one bit of the number.
+        """
+        found = F.lit(0)
+        for bit in reversed(range(len(self.keys).bit_length())):
+            level_text = "[" + ",".join(self.keys[2**bit - 1 :: 2 ** (bit + 1)]) + "]"
+            level = F.from_json(F.lit(level_text), ArrayType(self.key_type), _EXACT_TIMESTAMPS)
+            rows = rows.withColumn("_node", found)
+            found = 2 * F.col("_node") + F.when(F.get(level, "_node") < key, 1).otherwise(0)
+        return with_column_once(rows, "_slice", found).drop("_node")

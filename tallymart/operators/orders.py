@@ -8,7 +8,7 @@ from tallymart.functions.clock import local_instant, time_of_day
 from tallymart.functions.labels import decode_invoice_number, format_invoice_number
 from tallymart.operators.keyed import entries_in_force
 from tallymart.operators.ordered import ordered_scan, sum_before
-from tallymart.operators.skew import lookup
+from tallymart.operators.skew import Lookup, attach
 from tallymart.schemas import LINE, LOCAL_ZONE, MONEY, WEIGHT
 from tallymart.sources.scratch import materialize
 
@@ -18,8 +18,11 @@ _NEXT_NUMBER = "decimal(20,0)"
 
 def enrich_order_lines(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Attach the catalog entries in force. Every line stays; an unknown code gives nulls."""
-    with_customer = lookup(lines, entries_in_force(customers, "crm"), ["crm"])
-    return lookup(with_customer, entries_in_force(products, "product_code"), ["product_code"])
+    return attach(
+        lines,
+        crm=entries_in_force(customers, "crm"),
+        product_code=entries_in_force(products, "product_code"),
+    )
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -48,22 +51,26 @@ def greatest_invoice_number() -> Column:
     return F.zeroifnull(F.max(decode_invoice_number(F.col("invoice_number"))))
 
 
-def assign_invoice_numbers(lines: DataFrame, last_number: int) -> DataFrame:
-    """Label the orders consecutively after ``last_number``, in ascending ``order_key``."""
+def invoice_labels(lines: DataFrame, last_number: int) -> DataFrame:
+    """Each order's label: consecutive after ``last_number``, in ascending ``order_key``."""
     orders = materialize(lines.select("order_key").distinct())
     ranked = ordered_scan(orders, [], ["order_key"], earlier=sum_before(F.lit(1)))
     number = F.col("earlier").cast(_NEXT_NUMBER) + F.lit(last_number) + 1
-    labels = ranked.select("order_key", format_invoice_number(number).alias("invoice_number"))
-    return lookup(lines, labels, ["order_key"])
+    return ranked.select("order_key", format_invoice_number(number).alias("invoice_number"))
+
+
+def assign_invoice_numbers(lines: DataFrame, last_number: int) -> DataFrame:
+    """Give every line the ``invoice_number`` of its order."""
+    return attach(lines, order_key=invoice_labels(lines, last_number))
 
 
 def invoice_lines(
     orders: DataFrame, customers: DataFrame, products: DataFrame, last_number: int
 ) -> DataFrame:
     """The log's line for every order line, repeats included."""
-    numbered = assign_invoice_numbers(orders, last_number)
-    priced = line_totals(enrich_order_lines(numbered, customers, products))
-    return local_order_stamp(priced).select(*LINE.names)
+    priced = local_order_stamp(line_totals(enrich_order_lines(orders, customers, products)))
+    labels = invoice_labels(orders, last_number)
+    return Lookup(orders, ["order_key"]).join(labels, rows=priced).select(*LINE.names)
 
 
 def count_invoices(log: DataFrame) -> DataFrame:

@@ -65,11 +65,12 @@ class Lookup:
         by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
         return F.when(key_hash.isin(*salts), by_hash[key_hash]).otherwise(1)
 
-    def join(self, table: DataFrame, how: str = "left") -> DataFrame:
-        """An inner, left, semi or anti join of the rows with ``table``."""
+    def join(self, table: DataFrame, how: str = "left", rows: DataFrame | None = None) -> DataFrame:
+        """An inner, left, semi or anti join with ``table``, of the rows or of ``rows`` like them."""
+        rows = self._rows if rows is None else rows
         if _spark_will_broadcast(table):
-            return self._rows.join(table, self._keys, how)
-        salted = self._rows.withColumn("_salt", F.pmod(F.hash(*self._rows.columns), self._salts))
+            return rows.join(table, self._keys, how)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
@@ -77,3 +78,14 @@ class Lookup:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A single ``Lookup`` join."""
     return Lookup(rows, keys).join(table, how)
+
+
+def attach(rows: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Left lookups of several tables, each on the column that it is passed as.
+
+    All look for hot keys in ``rows`` as given, so no join is run just to be sampled.
+    """
+    joined = rows
+    for key, table in tables.items():
+        joined = Lookup(rows, [key]).join(table, rows=joined)
+    return joined

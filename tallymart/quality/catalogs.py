@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.nulls import all_present
 from tallymart.functions.text import names_where
 from tallymart.operators.keyed import entries_in_force, latest_by_key
-from tallymart.operators.skew import lookup
+from tallymart.operators.skew import attach
 
 _CUSTOMER_DETAILS = {"name": "customer_name", "location": "location", "limit": "credit_limit"}
 _PRODUCT_DETAILS = ("product_name", "weight", "price")
@@ -30,7 +30,7 @@ def audit_order_lines(orders: DataFrame, customers: DataFrame, products: DataFra
             "no_time": F.isnull("ordered_at"),
         }
     )
-    checked = lookup(lookup(orders, customer_state, ["crm"]), product_state, ["product_code"])
+    checked = attach(orders, crm=customer_state, product_code=product_state)
     return checked.select(*orders.columns, problems.alias("problems")).where("problems != ''")
 
 

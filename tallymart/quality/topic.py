@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions import strict_json
 from tallymart.functions.amounts import money_sum, sum_or_zero
 from tallymart.functions.clock import local_instant, micros_between
+from tallymart.functions.strict_json import object_shape
 from tallymart.functions.text import utf8_text
-from tallymart.operators.messages import compute_once, with_invoice_numbers
+from tallymart.operators.messages import with_invoice_numbers
 from tallymart.operators.ordered import ordered_scan, previous
 from tallymart.schemas import WIRE_LINE
 
@@ -58,12 +58,11 @@ def late_sales_restatement(lines: DataFrame) -> DataFrame:
     )
 
 
-def _last_of_each_name(names: Column, types: Column) -> Column:
-    """The fields of an object as (name, type), without those that a later namesake overrides."""
-    fields = F.reverse(F.arrays_zip(names.alias("field_name"), types.alias("json_type")))
-    return F.filter(
-        fields, lambda field, i: F.array_position(F.reverse(names), field["field_name"]) == i + 1
-    )
+def _last_of_each_name(shape: Column) -> Column:
+    """The fields of a shape as (name, type), without those that a later namesake overrides."""
+    names, types = F.reverse(shape["names"]), F.reverse(shape["types"])
+    fields = F.arrays_zip(names.alias("field_name"), types.alias("json_type"))
+    return F.filter(fields, lambda field, i: F.array_position(names, field["field_name"]) == i + 1)
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
@@ -72,17 +71,12 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     Messages are first counted by shape, their list of names and types. Nearly all share a few
     shapes, so only those are taken apart into fields.
     """
-    tokenized = compute_once(messages, tokenized=strict_json.tokenize(utf8_text(F.col("msg_value"))))
-    tokens = strict_json.object_tokens(F.col("tokenized"))
-    shapes = tokenized.groupBy(
-        F.transform(F.map_keys(tokens), strict_json.token_text).alias("names"),
-        F.transform(F.map_values(tokens), strict_json.token_type).alias("types"),
-    ).agg(
+    shapes = messages.groupBy(object_shape(utf8_text(F.col("msg_value"))).alias("shape")).agg(
         F.count("*").alias("messages"),
         F.min("msg_timestamp").alias("first_seen"),
         F.max("msg_timestamp").alias("last_seen"),
     )
-    fields = shapes.select("*", F.inline(_last_of_each_name(F.col("names"), F.col("types"))))
+    fields = shapes.select("*", F.inline(_last_of_each_name(F.col("shape"))))
     declared = F.col("field_name").isin(WIRE_LINE.names).alias("declared")
     return fields.groupBy("field_name", "json_type", declared).agg(
         F.sum("messages").alias("message_count"),
