@@ -109,7 +109,8 @@ def frequent_sets(log: DataFrame, min_baskets: int = 10) -> DataFrame:
     that hold the stem, and only rows of frequent sets go on to the next.
     """
     members = basket_members(log)
-    common = members.groupBy("product_code").count().where(F.col("count") >= min_baskets)
+    is_frequent = F.col("count") >= min_baskets
+    common = members.groupBy("product_code").count().where(is_frequent)
     members = lookup(members, common, ["product_code"], "left_semi")
     members = members.withColumn("stem", F.array().cast("array<string>"))
     itemset, levels = ["stem", "product_code"], []
@@ -120,7 +121,7 @@ def frequent_sets(log: DataFrame, min_baskets: int = 10) -> DataFrame:
             *BASKET,
             "width",
         )
-        frequent = materialize(longer.groupBy(*itemset).count().where(F.col("count") >= min_baskets))
+        frequent = materialize(longer.groupBy(*itemset).count().where(is_frequent))
         levels.append(frequent)
         if frequent.groupBy("stem").count().where(F.col("count") > 1).isEmpty():
             break

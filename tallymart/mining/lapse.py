@@ -39,7 +39,7 @@ def _situations(log: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
 
 
 def _learn_probability(past: DataFrame) -> Column:
-    """The fitted model as a plain expression; a smoothed rate if the past shows one outcome only."""
+    """The fitted model as a plain expression; a smoothed rate if all past outcomes are alike."""
     examples, lapses = past.agg(F.count("*"), F.count_if("lapsed")).first()
     if lapses in (0, examples):
         return F.lit((lapses + 1) / (examples + 2))
@@ -49,7 +49,8 @@ def _learn_probability(past: DataFrame) -> Column:
         F.col("lapsed").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=0.01).fit(training)
-    terms = [signal * float(weight) for signal, weight in zip(signals, model.coefficients.toArray(), strict=True)]
+    weights = model.coefficients.toArray().tolist()
+    terms = [signal * weight for signal, weight in zip(signals, weights, strict=True)]
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), _PROBABILITY_DIGITS)
 
 

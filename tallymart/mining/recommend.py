@@ -37,7 +37,7 @@ def _memberships(bought: DataFrame) -> DataFrame:
 
 def _charts(bought: DataFrame, memberships: DataFrame) -> DataFrame:
     """Every circle's products with their ``score`` and their ``place`` by it, counted from 0."""
-    buyers = (
+    buyers = materialize(
         lookup(bought, memberships, ["crm"])
         .groupBy("circle", "product_code", "overall_share")
         .agg(F.count("*").alias("buyers"))
@@ -46,9 +46,10 @@ def _charts(bought: DataFrame, memberships: DataFrame) -> DataFrame:
     score = (F.col("buyers") + _PRIOR_MEMBERS * F.col("overall_share")) / (
         F.col("members") + _PRIOR_MEMBERS
     )
-    scored = lookup(buyers, sizes, ["circle"]).select("circle", "product_code", score.alias("score"))
+    scored = lookup(buyers, sizes, ["circle"]).withColumn("score", score)
+    entries = materialize(scored.select("circle", "product_code", "score"))
     return ordered_scan(
-        materialize(scored).withColumn("descending", -F.col("score")),
+        entries.withColumn("descending", -F.col("score")),
         by=["circle"],
         order_by=["descending", "product_code"],
         place=sum_before(F.lit(1)),
@@ -69,7 +70,8 @@ def recommend_products(log: DataFrame, cutoff: date, suggestions: int = 5) -> Da
     )
     customers = bought.groupBy("crm").agg(F.count("*").alias("products_bought"))
     overall_share = F.try_divide(F.count("*"), F.lit(customers.count())).alias("overall_share")
-    rated = lookup(bought, bought.groupBy("product_code").agg(overall_share), ["product_code"])
+    shares = bought.groupBy("product_code").agg(overall_share)
+    rated = materialize(lookup(bought, shares, ["product_code"]))
     memberships = materialize(_memberships(rated).join(customers, "crm"))
 
     places = F.sequence(F.lit(0), F.col("products_bought") + suggestions - 1)

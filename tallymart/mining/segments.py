@@ -14,7 +14,7 @@ _CONSTANT_BELOW = 1e-12
 
 def buying_habits(log: DataFrame) -> DataFrame:
     """Each customer's distinct order dates, distinct products and mean quantity per line."""
-    purchases = log.where(all_present("crm", "order_date", "product_code") & (F.col("quantity") > 0))
+    purchases = log.where(all_present("crm", "order_date", "product_code")).where("quantity > 0")
     return purchases.groupBy("crm").agg(
         F.count_distinct("order_date").alias("order_days"),
         F.count_distinct("product_code").alias("product_count"),

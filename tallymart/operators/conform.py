@@ -25,8 +25,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     missing = sorted(set(schema.names) - set(rows.columns))
     if missing:
         raise ValueError(f"rows lack the declared columns {missing}")
-    described = {f.name: F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema if f.metadata}
-    return rows.to(schema).select(*[described.get(name, name) for name in schema.names])
+    # Spark checks and converts the types, but drops the metadata of a column it leaves unchanged.
+    columns = [F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema]
+    return rows.to(schema).select(*columns)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -35,6 +36,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls. Without any input, Spark's roll-ups omit even the grand total."""
+    return rows.unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
+
+
 def valid_rows(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows that have a value in every required column."""
     return rows.where(all_present(*flagged(schema, REQUIRED)))

@@ -78,7 +78,8 @@ def encode_lines(
 
     Dates travel as days since 1970 and decimals keep every digit. Nothing is validated.
     """
-    fields = [F.unix_date(name).alias(name) if name == "order_date" else name for name in LINE.names]
+    days = F.unix_date("order_date").alias("order_date")
+    fields = [days if name == "order_date" else name for name in LINE.names]
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return lines.select(
         offset.alias("msg_offset"),

@@ -71,7 +71,9 @@ def decode_invoice_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line's label beside its number."""
     label = F.col("invoice_number")
     return read_table(spark, data_dir, "transaction_log").select(
-        "line_seq", label.alias("label"), labels.decode_invoice_number(label).alias("invoice_number")
+        "line_seq",
+        label.alias("label"),
+        labels.decode_invoice_number(label).alias("invoice_number"),
     )
 
 

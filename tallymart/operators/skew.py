@@ -20,13 +20,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Share rows out over all cores if their source would leave most of them idle.
+    """Share rows out over all cores if their source would leave some of them idle.
 
     A topic has a handful of partitions however large it is, and decoding costs far more than
     moving the bytes. A source that is split finely enough is left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def _spark_will_broadcast(table: DataFrame) -> bool:
@@ -66,7 +66,7 @@ class Lookup:
         return F.when(key_hash.isin(*salts), by_hash[key_hash]).otherwise(1)
 
     def join(self, table: DataFrame, how: str = "left", rows: DataFrame | None = None) -> DataFrame:
-        """An inner, left, semi or anti join with ``table``, of the rows or of ``rows`` like them."""
+        """An inner, left, semi or anti join of the rows, or of ``rows`` made from them."""
         rows = self._rows if rows is None else rows
         if _spark_will_broadcast(table):
             return rows.join(table, self._keys, how)

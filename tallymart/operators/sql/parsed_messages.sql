@@ -13,7 +13,8 @@ WITH texts AS (
 ), by_type AS (
     SELECT msg_partition, msg_offset,
            map(list(key), list(if(type IN ('VARCHAR', 'BIGINT', 'UBIGINT'), value, NULL))) AS texts,
-           map(list(key), list(if(type IN ('DOUBLE', 'BIGINT', 'UBIGINT'), value, NULL))) AS numbers,
+           map(list(key), list(if(type IN ('DOUBLE', 'BIGINT', 'UBIGINT'), value, NULL)))
+               AS numbers,
            map(list(key), list(if(type IN ('BIGINT', 'UBIGINT'), value, NULL))) AS integers
     FROM fields
     GROUP BY ALL

@@ -31,9 +31,12 @@ from tallymart.schemas import MONEY, MONEY_TOTAL, WEIGHT, WEIGHT_TOTAL, layout,
 
 # A line that lacks any of these has no place in the keyed tables.
 LINE_KEYS = ("invoice_number", "product_code", "order_date", "crm", "location")
+TOTAL_COLUMNS = ("total_amount", "total_weight", "total_quantity")
 
 # Bookkeeping of the attribute tables: when the line that a row was copied from arrived.
-WRITTEN = layout(written_micros=LongType(), written_partition=IntegerType(), written_offset=LongType())
+WRITTEN = layout(
+    written_micros=LongType(), written_partition=IntegerType(), written_offset=LongType()
+)
 
 # The warehouse reserves these invoice columns for payments, which the mart does not receive.
 PAYMENT_COLUMNS = ("payment_received", "balance")

@@ -9,7 +9,7 @@ from tallymart.concurrency import run_together
 from tallymart.functions.text import null_names
 from tallymart.operators.messages import with_invoice_numbers
 from tallymart.operators.star import LINE_KEYS, accepted_log_lines, is_accepted
-from tallymart.sources.files import overwrite_files
+from tallymart.sources.files import overwrite_files, packed
 from tallymart.sources.staging import Staging
 
 
@@ -31,6 +31,6 @@ def backfill_star_schema(log: DataFrame, staging: Staging, rejects_path: str) ->
         log.sparkSession,
         [
             partial(staging.replace, accepted_log_lines(log)),
-            partial(overwrite_files, rejected_log_lines(log), rejects_path),
+            partial(overwrite_files, packed(rejected_log_lines(log)), rejects_path),
         ],
     )

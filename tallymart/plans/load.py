@@ -8,7 +8,7 @@ from tallymart.caching import cached
 from tallymart.operators.conform import valid_rows, violations
 from tallymart.operators.star import STAR, WAREHOUSE_ROW, stack
 from tallymart.schemas import layout, types_of
-from tallymart.sources.files import overwrite_files
+from tallymart.sources.files import overwrite_files, packed
 from tallymart.sources.staging import Staging, StagingExport
 from tallymart.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def load_warehouse(
             table.warehouse_name: violations(rows, table.warehouse_schema)
             for table, rows in staged.items()
         }
-        overwrite_files(stack(withheld, WITHHELD_ROW), rejects_path)
+        overwrite_files(packed(stack(withheld, WITHHELD_ROW)), rejects_path)
         warehouse.ensure()
         warehouse.overwrite(
             {table: valid_rows(rows, table.warehouse_schema) for table, rows in staged.items()}

@@ -55,7 +55,6 @@ class Mart:
     """The stores of one mart. Checkpoints, rejects and the log always lie under ``home``.
 
     ``publish`` is off where change capture on the ``database`` feeds the topic instead.
-    ``compact_after`` is the number of batches at which a refresh compacts a staging table.
     """
 
     spark: SparkSession
@@ -66,7 +65,6 @@ class Mart:
     database: TableStore | None = None
     publish: bool = True
     log_progress: bool = False
-    compact_after: int = 48
 
     @classmethod
     def at(
@@ -144,7 +142,6 @@ class Mart:
         The load runs even if nothing arrived, which repairs a run that stopped before its end.
         """
         self.stage()
-        self.staging.compact(self.compact_after)
         self.load()
 
     def run_hourly_chain(self, orders_path: str, catalogs: Catalogs) -> None:

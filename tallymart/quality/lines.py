@@ -39,7 +39,7 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     value, count = F.col("value"), F.col("count")
     as_text = rows.select(*[F.col(name).cast("string") for name in columns])
-    counts = as_text.unpivot([], list(columns), "column_name", "value").groupBy("column_name", value)
+    cells = as_text.unpivot([], list(columns), "column_name", "value")
     # Lists every column even if the table is empty.
     placeholders = rows.sparkSession.range(1).select(
         F.explode(F.lit(list(columns))), F.lit(None), F.lit(0)
@@ -48,7 +48,8 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         [name for name in columns if rows.schema[name].dataType == StringType()]
     )
     return (
-        counts.count()
+        cells.groupBy("column_name", value)
+        .count()
         .union(placeholders)
         .groupBy("column_name")
         .agg(
@@ -68,7 +69,7 @@ def unusual_quantities(log: DataFrame, min_lines: int = 10, max_score: float = 1
     The deviation is the median absolute one, taken as at least 1. Both medians are exact and
     come from a count per quantity, which stays small however many lines a product has.
     """
-    quantity, median = F.col("quantity"), F.col("median_quantity")
+    quantity, median, count = F.col("quantity"), F.col("median_quantity"), F.col("count")
     lines = log.where(F.isnotnull("product_code") & (quantity > 0)).select(
         "line_seq", "product_code", "quantity"
     )
@@ -76,10 +77,10 @@ def unusual_quantities(log: DataFrame, min_lines: int = 10, max_score: float = 1
     usual = (
         lines.groupBy("product_code", "quantity")
         .count()
-        .withColumn("median_quantity", F.percentile(quantity, 0.5, F.col("count")).over(per_product))
+        .withColumn("median_quantity", F.percentile(quantity, 0.5, count).over(per_product))
         .groupBy("product_code", median)
         .agg(
-            F.percentile(F.abs(quantity - median), 0.5, F.col("count")).alias("deviation"),
+            F.percentile(F.abs(quantity - median), 0.5, count).alias("deviation"),
             F.sum("count").alias("line_count"),
         )
         .where(F.col("line_count") >= min_lines)

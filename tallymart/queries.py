@@ -1,4 +1,4 @@
-"""All ready-made queries by name. Each takes a session and a data folder and returns a DataFrame."""
+"""All ready-made queries by name. Each turns a session and a data folder into a DataFrame."""
 
 import importlib
 import inspect

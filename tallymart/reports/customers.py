@@ -67,7 +67,8 @@ def rfm_scores(log: DataFrame, report_date: date) -> DataFrame:
         worse=sum_before(F.col("count")),
         everyone=group_sum(F.col("count")),
     )
-    levels = ranked.selectExpr("name", "merit", f"int(1 + {SCORE_LEVELS} * worse div everyone) score")
+    level = 1 + F.call_function("div", SCORE_LEVELS * F.col("worse"), "everyone")
+    levels = ranked.select("name", "merit", level.cast("int").alias("score"))
     scores = [F.max(F.when(F.col("name") == name, F.col("score"))).alias(name) for name in merits]
     return lookup(rated, levels, ["name", "merit"]).groupBy(*customers.columns).agg(*scores)
 

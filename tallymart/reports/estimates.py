@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.amounts import sum_or_zero
 from tallymart.functions.clock import month_start
 from tallymart.functions.nulls import all_present
+from tallymart.operators.conform import with_null_row
 from tallymart.operators.messages import with_invoice_numbers
 from tallymart.operators.skew import lookup
 from tallymart.sources.files import rewrite
@@ -39,10 +41,16 @@ def write_buyer_summaries(log: DataFrame, path: str) -> DataFrame:
 
 def distinct_buyers(summaries: DataFrame) -> DataFrame:
     """Estimated distinct customers and invoices per location and month, per either, and overall."""
-    return summaries.cube("location", "month_start").agg(
-        F.sum("line_count").alias("line_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_estimate"),
-        F.hll_sketch_estimate(F.hll_union_agg("invoices")).alias("invoice_estimate"),
+    overall = (F.grouping("location") == 1) & (F.grouping("month_start") == 1)
+    return (
+        with_null_row(summaries)
+        .cube("location", "month_start")
+        .agg(
+            sum_or_zero("line_count").alias("line_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("invoices")).alias("invoice_estimate"),
+        )
+        .where((F.col("line_count") > 0) | overall)
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import money_sum, sum_or_zero, weight_sum
 from tallymart.functions.clock import calendar_parts
+from tallymart.operators.conform import with_null_row
 from tallymart.operators.messages import with_invoice_numbers
 from tallymart.operators.skew import lookup
 from tallymart.operators.star import CUSTOMER, INVOICES, SALES, TIME
@@ -60,15 +61,17 @@ def calendar_rollup(log: DataFrame) -> DataFrame:
         .otherwise("all")
     )
     return (
-        invoices.withColumns(calendar_parts(F.col("order_date")))
+        with_null_row(invoices)
+        .withColumns(calendar_parts(F.col("order_date")))
         .rollup("year", "month", "day")
         .agg(
-            F.sum("lines").alias("line_count"),
+            sum_or_zero("lines").alias("line_count"),
             F.count_distinct("invoice_number").alias("invoice_count"),
             F.count_distinct("crm").alias("customer_count"),
             sum_or_zero("quantity").alias("total_quantity"),
             money_sum("amount").alias("total_amount"),
             weight_sum("weight").alias("total_weight"),
         )
+        .where((F.col("line_count") > 0) | (F.grouping("year") == 1))
         .select(grain.alias("grain"), "*")
     )

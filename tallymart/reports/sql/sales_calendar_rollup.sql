@@ -8,4 +8,3 @@ SELECT CASE grouping(year, month, day)
        coalesce(sum(total_weight), 0)::DECIMAL(28, 3) AS total_weight
 FROM $numbered_log JOIN $calendar_parts USING (line_seq, order_date)
 GROUP BY ROLLUP (year, month, day)
-HAVING line_count > 0

@@ -62,6 +62,9 @@ LOGGED_LINE = layout(line_seq=LongType(), **types_of(LINE))
 # A line as its JSON message holds it: the date travels as days since 1970-01-01.
 WIRE_LINE = layout(order_number=StringType(), **types_of(LINE) | {"order_date": IntegerType()})
 
+# A message's line once decoded: the invoice label has become its number.
+DECODED_LINE = layout(order_number=StringType(), **types_of(LINE) | {"invoice_number": LongType()})
+
 ORDER_LINE = layout(
     order_key=LongType(),
     crm=StringType(),
@@ -92,3 +95,37 @@ TOPIC_RECORD = layout(
 ARRIVAL = layout(
     msg_timestamp=TimestampNTZType(), msg_partition=IntegerType(), msg_offset=LongType()
 )
+
+_STAGED_TYPES = types_of(LINE) | {
+    "invoice_number": LongType(),
+    "order_time": StringType(),
+    "total_amount": MONEY,
+    **dict.fromkeys(("total_quantity", "day", "week", "month", "year"), IntegerType()),
+}
+
+
+def _catalog(*columns: str) -> StructType:
+    return layout(entry_no=LongType(), **{name: LINE[name].dataType for name in columns})
+
+
+def _staged(*columns: str) -> StructType:
+    return layout(**{name: _STAGED_TYPES[name] for name in columns})
+
+
+# The tables of a data folder. In a catalog, a code's entry with the greatest entry_no is in force.
+INPUT_TABLES = {
+    "product_catalog": _catalog("product_name", "product_code", "weight", "price"),
+    "customer_catalog": _catalog("customer_name", "crm", "location", "credit_limit"),
+    "order_lines": ORDER_LINE,
+    "transaction_log": LOGGED_LINE,
+    "change_events": CHANGE_EVENT,
+    "topic_records": TOPIC_RECORD,
+    "staged_sales": _staged(
+        "invoice_number", "product_code", "order_date", "total_amount", "total_weight"
+    ),
+    "staged_invoices": _staged("invoice_number", "order_date", "crm", "total_amount"),
+    "staged_logistics": _staged("invoice_number", "crm", "location", "total_weight"),
+    "staged_inventory": _staged("product_code", "order_date", "total_quantity"),
+    "staged_customers": _staged("crm", "customer_name", "credit_limit", "location"),
+    "staged_time": _staged("order_date", "order_time", "day", "week", "month", "year"),
+}

@@ -48,7 +48,9 @@ class BatchTable:
 
     ``merge`` reduces rows to one per key. It must be associative, as sums, minima and
     latest-by-position are, and each batch must arrive already reduced. Without it, the table
-    is the plain union of its batches. Columns in ``partition_by`` must never be null.
+    is the plain union of its batches. Columns in ``partition_by`` must never be null. Once
+    ``compact_after`` batches have piled up, the next one compacts them first, which bounds the
+    number of folders that a reader has to combine.
     """
 
     spark: SparkSession
@@ -56,6 +58,7 @@ class BatchTable:
     schema: StructType
     merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: Sequence[str] = ()
+    compact_after: int | None = 256
 
     def exists(self) -> bool:
         """Whether the table was declared or has been written to."""
@@ -84,8 +87,11 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless the table holds it."""
         self._claim_for_current_stream()
-        if not self.holds(batch_id):
-            self._write(rows, f"segment=batch-{batch_id}")
+        if self.holds(batch_id):
+            return
+        if self.compact_after:
+            self.compact(self.compact_after)
+        self._write(rows, f"segment=batch-{batch_id}")
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content, in one step. They may be computed from the table.

@@ -1,4 +1,4 @@
-"""What a setup run left in a store, read from the stored tables and not from their declarations."""
+"""What a store holds, read from the stored tables and not from their declarations."""
 
 from collections.abc import Set
 from functools import partial, reduce
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymart.concurrency import run_together
 from tallymart.operators.conform import KEY, REQUIRED, flagged
-from tallymart.operators.star import WRITTEN, StarTable
+from tallymart.operators.star import STAGING_ROW, TOTAL_COLUMNS, WRITTEN, StarTable, stack
 from tallymart.sources.staging import Staging
 from tallymart.sources.warehouse import Warehouse
 
@@ -30,6 +30,20 @@ def describe_staging(staging: Staging, created: Set[str]) -> DataFrame:
     return reduce(DataFrame.union, run_together(staging.store.spark, steps))
 
 
+def staging_totals(staging: Staging) -> DataFrame:
+    """Each staging table's number of keys and grand totals, which compaction must not change."""
+    totals = [
+        F.sum(name).cast(STAGING_ROW[name].dataType).alias(name) for name in TOTAL_COLUMNS
+    ]
+    tables = [
+        stack({name: rows}, STAGING_ROW).agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *totals
+        )
+        for name, rows in staging.read_all().items()
+    ]
+    return reduce(DataFrame.union, tables)
+
+
 def describe_warehouse(warehouse: Warehouse, created: Set[str]) -> DataFrame:
     """One row per warehouse column: its place, type and whether it is required."""
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallymart.schemas import INPUT_TABLES
 from tallymart.sources.folders import Folder
 
 COMPLETE_MARK = "_SUCCESS"
@@ -26,8 +27,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One whole table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One whole table of a data folder, under its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -42,6 +43,11 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, **options:
     return spark.readStream.schema(schema).options(**_STREAM_OPTIONS | options).parquet(path)
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter leaves, so that they do not become a file per task."""
+    return rows.hint("rebalance")
+
+
 def overwrite_files(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> None:

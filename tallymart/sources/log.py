@@ -12,7 +12,8 @@ class TransactionLog:
     """The 14 business columns of every line, with the position at which it was written."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, LOGGED_LINE)
+        # Never compacted, since a stream would take the rewritten files for new lines.
+        self._table = BatchTable(spark, path, LOGGED_LINE, compact_after=None)
 
     def ensure(self, history: DataFrame | None = None) -> bool:
         """Create the log, starting from ``history``, unless it exists. True if it was created."""

@@ -99,9 +99,9 @@ class Staging:
         """Rebuild every table from accepted lines alone."""
         self._for_each_table(lambda table: self.stored(table).replace(table.summarise(lines)))
 
-    def compact(self, min_batches: int = 1) -> None:
-        """Rewrite each table that has gathered ``min_batches`` to one stored row per key."""
-        self._for_each_table(lambda table: self.stored(table).compact(min_batches))
+    def compact(self) -> None:
+        """Rewrite each table to one stored row per key. The stream resumes on the result."""
+        self._for_each_table(lambda table: self.stored(table).compact())
 
     def superseded(self) -> list[str]:
         """The folders that compaction or a backfill has made unnecessary."""

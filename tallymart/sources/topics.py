@@ -48,8 +48,9 @@ class FolderTopic:
         first, last = records.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
         length = (last - first) // periods + 1
         for period in range(periods):
-            start = first + period * length
-            due = records.where(sent.between(start, start + length - 1))
+            start = from_epoch_micros(F.lit(first + period * length))
+            end = from_epoch_micros(F.lit(first + (period + 1) * length))
+            due = records.where((F.col("msg_timestamp") >= start) & (F.col("msg_timestamp") < end))
             due.select(*TOPIC_RECORD.names).write.mode("append").parquet(self.path)
             yield period
 

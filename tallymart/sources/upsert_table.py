@@ -59,7 +59,7 @@ class UpsertTable:
         """Make ``rows`` the whole content."""
         self.store.overwrite(self.name, self._stamped(rows, _BEFORE_ANY_BATCH))
 
-    def compact(self, min_batches: int = 1) -> None:
+    def compact(self) -> None:
         """Nothing piles up in a keyed store."""
 
     def superseded(self) -> list[str]:

@@ -9,12 +9,15 @@ from pyspark.sql.types import IntegerType, StringType
 from tallymart.caching import cached
 from tallymart.functions.clock import month_key
 from tallymart.operators.messages import decode_lines, sales_messages
-from tallymart.schemas import ARRIVAL, TOPIC_RECORD, layout, types_of
+from tallymart.schemas import ARRIVAL, DECODED_LINE, TOPIC_RECORD, layout, types_of
 from tallymart.sources.batch_table import BatchTable
 from tallymart.streaming.run import StreamRun
 
 DISTINCT_MESSAGE = layout(
-    value_sha256=StringType(), **types_of(TOPIC_RECORD), order_month=IntegerType()
+    value_sha256=StringType(),
+    **types_of(TOPIC_RECORD),
+    **types_of(DECODED_LINE),
+    order_month=IntegerType(),
 )
 
 
@@ -43,7 +46,7 @@ def _first_copies(records: DataFrame) -> DataFrame:
 
 
 def drop_resends(records: DataFrame, path: str, run: StreamRun) -> DataFrame:
-    """Keep one record per distinct value of the sales topic, and return all kept so far.
+    """Keep one record, with its line, per distinct value of the sales topic; return them all.
 
     Records are copies if their values are the same bytes, malformed or not.
     """

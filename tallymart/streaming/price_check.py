@@ -11,6 +11,7 @@ from tallymart.operators.keyed import entries_in_force
 from tallymart.operators.skew import lookup
 from tallymart.schemas import MONEY, layout, types_of
 from tallymart.sources.batch_table import BatchTable
+from tallymart.sources.files import packed
 from tallymart.sources.scratch import materialize
 from tallymart.streaming.run import StreamRun
 
@@ -57,7 +58,7 @@ def check_prices(
 
     def check(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.select(*_PRICED_LINE.names)) as lines:
-            table.append(price_findings(lines, prices, tolerance), batch_id)
+            table.append(packed(price_findings(lines, prices, tolerance)), batch_id)
 
     run.each_accepted_batch(records, check)
     return table.read()

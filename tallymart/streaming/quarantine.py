@@ -2,22 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
 from tallymart.caching import cached
 from tallymart.functions.text import null_names
 from tallymart.operators.star import LINE_KEYS, is_accepted
-from tallymart.schemas import ARRIVAL, LINE, TOPIC_RECORD, layout, types_of
+from tallymart.schemas import ARRIVAL, DECODED_LINE, TOPIC_RECORD, layout, types_of
 from tallymart.sources.batch_table import BatchTable
+from tallymart.sources.files import packed
 from tallymart.streaming.run import StreamRun
 
 # A rejected message keeps its whole record, so that it can be repaired and sent again.
 REJECTED_MESSAGE = layout(**types_of(TOPIC_RECORD), reason=StringType(), null_columns=StringType())
-PASSED_LINE = layout(
-    **types_of(ARRIVAL),
-    order_number=StringType(),
-    **types_of(LINE) | {"invoice_number": LongType()},
-)
+PASSED_LINE = layout(**types_of(ARRIVAL), **types_of(DECODED_LINE))
 
 
 def rejects_table(spark: SparkSession, path: str) -> BatchTable:
@@ -32,11 +29,12 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
         .when(F.length("msg_value") > 0, "malformed")
         .otherwise("empty")
     )
-    return decoded.where(~is_accepted()).select(
+    rejects = decoded.where(~is_accepted()).select(
         *TOPIC_RECORD.names,
         reason.alias("reason"),
         F.when(F.col("is_object"), null_names(LINE_KEYS)).alias("null_columns"),
     )
+    return packed(rejects)
 
 
 def quarantine(

@@ -16,7 +16,8 @@ from tallymart.operators.messages import (
     parse_transactions,
     sales_messages,
 )
-from tallymart.schemas import ARRIVAL, CHANGE_EVENT, LINE, MONEY_TOTAL, WEIGHT_TOTAL
+from tallymart.schemas import ARRIVAL, CHANGE_EVENT, LINE
+from tallymart.sources.describe import staging_totals
 from tallymart.sources.files import read_table, stream_files, table_path
 from tallymart.sources.scratch import scratch_folder
 from tallymart.sources.staging import Staging, StagingExport
@@ -93,7 +94,8 @@ def archive_change_stream(spark: SparkSession, data_dir: str, home: str | None =
     """Archive the sales topic and show the archived records as text."""
     archive = publish.archive_topic(_topic(spark, data_dir).stream(), *_workplace(spark, home))
     size = F.length("msg_value").alias("value_bytes")
-    return decode_key_value(archive).select(*_RECORD, "arrival_date", "key_text", "value_text", size)
+    texts = decode_key_value(archive)
+    return texts.select(*_RECORD, "arrival_date", "key_text", "value_text", size)
 
 
 def quarantine_bad_messages(
@@ -156,21 +158,11 @@ def compact_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two periods of the topic, compact, stage the third, and total each table."""
     output, run = _workplace(spark)
     topic, staging = FolderTopic(spark, f"{output}/topic"), Staging.at(spark, f"{output}/staging")
-    for _ in topic.replay(_topic(spark, data_dir).read(), periods=3):
+    for period in topic.replay(_topic(spark, data_dir).read(), periods=3):
+        if period == 2:
+            staging.compact()
         stage_sales_topic(topic, staging, f"{output}/rejects", run)
-        staging.compact(min_batches=2)
-    totals = (
-        star.stack(staging.read_all(), star.STAGING_ROW)
-        .groupBy("table_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("total_amount").cast(MONEY_TOTAL).alias("total_amount"),
-            F.sum("total_weight").cast(WEIGHT_TOTAL).alias("total_weight"),
-            F.sum("total_quantity").alias("total_quantity"),
-        )
-    )
-    names = spark.tvf.explode(F.lit([table.name for table in star.STAR])).toDF("table_name")
-    return names.join(totals, "table_name", "left").fillna({"row_count": 0})
+    return staging_totals(staging)
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +211,7 @@ def stream_dedupe_resends(spark: SparkSession, data_dir: str, home: str | None =
     """Each distinct sales message once, with the main fields of its line."""
     distinct = drop_resends(_topic(spark, data_dir).stream(), *_workplace(spark, home))
     fields = ("invoice_number", "product_code", "order_date", "quantity", "total_price")
-    return decode_lines(distinct).select("value_sha256", "msg_partition", "msg_offset", *fields)
+    return distinct.select("value_sha256", "msg_partition", "msg_offset", *fields)
 
 
 def stream_capture_latency(

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.keyed import sum_by_key
-from tallymart.operators.star import LINE_KEYS, STAGING_ROW, TOTALS, TotalsTable
+from tallymart.operators.star import LINE_KEYS, STAGING_ROW, TOTAL_COLUMNS, TOTALS, TotalsTable
 
 TOTAL_KEYS = ("table_name", *LINE_KEYS)
-_MEASURES = ("total_amount", "total_weight", "total_quantity")
 
 
 def _contribution(table: TotalsTable) -> Column:
@@ -21,7 +20,7 @@ def _contribution(table: TotalsTable) -> Column:
         (F.col(sources[name]) if name in sources else F.lit(None))
         .cast(STAGING_ROW[name].dataType)
         .alias(name)
-        for name in (*LINE_KEYS, *_MEASURES)
+        for name in (*LINE_KEYS, *TOTAL_COLUMNS)
     ]
     return F.struct(F.lit(table.name).alias("table_name"), *columns)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallymart.operators import skew
+from tallymart.session import DEFAULTS
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
 
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
     """A session west of UTC and with summer time, since no result may depend on its zone."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=DEFAULTS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -5,18 +5,18 @@ come from tiny pools, so that keys collide, values tie and one customer has many
 """
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 
-from tallymart.schemas import LINE, SALES_TOPIC
+from tallymart.schemas import INPUT_TABLES, LINE, SALES_TOPIC
 from tallymart.sources.staging import EXPORT_NAMES
-from tests.tables import SCHEMAS, message, record
+from tests.tables import message, record
 
 _MINUTE = 60_000_000
 # The last two sort differently by code point and by UTF-16 unit.
 _ODD_TEXT = ["", " ", "～", "\U0001f6d2"]
-_MONEY = [Decimal(text) for text in ("0", "0.01", "90", "100", "110", "110.01", "-35.5", "16777217")]
-_WEIGHTS = [Decimal(text) for text in ("0", "0.001", "0.5", "24", "24", "-3")]
+_MONEY = [*map(Decimal, ("0", "0.01", "90", "100", "110", "110.01", "-35.5", "16777217"))]
+_WEIGHTS = [*map(Decimal, ("0", "0.001", "0.5", "24", "24", "-3"))]
 # Around a change to summer time in the test session's zone, a year's end, and before 1970.
 _INSTANTS = [
     datetime(2024, 3, 10, 2, 30),
@@ -32,11 +32,12 @@ _POOLS = {
     "credit_limit": [Decimal(200)] * 6 + _MONEY,
     "location": ["North"] * 8 + ["South", "north", ""],
     "invoice_number": ["INV00001"] * 4
-    + ["1", "INV00002", "INV00007", "007", "INV99999", "INV100000", "INV0", "INV4000000000000000000"]
+    + ["1", "INV00002", "INV00007", "007", "INV99999", "INV100000", "INV0", f"INV{4 * 10**18}"]
     + ["inv00012", "INV-12", "INV12\n", "INV", "", "INV٣", "9223372036854775808"],
     "order_date": [date(2024, 12, 30)] * 5
     + [date(2024, 12, 29), date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 28)]
-    + [date(2024, 3, 10), date(2024, 10, 31), date(2021, 1, 1), date(1969, 12, 31), date(2038, 1, 20)],
+    + [date(2024, 3, 10), date(2024, 10, 31), date(2021, 1, 1)]
+    + [date(1969, 12, 31), date(2038, 1, 20)],
     "order_time": [0, 30 * _MINUTE, 60 * _MINUTE + 1, 150 * _MINUTE, 1440 * _MINUTE - 1]
     + [1440 * _MINUTE, -1],
     "product_name": ["Flour", "Rice\t", *_ODD_TEXT],
@@ -78,8 +79,8 @@ def _with_repeats(rng, rows):
 
 
 def _event(rng):
-    origins = [("public", "transactions")] * 9 + [("public", "Transactions"), (None, "transactions")]
-    schema, table = rng.choice(origins)
+    lookalikes = [("public", "Transactions"), (None, "transactions")]
+    schema, table = rng.choice([("public", "transactions")] * 9 + lookalikes)
     source = {"schema": schema, "table": table, "lsn": rng.choice([None, *range(25)])}
     before = _row(rng, LINE.names)
     after = before | _row(rng, rng.sample(LINE.names, rng.choice([0, 1, 3])))
@@ -130,7 +131,7 @@ def odd_tables(seed=0):
     rng = random.Random(seed)
     lines = _with_repeats(rng, [_row(rng, LINE.names) for _ in range(900)])
     events = _with_repeats(rng, [_event(rng) for _ in range(300)])
-    order_columns = SCHEMAS["order_lines"].names[1:]
+    order_columns = INPUT_TABLES["order_lines"].names[1:]
     orders = [{"order_key": rng.randrange(-5, 40)} | _row(rng, order_columns) for _ in range(120)]
     positions = rng.sample(range(10**6), len(lines))
     tables = {
@@ -140,7 +141,7 @@ def odd_tables(seed=0):
         "order_lines": _with_repeats(rng, orders),
     }
     for name in ("product_catalog", "customer_catalog"):
-        columns = SCHEMAS[name].names[1:]
+        columns = INPUT_TABLES[name].names[1:]
         tables[name] = [{"entry_no": n} | _row(rng, columns) for n in rng.sample(range(99), 14)]
     for table, name in EXPORT_NAMES.items():
         filled, count = _NEVER_NULL.get(name, table.keys), 5 * len(table.keys) ** 2

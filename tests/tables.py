@@ -11,37 +11,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, LongType
 
-from tallymart import schemas
 from tallymart.expected import expected_sql
-from tallymart.operators.star import STAGING_ROW
-from tallymart.schemas import MONEY, SALES_TOPIC, WEIGHT, layout, types_of
-from tallymart.sources.staging import EXPORT_NAMES
-
-_LINE_TYPES = types_of(schemas.LINE)
-_STAGED_TYPES = types_of(STAGING_ROW) | {
-    "total_amount": MONEY,
-    "total_weight": WEIGHT,
-    "total_quantity": IntegerType(),
-}
-
-
-def _catalog(*columns):
-    return layout(entry_no=LongType(), **{name: _LINE_TYPES[name] for name in columns})
-
-
-SCHEMAS = {
-    "product_catalog": _catalog("product_name", "product_code", "weight", "price"),
-    "customer_catalog": _catalog("customer_name", "crm", "location", "credit_limit"),
-    "order_lines": schemas.ORDER_LINE,
-    "transaction_log": schemas.LOGGED_LINE,
-    "change_events": schemas.CHANGE_EVENT,
-    "topic_records": schemas.TOPIC_RECORD,
-} | {
-    name: layout(**{column: _STAGED_TYPES[column] for column in table.columns})
-    for table, name in EXPORT_NAMES.items()
-}
+from tallymart.schemas import INPUT_TABLES, SALES_TOPIC
 
 
 def line(**changes):
@@ -91,12 +63,12 @@ def record(offset, value, **changes):
 
 
 def _arrow(name, rows):
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[name]))
 
 
 def frame(spark, name, rows):
     """The rows as a DataFrame with the schema of the input table ``name``."""
-    return spark.createDataFrame(_arrow(name, rows), SCHEMAS[name])
+    return spark.createDataFrame(_arrow(name, rows), INPUT_TABLES[name])
 
 
 def write_tables(folder, **tables):
@@ -111,7 +83,7 @@ def write_tables(folder, **tables):
 def duck(data_dir):
     """An in-process DuckDB connection with a view of every table in the data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in INPUT_TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

@@ -1,5 +1,6 @@
 """A batch table stays right through repeats, stops and compaction."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -44,6 +45,13 @@ def test_a_repeated_batch_counts_once_even_after_compaction(table, totals):
     assert_rows(table.read(), [("a", 11), ("b", 102)])
 
 
+def test_batches_do_not_pile_up(table, totals):
+    table = replace(table, compact_after=2)
+    for batch_id in range(5):
+        table.append(totals(a=1), batch_id)
+    assert_rows(table.stored_rows(), [("a", 4), ("a", 1)])
+
+
 def test_a_half_written_batch_is_invisible_and_written_again(table, totals, home):
     table.append(totals(a=1), 0)
     table.append(totals(a=5), 1)
@@ -101,7 +109,8 @@ def test_only_touched_partitions_are_read_for_a_comparison(spark, totals, home):
 def test_a_second_checkpoint_is_refused(spark, table, totals, tmp_path):
     source = str(tmp_path / "source")
     totals(a=1).write.parquet(source)
-    StreamRun(str(tmp_path / "first")).each_batch(stream_files(spark, source, TOTALS), table.append)
+    stream = stream_files(spark, source, TOTALS)
+    StreamRun(str(tmp_path / "first")).each_batch(stream, table.append)
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        StreamRun(str(tmp_path / "next")).each_batch(stream_files(spark, source, TOTALS), table.append)
+        StreamRun(str(tmp_path / "next")).each_batch(stream, table.append)
     assert_rows(table.read(), [("a", 1)])

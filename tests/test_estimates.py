@@ -23,8 +23,9 @@ def test_distinct_buyers(spark, data_dir):
     )
     exact = {row[:2]: row[2:] for row in counted.fetchall()}
     found = {row[:2]: row[2:] for row in rows_of(queries.approx_distinct_buyers(spark, data_dir))}
-    assert {key: row[0] for key, row in found.items()} == {key: row[0] for key, row in exact.items()}
-    for key, (_, *counts) in exact.items():
+    assert found.keys() == exact.keys()
+    for key, (lines, *counts) in exact.items():
+        assert found[key][0] == lines
         assert list(found[key][1:]) == pytest.approx(counts, rel=0.05, abs=2)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from tallymart.expected import has_expected_sql
 from tallymart.queries import all_queries
-from tests.tables import assert_matches_sql
+from tests.tables import assert_matches_sql, assert_rows
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_expected_sql(name)]
@@ -40,6 +40,7 @@ def test_on_odd_tables_without_broadcasts(spark, odd_dir, name, capsys):
         "frequent_product_sets",
         "orders_to_warehouse",
         "profile_transaction_log",
+        "sales_calendar_rollup",
         "stream_credit_alerts",
     ],
 )
@@ -48,5 +49,6 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize("name", [name for name in OPEN if name != "stream_progress_log"])
-def test_estimates_and_models_of_nothing_are_empty(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).isEmpty()
+def test_estimates_and_models_of_nothing(spark, empty_dir, name):
+    overall_rows = {"approx_distinct_buyers": [(None, None, 0, 0, 0)]}
+    assert_rows(QUERIES[name](spark, empty_dir), overall_rows.get(name, []))

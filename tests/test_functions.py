@@ -47,7 +47,8 @@ def test_iso_week_goes_with_the_calendar_year(check):
     def parts(day):
         return F.struct(*clock.calendar_parts(day).values())
 
-    check(parts, "date", {date(2021, 1, 1): (1, 53, 1, 2021), date(2024, 12, 30): (30, 1, 12, 2024)})
+    cases = {date(2021, 1, 1): (1, 53, 1, 2021), date(2024, 12, 30): (30, 1, 12, 2024)}
+    check(parts, "date", cases)
 
 
 def test_local_time_crosses_midnight_and_ignores_the_session_zone(check):
@@ -63,5 +64,5 @@ def test_local_time_crosses_midnight_and_ignores_the_session_zone(check):
 
 
 def test_milliseconds_are_cut_downwards(check):
-    cases = {datetime(1970, 1, 1, 0, 0, 0, 1_999): 1, datetime(1969, 12, 31, 23, 59, 59, 999_999): -1}
+    cases = {datetime(1970, 1, 1, 0, 0, 0, 1999): 1, datetime(1969, 12, 31, 23, 59, 59, 999999): -1}
     check(clock.epoch_millis, "timestamp_ntz", cases)

@@ -55,14 +55,21 @@ THEIR_WAREHOUSE = {
         (2, DEC_11, "PA", 10500.0, 120.0),
         (3, DEC_30, "PC", 160.4, 2.0),
     ],
-    "time_dimension": [(DEC_11, 11, 12, "11:05:00", 50, 2023), (DEC_30, 30, 12, "23:59:59", 1, 2024)],
+    "time_dimension": [
+        (DEC_11, 11, 12, "11:05:00", 50, 2023),
+        (DEC_30, 30, 12, "23:59:59", 1, 2024),
+    ],
     "customer_dimension": [("C1", 1.75e6, "Alpha", "North"), ("C2", 1e6, "Beta", "South")],
     "invoice_dimension": [
         (1, "C1", DEC_11, 5199.99, None, None),
         (2, "C2", DEC_11, 10500.0, None, None),
         (3, "C1", DEC_30, 160.4, None, None),
     ],
-    "logistics_dimension": [(1, "C1", "North", 58.0), (2, "C2", "South", 120.0), (3, "C1", "North", 2.0)],
+    "logistics_dimension": [
+        (1, "C1", "North", 58.0),
+        (2, "C2", "South", 120.0),
+        (3, "C1", "North", 2.0),
+    ],
     "product_dimension": [("PA", "Flour", 24.0), ("PB", "Rice", 10.0), ("PC", "Salt", 0.5)],
     "inventory_track_dimension": [("PA", DEC_11, 7), ("PB", DEC_11, 1), ("PC", DEC_30, 4)],
 }
@@ -70,18 +77,20 @@ THEIR_WAREHOUSE = {
 
 def order(key, quantity=1):
     placed = datetime(2023, 12, 11, 9)
-    return {"order_key": key, "crm": "C1", "product_code": "PA", "quantity": quantity, "ordered_at": placed}
+    return line(order_key=key, quantity=quantity, ordered_at=placed)
 
 
 @pytest.fixture
 def catalogs(spark):
     entries = [line(entry_no=1)]
-    return Catalogs(frame(spark, "customer_catalog", entries), frame(spark, "product_catalog", entries))
+    return Catalogs(
+        frame(spark, "customer_catalog", entries), frame(spark, "product_catalog", entries)
+    )
 
 
 @pytest.fixture
 def mart(spark, home):
-    return Mart.at(spark, home, topic={"path": table_path(home, "topic_records")}, compact_after=2)
+    return Mart.at(spark, home, topic={"path": table_path(home, "topic_records")})
 
 
 def assert_five_line_warehouse(mart):
@@ -93,6 +102,7 @@ def test_refreshes_with_lines_out_of_order(mart):
     for offsets in ([0, 2], [3, 4], [1]):
         write_tables(mart.home, topic_records=[record(n, FIVE_LINES[n]) for n in offsets])
         mart.refresh()
+        mart.staging.compact()
     assert_five_line_warehouse(mart)
     assert mart.staging.superseded()
 
@@ -135,7 +145,7 @@ def test_a_refresh_without_new_records_completes_a_stopped_load(mart, monkeypatc
     assert_five_line_warehouse(mart)
 
 
-def test_one_bad_staging_table_leaves_the_whole_warehouse_untouched(spark, mart, small_dir, odd_dir):
+def test_one_bad_staging_table_leaves_the_warehouse_untouched(spark, mart, small_dir, odd_dir):
     class UnreadableInventory(StagingExport):
         def read(self, table):
             rows = super().read(table)
@@ -144,10 +154,11 @@ def test_one_bad_staging_table_leaves_the_whole_warehouse_untouched(spark, mart,
     def contents():
         return {name: rows_of(rows) for name, rows in mart.warehouse.read_all().items()}
 
-    load_warehouse(StagingExport(spark, small_dir), mart.warehouse, mart.rejects_path("load"))
+    rejects_path = mart.rejects_path("load")
+    load_warehouse(StagingExport(spark, small_dir), mart.warehouse, rejects_path)
     before = contents()
     with pytest.raises(Exception, match="unreadable"):
-        load_warehouse(UnreadableInventory(spark, odd_dir), mart.warehouse, mart.rejects_path("load"))
+        load_warehouse(UnreadableInventory(spark, odd_dir), mart.warehouse, rejects_path)
     assert contents() == before
 
 
@@ -193,9 +204,10 @@ def test_a_repeated_merge_adds_nothing(spark, odd_dir, home):
 
 
 @pytest.mark.parametrize(
-    "name", ["backfill_star_schema", "dedupe_log_lines", "export_invoice_documents", "load_warehouse"]
+    "name",
+    ["backfill_star_schema", "dedupe_log_lines", "export_invoice_documents", "load_warehouse"],
 )
-def test_a_rerun_leaves_nothing_of_the_former_output(spark, small_dir, odd_dir, home, set_conf, name):
+def test_a_rerun_replaces_the_former_output(spark, small_dir, odd_dir, home, set_conf, name):
     set_conf("spark.sql.sources.partitionOverwriteMode", "dynamic")
     job = getattr(queries, name)
     job(spark, small_dir, home)

@@ -23,16 +23,19 @@ from tests.tables import assert_rows, frame, line, logged, message, record, rows
 
 SPELLINGS = [
     *("null", "true", "[]", '["x",1]', '{"crm":"inner","crm":2}', '""', '"12"', '"1.5"', '" 7 "'),
-    *(r'"a\"b\\"', r'"é\n\/"', '"\U0001f6d2"', '"1,2]}"', '"NaN"'),
+    *(r'"a\"b\\"', r'"\u00e9\n\/"', '"\U0001f6d2"', '"1,2]}"', '"NaN"'),
     *("0", "12", "-12", "999999999", "2147483647", "2147483648", "-2147483648", str(2**63)),
     *("1.0", "2.5", "1.005", "-1.0005", "1.2E7", "1.2e+7", "1E2", "5E-3", "1.2000000000000002"),
     *("9999999999999999.99", "9999999999999999.995", "999999999999999.999", "1" * 45),
     *("1.23456789012345678E15", "1.00" + "4" + "9" * 45, "1e400", "1e-99999999", "0e400"),
 ]
-NOT_JSON = ["NaN", "-Infinity", "01", "+1", "1.", ".5", "1e", "'x'", '"\t"', r'"\x"', r'"\u12"', "nul"]
+NOT_JSON = [
+    *("NaN", "-Infinity", "01", "+1", "1.", ".5", "1e"),
+    *("'x'", '"\t"', r'"\x"', r'"\u12"', "nul"),
+]
 NOT_ONE_OBJECT = [
     *("", " ", "null", "42", '"x"', "[]", '[{"crm":"a"}]', '{"crm":"a"', '{"crm":"a",}', "{1:2}"),
-    *('{"crm":"a"} x', '{"crm":"a"}{}', '{"crm":"a"},{}', '{"crm":"a"}]}', '﻿{"crm":"a"}'),
+    *('{"crm":"a"} x', '{"crm":"a"}{}', '{"crm":"a"},{}', '{"crm":"a"}]}', '\ufeff{"crm":"a"}'),
     *('{"crm":"a"},{"end":""}]}', '{"crm":"a"}],"x":[{}', '{"crm":"a","x":[1', '{"crm":["a'),
 ]
 
@@ -72,7 +75,8 @@ def assert_parsed_like_python(spark, values):
     for raw, is_object, *fields in rows:
         members = read_object(raw)
         assert is_object == (members is not None), raw
-        assert fields == [read_field((members or {}).get(f.name), f.dataType) for f in WIRE_LINE], raw
+        expected = [read_field((members or {}).get(f.name), f.dataType) for f in WIRE_LINE]
+        assert fields == expected, raw
 
 
 def test_every_spelling_in_every_field(spark):
@@ -85,10 +89,20 @@ def test_every_spelling_in_every_field(spark):
     assert_parsed_like_python(spark, [text.encode() for text in texts])
 
 
+def test_every_spelling_in_a_message_of_the_usual_shape(spark):
+    values = [
+        message(line(**{name: "?"})).replace(b'"?"', spelling.encode())
+        for name in LINE.names
+        for spelling in SPELLINGS + NOT_JSON
+    ]
+    assert_parsed_like_python(spark, values)
+
+
 def test_last_of_a_repeated_name_counts_even_if_mistyped(spark):
+    namesakes = [("crm", "crm"), ("crm", r"\u0063rm"), ("price", "price"), ("quantity", "quantity")]
     texts = [
         f'{{"{name}":7,"{spelled}":{spelling}}}'
-        for name, spelled in [("crm", "crm"), ("crm", r"crm"), ("price",) * 2, ("quantity",) * 2]
+        for name, spelled in namesakes
         for spelling in SPELLINGS
     ]
     assert_parsed_like_python(spark, [text.encode() for text in texts])
@@ -112,7 +126,8 @@ def test_randomly_damaged_messages(spark):
         text = bytearray(message(line(**rng.choice([{}, {"tags": [1, {"a": "b"}]}]))))
         for _ in range(rng.randint(1, 3)):
             at = rng.randrange(len(text))
-            text[at : at + rng.randint(0, 2)] = rng.choices(b'{}[]",: \\-.e019', k=rng.randint(0, 2))
+            noise = rng.choices(b'{}[]",: \\-.e019', k=rng.randint(0, 2))
+            text[at : at + rng.randint(0, 2)] = noise
         values.append(bytes(text))
     assert_parsed_like_python(spark, values)
 
@@ -126,7 +141,7 @@ def test_drift_reports_types_as_written(spark):
         for raw in values
         for name, value in (read_object(raw) or {}).items()
     )
-    drift = schema_drift(records_of(spark, values)).select("field_name", "json_type", "message_count")
+    drift = schema_drift(records_of(spark, values)).drop("declared", "first_seen", "last_seen")
     assert_rows(drift, [(*field, count) for field, count in expected.items()])
 
 

@@ -48,7 +48,8 @@ def area_under_curve(scores, outcomes):
 
 def test_lapse_reports_true_recency_and_outcome(spark, data_dir):
     expected = duck(data_dir).sql(
-        """SELECT crm, DATE '2024-10-31' - max(order_date) FILTER (order_date <= '2024-10-31') AS age,
+        """SELECT crm,
+                  DATE '2024-10-31' - max(order_date) FILTER (order_date <= '2024-10-31') AS age,
                   NOT bool_or(order_date BETWEEN '2024-11-01' AND '2025-01-31')
            FROM transaction_log WHERE crm IS NOT NULL GROUP BY crm HAVING age IS NOT NULL"""
     )

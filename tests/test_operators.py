@@ -38,7 +38,8 @@ def largest_task_share(set_conf, no_broadcast):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
     def measure(result):
-        tasks = Counter(row[-1] for row in rows_of(result.withColumn("task", F.spark_partition_id())))
+        rows = rows_of(result.withColumn("task", F.spark_partition_id()))
+        tasks = Counter(task for *_, task in rows)
         return max(tasks.values()) / tasks.total()
 
     return measure
@@ -98,9 +99,10 @@ def test_as_of_join_takes_the_same_instant_and_nothing_later(spark):
     entries = [("a", 10, 1, "first"), ("a", 10, 2, "tie"), ("a", 20, 0, "next"), (None, 1, 3, "x")]
     history = spark.createDataFrame(entries, "key string, at int, seq int, label string")
     asked = [("a", 9), ("a", 10), ("a", 10), ("a", 99), ("a", None), ("b", 15), (None, 15)]
-    joined = as_of_join(spark.createDataFrame(asked, "key string, at int"), history, ["key"], "at", "seq")
+    questions = spark.createDataFrame(asked, "key string, at int")
+    joined = as_of_join(questions, history, ["key"], "at", "seq").drop("seq")
     labels = [None, "tie", "tie", "next", None, None, None]
-    assert_rows(joined.drop("seq"), [(*row, label) for row, label in zip(asked, labels, strict=True)])
+    assert_rows(joined, [(*row, label) for row, label in zip(asked, labels, strict=True)])
 
 
 def test_components_of_long_chains_a_hub_and_a_ring(spark):

@@ -43,7 +43,7 @@ def orc_at(folder):
 def store(request, spark, home):
     return {
         "folder": FolderStore(spark, home),
-        "catalog": CatalogStore(spark, f"mart_{uuid.uuid4().hex}", properties={"team": "it's ours"}),
+        "catalog": CatalogStore(spark, f"m_{uuid.uuid4().hex}", properties={"team": "it's ours"}),
         "connector": ConnectorStore(spark, **orc_at(home)),
     }[request.param]
 
