@@ -4,7 +4,6 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from tallymart.plans.backfill import backfill_star_schema
 from tallymart.plans.capture import Catalogs
 from tallymart.plans.mart import Mart, read_settings
 from tallymart.queries import PACKAGES, all_queries, queries_of
@@ -31,9 +30,9 @@ def _summary(function: Callable) -> str:
 def setup(args: Arguments) -> None:
     """Create the log, the staging tables and the warehouse tables where they are missing."""
     mart = _mart(args)
-    mart.log.ensure(mart.spark.read.parquet(args.history) if args.history else None)
-    created = mart.staging.ensure(StagingExport(mart.spark, args.staged) if args.staged else None)
-    print("created:", ", ".join(sorted(created | mart.warehouse.ensure())) or "nothing")
+    history = mart.spark.read.parquet(args.history) if args.history else None
+    staged = StagingExport(mart.spark, args.staged) if args.staged else None
+    print("created:", ", ".join(sorted(mart.setup(history, staged))) or "nothing")
 
 
 def capture(args: Arguments) -> None:
@@ -69,8 +68,7 @@ def hourly(args: Arguments) -> None:
 def backfill(args: Arguments) -> None:
     """Rebuild the staging tables from the transaction log."""
     mart = _mart(args)
-    log = mart.spark.read.parquet(args.log) if args.log else mart.log.read()
-    backfill_star_schema(log, mart.staging, mart.rejects_path("backfill"))
+    mart.backfill(mart.spark.read.parquet(args.log) if args.log else None)
 
 
 def compact(args: Arguments) -> None:

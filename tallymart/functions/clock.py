@@ -31,9 +31,14 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, _microsecond())
 
 
+def epoch_micros(instant: Column) -> Column:
+    """Microseconds since 1970 of a zoneless timestamp."""
+    return micros_between(epoch(), instant)
+
+
 def epoch_millis(instant: Column) -> Column:
     """Whole milliseconds since 1970 of a UTC timestamp."""
-    return whole_units(micros_between(epoch(), instant), MICROS_PER_MILLI)
+    return whole_units(epoch_micros(instant), MICROS_PER_MILLI)
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -1,6 +1,6 @@
 """How central each product is in the network of products bought together (weighted PageRank)."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.mining.baskets import (
@@ -82,18 +82,18 @@ def copurchase_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 0.
     )
     all_visits = state.agg(F.sum(visits)).first()[0]
 
-    updated = 1 + damping * F.zeroifnull("inflow")
-    change = F.abs(updated - visits)
-    by_weight = F.max(F.try_divide(change, weight)) * F.max(weight / updated) / (1 - damping)
-    error_bound = F.least(F.max(change), by_weight).alias("error")
+    updated, change = 1 + damping * F.zeroifnull("inflow"), F.col("change")
+    by_weight = F.max(F.try_divide(change, weight)) * F.max(weight / visits) / (1 - damping)
     error = 1.0 if all_visits else 0.0
     while error > tolerance:
         offers = state.select("product_code", F.try_divide(visits, weight).alias("offer"))
         arrived = state.unionByName(network.flows(offers), allowMissingColumns=True)
-        step = Observation()
-        totals = sum_by_key(arrived, ["product_code"]).observe(step, error_bound)
-        state = materialize(totals.select("product_code", weight, updated.alias("visits")))
-        error = step.get["error"]
+        state = materialize(
+            sum_by_key(arrived, ["product_code"])
+            .withColumns({"change": F.abs(updated - visits), "visits": updated})
+            .drop("inflow")
+        )
+        error = state.agg(F.least(F.max(change), by_weight)).first()[0]
 
     return state.join(network.neighbour_counts(), "product_code", "left").select(
         "product_code",

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tallymart.functions.clock import epoch, micros_between
+from tallymart.functions.clock import epoch_micros
 from tallymart.functions.nulls import all_present
 from tallymart.operators.conform import KEY, REQUIRED, conform
 from tallymart.operators.keyed import latest_by_key
@@ -244,7 +244,7 @@ def _written(rows: DataFrame, *position: Column) -> DataFrame:
 
 def accepted_messages(decoded: DataFrame) -> DataFrame:
     """The decoded messages that the star takes, written in their order of arrival."""
-    sent = micros_between(epoch(), F.col("msg_timestamp"))
+    sent = epoch_micros(F.col("msg_timestamp"))
     return _written(decoded.where(is_accepted()), sent, F.col("msg_partition"), F.col("msg_offset"))
 
 

@@ -12,12 +12,13 @@ from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.plans.backfill import backfill_star_schema
 from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.load import load_warehouse
 from tallymart.schemas import CHANGE_EVENT, ORDER_LINE
 from tallymart.sources.files import stream_files
 from tallymart.sources.log import TransactionLog
-from tallymart.sources.staging import Staging
+from tallymart.sources.staging import Staging, StagingExport
 from tallymart.sources.stores import CatalogStore, ConnectorStore, FolderStore, TableStore
 from tallymart.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallymart.sources.warehouse import Warehouse
@@ -105,6 +106,25 @@ class Mart:
     def _run(self, step: str, every: str | None = None) -> StreamRun:
         return StreamRun(f"{self.home}/checkpoints/{step}", every)
 
+    def setup(
+        self, history: DataFrame | None = None, staged: StagingExport | None = None
+    ) -> set[str]:
+        """Create whatever is missing, and return the names of the new star tables.
+
+        A new log starts from ``history``, and new staging tables from ``staged``.
+        """
+        self.log.ensure(history)
+        self.topic.ensure()
+        return self.staging.ensure(staged) | self.warehouse.ensure()
+
+    def backfill(self, log: DataFrame | None = None) -> None:
+        """Rebuild staging from ``log``, by default the mart's own.
+
+        Stage the topic first: a logged line whose message is staged afterwards counts twice.
+        """
+        log = self.log.read() if log is None else log
+        backfill_star_schema(log, self.staging, self.rejects_path("backfill"))
+
     def capture(self, orders_path: str, catalogs: Catalogs) -> None:
         """Capture the order files at ``orders_path`` that no earlier run has taken."""
 

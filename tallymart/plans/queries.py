@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators import messages
 from tallymart.operators.star import INVOICES, STAGING_ROW, WAREHOUSE_ROW, stack
-from tallymart.plans import backfill, billing, capture, load
+from tallymart.plans import billing, capture, load
 from tallymart.plans.clean_log import write_clean_log
 from tallymart.plans.history import write_customer_history
 from tallymart.plans.inventory import InventoryTotals
@@ -60,8 +60,7 @@ def encode_change_records(spark: SparkSession, data_dir: str, home: str | None =
 def backfill_star_schema(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """All seven staging tables, rebuilt from the log."""
     mart = Mart.at(spark, home or scratch_folder(spark))
-    log = read_table(spark, data_dir, "transaction_log")
-    backfill.backfill_star_schema(log, mart.staging, mart.rejects_path("backfill"))
+    mart.backfill(read_table(spark, data_dir, "transaction_log"))
     return stack(mart.staging.read_all(), STAGING_ROW)
 
 

@@ -22,22 +22,26 @@ def number_gaps(log: DataFrame) -> DataFrame:
 
 
 def number_collisions(log: DataFrame) -> DataFrame:
-    """The numbers that more than one customer or day has used."""
-    uses = (
+    """The numbers that more than one customer or day has used.
+
+    Counting per use, then per customer, then per number spares the copies of every row that
+    three distinct counts would make. A number's labels differ only in prefix and padding, so
+    their set stays small.
+    """
+    labels = F.array_distinct(F.flatten(F.collect_set("labels")))
+    return (
         with_invoice_numbers(log.withColumn("label", F.col("invoice_number")))
         .where(all_present("invoice_number", "crm", "order_date"))
-        .groupBy("invoice_number", "crm", "order_date", "label")
-        .count()
-    )
-    return (
-        uses.groupBy("invoice_number")
+        .groupBy("invoice_number", "crm", "order_date")
+        .agg(F.count("*").alias("line_count"), F.collect_set("label").alias("labels"))
+        .groupBy("invoice_number")
         .agg(
-            F.count_distinct("crm", "order_date").alias("use_count"),
+            F.count("*").alias("use_count"),
             F.count_distinct("crm").alias("customer_count"),
-            F.count_distinct("label").alias("label_count"),
+            F.size(labels).cast("bigint").alias("label_count"),
             F.min("order_date").alias("first_date"),
             F.max("order_date").alias("last_date"),
-            F.sum("count").alias("line_count"),
+            F.sum("line_count").alias("line_count"),
         )
         .where(F.col("use_count") > 1)
     )

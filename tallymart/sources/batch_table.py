@@ -35,6 +35,12 @@ _MAX_LISTED_PARTITIONS = 1_000
 class ForeignStreamError(RuntimeError):
     """A stream tried to write a table that another checkpoint has been filling."""
 
+    def __init__(self, path: str):
+        super().__init__(
+            f"{path} was filled under another checkpoint; "
+            "resume with that checkpoint or write to a new location"
+        )
+
 
 class _Snapshot(NamedTuple):
     generation: int
@@ -201,7 +207,4 @@ class BatchTable:
         if not owners:
             folder.mark(_OWNER_PREFIX + stream_id)
         elif owners != {_OWNER_PREFIX + stream_id}:
-            raise ForeignStreamError(
-                f"{self.path} was filled under another checkpoint; "
-                "resume with that checkpoint or write to a new location"
-            )
+            raise ForeignStreamError(self.path)

@@ -49,6 +49,10 @@ class Folder:
             return []
         return [child.getPath().getName() for child in self._file_system.listStatus(self._path)]
 
+    def has_data(self) -> bool:
+        """Whether the folder holds anything but the marks and temporary files of writers."""
+        return any(not name.startswith(("_", ".")) for name in self.names())
+
     def mark(self, name: str) -> None:
         """Leave an empty file of this name in the folder, unless there is one."""
         self._file_system.createNewFile((self / name)._path)

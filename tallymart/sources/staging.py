@@ -58,6 +58,10 @@ class Staging:
     store: TableStore
     tables: Sequence[StarTable] = STAR
 
+    def __post_init__(self):
+        if not (self.store.upserts or isinstance(self.store, FolderStore)):
+            raise ValueError("staging needs a folder, or a store that is declared to upsert")
+
     @classmethod
     def at(cls, spark: SparkSession, path: str, tables: Sequence[StarTable] = STAR) -> "Staging":
         """Staging in a folder."""

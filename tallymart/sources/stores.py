@@ -16,9 +16,10 @@ from tallymart.sources.folders import Folder
 
 @dataclass(frozen=True)
 class TableStore(ABC):
-    """A namespace of tables."""
+    """A namespace of tables. ``upserts`` declares that its tables enforce primary keys."""
 
     spark: SparkSession
+    upserts: bool = field(default=False, kw_only=True)
 
     @abstractmethod
     def ensure_namespace(self) -> None:
@@ -38,7 +39,7 @@ class TableStore(ABC):
 
     @abstractmethod
     def append(self, name: str, rows: DataFrame) -> None:
-        """Insert rows. A store with primary keys replaces the rows of equal key."""
+        """Insert rows. A store that upserts replaces the rows of equal key."""
 
     @abstractmethod
     def overwrite(self, name: str, rows: DataFrame) -> None:
@@ -65,7 +66,7 @@ class FolderStore(TableStore):
         Folder(self.spark, self.path).create()
 
     def exists(self, name: str) -> bool:
-        return any(not child.startswith(("_", ".")) for child in self._folder(name).names())
+        return self._folder(name).has_data()
 
     def create(self, name: str, schema: StructType) -> None:
         self.append(name, no_rows(self.spark, schema))

@@ -5,14 +5,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallymart.functions.clock import epoch, from_epoch_micros, micros_between
+from tallymart.functions.clock import epoch_micros, from_epoch_micros
 from tallymart.operators.messages import decode_lines, sales_messages
 from tallymart.operators.skew import spread
 from tallymart.schemas import SALES_TOPIC, TOPIC_RECORD
 from tallymart.sources.files import read_table, stream_files
+from tallymart.sources.folders import Folder
+from tallymart.streaming.run import StreamRun
 
 
 @dataclass(frozen=True)
@@ -23,13 +24,19 @@ class FolderTopic:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def ensure(self) -> None:
+        """Create the folder if it is missing, so that readers can start before any record."""
+        folder = Folder(self.spark, self.path)
+        if not folder.exists():
+            folder.create()
+
     def stream(self) -> DataFrame:
         """Every record, from the earliest on."""
         return stream_files(self.spark, self.path, TOPIC_RECORD, **self.options)
 
-    def sink(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that adds a stream of records exactly once."""
-        return records.writeStream.format("parquet").option("path", self.path)
+    def publish(self, records: DataFrame, run: StreamRun) -> None:
+        """Add a stream of records exactly once. A folder takes a single publisher."""
+        run.into_folder(records, self.path)
 
     def read(self, schema: StructType = TOPIC_RECORD) -> DataFrame:
         """The records there are now, as a table."""
@@ -44,7 +51,7 @@ class FolderTopic:
 
         The records' time span is cut into equal periods, which together hold every record.
         """
-        sent = micros_between(epoch(), F.col("msg_timestamp"))
+        sent = epoch_micros(F.col("msg_timestamp"))
         first, last = records.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
         length = (last - first) // periods + 1
         for period in range(periods):
@@ -63,14 +70,17 @@ class KafkaTopic:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def ensure(self) -> None:
+        """Creating topics is left to the broker."""
+
     def stream(self) -> DataFrame:
         """Every record, from the earliest that the broker retains."""
         options = {"subscribe": SALES_TOPIC, "startingOffsets": "earliest"} | self._connection()
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
-    def sink(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that sends a stream of records. Kafka's sink may resend them after a failure."""
-        return to_kafka(records).writeStream.format("kafka").options(**self._connection())
+    def publish(self, records: DataFrame, run: StreamRun) -> None:
+        """Send a stream of records. Spark's Kafka sink may send some again after a failure."""
+        run.until_done(to_kafka(records).writeStream.format("kafka").options(**self._connection()))
 
     def message_count(self) -> None:
         """Unknown, since a broker forgets. Spark's own progress reports tell the offsets behind."""

@@ -1,4 +1,9 @@
-"""One alert per customer and month, when running purchases first pass the credit limit."""
+"""One alert per customer and month, when running purchases first pass the credit limit.
+
+A line that is read late may have arrived early, and so move an alert or withdraw it. The
+purchases are therefore kept. For each customer and month that it touches, a batch judges anew
+only those from its own earliest line on; usually these are just its own.
+"""
 
 from functools import partial
 
@@ -7,65 +12,82 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 from tallymart.caching import cached
-from tallymart.functions.clock import month_key, month_start
+from tallymart.functions.amounts import money_sum
+from tallymart.functions.clock import epoch_micros, from_epoch_micros, month_key, month_start
 from tallymart.operators.keyed import latest_by_key
-from tallymart.operators.ordered import ordered_scan, sum_before
+from tallymart.operators.ordered import group_sum, ordered_scan, sum_before
 from tallymart.operators.skew import lookup
 from tallymart.schemas import ARRIVAL, MONEY, MONEY_TOTAL, layout, types_of
 from tallymart.sources.batch_table import BatchTable
 from tallymart.streaming.run import StreamRun
 
-_ACCOUNT_MONTH = ("crm", "month_start")
+_ACCOUNT = layout(crm=StringType(), month_start=DateType(), order_month=IntegerType())
 _PURCHASE = layout(
-    crm=StringType(),
-    month_start=DateType(),
+    **types_of(_ACCOUNT),
     **types_of(ARRIVAL),
     invoice_number=LongType(),
     credit_limit=MONEY,
     total_price=MONEY,
-    order_month=IntegerType(),
 )
 _BREACH = layout(
     **types_of(ARRIVAL), invoice_number=LongType(), credit_limit=MONEY, running_amount=MONEY_TOTAL
 )
-_VERDICT = layout(crm=StringType(), month_start=DateType(), revision=LongType(), breach=_BREACH)
+_VERDICT = layout(**types_of(_ACCOUNT), revision=LongType(), total=MONEY_TOTAL, breach=_BREACH)
+
 
+def _reopened_accounts(arrived: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per account of a batch: ``since`` when it is open, its new total and any breach before."""
+    touched = arrived.groupBy(*_ACCOUNT.names).agg(
+        F.min("msg_timestamp").alias("since"), money_sum("total_price").alias("added")
+    )
+    return touched.join(verdicts, _ACCOUNT.names, "left").select(
+        *_ACCOUNT.names,
+        "since",
+        (F.zeroifnull("total") + F.col("added")).alias("total"),
+        F.when(F.col("breach.msg_timestamp") < F.col("since"), F.col("breach")).alias("settled"),
+    )
 
-def first_breaches(purchases: DataFrame) -> DataFrame:
-    """Per customer and month, the first line in arrival order that breaches; null if none does."""
+
+def _judge(open_purchases: DataFrame) -> DataFrame:
+    """Each account's total and first breach, from the purchases since it was reopened."""
     amount = F.zeroifnull("total_price")
-    running = ordered_scan(purchases, _ACCOUNT_MONTH, ARRIVAL.names, earlier=sum_before(amount))
+    in_order = ordered_scan(
+        open_purchases,
+        by=_ACCOUNT.names,
+        order_by=ARRIVAL.names,
+        earlier=sum_before(amount),
+        open_amount=group_sum(amount),
+    )
+    running = F.col("total") - F.col("open_amount") + F.col("earlier") + amount
     breach = F.when(F.col("running_amount") > F.col("credit_limit"), F.struct(*_BREACH.names))
     return (
-        running.withColumn("running_amount", (F.col("earlier") + amount).cast(MONEY_TOTAL))
-        .groupBy(*_ACCOUNT_MONTH)
-        .agg(F.min(breach).alias("breach"))
+        in_order.withColumn("running_amount", running.cast(MONEY_TOTAL))
+        .groupBy(*_ACCOUNT.names, "total")
+        .agg(F.min(F.coalesce("settled", breach)).alias("breach"))
     )
 
 
 def keep_credit_alerts(records: DataFrame, path: str, run: StreamRun) -> DataFrame:
-    """Keep the table of alerts current, and return it.
-
-    A line that is read late may have arrived early, and so move an alert or withdraw it. The
-    purchases are therefore kept by month, and each batch judges anew just the customers and
-    months that it touches.
-    """
-    spark = records.sparkSession
-    ledger = BatchTable(spark, f"{path}/purchases", _PURCHASE, partition_by=["order_month"])
-    newest = partial(latest_by_key, keys=_ACCOUNT_MONTH, order_by=["revision"])
-    alerts = BatchTable(spark, f"{path}/alerts", _VERDICT, newest)
+    """Keep the table of alerts current, and return it."""
+    spark, by_month = records.sparkSession, ["order_month"]
+    ledger = BatchTable(spark, f"{path}/purchases", _PURCHASE, partition_by=by_month)
+    newest = partial(latest_by_key, keys=_ACCOUNT.names, order_by=["revision"])
+    verdicts = BatchTable(spark, f"{path}/alerts", _VERDICT, newest, by_month)
 
     def revise(lines: DataFrame, batch_id: int) -> None:
-        date = F.col("order_date")
+        date, sent = F.col("order_date"), F.col("msg_timestamp")
         months = {"month_start": month_start(date), "order_month": month_key(date)}
         ledger.append(lines.withColumns(months), batch_id)
         arrived = ledger.batch_rows(batch_id)
-        touched = arrived.select(*_ACCOUNT_MONTH).distinct()
-        affected = lookup(ledger.read_near(arrived), touched, _ACCOUNT_MONTH, "left_semi")
-        with cached(affected):
-            verdicts = first_breaches(affected).withColumn("revision", F.lit(batch_id))
-            alerts.append(verdicts, batch_id)
+        earliest = arrived.agg(epoch_micros(F.min(sent))).first()[0]
+        if earliest is None:
+            return
+        recent = ledger.read_near(arrived).where(sent >= from_epoch_micros(F.lit(earliest)))
+        accounts = _reopened_accounts(arrived, verdicts.read_near(arrived))
+        reopened = lookup(recent, accounts, _ACCOUNT.names, "inner").where(sent >= F.col("since"))
+        with cached(reopened):
+            verdicts.append(_judge(reopened).withColumn("revision", F.lit(batch_id)), batch_id)
 
     run.each_accepted_batch(records, revise)
-    standing = alerts.read().where(F.isnotnull("breach"))
-    return standing.select(*_ACCOUNT_MONTH, "breach.*").drop("msg_timestamp")
+    alerts = verdicts.read().where(F.isnotnull("breach"))
+    return alerts.select("crm", "month_start", "breach.*").drop("msg_timestamp")

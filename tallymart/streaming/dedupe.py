@@ -34,8 +34,9 @@ def append_unseen(
         table.append(rows, batch_id)
         return
     with cached(rows):
-        seen = table.read_near(rows).select(*identity)
-        table.append(rows.join(seen, list(identity), "left_anti"), batch_id)
+        # In this order Spark can broadcast a small batch, and the history is not shuffled.
+        repeats = table.read_near(rows).join(rows, list(identity), "left_semi")
+        table.append(rows.join(repeats, list(identity), "left_anti"), batch_id)
 
 
 def _first_copies(records: DataFrame) -> DataFrame:

@@ -20,12 +20,12 @@ ARCHIVED_RECORD = layout(
 
 def publish_changes(events: DataFrame, topic: Topic, run: StreamRun) -> None:
     """Send each new or updated sales line of a change feed as one flat JSON message."""
-    run.until_done(topic.sink(change_messages(events)))
+    topic.publish(change_messages(events), run)
 
 
 def publish_log(log: TransactionLog, topic: Topic, run: StreamRun) -> None:
     """Send the log lines that no earlier run has sent."""
-    run.until_done(topic.sink(encode_change_records(log.stream())))
+    topic.publish(encode_change_records(log.stream()), run)
 
 
 def archive_topic(records: DataFrame, path: str, run: StreamRun) -> DataFrame:
@@ -38,6 +38,5 @@ def archive_topic(records: DataFrame, path: str, run: StreamRun) -> DataFrame:
     dated = sales_messages(records).withColumns(
         {"arrival_date": arrival_date, "arrival_month": month_key(arrival_date)}
     )
-    writer = dated.writeStream.format("parquet").partitionBy("arrival_month").option("path", path)
-    run.until_done(writer)
+    run.into_folder(dated, path, partition_by=["arrival_month"])
     return records.sparkSession.read.schema(ARCHIVED_RECORD).parquet(path)

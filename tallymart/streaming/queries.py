@@ -75,7 +75,7 @@ def read_change_stream(spark: SparkSession, data_dir: str, home: str | None = No
     """Subscribe to the sales topic and mirror it; key and value are shown in hexadecimal."""
     output, run = _workplace(spark, home)
     mirror = FolderTopic(spark, output)
-    run.until_done(mirror.sink(sales_messages(_topic(spark, data_dir).stream())))
+    mirror.publish(sales_messages(_topic(spark, data_dir).stream()), run)
     return mirror.read().select(
         *_RECORD, F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex")
     )

@@ -1,6 +1,6 @@
 """Running a stream from its checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallymart.operators.messages import decode_lines, sales_messages
 from tallymart.operators.skew import spread
 from tallymart.operators.star import accepted_messages
+from tallymart.sources.batch_table import ForeignStreamError
+from tallymart.sources.folders import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -33,6 +35,18 @@ class StreamRun:
         finally:
             query.stop()
 
+    def into_folder(self, stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        """Append the stream to a Parquet folder exactly once. The folder must be its own.
+
+        Spark's file sink would skip the batch numbers that another checkpoint has written there,
+        and would hide any other files from readers.
+        """
+        spark = stream.sparkSession
+        if Folder(spark, path).has_data() and not Folder(spark, self.checkpoint).has_data():
+            raise ForeignStreamError(path)
+        writer = stream.writeStream.format("parquet").option("path", path)
+        self.until_done(writer.partitionBy(*partition_by))
+
     def each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Hand every batch and its number to ``handle``, which must tolerate a repeat."""
         self.until_done(stream.writeStream.outputMode(mode).foreachBatch(handle))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from tallymart.functions.amounts import money_sum, weight_sum
-from tallymart.functions.clock import epoch, micros_between, order_instant, whole_units
+from tallymart.functions.clock import epoch_micros, micros_between, order_instant, whole_units
 from tallymart.operators.skew import lookup
 from tallymart.schemas import MONEY_TOTAL, WEIGHT_TOTAL, layout
 from tallymart.sources.batch_table import BatchTable
@@ -47,7 +47,7 @@ def _fragments(lines: DataFrame, gap_micros: int) -> DataFrame:
     ordered_at = order_instant(F.col("order_date"), F.col("order_time"))
     single_lines = lines.where(F.isnotnull("order_time")).select(
         "crm",
-        whole_units(micros_between(epoch(), ordered_at), gap_micros).alias("slot"),
+        whole_units(epoch_micros(ordered_at), gap_micros).alias("slot"),
         "invoice_number",
         ordered_at.alias("first_at"),
         ordered_at.alias("last_at"),

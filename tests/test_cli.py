@@ -6,6 +6,7 @@ from tallymart.cli import main
 from tallymart.operators.star import INVOICES
 from tallymart.plans.mart import Mart
 from tallymart.queries import all_queries
+from tallymart.sources.batch_table import ForeignStreamError
 from tallymart.sources.files import table_path
 from tests.tables import assert_matches_sql
 
@@ -22,12 +23,15 @@ def test_a_day_in_the_life_of_a_mart(spark, small_dir, home, capsys):
 
     assert "sales_fact" in run("setup", history="transaction_log")
     assert "nothing" in run("setup")
+    run("refresh")
     run("hourly", orders="order_lines", customers="customer_catalog", products="product_catalog")
     assert_invoices_loaded()
     assert "staging/sales/segment=batch-0" in run("compact")
     run("backfill")
     run("load")
     assert_invoices_loaded()
+    with pytest.raises(ForeignStreamError):
+        run("publish-changes", feed="change_events")
     run("archive")
     assert spark.read.parquet(f"{home}/archive").count() == Mart.at(spark, home).log.read().count()
 

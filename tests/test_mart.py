@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from tallymart.operators.star import CUSTOMER, INVENTORY, INVOICES, STAGING_ROW, stack
 from tallymart.plans import queries
-from tallymart.plans.backfill import backfill_star_schema
 from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.clean_log import distinct_lines
 from tallymart.plans.load import load_warehouse
@@ -111,7 +110,7 @@ def test_the_stream_carries_on_from_a_backfill(spark, mart):
     write_tables(mart.home, topic_records=[record(0, line(crm="wrong"))])
     mart.stage()
     log = frame(spark, "transaction_log", logged([*FIVE_LINES[:3], line(invoice_number="VOID")]))
-    backfill_star_schema(log, mart.staging, mart.rejects_path("backfill"))
+    mart.backfill(log)
     write_tables(mart.home, topic_records=[record(n, FIVE_LINES[n]) for n in (3, 4)])
     mart.refresh()
     assert_five_line_warehouse(mart)

@@ -88,6 +88,13 @@ def test_lookup_splits_a_hot_key(skewed, largest_task_share):
     assert largest_task_share(lookup(skewed, table, ["key"])) < 0.2
 
 
+def test_identical_rows_are_split_by_the_adaptive_join(spark, set_conf, largest_task_share):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    copies = spark.range(400_000, numPartitions=8).select(F.least("id", F.lit(20)).alias("key"))
+    assert largest_task_share(lookup(copies, spark.range(30).toDF("key"), ["key"])) < 0.3
+
+
 def test_latest_row_wins_whole_and_ties_are_settled(spark):
     rows = [("a", 1, "old"), ("a", 2, None), ("b", 1, "y"), ("b", 1, "x"), (None, None, "z")]
     writes = spark.createDataFrame(rows, "key string, position int, value string")

@@ -68,7 +68,7 @@ def test_a_connector_refuses_to_create_over_a_table(spark, home):
 
 
 def test_a_keyed_store_takes_a_half_written_batch_once(spark, small_dir, home):
-    table = Staging(UpsertingStore(spark, **orc_at(home))).stored(INVENTORY)
+    table = Staging(UpsertingStore(spark, upserts=True, **orc_at(home))).stored(INVENTORY)
     batch = INVENTORY.summarise(accepted_log_lines(read_table(spark, small_dir, "transaction_log")))
     table.ensure()
     table.append(batch, 0)
@@ -79,7 +79,7 @@ def test_a_keyed_store_takes_a_half_written_batch_once(spark, small_dir, home):
 
 
 def test_refreshing_through_a_keyed_store(spark, small_dir, home):
-    keyed = Staging(UpsertingStore(spark, **orc_at(f"{home}/keyed")))
+    keyed = Staging(UpsertingStore(spark, upserts=True, **orc_at(f"{home}/keyed")))
     mart = replace(Mart.at(spark, home), staging=keyed)
     for period in mart.topic.replay(read_table(spark, small_dir, "topic_records"), periods=2):
         if period:
@@ -128,6 +128,11 @@ def test_a_store_must_be_located_in_one_way(spark, home):
         Mart.at(spark, home, warehouse={"path": home, "format": "orc"})
 
 
+def test_staging_refuses_a_store_that_would_keep_old_rows(spark, home):
+    with pytest.raises(ValueError, match="upsert"):
+        Mart.at(spark, home, staging=orc_at(home))
+
+
 def test_kafka_rows_become_topic_records_in_utc(spark):
     rows = spark.sql(
         """SELECT X'01' AS key, X'02' AS value, 't' AS topic, 3 AS partition, 4L AS offset,

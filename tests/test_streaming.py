@@ -2,7 +2,10 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from decimal import Decimal
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,6 +30,7 @@ from tests.tables import (
     assert_rows,
     duck,
     forget_last_commit,
+    frame,
     line,
     record,
     rows_of,
@@ -164,6 +168,32 @@ def test_a_return_that_arrived_earlier_withdraws_an_alert(spark, data_dir, home)
     assert_rows(deliver(1, -50), [])
 
 
+def test_alerts_when_batches_overlap_only_a_little(spark, medium_dir, data_dir, home):
+    rng = random.Random(6)
+    records = read_table(spark, medium_dir, "topic_records").toArrow().to_pylist()
+    records.sort(key=lambda sent: sent["msg_timestamp"] + timedelta(days=rng.uniform(0, 5)))
+    for start in range(0, len(records), 1_300):
+        write_tables(data_dir, topic_records=records[start : start + 1_300])
+        alerts = queries.stream_credit_alerts(spark, data_dir, home)
+    assert_matches_sql(alerts, "stream_credit_alerts", data_dir)
+
+
+def test_an_endless_run_picks_up_later_files(spark, data_dir, home, topic):
+    seen = Queue()
+    write_tables(data_dir, topic_records=[record(0, line())])
+    endless = StreamRun(f"{home}/checkpoint", every="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        pool.submit(endless.each_batch, topic.stream(), lambda batch, _: seen.put(batch.count()))
+        try:
+            assert seen.get(timeout=60) == 1
+            later = frame(spark, "topic_records", [record(1, line()), record(2, line())])
+            later.coalesce(1).write.mode("append").parquet(topic.path)
+            assert seen.get(timeout=60) == 2
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_replacing_sink_shows_only_the_last_batch(data_dir, home, topic, run):
     for offset, crm in enumerate(["C1", "C2"]):
         write_tables(data_dir, topic_records=[record(offset, line(crm=crm))])
