@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from tallymart.plans.capture import Catalogs
 from tallymart.plans.mart import Mart, read_settings
 from tallymart.queries import PACKAGES, all_queries, queries_of
-from tallymart.session import open_session
+from tallymart.runtime.session import open_session
 from tallymart.sources.staging import StagingExport
 
 Arguments = argparse.Namespace

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.amounts import money_sum
 from tallymart.operators.components import connected_components
 from tallymart.operators.skew import lookup
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 
 
 def account_groups(log: DataFrame, customers: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.nulls import all_present
 from tallymart.operators.messages import with_invoice_numbers
 from tallymart.operators.skew import attach, lookup
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 
 BASKET = ("invoice_number", "crm", "order_date")
 

@@ -12,7 +12,7 @@ from tallymart.mining.baskets import (
 )
 from tallymart.operators.keyed import sum_by_key
 from tallymart.operators.skew import Lookup, lookup
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 
 
 class _Network:

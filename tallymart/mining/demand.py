@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import sum_or_zero
 from tallymart.functions.nulls import all_present
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 
 HORIZON_WEEKS = 4
 BASELINE_WEEKS = 13

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.nulls import all_present
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 
 _YEAR_DAYS = 365
 _SIGNALS = ("recency_days", "tenure_days", "recent_order_days", "yearly_order_days")

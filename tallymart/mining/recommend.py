@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.nulls import all_present
 from tallymart.operators.ordered import ordered_scan, sum_before
 from tallymart.operators.skew import lookup
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 
 FAVOURITES = 3
 # A circle's shares are drawn towards everyone's as if it had this many average members more.

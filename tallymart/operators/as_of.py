@@ -9,8 +9,8 @@ from tallymart.functions.clock import local_instant, order_instant
 from tallymart.functions.nulls import all_present
 from tallymart.operators.ordered import ordered_scan, previous
 from tallymart.operators.skew import lookup
+from tallymart.runtime.scratch import materialize
 from tallymart.schemas import MONEY_TOTAL
-from tallymart.sources.scratch import materialize
 
 
 def as_of_join(

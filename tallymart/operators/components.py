@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.skew import lookup
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from tallymart.functions.labels import decode_invoice_number, format_invoice_num
 from tallymart.operators.keyed import entries_in_force
 from tallymart.operators.ordered import ordered_scan, sum_before
 from tallymart.operators.skew import Lookup, attach
+from tallymart.runtime.scratch import materialize
 from tallymart.schemas import LINE, LOCAL_ZONE, MONEY, WEIGHT
-from tallymart.sources.scratch import materialize
 
 # Wide enough for a number that follows the greatest bigint.
 _NEXT_NUMBER = "decimal(20,0)"

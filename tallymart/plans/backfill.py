@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.concurrency import run_together
 from tallymart.functions.text import null_names
 from tallymart.operators.messages import with_invoice_numbers
 from tallymart.operators.star import LINE_KEYS, accepted_log_lines, is_accepted
+from tallymart.runtime.concurrency import run_together
 from tallymart.sources.files import overwrite_files, packed
 from tallymart.sources.staging import Staging
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from tallymart.operators.conform import conform
 from tallymart.operators.orders import greatest_invoice_number, invoice_lines
+from tallymart.runtime.scratch import materialize
 from tallymart.schemas import LINE, SALES_TABLE
 from tallymart.sources.log import TransactionLog
-from tallymart.sources.scratch import materialize
 from tallymart.sources.stores import TableStore
 
 

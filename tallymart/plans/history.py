@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallymart.functions.nulls import all_present
 from tallymart.operators.ordered import following, group_sum, ordered_scan, previous, sum_before
 from tallymart.operators.star import CUSTOMER
+from tallymart.runtime.scratch import materialize
 from tallymart.sources.files import rewrite
-from tallymart.sources.scratch import materialize
 
 
 def customer_versions(log: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from contextlib import ExitStack
 
 from pyspark.sql.types import StringType
 
-from tallymart.caching import cached
 from tallymart.operators.conform import valid_rows, violations
 from tallymart.operators.star import STAR, WAREHOUSE_ROW, stack
+from tallymart.runtime.caching import cached
 from tallymart.schemas import layout, types_of
 from tallymart.sources.files import overwrite_files, packed
 from tallymart.sources.staging import Staging, StagingExport

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.plans.backfill import backfill_star_schema
 from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.load import load_warehouse
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import CHANGE_EVENT, ORDER_LINE
 from tallymart.sources.files import stream_files
 from tallymart.sources.log import TransactionLog
@@ -24,7 +25,6 @@ from tallymart.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.progress import ProgressLog
 from tallymart.streaming.publish import archive_topic, publish_changes, publish_log
-from tallymart.streaming.run import StreamRun
 from tallymart.streaming.star import stage_sales_topic
 
 # Each kind of store or topic is recognised by the one setting that locates it.

@@ -15,9 +15,9 @@ from tallymart.plans.clean_log import write_clean_log
 from tallymart.plans.history import write_customer_history
 from tallymart.plans.inventory import InventoryTotals
 from tallymart.plans.mart import Mart, read_settings
+from tallymart.runtime.scratch import scratch_folder
 from tallymart.schemas import LINE
 from tallymart.sources.files import read_table, rewrite, table_path
-from tallymart.sources.scratch import scratch_folder
 from tallymart.sources.staging import StagingExport
 
 # The Spark setting that names the settings file of ``external_store_run``.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.nulls import all_present
 from tallymart.operators.messages import with_invoice_numbers
 from tallymart.operators.ordered import ordered_scan, previous
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 
 
 def number_gaps(log: DataFrame) -> DataFrame:

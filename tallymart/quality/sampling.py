@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.amounts import money_sum
 from tallymart.functions.nulls import all_present
 from tallymart.operators.messages import with_invoice_numbers
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 
 
 def audit_sample(log: DataFrame, one_in: int = 50) -> DataFrame:

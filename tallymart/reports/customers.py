@@ -10,8 +10,8 @@ from tallymart.functions.clock import month_start
 from tallymart.functions.nulls import all_present
 from tallymart.operators.ordered import group_sum, ordered_scan, sum_before
 from tallymart.operators.skew import lookup
+from tallymart.runtime.scratch import materialize
 from tallymart.schemas import MONEY_TOTAL
-from tallymart.sources.scratch import materialize
 
 SCORE_LEVELS = 5
 

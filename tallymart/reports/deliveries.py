@@ -7,7 +7,7 @@ from tallymart.functions.amounts import weight_sum
 from tallymart.functions.nulls import all_present
 from tallymart.operators.messages import with_invoice_numbers
 from tallymart.operators.ordered import group_sum, ordered_scan, sum_before
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 
 _ROUTE = ("location", "order_date")
 _SHIPMENT = (*_ROUTE, "invoice_number", "crm")

@@ -9,8 +9,8 @@ from tallymart.functions.nulls import all_present
 from tallymart.operators.conform import with_null_row
 from tallymart.operators.messages import with_invoice_numbers
 from tallymart.operators.skew import lookup
+from tallymart.runtime.scratch import materialize
 from tallymart.sources.files import rewrite
-from tallymart.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers: about 8 KB per summary and a standard error of 0.8%.
 SKETCH_BITS = 14

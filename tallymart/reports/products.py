@@ -7,7 +7,7 @@ from tallymart.functions.amounts import money_sum, share, sum_or_zero
 from tallymart.functions.clock import month_start
 from tallymart.functions.nulls import all_present
 from tallymart.operators.ordered import group_sum, ordered_scan, sum_before
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 
 # A product is in the first class whose percentage of revenue the products before it stay under.
 CLASS_LIMITS = {"A": 80, "B": 95, "C": 100}

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.reports import customers, deliveries, estimates, products, sales
+from tallymart.runtime.scratch import scratch_folder
 from tallymart.sources.files import read_table
-from tallymart.sources.scratch import scratch_folder
 from tallymart.sources.staging import StagingExport
 
 

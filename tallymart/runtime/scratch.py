@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.sources.folders import Folder
+from tallymart.runtime.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

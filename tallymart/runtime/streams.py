@@ -6,15 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart.operators.messages import decode_lines, sales_messages
-from tallymart.operators.skew import spread
-from tallymart.operators.star import accepted_messages
-from tallymart.sources.batch_table import ForeignStreamError
-from tallymart.sources.folders import Folder
+from tallymart.runtime.folders import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+class ForeignStreamError(RuntimeError):
+    """A stream tried to write a table that another checkpoint has been filling."""
+
+    def __init__(self, path: str):
+        super().__init__(
+            f"{path} was filled under another checkpoint; "
+            "resume with that checkpoint or write to a new location"
+        )
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its restart state, and for how long it runs.
@@ -50,16 +56,3 @@ class StreamRun:
     def each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Hand every batch and its number to ``handle``, which must tolerate a repeat."""
         self.until_done(stream.writeStream.outputMode(mode).foreachBatch(handle))
-
-    def each_decoded_batch(self, records: DataFrame, handle: BatchHandler) -> None:
-        """``each_batch`` over the topic's sales messages, decoded but not yet checked."""
-        self.each_batch(
-            sales_messages(records),
-            lambda batch, batch_id: handle(decode_lines(spread(batch, "msg_offset")), batch_id),
-        )
-
-    def each_accepted_batch(self, records: DataFrame, handle: BatchHandler) -> None:
-        """``each_batch`` over the sales lines that have all of the star's keys."""
-        self.each_decoded_batch(
-            records, lambda decoded, batch_id: handle(accepted_messages(decoded), batch_id)
-        )

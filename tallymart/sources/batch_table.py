@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymart.operators.conform import conform, no_rows
+from tallymart.runtime.folders import Folder
+from tallymart.runtime.streams import ForeignStreamError
 from tallymart.sources.files import COMPLETE_MARK, overwrite_files
-from tallymart.sources.folders import Folder
 
 _DECLARATION = "segment=empty"
 _SNAPSHOT = re.compile(r"segment=snapshot-(\d+)-(\d+)")
@@ -32,16 +33,6 @@ _STREAM_ID_PROPERTY = "sql.streaming.queryId"
 _MAX_LISTED_PARTITIONS = 1_000
 
 
-class ForeignStreamError(RuntimeError):
-    """A stream tried to write a table that another checkpoint has been filling."""
-
-    def __init__(self, path: str):
-        super().__init__(
-            f"{path} was filled under another checkpoint; "
-            "resume with that checkpoint or write to a new location"
-        )
-
-
 class _Snapshot(NamedTuple):
     generation: int
     next_batch: int

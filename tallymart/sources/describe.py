@@ -6,9 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.concurrency import run_together
 from tallymart.operators.conform import KEY, REQUIRED, flagged
 from tallymart.operators.star import STAGING_ROW, TOTAL_COLUMNS, WRITTEN, StarTable, stack
+from tallymart.runtime.concurrency import run_together
 from tallymart.sources.staging import Staging
 from tallymart.sources.warehouse import Warehouse
 

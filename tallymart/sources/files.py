@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallymart.runtime.folders import Folder
 from tallymart.schemas import INPUT_TABLES
-from tallymart.sources.folders import Folder
 
 COMPLETE_MARK = "_SUCCESS"
 

@@ -16,11 +16,11 @@ from tallymart.operators.star import (
     accepted_log_lines,
     stack,
 )
+from tallymart.runtime.scratch import scratch_folder
 from tallymart.schemas import LINE
 from tallymart.sources.describe import describe_staging, describe_warehouse
 from tallymart.sources.files import read_table
 from tallymart.sources.log import TransactionLog
-from tallymart.sources.scratch import scratch_folder
 from tallymart.sources.staging import Staging, StagingExport
 from tallymart.sources.warehouse import Warehouse
 

@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.concurrency import run_together
 from tallymart.operators.keyed import entries_in_force
 from tallymart.operators.star import (
     CUSTOMER,
@@ -20,6 +19,7 @@ from tallymart.operators.star import (
     StarTable,
     as_oldest,
 )
+from tallymart.runtime.concurrency import run_together
 from tallymart.sources.batch_table import BatchTable
 from tallymart.sources.files import read_table
 from tallymart.sources.stores import FolderStore, TableStore

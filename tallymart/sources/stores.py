@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymart.operators.conform import KEY, flagged, no_rows
+from tallymart.runtime.folders import Folder
 from tallymart.sources.files import overwrite_files
-from tallymart.sources.folders import Folder
 
 
 @dataclass(frozen=True)

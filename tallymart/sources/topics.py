@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 from tallymart.functions.clock import epoch_micros, from_epoch_micros
 from tallymart.operators.messages import decode_lines, sales_messages
 from tallymart.operators.skew import spread
+from tallymart.runtime.folders import Folder
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import SALES_TOPIC, TOPIC_RECORD
 from tallymart.sources.files import read_table, stream_files
-from tallymart.sources.folders import Folder
-from tallymart.streaming.run import StreamRun
 
 
 @dataclass(frozen=True)

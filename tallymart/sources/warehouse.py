@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.concurrency import run_together
 from tallymart.operators.star import STAR, StarTable
+from tallymart.runtime.concurrency import run_together
 from tallymart.sources.stores import FolderStore, TableStore
 
 

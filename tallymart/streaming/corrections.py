@@ -11,10 +11,10 @@ from tallymart.functions.clock import month_key
 from tallymart.functions.nulls import all_present
 from tallymart.operators.changes import row_images, select_tables
 from tallymart.operators.keyed import latest_by_key, sum_by_key
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import MONEY, MONEY_TOTAL, layout
 from tallymart.sources.batch_table import BatchTable
 from tallymart.streaming.dedupe import append_unseen
-from tallymart.streaming.run import StreamRun
 
 _LINE_KEY = ("invoice_number", "product_code")
 # The later position decides; then a put beats a removal; then the values break the tie.

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
-from tallymart.caching import cached
 from tallymart.functions.amounts import money_sum
 from tallymart.functions.clock import epoch_micros, from_epoch_micros, month_key, month_start
 from tallymart.operators.keyed import latest_by_key
 from tallymart.operators.ordered import group_sum, ordered_scan, sum_before
 from tallymart.operators.skew import lookup
+from tallymart.runtime.caching import cached
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import ARRIVAL, MONEY, MONEY_TOTAL, layout, types_of
 from tallymart.sources.batch_table import BatchTable
-from tallymart.streaming.run import StreamRun
+from tallymart.streaming.sales_lines import each_accepted_batch
 
 _ACCOUNT = layout(crm=StringType(), month_start=DateType(), order_month=IntegerType())
 _PURCHASE = layout(
@@ -88,6 +89,6 @@ def keep_credit_alerts(records: DataFrame, path: str, run: StreamRun) -> DataFra
         with cached(reopened):
             verdicts.append(_judge(reopened).withColumn("revision", F.lit(batch_id)), batch_id)
 
-    run.each_accepted_batch(records, revise)
+    each_accepted_batch(records, run, revise)
     alerts = verdicts.read().where(F.isnotnull("breach"))
     return alerts.select("crm", "month_start", "breach.*").drop("msg_timestamp")

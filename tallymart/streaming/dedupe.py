@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from tallymart.caching import cached
 from tallymart.functions.clock import month_key
 from tallymart.operators.messages import decode_lines, sales_messages
+from tallymart.runtime.caching import cached
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import ARRIVAL, DECODED_LINE, TOPIC_RECORD, layout, types_of
 from tallymart.sources.batch_table import BatchTable
-from tallymart.streaming.run import StreamRun
 
 DISTINCT_MESSAGE = layout(
     value_sha256=StringType(),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallymart.operators.keyed import sum_by_key
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import layout
 from tallymart.sources.batch_table import BatchTable
-from tallymart.streaming.run import StreamRun
+from tallymart.streaming.sales_lines import each_accepted_batch
 
 DIMENSIONS = ("crm", "product_code")
 HEAVY_SHARE = 0.01
@@ -63,7 +64,7 @@ def track_heavy_hitters(
         counts = sum_by_key(_unit_counters(lines).union(summary.read()), ["dimension", "member"])
         summary.replace(_shrink(counts, counters), batch_id)
 
-    run.each_accepted_batch(records, absorb)
+    each_accepted_batch(records, run, absorb)
     total = F.max("lines").over(Window.partitionBy("dimension"))
     estimates = summary.read().select(
         "dimension", "member", F.col("lines").alias("line_estimate"), total.alias("total_lines")

@@ -9,9 +9,10 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 from tallymart.functions.amounts import money_sum, sum_or_zero, weight_sum
 from tallymart.functions.clock import MICROS_PER_HOUR, order_instant, whole_units
 from tallymart.operators.keyed import sum_by_key
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import MONEY_TOTAL, WEIGHT_TOTAL, layout
 from tallymart.sources.batch_table import BatchTable
-from tallymart.streaming.run import StreamRun
+from tallymart.streaming.sales_lines import each_accepted_batch
 
 _KEYS = ("hour_start", "location")
 _HOURLY_SALES = layout(
@@ -43,7 +44,7 @@ def hourly_sales(lines: DataFrame) -> DataFrame:
 def keep_hourly_sales(records: DataFrame, path: str, run: StreamRun) -> DataFrame:
     """Keep the table of hourly totals current, and return it. No hour is ever closed."""
     table = BatchTable(records.sparkSession, path, _HOURLY_SALES, partial(sum_by_key, keys=_KEYS))
-    run.each_accepted_batch(
-        records, lambda lines, batch_id: table.append(hourly_sales(lines), batch_id)
+    each_accepted_batch(
+        records, run, lambda lines, batch_id: table.append(hourly_sales(lines), batch_id)
     )
     return table.read()

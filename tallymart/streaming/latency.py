@@ -8,9 +8,9 @@ from tallymart.functions.clock import epoch_millis
 from tallymart.functions.nulls import all_present
 from tallymart.operators.changes import INSERT, select_tables, unwrap
 from tallymart.operators.messages import decode_lines, sales_messages, with_invoice_numbers
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import layout
 from tallymart.sources.batch_table import BatchTable
-from tallymart.streaming.run import StreamRun
 
 _LINE_KEY = ("invoice_number", "product_code", "order_date")
 _SIGHTING = layout(

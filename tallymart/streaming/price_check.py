@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from tallymart.caching import cached
 from tallymart.operators.keyed import entries_in_force
 from tallymart.operators.skew import lookup
+from tallymart.runtime.caching import cached
+from tallymart.runtime.scratch import materialize
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import MONEY, layout, types_of
 from tallymart.sources.batch_table import BatchTable
 from tallymart.sources.files import packed
-from tallymart.sources.scratch import materialize
-from tallymart.streaming.run import StreamRun
+from tallymart.streaming.sales_lines import each_accepted_batch
 
 PRICE_TOLERANCE = Decimal("0.10")
 
@@ -60,5 +61,5 @@ def check_prices(
         with cached(batch.select(*_PRICED_LINE.names)) as lines:
             table.append(packed(price_findings(lines, prices, tolerance)), batch_id)
 
-    run.each_accepted_batch(records, check)
+    each_accepted_batch(records, run, check)
     return table.read()

@@ -7,10 +7,10 @@ from pyspark.sql.types import DateType, IntegerType, LongType
 from tallymart.functions.clock import month_key
 from tallymart.operators.changes import change_messages
 from tallymart.operators.messages import encode_change_records, sales_messages
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import TOPIC_RECORD, layout, types_of
 from tallymart.sources.log import TransactionLog
 from tallymart.sources.topics import Topic
-from tallymart.streaming.run import StreamRun
 
 PUBLISHED_CHANGE = layout(**types_of(TOPIC_RECORD), lsn=LongType())
 ARCHIVED_RECORD = layout(

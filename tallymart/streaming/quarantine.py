@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallymart.caching import cached
 from tallymart.functions.text import null_names
 from tallymart.operators.star import LINE_KEYS, is_accepted
+from tallymart.runtime.caching import cached
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import ARRIVAL, DECODED_LINE, TOPIC_RECORD, layout, types_of
 from tallymart.sources.batch_table import BatchTable
 from tallymart.sources.files import packed
-from tallymart.streaming.run import StreamRun
+from tallymart.streaming.sales_lines import each_decoded_batch
 
 # A rejected message keeps its whole record, so that it can be repaired and sent again.
 REJECTED_MESSAGE = layout(**types_of(TOPIC_RECORD), reason=StringType(), null_columns=StringType())
@@ -49,7 +50,7 @@ def quarantine(
             rejects.append(rejected_messages(lines), batch_id)
             passed.append(lines.where(is_accepted()), batch_id)
 
-    run.each_decoded_batch(records, route)
+    each_decoded_batch(records, run, route)
     return passed.read(), rejects.read()
 
 

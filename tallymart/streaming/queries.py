@@ -16,10 +16,11 @@ from tallymart.operators.messages import (
     parse_transactions,
     sales_messages,
 )
+from tallymart.runtime.scratch import scratch_folder
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import ARRIVAL, CHANGE_EVENT, LINE
 from tallymart.sources.describe import staging_totals
 from tallymart.sources.files import read_table, stream_files, table_path
-from tallymart.sources.scratch import scratch_folder
 from tallymart.sources.staging import Staging, StagingExport
 from tallymart.sources.topics import FolderTopic
 from tallymart.streaming import publish, sinks
@@ -32,7 +33,6 @@ from tallymart.streaming.latency import track_capture_latency
 from tallymart.streaming.price_check import check_prices
 from tallymart.streaming.progress import ProgressLog
 from tallymart.streaming.quarantine import quarantine
-from tallymart.streaming.run import StreamRun
 from tallymart.streaming.running_totals import TOTAL_KEYS, running_totals
 from tallymart.streaming.sessions import track_order_sessions
 from tallymart.streaming.star import stage_accepted_lines, stage_sales_topic

@@ -15,9 +15,10 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 from tallymart.functions.amounts import money_sum, weight_sum
 from tallymart.functions.clock import epoch_micros, micros_between, order_instant, whole_units
 from tallymart.operators.skew import lookup
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import MONEY_TOTAL, WEIGHT_TOTAL, layout
 from tallymart.sources.batch_table import BatchTable
-from tallymart.streaming.run import StreamRun
+from tallymart.streaming.sales_lines import each_accepted_batch
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -89,7 +90,7 @@ def track_order_sessions(
     """
     gap_micros = gap // timedelta(microseconds=1)
     table = BatchTable(records.sparkSession, path, _FRAGMENT, _merge_fragments)
-    run.each_accepted_batch(
-        records, lambda lines, batch_id: table.append(_fragments(lines, gap_micros), batch_id)
+    each_accepted_batch(
+        records, run, lambda lines, batch_id: table.append(_fragments(lines, gap_micros), batch_id)
     )
     return _sessions(table.read(), gap_micros)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallymart.operators.keyed import latest_by_key
+from tallymart.runtime.streams import BatchHandler, StreamRun
 from tallymart.schemas import layout, types_of
 from tallymart.sources.batch_table import BatchTable
-from tallymart.streaming.run import BatchHandler, StreamRun
 
 
 def _each_stateful_batch(

@@ -5,13 +5,14 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from tallymart.caching import cached
 from tallymart.operators.star import accepted_messages
+from tallymart.runtime.caching import cached
+from tallymart.runtime.streams import StreamRun
 from tallymart.sources.staging import Staging
 from tallymart.sources.topics import Topic
 from tallymart.streaming.progress import ProgressLog
 from tallymart.streaming.quarantine import rejected_messages, rejects_table, without_accepted_bytes
-from tallymart.streaming.run import StreamRun
+from tallymart.streaming.sales_lines import each_accepted_batch, each_decoded_batch
 
 
 def stage_sales_topic(
@@ -40,9 +41,9 @@ def stage_sales_topic(
             if progress:
                 progress.record(decoded, batch_id, run_id, started)
 
-    run.each_decoded_batch(topic.stream(), stage)
+    each_decoded_batch(topic.stream(), run, stage)
 
 
 def stage_accepted_lines(records: DataFrame, staging: Staging, run: StreamRun) -> None:
     """The lean form for a staging of one table: no cache, and no record of rejected messages."""
-    run.each_accepted_batch(records, staging.add)
+    each_accepted_batch(records, run, staging.add)

@@ -1,18 +1,16 @@
 """One Spark session for all tests, and the data folders that they run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallymart.operators import skew
-from tallymart.session import DEFAULTS
+from tallymart.runtime.session import DEFAULTS
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
 
-# Jobs on a few rows end before the optimizing compiler could pay off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +22,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -58,6 +55,30 @@ def no_broadcast(set_conf, monkeypatch):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes, name):
+    """Run a test's body for all of its selected ``name`` parameters at once; report each alone.
+
+    Jobs on so few rows mostly wait, so several at a time finish much sooner.
+    """
+    test = request.function
+    cases = [item for item in request.session.items if item.function is test]
+    names = [case.callspec.params["name"] for case in cases]
+
+    def run(check):
+        if test not in outcomes:
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                outcomes[test] = {each: pool.submit(check, each) for each in names}
+        outcomes[test][name].result()
+
+    return run
+
+
 @pytest.fixture
 def home(tmp_path):
     return str(tmp_path / "home")

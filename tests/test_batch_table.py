@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallymart.operators.keyed import sum_by_key
+from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import layout
 from tallymart.sources.batch_table import BatchTable
 from tallymart.sources.files import COMPLETE_MARK, stream_files
-from tallymart.streaming.run import StreamRun
 from tests.tables import assert_rows
 
 TOTALS = layout(key=StringType(), total=LongType())

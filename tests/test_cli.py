@@ -6,7 +6,7 @@ from tallymart.cli import main
 from tallymart.operators.star import INVOICES
 from tallymart.plans.mart import Mart
 from tallymart.queries import all_queries
-from tallymart.sources.batch_table import ForeignStreamError
+from tallymart.runtime.streams import ForeignStreamError
 from tallymart.sources.files import table_path
 from tests.tables import assert_matches_sql
 

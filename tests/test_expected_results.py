@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly what DuckDB computes."""
 
+from functools import partial
+
 import pytest
 
 from tallymart.expected import has_expected_sql
@@ -14,19 +16,23 @@ OPEN = [name for name in QUERIES if name not in EXACT]
 UNSCALABLE = ("EvalPython", "InPandas", "InArrow", "CartesianProduct", "NestedLoopJoin")
 
 
+def check(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    plan = spark.sql("EXPLAIN SELECT * FROM {result}", result=result).first().plan
+    assert "Physical Plan" in plan
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_matches_sql(result, name, data_dir)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, medium_dir, name):
-    assert_matches_sql(QUERIES[name](spark, medium_dir), name, medium_dir)
+def test_on_sample_tables(spark, medium_dir, side_by_side):
+    side_by_side(partial(check, spark, medium_dir))
 
 
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("name", EXACT)
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, name, capsys):
-    result = QUERIES[name](spark, odd_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE if operator in plan]
-    assert_matches_sql(result, name, odd_dir)
+def test_on_odd_tables_without_broadcasts(spark, odd_dir, side_by_side):
+    side_by_side(partial(check, spark, odd_dir))
 
 
 @pytest.mark.parametrize(
@@ -44,8 +50,8 @@ def test_on_odd_tables_without_broadcasts(spark, odd_dir, name, capsys):
         "stream_credit_alerts",
     ],
 )
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+def test_on_empty_tables(spark, empty_dir, side_by_side):
+    side_by_side(partial(check, spark, empty_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in OPEN if name != "stream_progress_log"])

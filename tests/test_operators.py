@@ -12,7 +12,7 @@ from tallymart.operators.components import connected_components
 from tallymart.operators.keyed import latest_by_key
 from tallymart.operators.ordered import following, group_sum, ordered_scan, previous, sum_before
 from tallymart.operators.skew import lookup
-from tallymart.sources.scratch import materialize
+from tallymart.runtime.scratch import materialize
 from tests.tables import assert_rows, rows_of
 
 ROWS = 6_000

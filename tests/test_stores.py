@@ -15,9 +15,9 @@ from tallymart.operators.star import INVENTORY, STAR, WAREHOUSE_ROW, accepted_lo
 from tallymart.plans import queries
 from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.mart import Mart, read_settings
+from tallymart.runtime.scratch import scratch_folder, shared_folder
 from tallymart.schemas import SALES_TABLE, TOPIC_RECORD, types_of
 from tallymart.sources.files import read_table
-from tallymart.sources.scratch import scratch_folder, shared_folder
 from tallymart.sources.staging import Staging
 from tallymart.sources.stores import CatalogStore, ConnectorStore, FolderStore
 from tallymart.sources.topics import KafkaTopic, from_kafka, to_kafka

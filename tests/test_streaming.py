@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tallymart.expected import expected_sql
 from tallymart.operators.messages import decode_lines, sales_messages
 from tallymart.operators.star import CUSTOMER, STAGING_ROW, STAR, stack
+from tallymart.runtime.streams import StreamRun
 from tallymart.sources.batch_table import BatchTable
 from tallymart.sources.files import read_table, table_path
 from tallymart.sources.staging import Staging
@@ -21,7 +22,6 @@ from tallymart.streaming import queries
 from tallymart.streaming.heavy_hitters import track_heavy_hitters
 from tallymart.streaming.publish import archive_topic
 from tallymart.streaming.quarantine import quarantine, rejects_table
-from tallymart.streaming.run import StreamRun
 from tallymart.streaming.sinks import sink_keyed_rows
 from tallymart.streaming.star import stage_sales_topic
 from tests.odd_tables import odd_tables
@@ -93,9 +93,13 @@ def run_with_restarts(query, spark, data_dir, home):
 
 
 @pytest.mark.parametrize("name", RESUMABLE)
-def test_restarts_and_a_repeated_batch_change_nothing(spark, data_dir, home, name):
-    result = run_with_restarts(getattr(queries, name), spark, data_dir, home)
-    assert_matches_sql(result, name, data_dir)
+def test_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, side_by_side):
+    def check(name):
+        data_dir, home = str(tmp_path / name / "data"), str(tmp_path / name / "home")
+        result = run_with_restarts(getattr(queries, name), spark, data_dir, home)
+        assert_matches_sql(result, name, data_dir)
+
+    side_by_side(check)
 
 
 def test_resends_are_recognised_across_restarts(spark, data_dir, home):
