@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.nulls import all_present
 from tallymart.operators.messages import with_invoice_numbers
-from tallymart.operators.skew import attach, lookup
+from tallymart.operators.skew import Lookup, attach, lookup
 from tallymart.runtime.scratch import materialize
 
 BASKET = ("invoice_number", "crm", "order_date")
@@ -25,14 +25,12 @@ WIDE_BASKET = 128
 
 def basket_members(log: DataFrame) -> DataFrame:
     """One row per basket and product bought in it, with the basket's ``width``."""
-    members = (
-        with_invoice_numbers(log)
-        .where(all_present(*BASKET, "product_code") & (F.col("quantity") > 0))
-        .select(*BASKET, "product_code")
-        .distinct()
+    purchases = with_invoice_numbers(log).where(
+        all_present(*BASKET, "product_code") & (F.col("quantity") > 0)
     )
+    members = purchases.select(*BASKET, "product_code").distinct()
     widths = members.groupBy(*BASKET).agg(F.count("*").alias("width"))
-    return materialize(lookup(members, widths, BASKET))
+    return materialize(Lookup(purchases, BASKET).join(widths, rows=members))
 
 
 def with_partners(rows: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

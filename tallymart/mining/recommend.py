@@ -31,8 +31,9 @@ def _memberships(bought: DataFrame) -> DataFrame:
     """Each customer's circles. A favourite is bought often by them and seldom by others."""
     fondness = F.col("lines") * F.log1p(1 / F.col("overall_share"))
     favourites = _best_per_customer(bought.withColumn("score", fondness), FAVOURITES)
-    fans = favourites.select("crm", F.concat(F.lit("fans of "), "product_code").alias("circle"))
-    return fans.union(favourites.where(F.col("rank") == 1).select("crm", F.lit(_EVERYONE)))
+    fans = F.concat(F.lit("fans of "), "product_code")
+    circles = F.array_compact(F.array(fans, F.when(F.col("rank") == 1, _EVERYONE)))
+    return favourites.select("crm", F.explode(circles).alias("circle"))
 
 
 def _charts(bought: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -1,19 +1,17 @@
 """The warehouse load: check all of staging, then refresh every warehouse table in full."""
 
-from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql.types import StringType
+from pyspark.sql import DataFrame
 
 from tallymart.operators.conform import valid_rows, violations
-from tallymart.operators.star import STAR, WAREHOUSE_ROW, stack
-from tallymart.runtime.caching import cached
-from tallymart.schemas import layout, types_of
+from tallymart.operators.star import STAR, StarTable
+from tallymart.runtime.concurrency import run_together
+from tallymart.runtime.scratch import materialize
 from tallymart.sources.files import overwrite_files, packed
 from tallymart.sources.staging import Staging, StagingExport
 from tallymart.sources.warehouse import Warehouse
 
-WITHHELD_ROW = layout(**types_of(WAREHOUSE_ROW), null_columns=StringType())
-
 
 def load_warehouse(
     staging: Staging | StagingExport, warehouse: Warehouse, rejects_path: str
@@ -21,20 +19,17 @@ def load_warehouse(
     """Copy the seven staging tables to the warehouse, withholding rows that lack a required value.
 
     All seven are read, converted and checked before the first is overwritten, so a missing
-    column or an unreadable file leaves the warehouse as it was. The load changes nothing in
-    staging, so running it again after a stop completes it.
+    column or an unreadable file leaves the warehouse as it was, and exactly the checked rows are
+    loaded. Withheld rows go to a folder per table under ``rejects_path``. The load changes
+    nothing in staging, so running it again after a stop completes it.
     """
-    with ExitStack() as caches:
-        staged = {
-            table: caches.enter_context(cached(table.for_warehouse(staging.read(table))))
-            for table in STAR
-        }
-        withheld = {
-            table.warehouse_name: violations(rows, table.warehouse_schema)
-            for table, rows in staged.items()
-        }
-        overwrite_files(packed(stack(withheld, WITHHELD_ROW)), rejects_path)
-        warehouse.ensure()
-        warehouse.overwrite(
-            {table: valid_rows(rows, table.warehouse_schema) for table, rows in staged.items()}
-        )
+
+    def validate(table: StarTable) -> DataFrame:
+        rows = materialize(table.for_warehouse(staging.read(table)))
+        schema = table.warehouse_schema
+        overwrite_files(packed(violations(rows, schema)), f"{rejects_path}/{table.warehouse_name}")
+        return valid_rows(rows, schema)
+
+    loadable = run_together(warehouse.store.spark, [partial(validate, table) for table in STAR])
+    warehouse.ensure()
+    warehouse.overwrite(dict(zip(STAR, loadable, strict=True)))

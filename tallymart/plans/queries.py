@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators import messages
+from tallymart.operators.skew import spread
 from tallymart.operators.star import INVOICES, STAGING_ROW, WAREHOUSE_ROW, stack
 from tallymart.plans import billing, capture, load
 from tallymart.plans.clean_log import write_clean_log
@@ -47,7 +48,8 @@ def capture_orders(spark: SparkSession, data_dir: str, home: str | None = None)
 
 def encode_change_records(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The whole log written as topic records: each message beside the fields that it holds."""
-    records = messages.encode_change_records(read_table(spark, data_dir, "transaction_log"))
+    log = spread(read_table(spark, data_dir, "transaction_log"), "line_seq")
+    records = messages.encode_change_records(log)
     written = rewrite(records, f"{home or scratch_folder(spark)}/replayed_log")
     return messages.parse_transactions(written).select(
         F.col("msg_offset").alias("line_seq"),

@@ -121,8 +121,8 @@ def test_the_stream_carries_on_from_a_backfill(spark, mart):
 def test_a_withheld_row_is_loaded_once_a_later_line_completes_it(spark, mart):
     write_tables(mart.home, topic_records=[record(0, line(credit_limit=None))])
     mart.refresh()
-    withheld = spark.read.parquet(mart.rejects_path("load")).select("table_name", "null_columns")
-    assert_rows(withheld, [("customer_dimension", "credit_limit")])
+    withheld = spark.read.parquet(mart.rejects_path("load") + "/customer_dimension")
+    assert_rows(withheld, [("C1", None, "Alpha", "North", "credit_limit")])
     assert mart.warehouse.read(CUSTOMER).isEmpty()
     write_tables(mart.home, topic_records=[record(1, line())])
     mart.refresh()
