@@ -46,6 +46,11 @@ def from_epoch_micros(micros: Column) -> Column:
     return epoch() + _microsecond() * micros
 
 
+def as_utc(timestamp: Column) -> Column:
+    """One of Spark's zoned timestamps as a zoneless UTC one. A cast would use the session zone."""
+    return from_epoch_micros(F.unix_micros(timestamp))
+
+
 def local_instant(utc: Column, zone: str = LOCAL_ZONE) -> Column:
     """What the clocks of ``zone`` showed at a UTC timestamp."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)

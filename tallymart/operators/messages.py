@@ -93,10 +93,11 @@ def encode_lines(
     )
 
 
-def encode_change_records(log: DataFrame, topic: str = SALES_TOPIC) -> DataFrame:
-    """The log as topic records whose arrival order follows ``line_seq``, without any sorting.
+def encode_change_records(log: DataFrame, sent_at: Column | None = None) -> DataFrame:
+    """The log as sales records whose arrival order follows ``line_seq``, without any sorting.
 
-    A record's offset is its line's position. All are stamped 1970-01-01, so a replayed line
-    never wins over a live message in a last-write-wins table.
+    All share one timestamp, and a record's offset is its line's position. The default is
+    1970-01-01, so that a replayed line never wins over a live message as the last write.
     """
-    return encode_lines(log, F.lit(topic), F.col("line_seq"), epoch())
+    sent_at = epoch() if sent_at is None else sent_at
+    return encode_lines(log, F.lit(SALES_TOPIC), F.col("line_seq"), sent_at)

@@ -51,8 +51,8 @@ class Lookup:
         self._keys = list(keys)
 
     @cached_property
-    def _salts(self) -> Column:
-        """How many ways each key is split: in proportion to its share of a sample of the rows."""
+    def _salts(self) -> Column | None:
+        """How many ways each key is split, by its share of a sample; None if no key is hot."""
         key_hash = F.xxhash64(*self._keys)
         sample = self._rows.select(key_hash.alias("key")).sample(SAMPLE_FRACTION, seed=0)
         counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
@@ -61,14 +61,14 @@ class Lookup:
         piece = max(hottest.pop(None, 0) / pieces, 1)
         salts = {key: math.ceil(count / piece) for key, count in hottest.items() if count > piece}
         if not salts:
-            return F.lit(1)
+            return None
         by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
         return F.when(key_hash.isin(*salts), by_hash[key_hash]).otherwise(1)
 
     def join(self, table: DataFrame, how: str = "left", rows: DataFrame | None = None) -> DataFrame:
         """An inner, left, semi or anti join of the rows, or of ``rows`` made from them."""
         rows = self._rows if rows is None else rows
-        if _spark_will_broadcast(table):
+        if _spark_will_broadcast(table) or self._salts is None:
             return rows.join(table, self._keys, how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallymart.operators.conform import valid_rows, violations
 from tallymart.operators.star import STAR, StarTable
 from tallymart.runtime.concurrency import run_together
-from tallymart.runtime.scratch import materialize
+from tallymart.runtime.scratch import materialize, temporary_folder
 from tallymart.sources.files import overwrite_files, packed
 from tallymart.sources.staging import Staging, StagingExport
 from tallymart.sources.warehouse import Warehouse
@@ -23,13 +23,15 @@ def load_warehouse(
     loaded. Withheld rows go to a folder per table under ``rejects_path``. The load changes
     nothing in staging, so running it again after a stop completes it.
     """
-
-    def validate(table: StarTable) -> DataFrame:
-        rows = materialize(table.for_warehouse(staging.read(table)))
-        schema = table.warehouse_schema
-        overwrite_files(packed(violations(rows, schema)), f"{rejects_path}/{table.warehouse_name}")
-        return valid_rows(rows, schema)
-
-    loadable = run_together(warehouse.store.spark, [partial(validate, table) for table in STAR])
-    warehouse.ensure()
-    warehouse.overwrite(dict(zip(STAR, loadable, strict=True)))
+    spark = warehouse.store.spark
+    with temporary_folder(spark) as checked:
+
+        def validate(table: StarTable) -> DataFrame:
+            rows = materialize(table.for_warehouse(staging.read(table)), checked)
+            withheld = packed(violations(rows, table.warehouse_schema))
+            overwrite_files(withheld, f"{rejects_path}/{table.warehouse_name}")
+            return valid_rows(rows, table.warehouse_schema)
+
+        loadable = run_together(spark, [partial(validate, table) for table in STAR])
+        warehouse.ensure()
+        warehouse.overwrite(dict(zip(STAR, loadable, strict=True)))

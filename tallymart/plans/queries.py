@@ -89,7 +89,7 @@ def orders_to_warehouse(spark: SparkSession, data_dir: str, home: str | None = N
 def external_store_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """``orders_to_warehouse`` on the stores of the file that ``spark.tallymart.settings`` names.
 
-    Without that setting no external system is contacted: ORC folders, reached through the same
+    Without that setting no external system is contacted: folders, reached through the same
     connector interface, stand in for the source database and the warehouse.
     """
     settings_file = spark.conf.get(SETTINGS_FILE, None)
@@ -97,7 +97,7 @@ def external_store_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return _run_chain(Mart.at(spark, **read_settings(settings_file)), data_dir)
     home = scratch_folder(spark)
     stand_ins = {
-        store: {"format": "orc", "options": {"path": f"{home}/{store}/{{table}}"}}
+        store: {"format": "parquet", "options": {"path": f"{home}/{store}/{{table}}"}}
         for store in ("database", "warehouse")
     }
     return _run_chain(Mart.at(spark, home, **stand_ins), data_dir)

@@ -1,5 +1,6 @@
 """Folder listings through Hadoop, so that every path Spark can read works: local, HDFS, S3."""
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,37 +18,33 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @cached_property
-    def _path(self):
+    def hadoop_path(self):
+        """The path as a JVM object."""
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _file_system(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self):
+        """The JVM's client of the file system that the path lies on."""
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
-        return self._file_system.exists(self._path)
+        return self.file_system.exists(self.hadoop_path)
 
     def is_file(self) -> bool:
         """Whether the path names a single file instead of a folder."""
-        return self._file_system.isFile(self._path)
+        return self.file_system.isFile(self.hadoop_path)
 
     def create(self) -> None:
         """Make the folder and its parents where missing."""
-        self._file_system.mkdirs(self._path)
-
-    def create_temporary(self) -> None:
-        """Make a folder that did not exist before and is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
-        self._file_system.deleteOnExit(self._path)
+        self.file_system.mkdirs(self.hadoop_path)
 
     def names(self) -> list[str]:
         """The names of the folder's direct children; none if it is missing."""
         if not self.exists():
             return []
-        return [child.getPath().getName() for child in self._file_system.listStatus(self._path)]
+        children = self.file_system.listStatus(self.hadoop_path)
+        return [child.getPath().getName() for child in children]
 
     def has_data(self) -> bool:
         """Whether the folder holds anything but the marks and temporary files of writers."""
@@ -55,4 +52,27 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Leave an empty file of this name in the folder, unless there is one."""
-        self._file_system.createNewFile((self / name)._path)
+        self.file_system.createNewFile((self / name).hadoop_path)
+
+
+class TemporaryFolder:
+    """A folder that is made here, under a new name, and removed when the application ends.
+
+    Used in a ``with`` block, it is removed at the end of the block instead.
+    """
+
+    def __init__(self, parent: Folder):
+        self._folder = parent / f"tallymart-{uuid.uuid4().hex}"
+        self._folder.create()
+        self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
+
+    @property
+    def path(self) -> str:
+        """Where the folder is."""
+        return self._folder.path
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.file_system.delete(self._folder.hadoop_path, True)

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.runtime.folders import Folder
+from tallymart.runtime.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -22,20 +22,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder inside the shared one."""
+    return TemporaryFolder(Folder(spark, shared_folder(spark)))
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one, which lasts until the application ends."""
-    folder = Folder(spark, shared_folder(spark)) / f"tallymart-{uuid.uuid4().hex}"
-    folder.create_temporary()
-    return folder.path
+    """The path of a ``temporary_folder`` that lasts until the application ends."""
+    return temporary_folder(spark).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, within: TemporaryFolder | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage, survives the loss of executors and, unlike a cache, gives later joins
-    the table's real size and later scans column pruning.
+    the table's real size and later scans column pruning. The table lasts as long as the folder
+    it is ``within``, by default as long as the application.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{(within or temporary_folder(spark)).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymart.functions.clock import epoch_micros, from_epoch_micros
+from tallymart.functions.clock import as_utc, epoch_micros, from_epoch_micros
 from tallymart.operators.messages import decode_lines, sales_messages
 from tallymart.operators.skew import spread
 from tallymart.runtime.folders import Folder
@@ -98,7 +98,7 @@ def from_kafka(rows: DataFrame) -> DataFrame:
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),
         "topic",
-        from_epoch_micros(F.unix_micros("timestamp")).alias("msg_timestamp"),
+        as_utc(F.col("timestamp")).alias("msg_timestamp"),
         F.col("timestampType").alias("timestamp_type"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
-from tallymart.functions.clock import month_key
+from tallymart.functions.clock import as_utc, month_key
 from tallymart.operators.changes import change_messages
 from tallymart.operators.messages import encode_change_records, sales_messages
 from tallymart.runtime.streams import StreamRun
@@ -24,8 +24,8 @@ def publish_changes(events: DataFrame, topic: Topic, run: StreamRun) -> None:
 
 
 def publish_log(log: TransactionLog, topic: Topic, run: StreamRun) -> None:
-    """Send the log lines that no earlier run has sent."""
-    topic.publish(encode_change_records(log.stream()), run)
+    """Send the log lines that no earlier run has sent, stamped with the time of their batch."""
+    topic.publish(encode_change_records(log.stream(), as_utc(F.current_timestamp())), run)
 
 
 def archive_topic(records: DataFrame, path: str, run: StreamRun) -> DataFrame:

@@ -15,7 +15,8 @@ from tallymart.operators.star import INVENTORY, STAR, WAREHOUSE_ROW, accepted_lo
 from tallymart.plans import queries
 from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.mart import Mart, read_settings
-from tallymart.runtime.scratch import scratch_folder, shared_folder
+from tallymart.runtime.folders import Folder
+from tallymart.runtime.scratch import materialize, scratch_folder, shared_folder, temporary_folder
 from tallymart.schemas import SALES_TABLE, TOPIC_RECORD, types_of
 from tallymart.sources.files import read_table
 from tallymart.sources.staging import Staging
@@ -150,6 +151,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first.startswith(shared_folder(spark))
 
 
+def test_a_temporary_folder_removes_itself_and_nothing_else(spark):
+    neighbour = materialize(spark.range(3))
+    with temporary_folder(spark) as folder:
+        assert materialize(spark.range(2), folder).count() == 2
+    assert not Folder(spark, folder.path).exists()
+    assert neighbour.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
