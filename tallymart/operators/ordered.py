@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from tallymart.operators.once import with_column_once
-from tallymart.operators.skew import shuffle_partitions
+from tallymart.runtime.session import shuffle_partitions
 
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 16_384

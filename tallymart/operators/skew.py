@@ -4,9 +4,11 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.runtime.session import shuffle_partitions
+
 # Hot keys are found in a sample. It decides only how even a join's tasks are, never its result.
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 500
@@ -14,11 +16,6 @@ MAX_HOT_KEYS = 500
 _PIECES_PER_TASK = 64
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share rows out over all cores if their source would leave some of them idle.
 

@@ -126,13 +126,16 @@ class Mart:
         backfill_star_schema(log, self.staging, self.rejects_path("backfill"))
 
     def capture(self, orders_path: str, catalogs: Catalogs) -> None:
-        """Capture the order files at ``orders_path`` that no earlier run has taken."""
+        """Capture the order files at ``orders_path`` that no earlier run has taken.
+
+        They are taken together, since the lines of one order may lie in several files.
+        """
 
         def capture_delivery(orders: DataFrame, batch_id: int) -> None:
             capture_orders(orders, catalogs, self.log, batch_id, self.database)
 
         self.log.ensure()
-        new_orders = stream_files(self.spark, orders_path, ORDER_LINE)
+        new_orders = stream_files(self.spark, orders_path, ORDER_LINE, in_one_batch=True)
         self._run("capture").each_batch(new_orders, capture_delivery)
         if self.publish:
             publish_log(self.log, self.topic, self._run("publish"))

@@ -24,9 +24,8 @@ def number_gaps(log: DataFrame) -> DataFrame:
 def number_collisions(log: DataFrame) -> DataFrame:
     """The numbers that more than one customer or day has used.
 
-    Counting per use, then per customer, then per number spares the copies of every row that
-    three distinct counts would make. A number's labels differ only in prefix and padding, so
-    their set stays small.
+    Reducing to uses first spares the copies of every row that three distinct counts would make.
+    A number's labels differ only in prefix and padding, so their set stays small.
     """
     labels = F.array_distinct(F.flatten(F.collect_set("labels")))
     return (

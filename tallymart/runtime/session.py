@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself runs on any session it is given."""
+"""The Spark session. Only the command line opens one; the library runs on any it is given."""
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -18,6 +18,11 @@ DEFAULTS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def open_session() -> SparkSession:
     """The session that is already running, or a new one with the mart's defaults."""
     running = SparkSession.getActiveSession()

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymart.runtime.folders import Folder
+from tallymart.runtime.session import shuffle_partitions
 from tallymart.schemas import INPUT_TABLES
 
 COMPLETE_MARK = "_SUCCESS"
+BATCH_BYTES_PER_TASK = 128 * 2**20
 
 # Pinned per write, because a cluster may default to keeping old partitions or to writing no mark.
 _OVERWRITE_OPTIONS = {
@@ -31,11 +33,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, in_one_batch: bool = False, **options: str
+) -> DataFrame:
     """Follow a Parquet file or folder as a stream, from its oldest file on.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    A backlog is taken in batches that suit the session's number of shuffle tasks, so a stop
+    costs at most one of them; ``in_one_batch`` takes it whole. ``options`` go to Spark's file
+    source and may set another pace.
     """
+    if not in_one_batch and "maxFilesPerTrigger" not in options:
+        batch_bytes = BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
+        options.setdefault("maxBytesPerTrigger", str(batch_bytes))
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         parent, slash, name = re.sub(r"([\\{}\[\]*?,])", r"\\\1", path).rpartition("/")

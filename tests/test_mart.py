@@ -12,6 +12,7 @@ from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.clean_log import distinct_lines
 from tallymart.plans.load import load_warehouse
 from tallymart.plans.mart import Mart
+from tallymart.sources import files
 from tallymart.sources.files import read_table, table_path
 from tallymart.sources.log import TransactionLog
 from tallymart.sources.staging import Staging, StagingExport
@@ -196,6 +197,14 @@ def test_the_hourly_chain_stops_at_a_failure_and_repeats_nothing(mart, catalogs,
     assert_rows(invoices, [(1, 2100.0), (2, 4200.0), (3, 6300.0)])
 
 
+def test_an_order_split_over_files_gets_one_invoice(mart, catalogs, monkeypatch):
+    monkeypatch.setattr(files, "BATCH_BYTES_PER_TASK", 1)
+    for _ in range(2):
+        write_tables(mart.home, order_lines=[order(1)])
+    mart.capture(table_path(mart.home, "order_lines"), catalogs)
+    assert_rows(mart.log.read().select("invoice_number"), [("INV00001",)] * 2)
+
+
 def test_a_repeated_merge_adds_nothing(spark, odd_dir, home):
     queries.merge_inventory_totals(spark, odd_dir, home)
     merged_again = queries.merge_inventory_totals(spark, odd_dir, home)

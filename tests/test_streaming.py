@@ -5,6 +5,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 from queue import Queue
 
 import pytest
@@ -14,6 +15,7 @@ from tallymart.expected import expected_sql
 from tallymart.operators.messages import decode_lines, sales_messages
 from tallymart.operators.star import CUSTOMER, STAGING_ROW, STAR, stack
 from tallymart.runtime.streams import StreamRun
+from tallymart.sources import files
 from tallymart.sources.batch_table import BatchTable
 from tallymart.sources.files import read_table, table_path
 from tallymart.sources.staging import Staging
@@ -182,6 +184,14 @@ def test_alerts_when_batches_overlap_only_a_little(spark, medium_dir, data_dir,
     assert_matches_sql(alerts, "stream_credit_alerts", data_dir)
 
 
+def test_a_backlog_is_taken_in_bounded_batches(spark, data_dir, home, monkeypatch):
+    monkeypatch.setattr(files, "BATCH_BYTES_PER_TASK", 1)
+    parts = list(deliveries(data_dir))
+    result = queries.stream_invoice_dim(spark, data_dir, home)
+    assert len(list(Path(home, "output", "invoices").glob("segment=batch-*"))) == len(parts)
+    assert_matches_sql(result, "stream_invoice_dim", data_dir)
+
+
 def test_an_endless_run_picks_up_later_files(spark, data_dir, home, topic):
     seen = Queue()
     write_tables(data_dir, topic_records=[record(0, line())])
