@@ -65,10 +65,8 @@ def co_occurrences(members: DataFrame, min_baskets: int, scope: Sequence[str] =
     met = with_partners(others, members, scope).where(in_order)
     candidates = materialize(met.select(*product, "partner").distinct())
     present = wide.withColumnRenamed("product_code", "partner")
-    probed = lookup(candidates, held, product, "inner").join(
-        present, [*scope, *BASKET, "partner"], "left_semi"
-    )
-    return met.unionByName(probed)
+    probes = lookup(candidates, held, product, "inner")
+    return met.unionByName(lookup(probes, present, [*scope, *BASKET, "partner"], "left_semi"))
 
 
 def pair_affinity(log: DataFrame, min_baskets: int = 3) -> DataFrame:

@@ -8,7 +8,7 @@ grows in step with the purchases.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.nulls import all_present
@@ -20,6 +20,7 @@ FAVOURITES = 3
 # A circle's shares are drawn towards everyone's as if it had this many average members more.
 _PRIOR_MEMBERS = 3
 _EVERYONE = "everyone"
+_PAGE = 1_000
 
 
 def _best_per_customer(rows: DataFrame, count: int) -> DataFrame:
@@ -57,6 +58,14 @@ def _charts(bought: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
+def _places_to_read(memberships: DataFrame, last_place: Column) -> DataFrame:
+    """A row per membership and place. Those of a huge buyer are made page by page in many tasks."""
+    page, page_starts = F.col("page"), F.sequence(F.lit(0), last_place, F.lit(_PAGE))
+    pages = memberships.withColumn("page", F.explode(page_starts))
+    places = F.sequence(page, F.least(page + _PAGE - 1, last_place))
+    return pages.repartition("crm", page).select("crm", "circle", F.explode(places).alias("place"))
+
+
 def recommend_products(log: DataFrame, cutoff: date, suggestions: int = 5) -> DataFrame:
     """For each customer, the best products that they had not bought by ``cutoff``.
 
@@ -75,8 +84,7 @@ def recommend_products(log: DataFrame, cutoff: date, suggestions: int = 5) -> Da
     rated = materialize(lookup(bought, shares, ["product_code"]))
     memberships = materialize(_memberships(rated).join(customers, "crm"))
 
-    places = F.sequence(F.lit(0), F.col("products_bought") + suggestions - 1)
-    readings = memberships.select("crm", "circle", F.explode(places).alias("place"))
+    readings = _places_to_read(memberships, F.col("products_bought") + suggestions - 1)
     candidates = (
         lookup(readings, _charts(rated, memberships), ["circle", "place"], "inner")
         .groupBy("crm", "product_code")

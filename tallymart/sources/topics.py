@@ -64,11 +64,12 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """The sales topic on a broker. It needs Spark's Kafka connector on the class path."""
+    """The sales topic on a broker, through Spark's Kafka connector or a compatible ``format``."""
 
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    format: str = "kafka"
 
     def ensure(self) -> None:
         """Creating topics is left to the broker."""
@@ -76,11 +77,12 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         """Every record, from the earliest that the broker retains."""
         options = {"subscribe": SALES_TOPIC, "startingOffsets": "earliest"} | self._connection()
-        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
+        return from_kafka(self.spark.readStream.format(self.format).options(**options).load())
 
     def publish(self, records: DataFrame, run: StreamRun) -> None:
         """Send a stream of records. Spark's Kafka sink may send some again after a failure."""
-        run.until_done(to_kafka(records).writeStream.format("kafka").options(**self._connection()))
+        writer = to_kafka(records).writeStream.format(self.format)
+        run.until_done(writer.options(**self._connection()))
 
     def message_count(self) -> None:
         """Unknown, since a broker forgets. Spark's own progress reports tell the offsets behind."""

@@ -93,6 +93,14 @@ def test_everyone_gets_five_new_products_or_all_that_are_left(spark, data_dir):
         assert scores == sorted(scores, reverse=True)
 
 
+def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
+    codes = [f"P{n:04}" for n in range(2_500)]
+    lines = [line(crm="all", product_code=code) for code in codes]
+    lines += [line(crm="most", product_code=code) for code in codes[:-3]]
+    suggested = recommend.recommend_products(frame(spark, "transaction_log", logged(lines)), CUTOFF)
+    assert_rows(suggested.select("crm", "product_code"), [("most", code) for code in codes[-3:]])
+
+
 def test_suggestions_beat_the_best_sellers(spark, large_dir):
     history, future = purchases(large_dir, "<="), purchases(large_dir, ">")
     buyers = Counter(code for bought in history.values() for code in bought)
