@@ -40,7 +40,7 @@ class Lookup:
     many tasks and only their table rows are repeated. The pass is shared by all joins of one
     ``Lookup``. The salt is a hash of the row, so a task that is run again sends each row to
     the same place. Rows that are equal throughout share a salt and are left to Spark's adaptive
-    skew join. The keys must have the same types on both sides.
+    skew join.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -65,6 +65,8 @@ class Lookup:
     def join(self, table: DataFrame, how: str = "left", rows: DataFrame | None = None) -> DataFrame:
         """An inner, left, semi or anti join of the rows, or of ``rows`` made from them."""
         rows = self._rows if rows is None else rows
+        if rows.select(*self._keys).dtypes != table.select(*self._keys).dtypes:
+            raise TypeError(f"{self._keys} must have equal types on both sides to be salted alike")
         if _spark_will_broadcast(table) or self._salts is None:
             return rows.join(table, self._keys, how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts))

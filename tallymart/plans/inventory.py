@@ -35,8 +35,10 @@ class InventoryTotals:
             .when(F.bool_or("in_batch"), "updated")
             .otherwise("kept")
         )
-        merged = old.union(new).groupBy(*keys).agg(
-            F.sum("total_quantity").alias("total_quantity"), action.alias("merge_action")
+        merged = (
+            old.union(new)
+            .groupBy(*keys)
+            .agg(F.sum("total_quantity").alias("total_quantity"), action.alias("merge_action"))
         )
         self._table.replace(merged, batch_id)
 

@@ -188,14 +188,15 @@ class BatchTable:
     def _claim_for_current_stream(self) -> None:
         """Tie the table to the first stream that writes it.
 
-        A new checkpoint numbers its batches from 0 again, and they would be skipped as repeats.
+        A new checkpoint numbers its batches from 0, and where a table already has such batches
+        they would be skipped as repeats.
         """
         stream_id = self.spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
         if stream_id is None:
             return
         folder = Folder(self.spark, self.path)
         owners = {name for name in folder.names() if name.startswith(_OWNER_PREFIX)}
-        if not owners:
+        if not owners and not self.holds(0):
             folder.mark(_OWNER_PREFIX + stream_id)
         elif owners != {_OWNER_PREFIX + stream_id}:
             raise ForeignStreamError(self.path)

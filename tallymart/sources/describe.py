@@ -32,9 +32,7 @@ def describe_staging(staging: Staging, created: Set[str]) -> DataFrame:
 
 def staging_totals(staging: Staging) -> DataFrame:
     """Each staging table's number of keys and grand totals, which compaction must not change."""
-    totals = [
-        F.sum(name).cast(STAGING_ROW[name].dataType).alias(name) for name in TOTAL_COLUMNS
-    ]
+    totals = [F.sum(name).cast(STAGING_ROW[name].dataType).alias(name) for name in TOTAL_COLUMNS]
     tables = [
         stack({name: rows}, STAGING_ROW).agg(
             F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *totals
@@ -53,7 +51,8 @@ def describe_warehouse(warehouse: Warehouse, created: Set[str]) -> DataFrame:
             F.sequence(F.lit(1), F.lit(len(rows.columns))).alias("ordinal"),
             F.lit([kind for _, kind in rows.dtypes]).alias("data_type"),
         )
-        return rows.agg(F.count("*").alias("row_count")).select("*", F.inline(columns)).select(
+        counted = rows.agg(F.count("*").alias("row_count"))
+        return counted.select("*", F.inline(columns)).select(
             F.lit(name).alias("table_name"),
             "column_name",
             "ordinal",

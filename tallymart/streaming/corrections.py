@@ -91,8 +91,8 @@ def keep_net_sales(events: DataFrame, path: str, run: StreamRun) -> DataFrame:
 
     def post(batch: DataFrame, batch_id: int) -> None:
         append_unseen(ledger, batch.distinct(), ["event_sha256", "sign"], batch_id)
-        sign = F.col("sign")
-        net = ledger.batch_rows(batch_id).groupBy(*_DAY_KEY).agg(
+        new_postings, sign = ledger.batch_rows(batch_id), F.col("sign")
+        net = new_postings.groupBy(*_DAY_KEY).agg(
             F.sum(sign).alias("net_lines"),
             sum_or_zero(sign * F.col("quantity")).alias("net_quantity"),
             money_sum(sign * F.col("total_price")).alias("net_amount"),

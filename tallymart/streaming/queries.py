@@ -44,17 +44,22 @@ def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, table_path(data_dir, "topic_records"))
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _topic(spark, data_dir).stream()
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, "change_events"), CHANGE_EVENT)
 
 
 def _accepted_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.accepted_messages(decode_lines(sales_messages(_topic(spark, data_dir).stream())))
+    return star.accepted_messages(decode_lines(sales_messages(_records(spark, data_dir))))
 
 
-def _workplace(spark: SparkSession, home: str | None = None) -> tuple[str, StreamRun]:
-    home = home or scratch_folder(spark)
-    return f"{home}/output", StreamRun(f"{home}/checkpoint")
+def _workplace(spark: SparkSession, job: str, home: str | None = None) -> tuple[str, StreamRun]:
+    """A job's output path and checkpoint. Each job has its own, so several can share a home."""
+    folder = f"{home or scratch_folder(spark)}/{job}"
+    return f"{folder}/output", StreamRun(f"{folder}/checkpoint")
 
 
 def _keep_table(
@@ -64,18 +69,18 @@ def _keep_table(
     table: star.StarTable,
     initial: StagingExport | None = None,
 ) -> DataFrame:
-    output, run = _workplace(spark, home)
+    output, run = _workplace(spark, table.name, home)
     staging = Staging.at(spark, output, [table])
     staging.ensure(initial)
-    stage_accepted_lines(_topic(spark, data_dir).stream(), staging, run)
+    stage_accepted_lines(_records(spark, data_dir), staging, run)
     return staging.read(table)
 
 
 def read_change_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Subscribe to the sales topic and mirror it; key and value are shown in hexadecimal."""
-    output, run = _workplace(spark, home)
+    output, run = _workplace(spark, "mirror", home)
     mirror = FolderTopic(spark, output)
-    mirror.publish(sales_messages(_topic(spark, data_dir).stream()), run)
+    mirror.publish(sales_messages(_records(spark, data_dir)), run)
     return mirror.read().select(
         *_RECORD, F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex")
     )
@@ -83,7 +88,7 @@ def read_change_stream(spark: SparkSession, data_dir: str, home: str | None = No
 
 def publish_changes(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Publish the change feed to a topic and show the fields that its messages hold."""
-    output, run = _workplace(spark, home)
+    output, run = _workplace(spark, "published", home)
     topic = FolderTopic(spark, output)
     publish.publish_changes(_feed(spark, data_dir), topic, run)
     written = parse_transactions(topic.read(publish.PUBLISHED_CHANGE))
@@ -92,7 +97,8 @@ def publish_changes(spark: SparkSession, data_dir: str, home: str | None = None)
 
 def archive_change_stream(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Archive the sales topic and show the archived records as text."""
-    archive = publish.archive_topic(_topic(spark, data_dir).stream(), *_workplace(spark, home))
+    output, run = _workplace(spark, "archive", home)
+    archive = publish.archive_topic(_records(spark, data_dir), output, run)
     size = F.length("msg_value").alias("value_bytes")
     texts = decode_key_value(archive)
     return texts.select(*_RECORD, "arrival_date", "key_text", "value_text", size)
@@ -102,8 +108,8 @@ def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
     """The sales messages that staging cannot take, with the reason and their text."""
-    output, run = _workplace(spark, home)
-    records = _topic(spark, data_dir).stream()
+    output, run = _workplace(spark, "quarantine", home)
+    records = _records(spark, data_dir)
     _, rejects = quarantine(records, f"{output}/passed", f"{output}/rejects", run)
     raw_text = utf8_text(F.col("msg_value")).alias("raw_text")
     return rejects.select(*_RECORD, "reason", "null_columns", raw_text)
@@ -111,7 +117,7 @@ def quarantine_bad_messages(
 
 def stream_star_schema(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """All seven staging tables as the sales topic fills them."""
-    output, run = _workplace(spark, home)
+    output, run = _workplace(spark, "star", home)
     staging = Staging.at(spark, f"{output}/staging")
     stage_sales_topic(_topic(spark, data_dir), staging, f"{output}/rejects", run)
     return star.stack(staging.read_all(), star.STAGING_ROW)
@@ -156,7 +162,7 @@ def stream_product_dim(spark: SparkSession, data_dir: str, home: str | None = No
 
 def compact_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two periods of the topic, compact, stage the third, and total each table."""
-    output, run = _workplace(spark)
+    output, run = _workplace(spark, "compaction")
     topic, staging = FolderTopic(spark, f"{output}/topic"), Staging.at(spark, f"{output}/staging")
     for period in topic.replay(_topic(spark, data_dir).read(), periods=3):
         if period == 2:
@@ -167,7 +173,7 @@ def compact_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging stream's progress when it starts two periods behind and restarts for a third."""
-    output, run = _workplace(spark)
+    output, run = _workplace(spark, "progress")
     topic, staging = FolderTopic(spark, f"{output}/topic"), Staging.at(spark, f"{output}/staging")
     arrivals = topic.replay(_topic(spark, data_dir).read(), periods=3)
     next(arrivals)
@@ -182,34 +188,40 @@ def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_totals(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The star's four totals, kept in the state store and upserted as they change."""
     totals = running_totals(_accepted_stream(spark, data_dir))
-    return sinks.sink_updates(totals, TOTAL_KEYS, *_workplace(spark, home))
+    output, run = _workplace(spark, "running_totals", home)
+    return sinks.sink_updates(totals, TOTAL_KEYS, output, run)
 
 
 def sink_snapshot(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Units sold per product and day, written in full after every batch."""
     totals = star.INVENTORY.of(_accepted_stream(spark, data_dir))
-    return sinks.sink_snapshot(totals, *_workplace(spark, home))
+    output, run = _workplace(spark, "snapshot", home)
+    return sinks.sink_snapshot(totals, output, run)
 
 
 def sink_keyed_rows(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each customer's last line on the topic, with the record that it came from."""
     rows = _accepted_stream(spark, data_dir).select(*star.CUSTOMER.columns, *_RECORD)
-    return sinks.sink_keyed_rows(rows, star.CUSTOMER.keys, ARRIVAL.names, *_workplace(spark, home))
+    output, run = _workplace(spark, "keyed_rows", home)
+    return sinks.sink_keyed_rows(rows, star.CUSTOMER.keys, ARRIVAL.names, output, run)
 
 
 def cdc_merge_lines(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The current invoice lines after all inserts, updates and deletes of the change feed."""
-    return merge_lines(_feed(spark, data_dir), *_workplace(spark, home))
+    output, run = _workplace(spark, "current_lines", home)
+    return merge_lines(_feed(spark, data_dir), output, run)
 
 
 def cdc_net_sales(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Daily product totals net of the change feed's corrections."""
-    return keep_net_sales(_feed(spark, data_dir), *_workplace(spark, home))
+    output, run = _workplace(spark, "net_sales", home)
+    return keep_net_sales(_feed(spark, data_dir), output, run)
 
 
 def stream_dedupe_resends(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each distinct sales message once, with the main fields of its line."""
-    distinct = drop_resends(_topic(spark, data_dir).stream(), *_workplace(spark, home))
+    output, run = _workplace(spark, "distinct", home)
+    distinct = drop_resends(_records(spark, data_dir), output, run)
     fields = ("invoice_number", "product_code", "order_date", "quantity", "total_price")
     return distinct.select("value_sha256", "msg_partition", "msg_offset", *fields)
 
@@ -218,31 +230,37 @@ def stream_capture_latency(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
     """How long each captured insert took to reach the topic."""
-    records = _topic(spark, data_dir).stream()
-    return track_capture_latency(_feed(spark, data_dir), records, *_workplace(spark, home))
+    records = _records(spark, data_dir)
+    output, run = _workplace(spark, "latency", home)
+    return track_capture_latency(_feed(spark, data_dir), records, output, run)
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Sales per local order hour and location."""
-    return keep_hourly_sales(_topic(spark, data_dir).stream(), *_workplace(spark, home))
+    output, run = _workplace(spark, "hourly", home)
+    return keep_hourly_sales(_records(spark, data_dir), output, run)
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Each customer's runs of orders with at most 30 minutes between them."""
-    return track_order_sessions(_topic(spark, data_dir).stream(), *_workplace(spark, home))
+    output, run = _workplace(spark, "sessions", home)
+    return track_order_sessions(_records(spark, data_dir), output, run)
 
 
 def stream_price_check(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Lines of unknown products, without a price, or more than 10% off the list price."""
     catalog = read_table(spark, data_dir, "product_catalog")
-    return check_prices(_topic(spark, data_dir).stream(), catalog, *_workplace(spark, home))
+    output, run = _workplace(spark, "price_check", home)
+    return check_prices(_records(spark, data_dir), catalog, output, run)
 
 
 def stream_credit_alerts(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The line with which a customer first passed their credit limit in each month."""
-    return keep_credit_alerts(_topic(spark, data_dir).stream(), *_workplace(spark, home))
+    output, run = _workplace(spark, "credit", home)
+    return keep_credit_alerts(_records(spark, data_dir), output, run)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The customers and products on at least 1% of the topic's lines."""
-    return track_heavy_hitters(_topic(spark, data_dir).stream(), *_workplace(spark, home))
+    output, run = _workplace(spark, "heavy_hitters", home)
+    return track_heavy_hitters(_records(spark, data_dir), output, run)

@@ -22,7 +22,7 @@ def log_of(spark, contents):
 
 
 @pytest.fixture(params=[3, 100], ids=["many wide", "none wide"])
-def contents(request, monkeypatch):
+def contents(request, monkeypatch, no_broadcast):
     """Random baskets of up to nine products, a lone product and a pair apart from the rest."""
     for module in (baskets, centrality):
         monkeypatch.setattr(module, "WIDE_BASKET", request.param)

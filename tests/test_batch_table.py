@@ -106,6 +106,14 @@ def test_only_touched_partitions_are_read_for_a_comparison(spark, totals, home):
     assert_rows(table.read_near(totals(x=1)), [("a", 1), ("b", 1)])
 
 
+def test_a_stream_cannot_take_over_batches_written_by_hand(spark, table, totals, tmp_path):
+    table.append(totals(a=1), 0)
+    totals(b=2).write.parquet(str(tmp_path / "source"))
+    stream = stream_files(spark, str(tmp_path / "source"), TOTALS)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        StreamRun(str(tmp_path / "checkpoint")).each_batch(stream, table.append)
+
+
 def test_a_second_checkpoint_is_refused(spark, table, totals, tmp_path):
     source = str(tmp_path / "source")
     totals(a=1).write.parquet(source)

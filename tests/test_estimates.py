@@ -10,7 +10,7 @@ from tests.tables import assert_rows, duck, frame, line, logged, rows_of
 
 
 @pytest.fixture(params=["large_dir", "odd_dir"])
-def data_dir(request):
+def data_dir(request, no_broadcast):
     return request.getfixturevalue(request.param)
 
 

@@ -15,7 +15,7 @@ CUTOFF, HORIZON_END, FIRST_WEEK = date(2024, 10, 31), date(2025, 1, 31), date(20
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request):
+def data_dir(request, no_broadcast):
     return request.getfixturevalue(request.param)
 
 

@@ -82,6 +82,12 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
     assert_rows(lookup(skewed, table, ["key"], how), rows_of(skewed.join(table, "key", how)))
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    numbers = spark.range(3)
+    with pytest.raises(TypeError, match="equal types"):
+        lookup(numbers, numbers.select(F.col("id").cast("int")), ["id"])
+
+
 def test_lookup_splits_a_hot_key(skewed, largest_task_share):
     table = skewed.groupBy("key").count()
     assert largest_task_share(skewed.join(table, "key", "left")) > 0.45

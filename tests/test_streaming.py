@@ -89,7 +89,7 @@ def deliveries(data_dir, count=3):
 def run_with_restarts(query, spark, data_dir, home):
     for part in deliveries(data_dir):
         if part == 2:
-            forget_last_commit(f"{home}/checkpoint")
+            forget_last_commit(*Path(home).glob("*/checkpoint"))
         result = query(spark, data_dir, home)
     return result
 
@@ -104,6 +104,11 @@ def test_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, side_by_s
     side_by_side(check)
 
 
+def test_two_jobs_can_share_a_home(spark, small_dir, home):
+    for name in ("stream_time_dim", "stream_hourly_sales"):
+        assert_matches_sql(getattr(queries, name)(spark, small_dir, home), name, small_dir)
+
+
 def test_resends_are_recognised_across_restarts(spark, data_dir, home):
     resumed = run_with_restarts(queries.stream_dedupe_resends, spark, data_dir, home)
     at_once = queries.stream_dedupe_resends(spark, data_dir)
@@ -188,7 +193,7 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, data_dir, home, monkeypatc
     monkeypatch.setattr(files, "BATCH_BYTES_PER_TASK", 1)
     parts = list(deliveries(data_dir))
     result = queries.stream_invoice_dim(spark, data_dir, home)
-    assert len(list(Path(home, "output", "invoices").glob("segment=batch-*"))) == len(parts)
+    assert len(list(Path(home).rglob("segment=batch-*"))) == len(parts)
     assert_matches_sql(result, "stream_invoice_dim", data_dir)
 
 
