@@ -9,13 +9,14 @@ product has met elsewhere. No pair is lost: see ``co_occurrences``.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.nulls import all_present
 from tallymart.operators.messages import with_invoice_numbers
 from tallymart.operators.skew import Lookup, attach, lookup
 from tallymart.runtime.scratch import materialize
+from tallymart.runtime.session import shuffle_partitions
 
 BASKET = ("invoice_number", "crm", "order_date")
 
@@ -33,18 +34,52 @@ def basket_members(log: DataFrame) -> DataFrame:
     return materialize(Lookup(purchases, BASKET).join(widths, rows=members))
 
 
-def with_partners(rows: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Repeat each of ``rows`` for every other product, its ``partner``, in the same basket."""
+def by_width(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of ordinary baskets, and those of wide ones."""
+    is_wide = F.col("width") > WIDE_BASKET
+    return members.where(~is_wide), members.where(is_wide)
+
+
+def _as_partners(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return members.select(*keys, F.col("product_code").alias("partner"))
+
+
+def with_partners(ordinary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Repeat each member of an ordinary basket for every other one, its ``partner``."""
     keys = [*scope, *BASKET]
-    partners = members.select(*keys, F.col("product_code").alias("partner"))
-    return lookup(rows, partners, keys, "inner").where("product_code != partner")
+    return ordinary.join(_as_partners(ordinary, keys), keys).where("product_code != partner")
+
+
+def with_wide_partners(rows: DataFrame, wide: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``with_partners`` for those ``rows`` of wide baskets that are not held back.
+
+    Few rows make many here, which Spark cannot see from their size. So a basket's rows are cut
+    into blocks, and the blocks are spread over all tasks.
+    """
+    keys, tasks = [*scope, *BASKET], shuffle_partitions(rows.sparkSession)
+    blocks = rows.groupBy(*keys).agg(F.ceil(F.count("*") / WIDE_BASKET).alias("blocks"))
+
+    def in_blocks(side: DataFrame, block: Column) -> DataFrame:
+        placed = lookup(side, blocks, keys, "inner").withColumn("block", block).drop("blocks")
+        return placed.repartition(tasks, *keys, "block")
+
+    own_block = F.pmod(F.hash("product_code"), "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pairs = in_blocks(rows, own_block).join(
+        in_blocks(_as_partners(wide, keys), every_block), [*keys, "block"]
+    )
+    return pairs.where("product_code != partner").drop("block")
 
 
-def widest_baskets(members: DataFrame, count: int, scope: Sequence[str] = ()) -> DataFrame:
-    """The rows of each product's ``count`` widest baskets."""
-    widest_first = Window.partitionBy(*scope, "product_code").orderBy(F.desc("width"), *BASKET)
-    ranked = members.withColumn("rank", F.row_number().over(widest_first))
-    return materialize(ranked.where(F.col("rank") <= count).drop("rank"))
+def hold_back(
+    wide: DataFrame, count: int, scope: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of each product's ``count`` widest baskets, and the other rows."""
+    product = [*scope, "product_code"]
+    widest_first = Window.partitionBy(*product).orderBy(F.desc("width"), *BASKET)
+    ranked = wide.withColumn("rank", F.row_number().over(widest_first))
+    held = materialize(ranked.where(F.col("rank") <= count).drop("rank"))
+    return held, materialize(wide.join(held, [*product, *BASKET], "left_anti"))
 
 
 def co_occurrences(members: DataFrame, min_baskets: int, scope: Sequence[str] = ()) -> DataFrame:
@@ -55,14 +90,14 @@ def co_occurrences(members: DataFrame, min_baskets: int, scope: Sequence[str] =
     up in one of the product's other baskets, and only those partners are probed for.
     """
     in_order = F.col("product_code") < F.col("partner")
-    wide = members.where(F.col("width") > WIDE_BASKET)
+    ordinary, wide = by_width(members)
+    met = with_partners(ordinary, scope).where(in_order)
     if wide.isEmpty():
-        return with_partners(members, members, scope).where(in_order)
+        return met
 
     product = [*scope, "product_code"]
-    held = widest_baskets(wide, min_baskets - 1, scope)
-    others = members.join(held, [*product, *BASKET], "left_anti")
-    met = with_partners(others, members, scope).where(in_order)
+    held, others = hold_back(wide, min_baskets - 1, scope)
+    met = met.unionByName(with_wide_partners(others, wide, scope).where(in_order))
     candidates = materialize(met.select(*product, "partner").distinct())
     present = wide.withColumnRenamed("product_code", "partner")
     probes = lookup(candidates, held, product, "inner")

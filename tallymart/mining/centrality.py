@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallymart.mining.baskets import (
     BASKET,
-    WIDE_BASKET,
     basket_members,
-    widest_baskets,
+    by_width,
+    hold_back,
     with_partners,
+    with_wide_partners,
 )
 from tallymart.operators.keyed import sum_by_key
 from tallymart.operators.skew import Lookup, lookup
@@ -23,11 +24,10 @@ class _Network:
     """
 
     def __init__(self, members: DataFrame):
-        ordinary = members.where(F.col("width") <= WIDE_BASKET)
-        links = with_partners(ordinary, ordinary).groupBy("product_code", "partner").count()
+        ordinary, self._wide = by_width(members)
+        links = with_partners(ordinary).groupBy("product_code", "partner").count()
         self._links = materialize(links)
         self._links_by_product = Lookup(self._links, ["product_code"])
-        self._wide = members.where(F.col("width") > WIDE_BASKET)
         self._has_wide = not self._wide.isEmpty()
         self._wide_by_product = Lookup(self._wide, ["product_code"])
         self._wide_by_basket = Lookup(self._wide, BASKET)
@@ -52,9 +52,8 @@ class _Network:
         pairs, one = self._links.drop("count"), F.lit(1).cast("bigint")
         counts = pairs.select("product_code", one)
         if self._has_wide:
-            widest = widest_baskets(self._wide, 1)
-            others = self._wide.join(widest, ["product_code", *BASKET], "left_anti")
-            met = with_partners(others, self._wide).select(*pairs.columns)
+            widest, others = hold_back(self._wide, 1)
+            met = with_wide_partners(others, self._wide).select(*pairs.columns)
             pairs = lookup(materialize(pairs.union(met).distinct()), widest, ["product_code"])
             inside = self._wide.withColumnRenamed("product_code", "partner")
             outside = lookup(pairs, inside, [*BASKET, "partner"], "left_anti")

@@ -24,8 +24,7 @@ def log_of(spark, contents):
 @pytest.fixture(params=[3, 100], ids=["many wide", "none wide"])
 def contents(request, monkeypatch, no_broadcast):
     """Random baskets of up to nine products, a lone product and a pair apart from the rest."""
-    for module in (baskets, centrality):
-        monkeypatch.setattr(module, "WIDE_BASKET", request.param)
+    monkeypatch.setattr(baskets, "WIDE_BASKET", request.param)
     rng, codes = random.Random(5), [f"P{n:02}" for n in range(14)]
     drawn = [sorted(rng.sample(codes, rng.choice([1, 2, 3, 5, 9]))) for _ in range(40)]
     return [*drawn, ["alone"], ["X", "Y"]]
