@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.skew import lookup
-from tallymart.runtime.scratch import materialize
+from tallymart.runtime.scratch import Relay
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For two-column ``links``: each ``node`` but a component's least, which is its ``root``."""
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = materialize(edges.where("node != parent").distinct())
+    relay = Relay()
+    edges = relay.advance(edges.where("node != parent").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = relay.advance(_small_star(relay.advance(_large_star(edges))))
     return edges.withColumnRenamed("parent", "root")
 
 

@@ -26,10 +26,15 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size; for a scan, it follows from the files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _spark_will_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's own limit for broadcast joins."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 class Lookup:

@@ -71,8 +71,13 @@ class TemporaryFolder:
         """Where the folder is."""
         return self._folder.path
 
+    def remove(self) -> None:
+        """Free the folder now. Nothing may read from it afterwards."""
+        self._folder.file_system.delete(self._folder.hadoop_path, True)
+        self._folder.file_system.cancelDeleteOnExit(self._folder.hadoop_path)
+
     def __enter__(self) -> "TemporaryFolder":
         return self
 
     def __exit__(self, *_) -> None:
-        self._folder.file_system.delete(self._folder.hadoop_path, True)
+        self.remove()

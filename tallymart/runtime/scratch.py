@@ -2,24 +2,32 @@
 
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.runtime.folders import Folder, TemporaryFolder
+from tallymart.runtime.session import session_default
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="tallymart-")).as_uri()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster shares. Only a single machine may fall back to a local one."""
+    """The folder that the cluster shares. Only a single process may fall back to a local one."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymart-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def temporary_folder(spark: SparkSession) -> TemporaryFolder:
@@ -36,10 +44,33 @@ def materialize(rows: DataFrame, within: TemporaryFolder | None = None) -> DataF
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage, survives the loss of executors and, unlike a cache, gives later joins
-    the table's real size and later scans column pruning. The table lasts as long as the folder
-    it is ``within``, by default as long as the application.
+    the table's real size and later scans column pruning. The shuffle files behind it are freed
+    at once. The table lasts as long as the folder it is ``within``, by default as long as the
+    application.
     """
     spark = rows.sparkSession
     path = f"{(within or temporary_folder(spark)).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with session_default(spark, _FREE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Relay:
+    """The state of an iteration: a scratch table that each step replaces by the next."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the new state and free the one before, which must not be read again."""
+        folder = temporary_folder(rows.sparkSession)
+        state = materialize(rows, folder)
+        self.close()
+        self._folder = folder
+        return state
+
+    def close(self) -> None:
+        """Free the latest state. If never closed, it lasts as long as the application."""
+        if self._folder:
+            self._folder.remove()
+            self._folder = None

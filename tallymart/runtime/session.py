@@ -1,5 +1,8 @@
 """The Spark session. Only the command line opens one; the library runs on any it is given."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
@@ -23,6 +26,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting this value for the length of a block, unless the session has its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def open_session() -> SparkSession:
     """The session that is already running, or a new one with the mart's defaults."""
     running = SparkSession.getActiveSession()
