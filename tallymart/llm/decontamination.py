@@ -46,17 +46,17 @@ def benchmark_matches(
 
     An item, or an unbroken part with the ``threshold`` share of its shingles, always holds a whole
     window and is always examined. An edited one is examined if any window stays within ``radius``
-    bits. An index of over ``max_index_rows`` rows is used in parts, each with its own scan.
+    bits, or a third of that for an item too short to reach the threshold with an inner word
+    changed. An index of over ``max_index_rows`` rows is used in parts, each with its own scan.
 
     Null texts, items under five words and documents without an id match nothing. Repeated rows
     count once, and rows that share an id are reported together.
     """
     if not (0 < threshold <= 1 and 0 <= radius < 32):
         raise ValueError("need a threshold in (0, 1] and a radius from 0 to 31")
-    blocks = max(radius // 2 + 1, 2)
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", _words().alias("words"))
     with temporary_folder(documents.sparkSession) as scratch:
-        items = materialize(_items(benchmark, threshold), scratch)
+        items = materialize(_items(benchmark, threshold, radius), scratch)
         shortest = items.agg(F.min("least_part")).first()[0] or _SHINGLE_WORDS
         stride = min(_STRIDE, shortest - WINDOW_SIZES[0] + 1)
         room = F.col("least_part") - (stride - 1)
@@ -64,12 +64,12 @@ def benchmark_matches(
         items = items.withColumn("size", F.array_max(fitting))
         sizes = sorted(items.agg(F.collect_set("size")).first()[0]) or WINDOW_SIZES[:1]
 
-        index = materialize(_index(items, sizes, blocks), scratch)
+        index = materialize(_index(items, sizes, radius), scratch)
         parts = max(math.ceil(index.count() / max_index_rows), 1)
         part = F.pmod(F.xxhash64("item", "offset", "key"), F.lit(parts))
-        probes = _probes(texts, sizes, stride, blocks)
+        probes = _probes(texts, sizes, stride, radius)
         hits = [
-            materialize(_hits(probes, F.broadcast(index.where(part == each)), radius), scratch)
+            materialize(_hits(probes, F.broadcast(index.where(part == each))), scratch)
             for each in range(parts)
         ]
         return materialize(_verified(reduce(DataFrame.union, hits), items, threshold))
@@ -77,7 +77,8 @@ def benchmark_matches(
 
 def contamination(documents: DataFrame, matches: DataFrame) -> DataFrame:
     """For each row: ``doc_id``, ``contaminated``, ``n_items`` and the best ``similarity`` or 0."""
-    found = matches.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("similarity").alias("best"))
+    best = F.max("similarity").alias("best")
+    found = matches.groupBy("doc_id").agg(F.count("*").alias("n"), best)
     flagged = documents.select("doc_id").join(found, "doc_id", "left")
     return flagged.select(
         "doc_id",
@@ -104,16 +105,18 @@ def _shingles(words: str) -> Column:
     return F.array_distinct(shingles)
 
 
-def _items(benchmark: DataFrame, threshold: float) -> DataFrame:
+def _items(benchmark: DataFrame, threshold: float, radius: int) -> DataFrame:
     """The usable items, each with the words of the ``least_part`` that reaches the threshold."""
     items = with_column_once(benchmark.select("item_id", "text"), "words", _words())
     shingles = F.size("words") - (_SHINGLE_WORDS - 1)
     items = items.where(shingles > 0).select("item_id", "words").distinct()
+    needed = F.ceil(shingles * threshold - 1e-9)
     return items.withColumns(
         {
             "item": F.xxhash64("item_id", "words"),
             "length": F.size("words"),
-            "least_part": F.ceil(shingles * threshold - 1e-9) + (_SHINGLE_WORDS - 1),
+            "least_part": needed + (_SHINGLE_WORDS - 1),
+            "radius": F.when(shingles - _SHINGLE_WORDS >= needed, radius).otherwise(radius // 3),
         }
     )
 
@@ -154,12 +157,15 @@ def _at_least(planes: list[Column], count: int) -> Column:
     return reached
 
 
-def _block_bits(blocks: int) -> int:
-    return math.ceil(64 / blocks)
+def _block_layout(radius: int) -> tuple[int, int]:
+    """How many blocks leave one with at most one differing bit, and the bits of the widest."""
+    blocks = max(radius // 2 + 1, 2)
+    return blocks, math.ceil(64 / blocks)
 
 
-def _with_block_keys(windows: DataFrame, blocks: int) -> DataFrame:
+def probe_keys(windows: DataFrame, radius: int) -> DataFrame:
     """A row for each block of the fingerprint, with a ``key`` of size class, block and bits."""
+    blocks, widest = _block_layout(radius)
     bounds = pairwise(64 * block // blocks for block in range(blocks + 1))
     layout = [
         F.expr(f"struct({block} AS block, {first} AS shift, {2 ** (end - first) - 1}L AS mask)")
@@ -167,39 +173,45 @@ def _with_block_keys(windows: DataFrame, blocks: int) -> DataFrame:
     ]
     table = (F.col("size_class") * blocks + F.col("block")).cast("long")
     bits = F.expr("shiftrightunsigned(fingerprint, shift) & mask")
-    key = F.shiftleft(table, _block_bits(blocks)).bitwiseOR(bits)
+    key = F.shiftleft(table, widest).bitwiseOR(bits)
     by_block = windows.select("*", F.inline(F.array(*layout)))
     return by_block.select(*windows.columns, key.alias("key"))
 
 
-def _index(items: DataFrame, sizes: Sequence[int], blocks: int) -> DataFrame:
-    """Every window of every item, under each of its block keys with at most one bit flipped."""
+def index_keys(windows: DataFrame, radius: int) -> DataFrame:
+    """The ``probe_keys``, each as it is and with every single bit flipped."""
+    flips = [F.lit(2**bit // 2).cast("long") for bit in range(_block_layout(radius)[1] + 1)]
+    keyed = probe_keys(windows, radius).withColumn("flip", F.explode(F.array(*flips)))
+    return keyed.select(*windows.columns, F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
+
+
+def _index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
+    """Every window of every item, in the item's own size, under its keys."""
     offsets = F.sequence(F.lit(0), F.col("length") - F.col("size"))
     windows = window_fingerprints(items.withColumn("start", F.explode(offsets)), sizes)
     windows = windows.where(F.lit(list(sizes))[F.col("size_class")] == F.col("size"))
-    flips = [F.lit(2**bit // 2).cast("long") for bit in range(_block_bits(blocks) + 1)]
-    keyed = _with_block_keys(windows, blocks).withColumn("flip", F.explode(F.array(*flips)))
-    return keyed.select(
-        F.col("key").bitwiseXOR(F.col("flip")).alias("key"),
+    return index_keys(windows, radius).select(
+        "key",
         F.col("fingerprint").alias("item_fingerprint"),
         "item",
         "length",
+        "radius",
         F.col("start").alias("offset"),
     )
 
 
-def _probes(texts: DataFrame, sizes: Sequence[int], stride: int, blocks: int) -> DataFrame:
+def _probes(texts: DataFrame, sizes: Sequence[int], stride: int, radius: int) -> DataFrame:
     last = F.greatest(F.size("words") - min(sizes), F.lit(0))
     starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
-    return _with_block_keys(window_fingerprints(starts, sizes), blocks)
+    return probe_keys(window_fingerprints(starts, sizes), radius)
 
 
-def _hits(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+def _hits(probes: DataFrame, index: DataFrame) -> DataFrame:
     """The distinct item-sized stretches that a pair of near fingerprints lays an item over."""
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     start = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
     stretch = F.slice("words", start + 1, F.col("length"))
-    near = probes.join(index, "key").where(distance <= radius)
+    near = probes.join(index, "key").where(distance <= F.col("radius"))
     return near.select("doc_id", "item", start.alias("start"), stretch.alias("stretch")).distinct()
 
 

@@ -90,7 +90,7 @@ def fit_languages(
     centroids: int = 4,
     sample_per_language: int = 600,
     outliers: float = 0.02,
-    slack: float = 0.6,
+    slack: float = 0.5,
 ) -> LanguageModel:
     """Learn from ``doc_id``, ``text`` and ``lang``; rows without a language or a letter are idle.
 
@@ -109,7 +109,8 @@ def fit_languages(
         return _cluster(sample, idf, centroids)
 
     sample = class_sample(labelled, "lang", sizes, sample_per_language)
-    found = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, mean binary").collect())
+    clusters = sample.groupBy("lang").applyInArrow(cluster, "lang string, mean binary")
+    found = sorted(clusters.collect())
     matrix = np.array([np.frombuffer(row.mean, np.float32) for row in found]).reshape(-1, _FEATURES)
     model = LanguageModel(idf, [row.lang for row in found], np.ascontiguousarray(matrix.T), {})
     return replace(model, floors=_floors(model, labelled, outliers, slack))
@@ -226,10 +227,9 @@ def _floors(
 ) -> dict[str, np.ndarray]:
     """Each language's least accepted cosine for every size class.
 
-    Cosines grow with the square root of a text's distinct n-grams until they level off. Every
-    class that has training texts therefore also vouches for the others: with its own cosine
-    for larger ones, and with a cosine scaled down by that law for smaller ones. A class without
-    training texts takes what the nearest one says.
+    A class without training texts follows the nearest one that has some. Cosines grow with the
+    square root of a text's distinct n-grams until they level off, so a smaller class gets a
+    floor that is lower by that law.
     """
     scored = labelled.select("lang", model.predict("text").alias("language"))
     reached = (

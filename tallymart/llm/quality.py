@@ -40,7 +40,8 @@ _HIDDEN = 16
 _PADDING = 0xFF
 _CHUNKS_AT_ONCE = 32
 _TEXTS_PER_STEP = 32
-_LEARNING_RATE = 0.02
+_LEARNING_RATE = 0.01
+_LEAK = 0.2
 _WEIGHT_DECAY = 0.02
 
 Weights = dict[str, np.ndarray]
@@ -70,8 +71,8 @@ def fit_quality(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 6000,
-    max_chunks: int = 16,
-    steps: int = 500,
+    max_chunks: int = 12,
+    steps: int = 800,
 ) -> QualityModel:
     """Learn from the texts of ``documents`` and ``labels`` (``doc_id``, ``label`` 0 or 1).
 
@@ -138,8 +139,9 @@ def _pooled(peaks: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _head(weights: Weights, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hidden layer and the probability."""
-    hidden = np.tanh(pooled @ weights["hidden"] + weights["hidden_bias"])
+    """The hidden layer, whose leaky units can neither saturate nor die, and the probability."""
+    hidden = pooled @ weights["hidden"] + weights["hidden_bias"]
+    hidden = np.maximum(hidden, _LEAK * hidden)
     logit = hidden @ weights["output"] + weights["output_bias"]
     return hidden, (1 + np.tanh(logit / 2)) / 2
 
@@ -171,7 +173,7 @@ def gradients(
     hidden, probability = _head(weights, pooled)
 
     by_logit = (probability - labels) / len(labels)
-    by_hidden = np.outer(by_logit, weights["output"]) * (1 - hidden**2)
+    by_hidden = np.outer(by_logit, weights["output"]) * np.where(hidden > 0, 1, _LEAK)
     by_greatest, by_mean = np.hsplit(by_hidden @ weights["hidden"].T, 2)
     text = np.repeat(np.arange(len(counts)), counts)
     is_greatest = peaks == pooled[text, :_FILTERS]

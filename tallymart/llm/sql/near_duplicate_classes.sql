@@ -4,7 +4,7 @@ WITH RECURSIVE texts AS (
 shingles AS (
     SELECT DISTINCT doc_id,
            unnest(list_transform(range(1, greatest(len(words) - 3, 2)),
-                                 i -> array_to_string(words[i:i + 4], ' '))) AS shingle
+                                 lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
     FROM texts
     WHERE len(words) > 0
 ),

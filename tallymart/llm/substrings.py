@@ -76,7 +76,7 @@ class _Alignment:
     """Pieces as the rows of a matrix of word numbers, with all anchors in the same column."""
 
     def __init__(self, windows: Windows, pieces: pa.Array, leads: np.ndarray):
-        self._words = Words(pieces)
+        self.words = Words(pieces)
         self._length = windows.length
         self._anchor = windows.length - windows.anchor + 1
         # The outermost columns hold no words and end every match.
@@ -84,7 +84,7 @@ class _Alignment:
         self._first_columns = self._anchor - leads
         self._matrix = np.full((len(leads), width), -1, np.int32)
         firsts = np.arange(len(leads)) * width + self._first_columns
-        self._matrix.ravel()[ranges(firsts, np.diff(self._words.offsets))] = self._words.ids()
+        self._matrix.ravel()[ranges(firsts, np.diff(self.words.offsets))] = self.words.ids()
 
     def extend(self, runs: Columns, partners: np.ndarray) -> tuple[Columns, Columns]:
         """Match each run, at its matrix ``row``, with a partner's row, from the anchor outwards.
@@ -114,9 +114,9 @@ class _Alignment:
         """The runs that have windows, with the word in ``columns`` added to their seed."""
         has_windows = runs["windows"] > 0
         runs, columns = chosen(runs, has_windows), columns[has_windows]
-        words = self._words.offsets[runs["row"]] + columns - self._first_columns[runs["row"]]
+        words = self.words.offsets[runs["row"]] + columns - self._first_columns[runs["row"]]
         seeds = scrambled(runs["bucket"].view(np.uint64) + columns.astype(np.uint64))
-        return runs | {"bucket": (seeds + self._words.values[words]).view(np.int64)}
+        return runs | {"bucket": (seeds + self.words.values[words]).view(np.int64)}
 
 
 def _extend_fully(windows: Windows, block: pa.RecordBatch) -> Iterator[Columns]:
@@ -151,4 +151,6 @@ def _extend_pairs(windows: Windows, batches: Batches) -> Iterator[Columns]:
         matched, outside = alignment.extend(runs, runs["row"] + len(block))
         found = chosen(matched, (runs["doc_id"] > runs["first_doc_id"]) & (matched["windows"] > 0))
         yield found | {"piece": pa.nulls(len(found["row"]))}
-        yield outside | {"piece": block["piece"].take(outside["row"])}
+        at = (alignment.words.offsets[: len(block)] - runs["start"])[outside["row"]]
+        pieces = windows.pieces(alignment.words, at + outside["start"], outside["windows"])
+        yield outside | {"piece": pieces}

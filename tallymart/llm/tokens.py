@@ -57,14 +57,14 @@ def count_tokens(documents: DataFrame, path: str) -> DataFrame:
 
 
 def _count(suffix: str, model: bytes, texts: pa.Array) -> pa.Array:
-    counter = _counter(suffix, model)
+    counter = counter_for(suffix, model)
     counts = [counter(block) for block in text_blocks(texts, _BLOCK_BYTES)]
     return pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
 
 
 @lru_cache(maxsize=1)
-def _counter(suffix: str, model: bytes) -> Callable[[pa.Array], np.ndarray]:
-    """The counting function of a tokenizer, made once in each worker."""
+def counter_for(suffix: str, model: bytes) -> Callable[[pa.Array], np.ndarray]:
+    """The counting function for a tokenizer file's content, made once in each worker."""
     if suffix == ".model":
         encode = partial(SentencePieceProcessor(model_proto=model).encode, num_threads=1)
         return partial(_encoded_lengths, encode)
