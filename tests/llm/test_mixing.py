@@ -49,7 +49,7 @@ def test_rates_meet_the_targets_and_rows_follow_them(spark, classifier):
 
 def test_rates_stop_at_zero_for_a_target_out_of_reach(spark, classifier):
     documents = corpus(spark, ROWS)
-    rates = mixing_rates(documents, classifier, {"east": 1}, 10_000, max_steps=12).collect()
+    rates = mixing_rates(documents, classifier, {"east": 1}, 10_000).collect()
     assert [row for row in rates if row.rate and row.posteriors["east"] < 0.01] == []
     assert expected_tokens(rates, "east") == pytest.approx(10_000, rel=0.01)
     assert expected_tokens(rates, "north") < 300
