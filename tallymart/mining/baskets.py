@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.nulls import all_present
 from tallymart.operators.messages import with_invoice_numbers
 from tallymart.operators.skew import Lookup, attach, lookup
-from tallymart.runtime.scratch import materialize
+from tallymart.runtime.scratch import Relay, materialize
 from tallymart.runtime.session import shuffle_partitions
 
 BASKET = ("invoice_number", "crm", "order_date")
@@ -108,15 +108,17 @@ def pair_affinity(log: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share ``min_baskets``, with confidence and lift."""
     members = basket_members(log)
     all_baskets = members.select(*BASKET).distinct().count()
-    supports = members.groupBy("product_code").count()
+    supports = members.groupBy("product_code").count().where(F.col("count") >= min_baskets)
+    supports, relay = materialize(supports), Relay()
+    common = relay.advance(lookup(members, supports, ["product_code"], "left_semi"))
     pairs = (
-        co_occurrences(members, min_baskets)
+        co_occurrences(common, min_baskets)
         .groupBy(F.col("product_code").alias("product_a"), F.col("partner").alias("product_b"))
         .agg(F.count("*").alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)
     )
     pairs = attach(
-        materialize(pairs),
+        relay.advance(pairs),
         product_a=supports.toDF("product_a", "baskets_a"),
         product_b=supports.toDF("product_b", "baskets_b"),
     )
@@ -144,19 +146,21 @@ def frequent_sets(log: DataFrame, min_baskets: int = 10) -> DataFrame:
     common = members.groupBy("product_code").count().where(is_frequent)
     members = lookup(members, common, ["product_code"], "left_semi")
     members = members.withColumn("stem", F.array().cast("array<string>"))
-    itemset, levels = ["stem", "product_code"], []
+    itemset, levels, relay = ["stem", "product_code"], [], Relay()
     while True:
-        longer = co_occurrences(materialize(members), min_baskets, ["stem"]).select(
+        longer = co_occurrences(relay.advance(members), min_baskets, ["stem"]).select(
             F.array_append("stem", F.col("product_code")).alias("stem"),
             F.col("partner").alias("product_code"),
             *BASKET,
             "width",
         )
+        longer = relay.advance(longer)
         frequent = materialize(longer.groupBy(*itemset).count().where(is_frequent))
         levels.append(frequent)
         if frequent.groupBy("stem").count().where(F.col("count") > 1).isEmpty():
             break
         members = lookup(longer, frequent, itemset, "left_semi")
+    relay.close()
     products = F.array_append("stem", F.col("product_code"))
     return reduce(DataFrame.union, levels).select(
         products.alias("products"),

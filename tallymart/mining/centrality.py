@@ -12,8 +12,8 @@ from tallymart.mining.baskets import (
     with_wide_partners,
 )
 from tallymart.operators.keyed import sum_by_key
-from tallymart.operators.skew import Lookup, lookup
-from tallymart.runtime.scratch import materialize
+from tallymart.operators.skew import Lookup, attach, lookup
+from tallymart.runtime.scratch import Relay, materialize
 
 
 class _Network:
@@ -44,24 +44,59 @@ class _Network:
         return flows.toDF("product_code", "inflow")
 
     def neighbour_counts(self) -> DataFrame:
-        """The number of distinct neighbours of each product that has any.
-
-        A product's widest wide basket is counted by its width. Only the neighbours from its
-        other baskets are listed, and of those only the ones outside it are added.
-        """
-        pairs, one = self._links.drop("count"), F.lit(1).cast("bigint")
-        counts = pairs.select("product_code", one)
+        """The number of distinct neighbours of each product that has any."""
+        links = self._links.drop("count")
         if self._has_wide:
-            widest, others = hold_back(self._wide, 1)
-            met = with_wide_partners(others, self._wide).select(*pairs.columns)
-            pairs = lookup(materialize(pairs.union(met).distinct()), widest, ["product_code"])
-            inside = self._wide.withColumnRenamed("product_code", "partner")
-            outside = lookup(pairs, inside, [*BASKET, "partner"], "left_anti")
-            counts = outside.select("product_code", one).union(
-                widest.select("product_code", F.col("width") - 1)
-            )
+            counts = self._neighbours_with_wide(links)
+        else:
+            counts = links.select("product_code", F.lit(1).cast("bigint"))
         return sum_by_key(counts.toDF("product_code", "neighbour_count"), ["product_code"])
 
+    def _neighbours_with_wide(self, links: DataFrame) -> DataFrame:
+        """Rows that add up to each product's neighbours, without pairing up wide baskets.
+
+        Products that lie in the same wide baskets form a family and have the same neighbours
+        there, so only each family's head is looked at. Its widest basket is counted by its width.
+        From its other baskets, only the families outside that one are listed, each with its size.
+        An ordinary link then counts if it leads to none of these.
+        """
+        families = materialize(_families(self._wide))
+        sizes = families.groupBy(F.col("head").alias("partner")).count()
+        heads = lookup(self._wide, families.where("product_code = head"), ["product_code"], "semi")
+        heads = materialize(heads)
+        inside = heads.withColumnRenamed("product_code", "partner")
+        widest, others = hold_back(heads, 1)
+
+        def outside_widest(pairs: DataFrame) -> DataFrame:
+            placed = lookup(materialize(pairs), widest, ["product_code"])
+            return lookup(placed, inside, [*BASKET, "partner"], "left_anti").select(*pairs.columns)
+
+        met = with_wide_partners(others, heads).select(*links.columns).distinct()
+        beyond = materialize(outside_widest(met))
+        reach = lookup(beyond, sizes, ["partner"]).select("product_code", "count")
+        reach = reach.union(widest.select("product_code", F.col("width") - 1))
+        by_head = sum_by_key(reach.toDF("head", "count"), ["head"])
+        through_wide = lookup(families, by_head, ["head"]).select("product_code", "count")
+
+        between_heads = attach(
+            links.toDF("owner", "other"),
+            owner=families.toDF("owner", "product_code"),
+            other=families.toDF("other", "partner"),
+        )
+        unmet = lookup(outside_widest(between_heads), beyond, links.columns, "left_anti")
+        return through_wide.union(unmet.select("owner", F.lit(1)))
+
+
+def _families(wide: DataFrame) -> DataFrame:
+    """Each ``product_code`` with the least, its ``head``, that lies in the same wide baskets.
+
+    A set of baskets is known by two sums of 64-bit hashes, so that no set has to be gathered.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(n), *BASKET).cast("decimal(20,0)")) for n in range(2)]
+    signed = wide.groupBy("product_code").agg(F.struct(*sums).alias("baskets"))
+    heads = signed.groupBy("baskets").agg(F.min("product_code").alias("head"))
+    return lookup(signed, heads, ["baskets"]).select("product_code", "head")
+
 
 def copurchase_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Each product's share of visits by a walker who follows links or jumps anywhere.
@@ -72,9 +107,9 @@ def copurchase_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 0.
     change itself and, as links are symmetric, one on changes per unit of link weight.
     """
     members = basket_members(log)
-    network = _Network(members)
+    network, relay = _Network(members), Relay()
     visits, weight = F.col("visits"), F.col("weight")
-    state = materialize(
+    state = relay.advance(
         members.groupBy("product_code")
         .agg(F.sum(F.col("width") - 1).alias("weight"))
         .withColumn("visits", F.when(weight > 0, 1 / (1 - damping)).otherwise(1.0))
@@ -87,7 +122,7 @@ def copurchase_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 0.
     while error > tolerance:
         offers = state.select("product_code", F.try_divide(visits, weight).alias("offer"))
         arrived = state.unionByName(network.flows(offers), allowMissingColumns=True)
-        state = materialize(
+        state = relay.advance(
             sum_by_key(arrived, ["product_code"])
             .withColumns({"change": F.abs(updated - visits), "visits": updated})
             .drop("inflow")

@@ -81,3 +81,11 @@ def test_giant_baskets_are_counted_without_being_paired_up(spark):
     members = baskets.basket_members(log_of(spark, [everything, everything, everything[:2]]))
     listed = baskets.co_occurrences(members, min_baskets=3)
     assert_rows(listed.select("product_code", "partner"), [("P0000", "P0001")] * 3)
+
+
+def test_neighbours_in_giant_baskets_are_counted_without_listing_them(spark):
+    codes = [f"P{n:05}" for n in range(30_000)]
+    contents = [codes[:20_000], codes[10_000:], [codes[0], codes[-1]], codes[1:3]]
+    ranked = centrality.copurchase_rank(log_of(spark, contents), tolerance=0.5)
+    expected = [(19_999, 19_998), (20_000, 2), (29_999, 10_000)]
+    assert_rows(ranked.groupBy("neighbour_count").count(), expected)
