@@ -50,6 +50,11 @@ def stage(args: Arguments) -> None:
     _mart(args).stage(args.every)
 
 
+def repair(args: Arguments) -> None:
+    """Stage the rejected messages that are only still wrapped or carry an ISO date."""
+    _mart(args).repair().groupBy("outcome").count().show()
+
+
 def load(args: Arguments) -> None:
     """Check the staging tables and refresh the warehouse from them."""
     _mart(args).load()
@@ -131,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     add(capture, mart, orders)
     add(publish_changes, mart, endless).add_argument("--feed", required=True, help="change events")
     add(stage, mart, endless)
+    add(repair, mart)
     add(load, mart)
     add(refresh, mart)
     add(hourly, mart, orders)

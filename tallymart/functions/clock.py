@@ -82,6 +82,17 @@ def decode_order_time(micros: Column) -> Column:
     return F.substring(from_epoch_micros(valid_time(micros)).cast("string"), 12, 8)
 
 
+def exact_time_text(micros: Column) -> Column:
+    """Microseconds since midnight as ``HH:mm:ss.SSSSSS``; null if not valid."""
+    fraction = F.lpad((micros % MICROS_PER_SECOND).cast("string"), 6, "0")
+    return F.concat(decode_order_time(micros), F.lit("."), fraction)
+
+
+def parse_time_text(text: Column) -> Column:
+    """``HH:mm:ss``, with a fraction of any length or none, as microseconds since midnight."""
+    return epoch_micros(F.concat(F.lit("1970-01-01 "), text).try_cast("timestamp_ntz"))
+
+
 def calendar_parts(date: Column) -> dict[str, Column]:
     """Day of month, ISO week, month and calendar year: 2024-12-30 is week 1 of year 2024."""
     return {

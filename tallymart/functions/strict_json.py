@@ -55,17 +55,36 @@ def parse_object(text: Column, schema: StructType, usual_fields: Sequence[str])
     """
 
     def typed(tokens: Column) -> Column:
-        fields = [_token_value(tokens[_MARK + f.name], f.dataType).alias(f.name) for f in schema]
+        fields = [token_value(tokens[_MARK + f.name], f.dataType).alias(f.name) for f in schema]
         return F.struct(*fields)
 
     members = ",".join(
         f'"{name}":(?:{_FITTING_VALUE[type(schema[name].dataType)]}|null)' for name in usual_fields
     )
-    token_struct = layout(end=StringType(), **{_MARK + name: StringType() for name in schema.names})
+    token_struct = _token_struct(schema.names)
     is_usual = text.rlike(rf"^\{{{members}\}}\z")
     return F.when(is_usual, F.from_json(text, schema)).otherwise(_read(text, token_struct, typed))
 
 
+def object_tokens(text: Column, names: Sequence[str]) -> Column:
+    """The tokens of some top-level fields as a struct; null if the text is not one JSON object."""
+    return _read(text, _token_struct(names), lambda tokens: _unmarked(tokens, names))
+
+
+def nested_tokens(token: Column, names: Sequence[str]) -> Column:
+    """``object_tokens`` one level down; null if the token is not an object."""
+    parsed = F.array(F.from_json(token, _token_struct(names)))
+    return F.when(token.startswith("{"), F.transform(parsed, lambda t: _unmarked(t, names))[0])
+
+
+def _token_struct(names: Sequence[str]) -> StructType:
+    return layout(end=StringType(), **{_MARK + name: StringType() for name in names})
+
+
+def _unmarked(tokens: Column, names: Sequence[str]) -> Column:
+    return F.struct(*[tokens[_MARK + name].alias(name) for name in names])
+
+
 def object_shape(text: Column) -> Column:
     """The ``names`` and JSON ``types`` of an object's top-level fields as written, else null."""
 
@@ -112,7 +131,8 @@ def _token_type(token: Column) -> Column:
     )
 
 
-def _token_value(token: Column, kind: DataType) -> Column:
+def token_value(token: Column, kind: DataType) -> Column:
+    """The token as a value of ``kind``, by the rules of ``parse_object``."""
     is_string = token.startswith(_MARK)
     if isinstance(kind, StringType):
         digits = F.regexp_substr(token, F.lit(f"^-?[0-9]+(?={_MARK})"))

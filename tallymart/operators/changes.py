@@ -61,6 +61,7 @@ def change_messages(events: DataFrame) -> DataFrame:
     """The sales topic's records for a change feed, each with the ``lsn`` it came from.
 
     Capture time and log position give the arrival order; either counts as 0 where it is missing.
+    Log positions repeat, so the topic that takes the records assigns their final offsets.
     """
     captured_micros = F.try_multiply(F.col("ts_ms"), F.lit(MICROS_PER_MILLI))
     sent_at = from_epoch_micros(F.zeroifnull(captured_micros))

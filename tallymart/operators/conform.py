@@ -1,12 +1,19 @@
 """Fitting rows to a declared table.
 
-Parquet enforces neither keys nor required columns, so both are declared as column metadata.
-The metadata is stored with the data and checked here before anything is published.
+Required columns are declared as not null. Spark's file formats forget that and know no keys, so
+both are also declared as column metadata, which is stored with the data.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tallymart.functions.nulls import all_present
 from tallymart.functions.text import null_names
@@ -14,6 +21,16 @@ from tallymart.functions.text import null_names
 KEY = "key"
 REQUIRED = "required"
 
+_REFUSAL = "null in the required column `{}`"
+
+
+class RequiredValueError(ValueError):
+    """A table refused a write because of a null in the required ``column``."""
+
+    def __init__(self, table: str, column: str):
+        super().__init__(f"{table} refuses a {_REFUSAL.format(column)}")
+        self.column = column
+
 
 def flagged(schema: StructType, flag: str) -> list[str]:
     """The columns declared as ``KEY`` or as ``REQUIRED``."""
@@ -27,7 +44,34 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         raise ValueError(f"rows lack the declared columns {missing}")
     # Spark checks and converts the types, but drops the metadata of a column it leaves unchanged.
     columns = [F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema]
-    return rows.to(schema).select(*columns)
+    return rows.to(schema.toNullable()).select(*columns)
+
+
+def enforce(rows: DataFrame, definition: StructType) -> DataFrame:
+    """``conform`` to a table's stored definition, and fail on a null in a required column."""
+
+    def never_null(field: StructField) -> Column:
+        # The last value is never reached, but lets Spark declare the column as not null.
+        filler = F.lit(date(1970, 1, 1) if isinstance(field.dataType, DateType) else 0)
+        refusal = F.raise_error(_REFUSAL.format(field.name)).cast(field.dataType)
+        checked = F.coalesce(field.name, refusal, filler.cast(field.dataType))
+        return checked.alias(field.name, metadata=field.metadata)
+
+    required = [f.name for f in definition if not f.nullable or f.metadata.get(REQUIRED)]
+    columns = [never_null(f) if f.name in required else f.name for f in definition]
+    return conform(rows, definition).select(*columns)
+
+
+@contextmanager
+def refusals(table: str) -> Iterator[None]:
+    """Turn the failure of a job over ``enforce`` into a ``RequiredValueError``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        refused = re.search(r"USER_RAISED_EXCEPTION\] " + _REFUSAL.format("(.+?)"), str(error))
+        if refused:
+            raise RequiredValueError(table, refused[1]) from error
+        raise
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -57,7 +57,12 @@ def with_invoice_numbers(lines: DataFrame) -> DataFrame:
 
 def decode_lines(records: DataFrame) -> DataFrame:
     """Add each record's line: an invoice number, a date, and a valid time in microseconds."""
-    return with_invoice_numbers(parse_transactions(records)).withColumns(
+    return from_wire(parse_transactions(records))
+
+
+def from_wire(lines: DataFrame) -> DataFrame:
+    """Turn the label, the days and the time that a message sends into what they stand for."""
+    return with_invoice_numbers(lines).withColumns(
         {
             "order_date": decode_order_date(F.col("order_date")),
             "order_time": valid_time(F.col("order_time")),

@@ -18,8 +18,8 @@ def _sales_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.sales_messages(read_table(spark, data_dir, "topic_records"))
 
 
-def _accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.accepted_log_lines(read_table(spark, data_dir, "transaction_log"))
+def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.log_lines(read_table(spark, data_dir, "transaction_log"))
 
 
 def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,37 +130,37 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's amount and weight per invoice, product and day."""
-    return star.SALES.of(_accepted_lines(spark, data_dir))
+    return star.SALES.of(_log_lines(spark, data_dir))
 
 
 def invoice_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's amount per invoice, day and customer."""
-    return star.INVOICES.of(_accepted_lines(spark, data_dir))
+    return star.INVOICES.of(_log_lines(spark, data_dir))
 
 
 def logistics_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's weight per invoice, customer and location."""
-    return star.LOGISTICS.of(_accepted_lines(spark, data_dir))
+    return star.LOGISTICS.of(_log_lines(spark, data_dir))
 
 
 def inventory_track_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's units sold per product and day."""
-    return star.INVENTORY.of(_accepted_lines(spark, data_dir))
+    return star.INVENTORY.of(_log_lines(spark, data_dir))
 
 
 def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """A calendar row per order date of the log, with the time of its last line."""
-    return star.TIME.of(_accepted_lines(spark, data_dir))
+    return star.TIME.of(_log_lines(spark, data_dir))
 
 
 def customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer as on their last log line."""
-    return star.CUSTOMER.of(_accepted_lines(spark, data_dir))
+    return star.CUSTOMER.of(_log_lines(spark, data_dir))
 
 
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product as on its last log line."""
-    return star.PRODUCTS.of(_accepted_lines(spark, data_dir))
+    return star.PRODUCTS.of(_log_lines(spark, data_dir))
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

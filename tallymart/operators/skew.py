@@ -20,10 +20,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share rows out over all cores if their source would leave some of them idle.
 
     A topic has a handful of partitions however large it is, and decoding costs far more than
-    moving the bytes. A source that is split finely enough is left alone.
+    moving the bytes. A table that is split finely enough is left alone; a stream cannot tell.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
+    is_coarse = rows.isStreaming or rows.rdd.getNumPartitions() < cores
+    return rows.repartition(cores, *by) if is_coarse else rows
 
 
 def estimated_bytes(table: DataFrame) -> int:

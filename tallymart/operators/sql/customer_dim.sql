@@ -1,3 +1,3 @@
 SELECT crm, customer_name, credit_limit, location
-FROM $backfill_star_schema
+FROM $log_star
 WHERE table_name = 'customer'

@@ -1,3 +1,3 @@
 SELECT product_code, order_date, total_quantity
-FROM $backfill_star_schema
+FROM $log_star
 WHERE table_name = 'inventory_track'

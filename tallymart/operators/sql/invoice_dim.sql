@@ -1,3 +1,3 @@
 SELECT invoice_number, order_date, crm, total_amount
-FROM $backfill_star_schema
+FROM $log_star
 WHERE table_name = 'invoices'

@@ -1,3 +1,3 @@
 SELECT invoice_number, crm, location, total_weight
-FROM $backfill_star_schema
+FROM $log_star
 WHERE table_name = 'logistics'

@@ -1 +1 @@
-SELECT product_code, product_name, weight FROM $backfill_star_schema WHERE table_name = 'products'
+SELECT product_code, product_name, weight FROM $log_star WHERE table_name = 'products'

@@ -1,3 +1,3 @@
 SELECT invoice_number, product_code, order_date, total_amount, total_weight
-FROM $backfill_star_schema
+FROM $log_star
 WHERE table_name = 'sales'

@@ -1,3 +1,3 @@
 SELECT order_date, order_time, day, week, month, year
-FROM $backfill_star_schema
+FROM $log_star
 WHERE table_name = 'time'

@@ -27,7 +27,16 @@ from tallymart.functions.nulls import all_present
 from tallymart.operators.conform import KEY, REQUIRED, conform
 from tallymart.operators.keyed import latest_by_key
 from tallymart.operators.messages import with_calendar, with_invoice_numbers
-from tallymart.schemas import MONEY, MONEY_TOTAL, WEIGHT, WEIGHT_TOTAL, layout, types_of
+from tallymart.schemas import (
+    ARRIVAL,
+    MONEY,
+    MONEY_TOTAL,
+    SENT_AS,
+    WEIGHT,
+    WEIGHT_TOTAL,
+    layout,
+    types_of,
+)
 
 # A line that lacks any of these has no place in the keyed tables.
 LINE_KEYS = ("invoice_number", "product_code", "order_date", "crm", "location")
@@ -38,7 +47,7 @@ WRITTEN = layout(
     written_micros=LongType(), written_partition=IntegerType(), written_offset=LongType()
 )
 
-# The warehouse reserves these invoice columns for payments, which the mart does not receive.
+# The warehouse reserves these invoice columns for payments, which a load leaves empty.
 PAYMENT_COLUMNS = ("payment_received", "balance")
 _OPTIONAL_COLUMNS = ("order_time", *PAYMENT_COLUMNS)
 
@@ -106,11 +115,11 @@ class StarTable(ABC):
 
     @cached_property
     def warehouse_schema(self) -> StructType:
-        """The warehouse's columns in its order, with the required ones flagged."""
-        types = types_of(WAREHOUSE_ROW)
+        """The warehouse's columns in its order, the required ones not null."""
+        types, optional = types_of(WAREHOUSE_ROW), _OPTIONAL_COLUMNS
         return StructType(
             [
-                StructField(c, types[c], metadata={REQUIRED: c not in _OPTIONAL_COLUMNS})
+                StructField(c, types[c], c in optional, {REQUIRED: c not in optional})
                 for c in self.warehouse_columns
             ]
         )
@@ -243,15 +252,25 @@ def _written(rows: DataFrame, *position: Column) -> DataFrame:
 
 
 def accepted_messages(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that the star takes, written in their order of arrival."""
-    sent = epoch_micros(F.col("msg_timestamp"))
-    return _written(decoded.where(is_accepted()), sent, F.col("msg_partition"), F.col("msg_offset"))
+    """The decoded messages that the star takes, written in their order of arrival.
+
+    Where a broker has passed on the place that the sender gave a message, that place counts.
+    """
+    place = F.struct(*ARRIVAL.names)
+    if SENT_AS in decoded.columns:
+        place = F.coalesce(SENT_AS, place)
+    sent = epoch_micros(place["msg_timestamp"])
+    return _written(decoded.where(is_accepted()), sent, place["msg_partition"], place["msg_offset"])
+
+
+def log_lines(log: DataFrame) -> DataFrame:
+    """Every log line with its invoice number, written in log order and before any message."""
+    return _written(with_invoice_numbers(log), F.lit(None), F.lit(None), F.col("line_seq"))
 
 
 def accepted_log_lines(log: DataFrame) -> DataFrame:
-    """The log lines that the star takes, written in log order and before any message."""
-    lines = with_invoice_numbers(log).where(is_accepted())
-    return _written(lines, F.lit(None), F.lit(None), F.col("line_seq"))
+    """The ``log_lines`` that staging takes."""
+    return log_lines(log).where(is_accepted())
 
 
 def as_oldest(staged: DataFrame) -> DataFrame:

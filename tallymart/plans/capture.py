@@ -4,12 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallymart.operators.conform import conform
-from tallymart.operators.orders import greatest_invoice_number, invoice_lines
-from tallymart.runtime.scratch import materialize
-from tallymart.schemas import LINE, SALES_TABLE
+from tallymart.operators.orders import invoice_lines
+from tallymart.sources.batch_table import STREAM, delivery_series
 from tallymart.sources.log import TransactionLog
-from tallymart.sources.stores import TableStore
 
 
 @dataclass(frozen=True)
@@ -24,34 +21,20 @@ def capture_orders(
     orders: DataFrame,
     catalogs: Catalogs,
     log: TransactionLog,
-    batch_id: int,
-    database: TableStore | None = None,
+    batch_id: int | None = None,
+    issued_elsewhere: DataFrame | None = None,
 ) -> DataFrame:
     """Append one invoice line per order line, and return them as the log now holds them.
 
-    ``batch_id`` names this delivery of orders, which must hold all lines of each of its orders.
-    Capturing it again appends nothing and returns the same lines with the same numbers. With a
-    ``database``, its transactions table receives the lines too, and numbering continues after
-    whatever that table holds.
+    A delivery of orders must hold all lines of each of its orders and none of an earlier one. It
+    is known by its stream's ``batch_id``, or else by its content. Capturing it again appends
+    nothing and returns the same lines with the same numbers. Numbering continues after the log's
+    and that of the lines ``issued_elsewhere``.
     """
     log.ensure()
-    issued = log.read().select("invoice_number")
-    if database:
-        database.ensure_namespace()
-        database.ensure(SALES_TABLE, LINE)
-        issued = issued.union(database.read(SALES_TABLE).select("invoice_number"))
-    last_number = issued.agg(greatest_invoice_number()).first()[0]
-    log.append(invoice_lines(orders, catalogs.customers, catalogs.products, last_number), batch_id)
-    captured = log.batch_lines(batch_id)
-    if database:
-        _insert_missing(captured, database)
-    return captured
-
-
-def _insert_missing(lines: DataFrame, database: TableStore) -> None:
-    """Insert what an earlier, interrupted attempt has not: a database commits task by task."""
-    labels = lines.select("invoice_number").distinct()
-    arrived = database.read(SALES_TABLE).join(labels, "invoice_number", "left_semi")
-    # Fixed first, so that a repeated task does not compare against half-inserted rows.
-    missing = materialize(lines.exceptAll(conform(arrived, LINE)))
-    database.append(SALES_TABLE, missing)
+    batch = (0, delivery_series(orders)) if batch_id is None else (batch_id, STREAM)
+    if not log.holds(*batch):
+        last_number = log.last_number(issued_elsewhere)
+        lines = invoice_lines(orders, catalogs.customers, catalogs.products, last_number)
+        log.append(lines, *batch)
+    return log.batch_lines(*batch)

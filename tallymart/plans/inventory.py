@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from tallymart.functions.nulls import all_present
 from tallymart.operators.star import INVENTORY
 from tallymart.schemas import layout, types_of
-from tallymart.sources.batch_table import BatchTable
+from tallymart.sources.batch_table import BatchTable, delivery_series
 
 _MERGED_TOTAL = layout(**types_of(INVENTORY.staging_schema), merge_action=StringType())
 
@@ -22,12 +22,21 @@ class InventoryTotals:
         """Start the table from existing totals, unless it exists. True if it was created."""
         return self._table.ensure(totals.withColumn("merge_action", F.lit("kept")))
 
-    def merge(self, lines: DataFrame, batch_id: int) -> None:
-        """Add the lines' units to known keys and insert the others, once per batch.
+    def merge(self, lines: DataFrame) -> None:
+        """Add the units of some log lines to known keys and insert the others.
 
-        Batch numbers must rise. The old table stays readable until the new one is complete.
+        The same lines again change nothing. Other lines must all lie behind those merged so far,
+        or they might count twice. The old table stays readable until the new one is complete.
         """
         keys = INVENTORY.keys
+        series = delivery_series(lines.select("line_seq", *keys, "quantity"))
+        if self._table.holds(0, series):
+            return
+        first, last = lines.agg(F.min("line_seq"), F.max("line_seq")).first()
+        reached = self._table.notes().get("last_position")
+        if None not in (first, reached) and first <= reached:
+            raise ValueError(f"lines up to line_seq {reached} are merged; these start at {first}")
+        note = {} if last is None else {"last_position": last}
         old = self.read().select(*keys, "total_quantity", F.lit(False).alias("in_batch"))
         new = lines.where(all_present(*keys)).select(*keys, "quantity", F.lit(True))
         action = (
@@ -40,7 +49,7 @@ class InventoryTotals:
             .groupBy(*keys)
             .agg(F.sum("total_quantity").alias("total_quantity"), action.alias("merge_action"))
         )
-        self._table.replace(merged, batch_id)
+        self._table.replace(merged, 0, series, lambda _: note)
 
     def read(self) -> DataFrame:
         """The totals as of the last complete merge."""

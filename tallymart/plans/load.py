@@ -2,14 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from tallymart.operators.conform import valid_rows, violations
 from tallymart.operators.star import STAR, StarTable
 from tallymart.runtime.concurrency import run_together
-from tallymart.runtime.scratch import materialize, temporary_folder
+from tallymart.runtime.scratch import temporary_folder
 from tallymart.sources.files import overwrite_files, packed
 from tallymart.sources.staging import Staging, StagingExport
+from tallymart.sources.stores import Switch
 from tallymart.sources.warehouse import Warehouse
 
 
@@ -18,20 +17,23 @@ def load_warehouse(
 ) -> None:
     """Copy the seven staging tables to the warehouse, withholding rows that lack a required value.
 
-    All seven are read, converted and checked before the first is overwritten, so a missing
-    column or an unreadable file leaves the warehouse as it was, and exactly the checked rows are
-    loaded. Withheld rows go to a folder per table under ``rejects_path``. The load changes
-    nothing in staging, so running it again after a stop completes it.
+    All seven are read, converted, checked and written aside before the first takes effect, so a
+    missing column, an unreadable file or a failed write leaves the warehouse as it was. In a
+    folder, that is their only write. Withheld rows go to a folder per table under
+    ``rejects_path``. The load changes nothing in staging, so running it again after a stop
+    completes it.
     """
     spark = warehouse.store.spark
-    with temporary_folder(spark) as checked:
-
-        def validate(table: StarTable) -> DataFrame:
-            rows = materialize(table.for_warehouse(staging.read(table)), checked)
-            withheld = packed(violations(rows, table.warehouse_schema))
-            overwrite_files(withheld, f"{rejects_path}/{table.warehouse_name}")
-            return valid_rows(rows, table.warehouse_schema)
-
-        loadable = run_together(spark, [partial(validate, table) for table in STAR])
-        warehouse.ensure()
-        warehouse.overwrite(dict(zip(STAR, loadable, strict=True)))
+    warehouse.ensure()
+    with temporary_folder(spark) as scratch:
+
+        def prepare(table: StarTable) -> Switch:
+            rows, schema = table.for_warehouse(staging.read(table)), table.warehouse_schema
+            name, withheld = table.warehouse_name, packed(violations(rows, schema))
+            writes = [
+                partial(warehouse.store.prepare, name, valid_rows(rows, schema), scratch),
+                partial(overwrite_files, withheld, f"{rejects_path}/{name}"),
+            ]
+            return run_together(spark, writes)[0]
+
+        run_together(spark, run_together(spark, [partial(prepare, table) for table in STAR]))

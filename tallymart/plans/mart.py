@@ -11,20 +11,32 @@ from dataclasses import dataclass
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.plans.backfill import backfill_star_schema
 from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.load import load_warehouse
+from tallymart.plans.repair import repair_rejects
+from tallymart.runtime.folders import Folder
+from tallymart.runtime.state import StateFile
 from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import CHANGE_EVENT, ORDER_LINE
 from tallymart.sources.files import stream_files
 from tallymart.sources.log import TransactionLog
+from tallymart.sources.source_table import SourceTable
 from tallymart.sources.staging import Staging, StagingExport
-from tallymart.sources.stores import CatalogStore, ConnectorStore, FolderStore, TableStore
+from tallymart.sources.stores import (
+    CatalogStore,
+    ConnectorStore,
+    DatabaseStore,
+    FolderStore,
+    TableStore,
+)
 from tallymart.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.progress import ProgressLog
 from tallymart.streaming.publish import archive_topic, publish_changes, publish_log
+from tallymart.streaming.quarantine import rejects_table
 from tallymart.streaming.star import stage_sales_topic
 
 # Each kind of store or topic is recognised by the one setting that locates it.
@@ -48,7 +60,8 @@ def _open(spark: SparkSession, section: Mapping, kinds: Mapping[str, type]):
     named = [kind for setting, kind in kinds.items() if setting in section]
     if len(named) != 1:
         raise ValueError(f"expected exactly one of {list(kinds)}, found {list(section)}")
-    return named[0](spark, **section)
+    kind = DatabaseStore if section.get("format") == "jdbc" else named[0]
+    return kind(spark, **section)
 
 
 @dataclass(frozen=True)
@@ -100,7 +113,7 @@ class Mart:
         return ProgressLog(self.topic, f"{self.home}/progress")
 
     def rejects_path(self, step: str) -> str:
-        """Where ``stage``, ``load`` or ``backfill`` leaves what it could not take."""
+        """Where ``capture``, ``stage``, ``load`` or ``backfill`` leaves what it could not take."""
         return f"{self.home}/rejects/{step}"
 
     def _run(self, step: str, every: str | None = None) -> StreamRun:
@@ -120,10 +133,31 @@ class Mart:
     def backfill(self, log: DataFrame | None = None) -> None:
         """Rebuild staging from ``log``, by default the mart's own.
 
-        Stage the topic first: a logged line whose message is staged afterwards counts twice.
+        No line of the mart's log that this covers is staged again: messages that wait on the topic
+        are taken in first, and lines not yet published never are. If the backfill is stopped, the
+        other steps refuse to run until it has been repeated.
         """
         log = self.log.read() if log is None else log
+        covered = (self._backfill_state.read() or {}).get("through")
+        if self.log.exists():
+            self.topic.ensure()
+            self._stage()
+            last = log.agg(F.zeroifnull(F.max("line_seq"))).first()[0]
+            covered = min(last, self.log.last_position())
+        self._backfill_state.write({"through": covered, "finished": False})
         backfill_star_schema(log, self.staging, self.rejects_path("backfill"))
+        self._backfill_state.write({"through": covered, "finished": True})
+
+    @property
+    def _backfill_state(self) -> StateFile:
+        return StateFile(Folder(self.spark, f"{self.home}/checkpoints/backfill"))
+
+    def _finished_backfill(self) -> int | None:
+        """The log position that a backfill has covered, if any. Raises if one is under way."""
+        state = self._backfill_state.read()
+        if state and not state["finished"]:
+            raise RuntimeError("a backfill has not finished; run it again first")
+        return state["through"] if state else None
 
     def capture(self, orders_path: str, catalogs: Catalogs) -> None:
         """Capture the order files at ``orders_path`` that no earlier run has taken.
@@ -132,13 +166,18 @@ class Mart:
         """
 
         def capture_delivery(orders: DataFrame, batch_id: int) -> None:
-            capture_orders(orders, catalogs, self.log, batch_id, self.database)
+            lines = capture_orders(orders, catalogs, self.log, batch_id, source and source.read())
+            if source:
+                source.insert(lines, f"{self.rejects_path('capture')}/delivery={batch_id}")
 
+        source = self.database and SourceTable(self.database)
+        if source:
+            source.ensure()
         self.log.ensure()
         new_orders = stream_files(self.spark, orders_path, ORDER_LINE, in_one_batch=True)
         self._run("capture").each_batch(new_orders, capture_delivery)
         if self.publish:
-            publish_log(self.log, self.topic, self._run("publish"))
+            publish_log(self.log, self.topic, self._run("publish"), self._finished_backfill())
 
     def publish_changes(self, feed_path: str, every: str | None = None) -> None:
         """Feed the topic from files of change events, for lines that are captured elsewhere."""
@@ -147,16 +186,28 @@ class Mart:
 
     def archive(self, every: str | None = None) -> None:
         """Copy the topic's new records to the archive."""
-        archive_topic(self.topic.stream(), f"{self.home}/archive", self._run("archive", every))
+        run = self._run("archive", every)
+        archive_topic(self.topic.stream(), f"{self.home}/archive", run, self.topic.name)
 
     def stage(self, every: str | None = None) -> None:
         """Take the topic's new messages into staging; with ``every``, keep doing so."""
+        self._finished_backfill()
+        self._stage(every)
+
+    def _stage(self, every: str | None = None) -> None:
         progress = self.progress if self.log_progress else None
         run = self._run("stage", every)
         stage_sales_topic(self.topic, self.staging, self.rejects_path("stage"), run, progress)
 
+    def repair(self) -> DataFrame:
+        """Stage the rejected messages that can be recovered; return what became of each reject."""
+        self._finished_backfill()
+        rejects = rejects_table(self.spark, self.rejects_path("stage")).read()
+        return repair_rejects(rejects, self.staging, f"{self.home}/repairs")
+
     def load(self) -> None:
         """Refresh the warehouse from staging."""
+        self._finished_backfill()
         load_warehouse(self.staging, self.warehouse, self.rejects_path("load"))
 
     def refresh(self) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators import messages
-from tallymart.operators.skew import spread
-from tallymart.operators.star import INVOICES, STAGING_ROW, WAREHOUSE_ROW, stack
+from tallymart.operators.skew import lookup, spread
+from tallymart.operators.star import INVOICES, LINE_KEYS, SALES, STAGING_ROW, WAREHOUSE_ROW, stack
 from tallymart.plans import billing, capture, load
 from tallymart.plans.clean_log import write_clean_log
 from tallymart.plans.history import write_customer_history
@@ -43,7 +43,7 @@ def capture_orders(spark: SparkSession, data_dir: str, home: str | None = None)
     log = Mart.at(spark, home or scratch_folder(spark)).log
     log.ensure(read_table(spark, data_dir, "transaction_log"))
     orders = read_table(spark, data_dir, "order_lines")
-    return capture.capture_orders(orders, _catalogs(spark, data_dir), log, batch_id=0)
+    return capture.capture_orders(orders, _catalogs(spark, data_dir), log)
 
 
 def encode_change_records(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -73,14 +73,27 @@ def load_warehouse(spark: SparkSession, data_dir: str, home: str | None = None)
     return stack(mart.warehouse.read_all(), WAREHOUSE_ROW)
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The warehouse after the topic has arrived in two periods, each followed by a refresh."""
-    mart = Mart.at(spark, scratch_folder(spark))
+    mart = Mart.at(spark, home or scratch_folder(spark))
     for _ in mart.topic.replay(read_table(spark, data_dir, "topic_records"), periods=2):
         mart.refresh()
     return stack(mart.warehouse.read_all(), WAREHOUSE_ROW)
 
 
+def repair_rejected_messages(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
+    """Stage the topic and repair its rejects twice: what became of each, and its staged total."""
+    topic = {"path": table_path(data_dir, "topic_records")}
+    mart = Mart.at(spark, home or scratch_folder(spark), topic=topic)
+    mart.stage()
+    mart.repair()
+    shown = ["msg_partition", "msg_offset", "outcome", *LINE_KEYS, "quantity", "total_price"]
+    staged = mart.staging.read(SALES).withColumnRenamed("total_amount", "staged_amount")
+    return lookup(mart.repair().select(*shown), staged, SALES.keys).select(*shown, "staged_amount")
+
+
 def orders_to_warehouse(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The warehouse's invoices after the log and the new orders have gone down the whole chain."""
     return _run_chain(Mart.at(spark, home or scratch_folder(spark)), data_dir)
@@ -109,7 +122,7 @@ def merge_inventory_totals(
     """The staged daily product totals with the log's units merged in."""
     totals = InventoryTotals(spark, f"{home or scratch_folder(spark)}/inventory_totals")
     totals.ensure(read_table(spark, data_dir, "staged_inventory"))
-    totals.merge(read_table(spark, data_dir, "transaction_log"), batch_id=0)
+    totals.merge(read_table(spark, data_dir, "transaction_log"))
     return totals.read()
 
 

@@ -6,7 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "streaming", "sources", "operators", "quality", "reports", "mining")
+PACKAGES = (
+    "plans",
+    "streaming",
+    "sources",
+    "operators",
+    "quality",
+    "reports",
+    "finance",
+    "mining",
+)
 
 
 def queries_of(package: str) -> dict[str, Callable[..., DataFrame]]:

@@ -1,6 +1,7 @@
 """Folder listings through Hadoop, so that every path Spark can read works: local, HDFS, S3."""
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -50,6 +51,25 @@ class Folder:
         """Whether the folder holds anything but the marks and temporary files of writers."""
         return any(not name.startswith(("_", ".")) for name in self.names())
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def rename(self, target: "Folder") -> None:
+        """Give the folder a name that is not taken yet."""
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def read_text(self) -> str:
+        """The content of a small file at this path."""
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make this path a small file of the given content."""
+        with closing(self.file_system.create(self.hadoop_path, True)) as stream:
+            stream.write(text.encode())
+
     def mark(self, name: str) -> None:
         """Leave an empty file of this name in the folder, unless there is one."""
         self.file_system.createNewFile((self / name).hadoop_path)

@@ -6,6 +6,10 @@ from contextlib import contextmanager
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+# Running totals never expire, so their state must not live on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Applied only where neither spark-submit nor the cluster's defaults have a value.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,10 +18,6 @@ DEFAULTS = {
     # One run starts several streams over the same plans; these let them share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Running totals never expire, so their state must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -1,14 +1,28 @@
 """Running a stream from its checkpoint."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tallymart.runtime.folders import Folder
+from tallymart.runtime.session import ROCKSDB, STATE_STORE, session_default
 
 BatchHandler = Callable[[DataFrame, int], None]
+ReportHandler = Callable[[StreamingQueryProgress], None]
+
+_CLAIM = "_claim-"
+_POLL_SECONDS = 5
+_starting = Lock()
+
+
+def current_stream_id(spark: SparkSession) -> str | None:
+    """The id of the checkpoint whose batch this thread works on, if any."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 class ForeignStreamError(RuntimeError):
@@ -32,27 +46,54 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def until_done(self, writer: DataStreamWriter) -> None:
-        """Start the writer and wait. A failed batch is raised here, and the next run repeats it."""
+    def until_done(self, writer: DataStreamWriter, report: ReportHandler | None = None) -> None:
+        """Start the writer and wait. A failed batch is raised here, and the next run repeats it.
+
+        State lives in RocksDB unless the session has chosen a store. ``report`` is given Spark's
+        account of each finished batch.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with _starting, session_default(writer._spark, STATE_STORE, ROCKSDB):
+            query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
-            query.awaitTermination()
+            done, reported = False, -1
+            while not done:
+                done = query.awaitTermination(_POLL_SECONDS)
+                for progress in query.recentProgress if report else ():
+                    if progress.batchId > reported and "addBatch" in progress.durationMs:
+                        report(progress)
+                        reported = progress.batchId
         finally:
             query.stop()
 
+    def claim(self, folder: Folder) -> None:
+        """Tie an output folder to this checkpoint, by a mark in both. Raises if it is another's."""
+        checkpoint = Folder(folder.spark, self.checkpoint)
+        marks = (name for name in checkpoint.names() if name.startswith(_CLAIM))
+        mark = next(marks, f"{_CLAIM}{uuid.uuid4().hex}")
+        if (folder / mark).exists():
+            return
+        if folder.has_data() or any(name.startswith(_CLAIM) for name in folder.names()):
+            raise ForeignStreamError(folder.path)
+        checkpoint.mark(mark)
+        folder.mark(mark)
+
     def into_folder(self, stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Append the stream to a Parquet folder exactly once. The folder must be its own.
 
         Spark's file sink would skip the batch numbers that another checkpoint has written there,
         and would hide any other files from readers.
         """
-        spark = stream.sparkSession
-        if Folder(spark, path).has_data() and not Folder(spark, self.checkpoint).has_data():
-            raise ForeignStreamError(path)
+        self.claim(Folder(stream.sparkSession, path))
         writer = stream.writeStream.format("parquet").option("path", path)
         self.until_done(writer.partitionBy(*partition_by))
 
-    def each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
+    def each_batch(
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        mode: str = "append",
+        report: ReportHandler | None = None,
+    ) -> None:
         """Hand every batch and its number to ``handle``, which must tolerate a repeat."""
-        self.until_done(stream.writeStream.outputMode(mode).foreachBatch(handle))
+        self.until_done(stream.writeStream.outputMode(mode).foreachBatch(handle), report)

@@ -96,6 +96,9 @@ ARRIVAL = layout(
     msg_timestamp=TimestampNTZType(), msg_partition=IntegerType(), msg_offset=LongType()
 )
 
+# A broker's records may have this column: the ARRIVAL columns as their sender had set them.
+SENT_AS = "sent_as"
+
 _STAGED_TYPES = types_of(LINE) | {
     "invoice_number": LongType(),
     "order_time": StringType(),
@@ -128,4 +131,18 @@ INPUT_TABLES = {
     "staged_inventory": _staged("product_code", "order_date", "total_quantity"),
     "staged_customers": _staged("crm", "customer_name", "credit_limit", "location"),
     "staged_time": _staged("order_date", "order_time", "day", "week", "month", "year"),
+    "payments": layout(
+        payment_id=LongType(),
+        invoice_number=StringType(),
+        crm=StringType(),
+        paid_at=TimestampNTZType(),
+        amount=MONEY,
+    ),
+    "stock_receipts": layout(
+        receipt_id=LongType(),
+        product_code=StringType(),
+        received_date=DateType(),
+        quantity=IntegerType(),
+        unit_cost=MONEY,
+    ),
 }

@@ -3,51 +3,74 @@
 Plain Parquet has no upsert, and rewriting a table for every micro-batch costs its whole
 history each time. So each batch gets a folder of its own, and readers combine the folders::
 
-    sales/segment=snapshot-2-40/    second snapshot; stands for every batch before number 40
+    sales/_state-0.json        the folders that count, and the batches that they hold
+    sales/segment=merged-2/    stands for earlier folders
     sales/segment=batch-40/
     sales/segment=batch-41/
 
-A folder counts only once Spark has marked it complete, and a complete folder is never written
-again. A stop at any point therefore leaves the table readable, and a repeated batch is skipped.
-A table has one writer at a time.
+A folder counts only once the state names it. A stop at any point therefore leaves the table
+readable, and a repeated batch is skipped. A table has one writer at a time.
 """
 
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.operators.conform import conform, no_rows
+from tallymart.runtime import retention
 from tallymart.runtime.folders import Folder
-from tallymart.runtime.streams import ForeignStreamError
-from tallymart.sources.files import COMPLETE_MARK, overwrite_files
-
-_DECLARATION = "segment=empty"
-_SNAPSHOT = re.compile(r"segment=snapshot-(\d+)-(\d+)")
-_BATCH = re.compile(r"segment=batch-(\d+)")
-_OWNER_PREFIX = "_stream-"
-_STREAM_ID_PROPERTY = "sql.streaming.queryId"
+from tallymart.runtime.state import StateFile
+from tallymart.runtime.streams import ForeignStreamError, current_stream_id
+from tallymart.sources.files import overwrite_files
+
+# Batches are numbered within a series. This is the series of the table's stream.
+STREAM = "batch"
+
+_SEGMENT = "segment="
 _MAX_LISTED_PARTITIONS = 1_000
+_SMALL_SEGMENT_BYTES = 2**20
+
+Note = Callable[[DataFrame], dict]
+
 
+def delivery_series(rows: DataFrame) -> str:
+    """A series named after the rows' content, so that only the same rows count as a repeat."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
+    count, total = rows.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"delivery-{count}-{int(total or 0) % 2**64:x}"
 
-class _Snapshot(NamedTuple):
-    generation: int
-    next_batch: int
-    name: str | None
+
+@dataclass
+class _State:
+    schema: dict | None = None
+    stream_id: str | None = None
+    next_batch: dict[str, int] = field(default_factory=dict)
+    segment_bytes: dict[str, int] = field(default_factory=dict)
+    merges: int = 0
+    notes: dict = field(default_factory=dict)
+
+    def holds(self, batch_id: int, series: str) -> bool:
+        return batch_id < self.next_batch.get(series, 0)
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A folder of batches, read as one table.
+    """A folder of batches, read as one table. Within a series, batch numbers must rise.
 
-    ``merge`` reduces rows to one per key. It must be associative, as sums, minima and
-    latest-by-position are, and each batch must arrive already reduced. Without it, the table
-    is the plain union of its batches. Columns in ``partition_by`` must never be null. Once
-    ``compact_after`` batches have piled up, the next one compacts them first, which bounds the
-    number of folders that a reader has to combine.
+    ``merge`` reduces rows to one per key. It must not depend on their grouping or order, as
+    sums, minima and latest-by-position do not, and each batch must arrive already reduced.
+    Without it, the table is the plain union of its batches. Columns in ``partition_by`` must
+    never be null.
+
+    Whenever ``compact_after`` folders of about the same size have piled up, the next batch merges
+    them. A row is so rewritten only a logarithmic number of times, and readers meet few folders.
+    A replaced folder that this process wrote is removed after ``grace``. A table that is
+    ``followed`` by a file stream is never merged, and shows a batch's files only all at once.
     """
 
     spark: SparkSession
@@ -55,74 +78,93 @@ class BatchTable:
     schema: StructType
     merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: Sequence[str] = ()
-    compact_after: int | None = 256
+    compact_after: int = 16
+    grace: timedelta = timedelta(hours=6)
+    followed: bool = False
 
     def exists(self) -> bool:
         """Whether the table was declared or has been written to."""
-        return bool(self._live_segments()) or self._is_complete(_DECLARATION)
+        return self._state().schema is not None
 
-    def ensure(self, initial: DataFrame | None = None) -> bool:
+    def ensure(self, initial: DataFrame | None = None, note: Note | None = None) -> bool:
         """Create the table, empty or from ``initial``, unless it exists. True if it was created."""
         if self.exists():
             return False
         if initial is None:
-            overwrite_files(no_rows(self.spark, self.schema), self._segment(_DECLARATION).path)
+            self._commit(_State())
         else:
-            self.replace(initial)
+            self.replace(initial, note=note)
         return True
 
     def stored_schema(self) -> StructType:
-        """The schema found in the table's files, column metadata included."""
-        name = next(iter(self._live_segments()), _DECLARATION)
-        return self.spark.read.parquet(self._segment(name).path).schema
+        """The schema that the table was created with, column metadata included."""
+        return StructType.fromJson(self._state().schema)
 
-    def holds(self, batch_id: int) -> bool:
-        """Whether this batch is part of the table already."""
-        snapshot, batches = self._contents()
-        return batch_id < snapshot.next_batch or batch_id in batches
+    def next_batch(self, series: str = STREAM) -> int:
+        """The number that follows the last batch of the series."""
+        return self._state().next_batch.get(series, 0)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless the table holds it."""
-        self._claim_for_current_stream()
-        if self.holds(batch_id):
+    def holds(self, batch_id: int, series: str = STREAM) -> bool:
+        """Whether this batch is part of the table already."""
+        return self._state().holds(batch_id, series)
+
+    def notes(self) -> dict:
+        """What the writers have noted, which spares them a look at the rows."""
+        return self._state().notes
+
+    def add_notes(self, **notes) -> None:
+        """Note something without writing rows."""
+        state = self._state()
+        state.notes |= notes
+        self._commit(state)
+
+    def append(
+        self, rows: DataFrame, batch_id: int, series: str = STREAM, note: Note | None = None
+    ) -> None:
+        """Add a batch, unless the table holds it, with whatever ``note`` says of its rows."""
+        state = self._state_for_writing()
+        if state.holds(batch_id, series):
             return
-        if self.compact_after:
-            self.compact(self.compact_after)
-        self._write(rows, f"segment=batch-{batch_id}")
-
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        if not self.followed:
+            self._merge_similar(state)
+        state.next_batch[series] = batch_id + 1
+        self._add_segment(state, f"{series}-{batch_id}", rows, [], note)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        series: str = STREAM,
+        note: Note | None = None,
+    ) -> None:
         """Make ``rows`` the whole content, in one step. They may be computed from the table.
 
         Batches held so far still count as held, so a stream resumes where it stopped. With
         ``batch_id``, the new content is the effect of that batch and is applied only once.
         """
-        self._claim_for_current_stream()
-        if batch_id is not None and self.holds(batch_id):
-            return
-        snapshot, batches = self._contents()
-        covered = [*batches] if batch_id is None else [*batches, batch_id]
-        next_batch = max(covered) + 1 if covered else snapshot.next_batch
-        self._write(rows, f"segment=snapshot-{snapshot.generation + 1}-{next_batch}")
-
-    def compact(self, min_batches: int = 1) -> None:
-        """Fold the batches into a new snapshot, if at least ``min_batches`` have piled up."""
-        _, batches = self._contents()
-        if len(batches) >= min_batches:
+        state = self._state_for_writing()
+        if batch_id is not None:
+            if state.holds(batch_id, series):
+                return
+            state.next_batch[series] = batch_id + 1
+        self._stand_in_for(state, list(state.segment_bytes), rows, note)
+
+    def compact(self) -> None:
+        """Fold all folders into one, whatever their sizes."""
+        if len(self._state().segment_bytes) > 1:
             self.replace(self.read())
 
     def stored_rows(self) -> DataFrame:
-        """The rows as they lie in the files: up to one per key and batch."""
-        return self._scan(self._live_segments())
+        """The rows as they lie in the files: up to one per key and folder."""
+        return self._scan(self._state().segment_bytes)
 
-    def batch_rows(self, batch_id: int) -> DataFrame:
-        """The rows that one batch added."""
-        return self._scan([f"segment=batch-{batch_id}"])
+    def batch_rows(self, batch_id: int, series: str = STREAM) -> DataFrame:
+        """The rows that the latest batch added, or any batch of a ``followed`` table."""
+        return self._scan([f"{series}-{batch_id}"])
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not change the DataFrame returned."""
-        segments = self._live_segments()
-        rows = self._scan(segments)
-        return self.merge(rows) if self.merge and len(segments) > 1 else rows
+        return self._combined(list(self._state().segment_bytes))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The table without the partitions that ``rows`` do not touch, for comparing the two."""
@@ -134,69 +176,94 @@ class BatchTable:
         return table
 
     def superseded(self) -> list[str]:
-        """Folders that a snapshot has replaced, for a retention policy to expire.
-
-        They are left in place because a running reader may still be using them.
-        """
-        snapshot, _ = self._contents()
-        snapshots, batches = self._listing()
-        names = [old.name for old in snapshots if old.generation < snapshot.generation]
-        names += [name for number, name in batches.items() if number < snapshot.next_batch]
-        return sorted(self._segment(name).path for name in names)
+        """Folders that were replaced and are still there, for a retention policy to expire."""
+        state, found = self._state(), []
+        for name in Folder(self.spark, self.path).names():
+            segment = name.removeprefix(_SEGMENT)
+            if segment == name or segment in state.segment_bytes:
+                continue
+            series, _, number = segment.rpartition("-")
+            if int(number) < (state.next_batch | {"merged": state.merges + 1}).get(series, 0):
+                found.append(self._segment(segment).path)
+        return sorted(found)
 
     def _segment(self, name: str) -> Folder:
-        return Folder(self.spark, self.path) / name
+        return Folder(self.spark, self.path) / f"{_SEGMENT}{name}"
 
-    def _is_complete(self, name: str) -> bool:
-        return (self._segment(name) / COMPLETE_MARK).exists()
+    def _state(self) -> _State:
+        folder = Folder(self.spark, self.path)
+        stored = StateFile(folder).read()
+        if stored is None and folder.has_data():
+            raise ValueError(f"{self.path} holds files, but not those of a batch table")
+        return _State(**stored or {})
 
-    def _listing(self) -> tuple[list[_Snapshot], dict[int, str]]:
-        """Every snapshot, newest first, and every batch folder by number, complete or not."""
-        snapshots, batches = [], {}
-        for name in Folder(self.spark, self.path).names():
-            if match := _SNAPSHOT.fullmatch(name):
-                snapshots.append(_Snapshot(int(match[1]), int(match[2]), name))
-            elif match := _BATCH.fullmatch(name):
-                batches[int(match[1])] = name
-        return sorted(snapshots, reverse=True), batches
-
-    def _contents(self) -> tuple[_Snapshot, dict[int, str]]:
-        """The newest complete snapshot and the complete batches that follow it."""
-        snapshots, batches = self._listing()
-        complete = (snapshot for snapshot in snapshots if self._is_complete(snapshot.name))
-        snapshot = next(complete, _Snapshot(generation=0, next_batch=0, name=None))
-        return snapshot, {
-            number: name
-            for number, name in sorted(batches.items())
-            if number >= snapshot.next_batch and self._is_complete(name)
-        }
-
-    def _live_segments(self) -> list[str]:
-        snapshot, batches = self._contents()
-        return [name for name in (snapshot.name, *batches.values()) if name]
-
-    def _scan(self, segments: list[str]) -> DataFrame:
-        if not segments:
+    def _state_for_writing(self) -> _State:
+        """The state, tied to the first stream that writes the table.
+
+        A new checkpoint numbers its batches from 0, and where a table already has such batches
+        they would be skipped as repeats.
+        """
+        state, stream_id = self._state(), current_stream_id(self.spark)
+        if state.schema is None:
+            StateFile(Folder(self.spark, self.path)).write({})
+        if stream_id not in (None, state.stream_id):
+            if state.stream_id or state.holds(0, STREAM):
+                raise ForeignStreamError(self.path)
+            state.stream_id = stream_id
+        return state
+
+    def _commit(self, state: _State) -> None:
+        state.schema = state.schema or self.schema.jsonValue()
+        StateFile(Folder(self.spark, self.path)).write(asdict(state))
+
+    def _scan(self, segments: Iterable[str]) -> DataFrame:
+        paths = [self._segment(name).path for name in segments]
+        if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        paths = [self._segment(name).path for name in segments]
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, segment: str) -> None:
-        overwrite_files(conform(rows, self.schema), self._segment(segment).path, self.partition_by)
-
-    def _claim_for_current_stream(self) -> None:
-        """Tie the table to the first stream that writes it.
+    def _combined(self, segments: list[str]) -> DataFrame:
+        rows = self._scan(segments)
+        return self.merge(rows) if self.merge and len(segments) > 1 else rows
 
-        A new checkpoint numbers its batches from 0, and where a table already has such batches
-        they would be skipped as repeats.
-        """
-        stream_id = self.spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
-        if stream_id is None:
-            return
-        folder = Folder(self.spark, self.path)
-        owners = {name for name in folder.names() if name.startswith(_OWNER_PREFIX)}
-        if not owners and not self.holds(0):
-            folder.mark(_OWNER_PREFIX + stream_id)
-        elif owners != {_OWNER_PREFIX + stream_id}:
-            raise ForeignStreamError(self.path)
+    def _merge_similar(self, state: _State) -> None:
+        """Merge every full group of folders whose sizes lie within a factor of four."""
+        by_size = defaultdict(list)
+        for name, size in state.segment_bytes.items():
+            by_size[((size // _SMALL_SEGMENT_BYTES).bit_length() + 1) // 2].append(name)
+        for similar in by_size.values():
+            if len(similar) >= self.compact_after:
+                self._stand_in_for(state, similar, self._combined(similar), None)
+
+    def _stand_in_for(
+        self, state: _State, replaced: list[str], rows: DataFrame, note: Note | None
+    ) -> None:
+        state.merges += 1
+        self._add_segment(state, f"merged-{state.merges}", rows, replaced, note)
+
+    def _add_segment(
+        self, state: _State, name: str, rows: DataFrame, replaced: list[str], note: Note | None
+    ) -> None:
+        folder = self._segment(name)
+        self._write(conform(rows, self.schema), folder)
+        for old in replaced:
+            del state.segment_bytes[old]
+        state.segment_bytes[name] = folder.size()
+        state.notes |= note(self._scan([name])) if note else {}
+        self._commit(state)
+        for old in replaced:
+            retention.retire(self._segment(old), self.grace)
+        retention.expire()
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        is_new = not folder.exists()
+        if not self.followed:
+            overwrite_files(rows, folder.path, self.partition_by)
+            if is_new:
+                retention.adopt(folder)
+        elif is_new:
+            # A follower would take files that were written a second time for new rows.
+            hidden = Folder(self.spark, self.path) / "_pending"
+            overwrite_files(rows, hidden.path, self.partition_by)
+            hidden.rename(folder)

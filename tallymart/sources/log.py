@@ -1,39 +1,90 @@
 """The transaction log: an insert-only table with one row per invoice line."""
 
+import time
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tallymart.schemas import LINE, LOGGED_LINE
-from tallymart.sources.batch_table import BatchTable
+from tallymart.operators.orders import greatest_invoice_number
+from tallymart.schemas import LINE, LOGGED_LINE, layout, types_of
+from tallymart.sources.batch_table import STREAM, BatchTable, Note
 from tallymart.sources.files import stream_files
 
+# All lines of a delivery share the time at which it was logged, which never falls.
+_STAMPED_LINE = layout(**types_of(LOGGED_LINE), logged_micros=LongType())
+
 
 class TransactionLog:
-    """The 14 business columns of every line, with the position at which it was written."""
+    """The 14 business columns of every line, with the position at which it was written.
+
+    The greatest position and invoice number are noted with each delivery, so adding the next
+    one reads no earlier line.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        # Never compacted, since a stream would take the rewritten files for new lines.
-        self._table = BatchTable(spark, path, LOGGED_LINE, compact_after=None)
+        self._table = BatchTable(spark, path, _STAMPED_LINE, followed=True)
+
+    def exists(self) -> bool:
+        """Whether the log was created."""
+        return self._table.exists()
 
     def ensure(self, history: DataFrame | None = None) -> bool:
         """Create the log, starting from ``history``, unless it exists. True if it was created."""
-        return self._table.ensure(history)
+        if history is None:
+            return self._table.ensure()
+        return self._table.ensure(*self._stamped(history))
+
+    def holds(self, batch_id: int, series: str = STREAM) -> bool:
+        """Whether this batch has been appended."""
+        return self._table.holds(batch_id, series)
 
-    def append(self, lines: DataFrame, batch_id: int) -> None:
+    def append(self, lines: DataFrame, batch_id: int, series: str = STREAM) -> None:
         """Add lines, repeats included, behind all earlier ones. A batch is added only once."""
-        last_position = self.read().agg(F.zeroifnull(F.max("line_seq"))).first()[0]
-        position = F.monotonically_increasing_id() + last_position + 1
-        self._table.append(lines.withColumn("line_seq", position), batch_id)
+        position = F.monotonically_increasing_id() + self.last_position() + 1
+        rows, note = self._stamped(lines.withColumn("line_seq", position))
+        self._table.append(rows, batch_id, series, note)
+
+    def last_position(self) -> int:
+        """The greatest ``line_seq``, at least 0."""
+        return self._table.notes().get("last_position", 0)
+
+    def last_number(self, issued_elsewhere: DataFrame | None = None) -> int:
+        """The greatest invoice number, at least 0.
+
+        Lines ``issued_elsewhere`` count too. They are read only the first time that any are
+        given, since from then on all numbers are issued here.
+        """
+        if issued_elsewhere is not None and "number_elsewhere" not in self._table.notes():
+            greatest = issued_elsewhere.agg(greatest_invoice_number()).first()[0]
+            self._table.add_notes(number_elsewhere=greatest)
+        notes = self._table.notes()
+        return max(notes.get("last_number", 0), notes.get("number_elsewhere", 0))
 
     def read(self) -> DataFrame:
         """The whole log."""
-        return self._table.read()
+        return self._table.read().select(*LOGGED_LINE.names)
 
-    def batch_lines(self, batch_id: int) -> DataFrame:
+    def batch_lines(self, batch_id: int, series: str = STREAM) -> DataFrame:
         """The lines that one batch appended."""
-        return self._table.batch_rows(batch_id).select(*LINE.names)
+        return self._table.batch_rows(batch_id, series).select(*LINE.names)
 
     def stream(self) -> DataFrame:
-        """The log as a stream. Run it only after the latest ``append`` has succeeded."""
+        """The log as a stream, each line with its ``logged_micros``."""
         table = self._table
-        return stream_files(table.spark, table.path, LOGGED_LINE, recursiveFileLookup="true")
+        return stream_files(table.spark, table.path, _STAMPED_LINE, recursiveFileLookup="true")
+
+    def _stamped(self, lines: DataFrame) -> tuple[DataFrame, Note]:
+        earlier = self._table.notes()
+        stamp = max(time.time_ns() // 1000, earlier.get("last_stamp", 0))
+        return lines.withColumn("logged_micros", F.lit(stamp)), partial(_maxima, earlier)
+
+
+def _maxima(earlier: dict, written: DataFrame) -> dict:
+    found = written.agg(
+        F.max("line_seq").alias("last_position"),
+        greatest_invoice_number().alias("last_number"),
+        F.max("logged_micros").alias("last_stamp"),
+    )
+    return {key: max(value or 0, earlier.get(key, 0)) for key, value in found.first().asDict().items()}

@@ -1,32 +1,41 @@
 """Setting up, filling and scanning each store from the tables of a data folder.
 
-Every call works in a new scratch folder and returns what it then reads back.
+Every call without a ``home`` works in a new scratch folder. It returns what it then reads back.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.conform import valid_rows
+from tallymart.functions.clock import exact_time_text
+from tallymart.operators.conform import RequiredValueError, valid_rows
+from tallymart.operators.keyed import latest_by_key
 from tallymart.operators.star import (
     CUSTOMER,
     INVENTORY,
+    PRODUCTS,
     SALES,
     STAGING_ROW,
+    STAR,
     StarTable,
     accepted_log_lines,
     stack,
 )
+from tallymart.runtime.concurrency import run_together
 from tallymart.runtime.scratch import scratch_folder
 from tallymart.schemas import LINE
 from tallymart.sources.describe import describe_staging, describe_warehouse
 from tallymart.sources.files import read_table
 from tallymart.sources.log import TransactionLog
+from tallymart.sources.source_table import SourceTable
 from tallymart.sources.staging import Staging, StagingExport
+from tallymart.sources.stores import FolderStore
 from tallymart.sources.warehouse import Warehouse
 
 
-def _loadable(table: StarTable, staged: DataFrame) -> dict[StarTable, DataFrame]:
-    return {table: valid_rows(table.for_warehouse(staged), table.warehouse_schema)}
+def _loadable(table: StarTable, staged: DataFrame) -> tuple[StarTable, DataFrame]:
+    return table, valid_rows(table.for_warehouse(staged), table.warehouse_schema)
 
 
 def ensure_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +79,7 @@ def scan_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a warehouse that has only the inventory table, twice, and describe it."""
     warehouse = Warehouse.at(spark, scratch_folder(spark))
-    warehouse.overwrite(_loadable(INVENTORY, StagingExport(spark, data_dir).read(INVENTORY)))
+    warehouse.overwrite(*_loadable(INVENTORY, StagingExport(spark, data_dir).read(INVENTORY)))
     created = warehouse.ensure()
     warehouse.ensure()
     return describe_warehouse(warehouse, created)
@@ -79,7 +88,47 @@ def ensure_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwrite_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged sales, then refresh the table from the log: none of the former remain."""
     warehouse = Warehouse.at(spark, scratch_folder(spark))
-    warehouse.overwrite(_loadable(SALES, StagingExport(spark, data_dir).read(SALES)))
+    warehouse.overwrite(*_loadable(SALES, StagingExport(spark, data_dir).read(SALES)))
     lines = accepted_log_lines(read_table(spark, data_dir, "transaction_log"))
-    warehouse.overwrite(_loadable(SALES, SALES.of(lines)))
+    warehouse.overwrite(*_loadable(SALES, SALES.of(lines)))
     return warehouse.read(SALES)
+
+
+def enforce_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each warehouse table its complete rows, then all staged ones, and see what it takes."""
+    warehouse, export = Warehouse.at(spark, scratch_folder(spark)), StagingExport(spark, data_dir)
+    warehouse.ensure()
+
+    def offer(attempt: int, table: StarTable, rows: DataFrame) -> DataFrame:
+        refused_column = None
+        try:
+            warehouse.overwrite(table, rows)
+        except RequiredValueError as refusal:
+            refused_column = refusal.column
+        return rows.agg(
+            F.lit(table.warehouse_name).alias("table_name"),
+            F.lit(attempt).alias("attempt"),
+            F.count("*").alias("offered_rows"),
+            F.lit(refused_column is None).alias("accepted"),
+            F.lit(refused_column).cast("string").alias("refused_column"),
+            F.lit(warehouse.read(table).count()).cast("bigint").alias("stored_rows"),
+        )
+
+    def offer_twice(table: StarTable) -> DataFrame:
+        staged = export.read(table)
+        if table is PRODUCTS:
+            catalog = read_table(spark, data_dir, "product_catalog")
+            staged = latest_by_key(catalog, table.keys, ["entry_no"])
+        first = offer(1, *_loadable(table, staged))
+        return first.union(offer(2, table, table.for_warehouse(staged)))
+
+    return reduce(DataFrame.union, run_together(spark, [partial(offer_twice, t) for t in STAR]))
+
+
+def exchange_source_table(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """The log, inserted into a table of the source database's types and read back from it."""
+    folder = f"{home or scratch_folder(spark)}/source"
+    table = SourceTable(FolderStore(spark, f"{folder}/database"))
+    table.ensure()
+    table.insert(read_table(spark, data_dir, "transaction_log"), f"{folder}/rejects")
+    return table.read().withColumn("time_of_day", exact_time_text(F.col("order_time")))

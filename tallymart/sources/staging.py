@@ -20,7 +20,7 @@ from tallymart.operators.star import (
     as_oldest,
 )
 from tallymart.runtime.concurrency import run_together
-from tallymart.sources.batch_table import BatchTable
+from tallymart.sources.batch_table import STREAM, BatchTable
 from tallymart.sources.files import read_table
 from tallymart.sources.stores import FolderStore, TableStore
 from tallymart.sources.upsert_table import UpsertTable
@@ -95,9 +95,9 @@ class Staging:
         """Every table by its name."""
         return {table.name: self.read(table) for table in self.tables}
 
-    def add(self, lines: DataFrame, batch_id: int) -> None:
+    def add(self, lines: DataFrame, batch_id: int, series: str = STREAM) -> None:
         """Bring every table up to date with a batch of accepted lines, once."""
-        self._for_each_table(lambda t: self.stored(t).append(t.summarise(lines), batch_id))
+        self._for_each_table(lambda t: self.stored(t).append(t.summarise(lines), batch_id, series))
 
     def replace(self, lines: DataFrame) -> None:
         """Rebuild every table from accepted lines alone."""

@@ -1,22 +1,35 @@
 """Named tables behind one interface, so that a job need not know where they are kept."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymart.operators.conform import KEY, flagged, no_rows
-from tallymart.runtime.folders import Folder
+from tallymart.operators.conform import KEY, conform, enforce, flagged, no_rows, refusals
+from tallymart.runtime.folders import Folder, TemporaryFolder
+from tallymart.runtime.scratch import materialize, temporary_folder
+from tallymart.runtime.state import StateFile
 from tallymart.sources.files import overwrite_files
 
+# Column metadata that names a column's type in a SQL database, and the type Spark lacks.
+SQL_TYPE = "sql_type"
+TIME_OF_DAY = "TIME(6)"
+_SQL_TYPES = {"string": "TEXT", "double": "DOUBLE PRECISION", "int": "INTEGER"}
+
+Switch = Callable[[], None]
+
 
 @dataclass(frozen=True)
 class TableStore(ABC):
-    """A namespace of tables. ``upserts`` declares that its tables enforce primary keys."""
+    """A namespace of tables. ``upserts`` declares that its tables enforce primary keys.
+
+    A table refuses to be overwritten with a null in a column that its stored definition requires.
+    """
 
     spark: SparkSession
     upserts: bool = field(default=False, kw_only=True)
@@ -42,8 +55,30 @@ class TableStore(ABC):
         """Insert rows. A store that upserts replaces the rows of equal key."""
 
     @abstractmethod
+    def _set_aside(self, name: str, rows: DataFrame, scratch: TemporaryFolder) -> Switch:
+        """Compute all rows without touching the table; return what makes them its content."""
+
+    def read_as(self, name: str, schema: StructType) -> DataFrame:
+        """The whole table under the schema that it was created with."""
+        return conform(self.read(name), schema)
+
+    def prepare(self, name: str, rows: DataFrame, scratch: TemporaryFolder) -> Switch:
+        """Check and write new content for a table, which shows it once the result is called.
+
+        Until then the table is unchanged, also if this raises a ``RequiredValueError``.
+        """
+        self.ensure(name, rows.schema.toNullable())
+        with refusals(name):
+            return self._set_aside(name, enforce(rows, self.definition(name)), scratch)
+
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace all of the table's rows."""
+        with temporary_folder(self.spark) as scratch:
+            self.prepare(name, rows, scratch)()
+
+    def definition(self, name: str) -> StructType:
+        """The table's columns as the store has them on record."""
+        return self.read(name).schema
 
     def ensure(self, name: str, schema: StructType) -> bool:
         """Create the table unless it exists. True if it was created."""
@@ -55,30 +90,57 @@ class TableStore(ABC):
 
 @dataclass(frozen=True)
 class FolderStore(TableStore):
-    """A folder with one Parquet folder per table."""
+    """A folder per table, which holds its definition and two Parquet folders that take turns.
+
+    New content is written to the idle one, which the table's state then names as live. So a
+    write that fails changes nothing, and a running reader has until the write after next.
+    """
 
     path: str
 
-    def _folder(self, name: str) -> Folder:
-        return Folder(self.spark, self.path) / name
+    def _state(self, name: str) -> StateFile:
+        return StateFile(Folder(self.spark, self.path) / name)
+
+    def _stored(self, name: str) -> dict:
+        state = self._state(name).read()
+        if state is None:
+            raise FileNotFoundError(f"{self.path} has no table {name}")
+        return state
+
+    def live_path(self, name: str) -> str | None:
+        """The Parquet folder of the table's present rows, for other tools; None if it has none."""
+        live = self._stored(name)["live"]
+        return live and f"{self.path}/{name}/{live}"
 
     def ensure_namespace(self) -> None:
         Folder(self.spark, self.path).create()
 
     def exists(self, name: str) -> bool:
-        return self._folder(name).has_data()
+        return self._state(name).read() is not None
 
     def create(self, name: str, schema: StructType) -> None:
-        self.append(name, no_rows(self.spark, schema))
+        if not self.exists(name):
+            self._state(name).write({"schema": schema.jsonValue(), "live": None})
+
+    def definition(self, name: str) -> StructType:
+        return StructType.fromJson(self._stored(name)["schema"])
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._folder(name).path)
+        schema, path = self.definition(name), self.live_path(name)
+        return self.spark.read.schema(schema).parquet(path) if path else no_rows(self.spark, schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._folder(name).path)
+        if self.exists(name) and (path := self.live_path(name)):
+            with refusals(name):
+                enforce(rows, self.definition(name)).write.mode("append").parquet(path)
+        else:
+            self.overwrite(name, rows)
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
-        overwrite_files(rows, self._folder(name).path)
+    def _set_aside(self, name: str, rows: DataFrame, scratch: TemporaryFolder) -> Switch:
+        state = self._stored(name)
+        idle = "green" if state["live"] == "blue" else "blue"
+        overwrite_files(rows, f"{self.path}/{name}/{idle}")
+        return partial(self._state(name).write, state | {"live": idle})
 
 
 @dataclass(frozen=True)
@@ -106,9 +168,12 @@ class CatalogStore(TableStore):
         return self.spark.catalog.tableExists(self._qualified(name))
 
     def create(self, name: str, schema: StructType) -> None:
-        no_rows(self.spark, schema).write.saveAsTable(
-            self._qualified(name), self.provider, "ignore", flagged(schema, KEY) or None
-        )
+        if keys := flagged(schema, KEY):
+            writer = no_rows(self.spark, schema).write
+            writer.saveAsTable(self._qualified(name), self.provider, "ignore", keys)
+        else:
+            # Unlike creating a table from rows, this keeps columns not null.
+            self.spark.catalog.createTable(self._qualified(name), None, self.provider, schema)
 
     def read(self, name: str) -> DataFrame:
         # A stream writes through a session of its own, so this one may remember older files.
@@ -122,13 +187,13 @@ class CatalogStore(TableStore):
     def append(self, name: str, rows: DataFrame) -> None:
         self._insert(name, rows, overwrite=False)
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
-        self._insert(name, rows, overwrite=True)
+    def _set_aside(self, name: str, rows: DataFrame, scratch: TemporaryFolder) -> Switch:
+        return partial(self._insert, name, materialize(rows, scratch), overwrite=True)
 
 
 @dataclass(frozen=True)
 class ConnectorStore(TableStore):
-    """A data source reached by format name and options, such as ``jdbc`` or ``bigquery``.
+    """A data source reached by format name and options, such as ``bigquery``.
 
     ``{table}`` in an option stands for the table's name.
     """
@@ -157,7 +222,8 @@ class ConnectorStore(TableStore):
         return True
 
     def create(self, name: str, schema: StructType) -> None:
-        self._writer(name, no_rows(self.spark, schema)).mode("errorifexists").save()
+        empty = self.spark.createDataFrame([], schema).limit(0)
+        self._writer(name, empty).mode("errorifexists").save()
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.format(self.format).options(**self._options(name)).load()
@@ -165,5 +231,45 @@ class ConnectorStore(TableStore):
     def append(self, name: str, rows: DataFrame) -> None:
         self._writer(name, rows).mode("append").save()
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
-        self._writer(name, rows).mode("overwrite").save()
+    def _set_aside(self, name: str, rows: DataFrame, scratch: TemporaryFolder) -> Switch:
+        # Some connectors define the table anew from the rows, which must stay not null for that.
+        fixed = enforce(materialize(rows, scratch), rows.schema)
+        return self._writer(name, fixed).mode("overwrite").save
+
+
+@dataclass(frozen=True)
+class DatabaseStore(ConnectorStore):
+    """A SQL database behind Spark's JDBC connector, whose tables have that database's own types.
+
+    Spark's connector has no time of day, so such a column travels as text, and the database
+    converts it in both directions.
+    """
+
+    def _options(self, name: str) -> dict[str, str]:
+        # An overwrite keeps the table's definition, and PostgreSQL takes text for other types.
+        return {"truncate": "true", "stringtype": "unspecified"} | super()._options(name)
+
+    def _query(self, name: str, query: str, **options: str) -> DataFrame:
+        options = self._options(name) | options | {"dbtable": f"({query}) AS selected"}
+        return self.spark.read.format(self.format).options(**options).load()
+
+    def create(self, name: str, schema: StructType) -> None:
+        columns = []
+        for column in schema:
+            kind = column.dataType.simpleString()
+            kind = column.metadata.get(SQL_TYPE) or _SQL_TYPES.get(kind, kind.upper())
+            columns.append(f'"{column.name}" {kind}{"" if column.nullable else " NOT NULL"}')
+        table = self._options(name)["dbtable"]
+        statement = f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(columns)})"
+        # The connector runs a statement of ours only when it opens a session for reading.
+        self._query(name, "SELECT 1 AS one", sessionInitStatement=statement, fetchsize="0").first()
+
+    def read_as(self, name: str, schema: StructType) -> DataFrame:
+        columns = [
+            f'CAST("{column.name}" AS VARCHAR(15)) AS "{column.name}"'
+            if column.metadata.get(SQL_TYPE) == TIME_OF_DAY
+            else f'"{column.name}"'
+            for column in schema
+        ]
+        query = f"SELECT {', '.join(columns)} FROM {self._options(name)['dbtable']}"
+        return conform(self._query(name, query), schema)

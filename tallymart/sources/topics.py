@@ -1,6 +1,6 @@
 """The message topic, on a Kafka broker or in a folder. Both yield ``TOPIC_RECORD`` rows."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +12,25 @@ from tallymart.operators.messages import decode_lines, sales_messages
 from tallymart.operators.skew import spread
 from tallymart.runtime.folders import Folder
 from tallymart.runtime.streams import StreamRun
-from tallymart.schemas import SALES_TOPIC, TOPIC_RECORD
+from tallymart.schemas import ARRIVAL, SALES_TOPIC, SENT_AS, TOPIC_RECORD, layout, types_of
+from tallymart.sources.batch_table import BatchTable, delivery_series
 from tallymart.sources.files import read_table, stream_files
 
+_NESTED = {"recursiveFileLookup": "true"}
+_EXACT_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Records kept as Parquet. ``options`` go to Spark's file source."""
+    """Records kept as Parquet, of which those of the topic ``name`` are the sales messages.
+
+    ``options`` go to Spark's file source.
+    """
 
     spark: SparkSession
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    name: str = SALES_TOPIC
 
     def ensure(self) -> None:
         """Create the folder if it is missing, so that readers can start before any record."""
@@ -32,25 +40,43 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """Every record, from the earliest on."""
-        return stream_files(self.spark, self.path, TOPIC_RECORD, **self.options)
+        return stream_files(self.spark, self.path, TOPIC_RECORD, **_NESTED | self.options)
 
     def publish(self, records: DataFrame, run: StreamRun) -> None:
         """Add a stream of records exactly once. A folder takes a single publisher."""
-        run.into_folder(records, self.path)
+        run.into_folder(records.withColumn("topic", F.lit(self.name)), self.path)
+
+    def publish_with_new_offsets(self, records: DataFrame, run: StreamRun) -> None:
+        """``publish`` records whose offsets may repeat. Each gets its own, in the same order."""
+        run.claim(Folder(self.spark, self.path))
+        table = BatchTable(self.spark, self.path, layout(**types_of(records.schema)), followed=True)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            first = table.notes().get("next_offset", 0)
+            end = F.coalesce(F.max("msg_offset") + 1, F.lit(first)).alias("next_offset")
+            placed = {"topic": F.lit(self.name), "msg_offset": F.monotonically_increasing_id() + first}
+            numbered = batch.orderBy(*ARRIVAL.names).withColumns(placed)
+            table.append(numbered, batch_id, note=lambda rows: rows.agg(end).first().asDict())
+
+        run.each_batch(records, append)
 
     def read(self, schema: StructType = TOPIC_RECORD) -> DataFrame:
         """The records there are now, as a table."""
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).options(**_NESTED).parquet(self.path)
 
-    def message_count(self) -> int:
-        """How many sales messages the topic has received."""
-        return sales_messages(self.read()).count()
+    def message_count(self, files: Collection[str]) -> int:
+        """How many sales messages lie in some of the topic's files."""
+        records = self.spark.read.schema(TOPIC_RECORD).parquet(*files)
+        return sales_messages(records, self.name).count() if files else 0
 
     def replay(self, records: DataFrame, periods: int) -> Iterator[int]:
         """Add stored records period by period, pausing after each for its readers to catch up.
 
         The records' time span is cut into equal periods, which together hold every record.
+        Periods of the same records that were added before are not added again.
         """
+        table = BatchTable(self.spark, self.path, TOPIC_RECORD, followed=True)
+        series = delivery_series(records.select("topic", *ARRIVAL.names))
         sent = epoch_micros(F.col("msg_timestamp"))
         first, last = records.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
         length = (last - first) // periods + 1
@@ -58,34 +84,41 @@ class FolderTopic:
             start = from_epoch_micros(F.lit(first + period * length))
             end = from_epoch_micros(F.lit(first + (period + 1) * length))
             due = records.where((F.col("msg_timestamp") >= start) & (F.col("msg_timestamp") < end))
-            due.select(*TOPIC_RECORD.names).write.mode("append").parquet(self.path)
+            table.append(due, period, series)
             yield period
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """The sales topic on a broker, through Spark's Kafka connector or a compatible ``format``."""
+    """The topic ``name`` on a broker, through Spark's Kafka connector or a like ``format``."""
 
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     format: str = "kafka"
+    name: str = SALES_TOPIC
+
+    def __post_init__(self):
+        if {"subscribe", "subscribepattern", "assign"} & set(map(str.lower, self.options)):
+            raise ValueError("choose the topic by its name, not by a connector option")
 
     def ensure(self) -> None:
         """Creating topics is left to the broker."""
 
     def stream(self) -> DataFrame:
         """Every record, from the earliest that the broker retains."""
-        options = {"subscribe": SALES_TOPIC, "startingOffsets": "earliest"} | self._connection()
+        options = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+        options |= self._connection()
         return from_kafka(self.spark.readStream.format(self.format).options(**options).load())
 
     def publish(self, records: DataFrame, run: StreamRun) -> None:
         """Send a stream of records. Spark's Kafka sink may send some again after a failure."""
-        writer = to_kafka(records).writeStream.format(self.format)
-        run.until_done(writer.options(**self._connection()))
+        writer = to_kafka(records.withColumn("topic", F.lit(self.name))).writeStream
+        run.until_done(writer.format(self.format).options(**self._connection()))
 
-    def message_count(self) -> None:
-        """Unknown, since a broker forgets. Spark's own progress reports tell the offsets behind."""
+    def publish_with_new_offsets(self, records: DataFrame, run: StreamRun) -> None:
+        """``publish``, since a broker always assigns offsets of its own."""
+        self.publish(records, run)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -95,7 +128,9 @@ Topic = FolderTopic | KafkaTopic
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as topic records."""
+    """Rows of Spark's Kafka source as topic records, with ``SENT_AS`` if they have headers."""
+    header = F.get(F.filter("headers", lambda header: header["key"] == SENT_AS), 0)["value"]
+    sent_as = F.from_json(header.cast("string"), ARRIVAL, _EXACT_TIMESTAMPS).alias(SENT_AS)
     return rows.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),
@@ -104,12 +139,23 @@ def from_kafka(rows: DataFrame) -> DataFrame:
         F.col("timestampType").alias("timestamp_type"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
+        *([sent_as] if "headers" in rows.columns else []),
     )
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
-    """Topic records as Spark's Kafka sink takes them; the broker assigns their positions."""
-    return records.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """Topic records as Spark's Kafka sink takes them.
+
+    Many tasks send at once and the broker assigns positions as they come, so each record carries
+    its own place in a header.
+    """
+    place = F.to_json(F.struct(*ARRIVAL.names), _EXACT_TIMESTAMPS).cast("binary")
+    return records.select(
+        "topic",
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        F.array(F.struct(F.lit(SENT_AS).alias("key"), place.alias("value"))).alias("headers"),
+    )
 
 
 def read_decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

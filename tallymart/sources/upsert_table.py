@@ -5,13 +5,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallymart.operators.conform import KEY, conform, flagged
+from tallymart.runtime.caching import cached
+from tallymart.runtime.streams import ForeignStreamError, current_stream_id
+from tallymart.sources.batch_table import STREAM
 from tallymart.sources.stores import TableStore
 
 LAST_BATCH = "last_batch"
 _BEFORE_ANY_BATCH = -1
+_MAX_LISTED_KEYS = 1_000
+
+_MARKS = StructType(
+    [StructField("mark", StringType(), metadata={KEY: True}), StructField("value", StringType())]
+)
 
 
 @dataclass(frozen=True)
@@ -19,7 +27,8 @@ class UpsertTable:
     """The counterpart of ``BatchTable`` for a keyed store: always one stored row per key.
 
     Such stores have no transactions across rows, so every row remembers the last batch that it
-    took in. A repeated or half-written batch then touches only the rows that still lack it.
+    took in. A repeated or half-written batch then touches only the rows that still lack it. A
+    small table beside it holds marks: whose batches these are, and whether seeding has finished.
     """
 
     store: TableStore
@@ -30,10 +39,15 @@ class UpsertTable:
     def ensure(self, initial: DataFrame | None = None) -> bool:
         """Create the table, empty or from ``initial``, unless it exists. True if it was created."""
         stored = StructType([*self.schema, StructField(LAST_BATCH, LongType())])
+        self.store.ensure(self._marks_name, _MARKS)
+        if initial is not None and not self.store.exists(self.name):
+            self._mark("seeding")
         created = self.store.ensure(self.name, stored)
-        if created and initial is not None:
-            self.replace(initial)
-        return created
+        if initial is None or not _is_half_seeded(self._marks()):
+            return created
+        self.replace(initial)
+        self._mark("seeded")
+        return True
 
     def stored_schema(self) -> StructType:
         """The schema that the store reports."""
@@ -43,17 +57,18 @@ class UpsertTable:
         """The table as the store has it."""
         return conform(self.store.read(self.name), self.schema)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, series: str = STREAM) -> None:
         """Merge a batch of one row per key into the rows of those keys."""
+        if series != STREAM:
+            raise ValueError("a keyed store takes only the batches of its one stream")
+        self._claim()
         keys, whole_row = flagged(self.schema, KEY), F.struct(*self.schema.names).cast(self.schema)
-        stored = self.store.read(self.name).select(*keys, LAST_BATCH, whole_row.alias("old"))
-        pending = (
-            rows.select(*keys, whole_row.alias("new"))
-            .join(stored, keys, "left")
-            .where(F.coalesce(LAST_BATCH, F.lit(_BEFORE_ANY_BATCH)) < batch_id)
-        )
-        both = pending.select(F.inline(F.array_compact(F.array("old", "new"))))
-        self.store.append(self.name, self._stamped(self.merge(both), batch_id))
+        with cached(rows.select(*keys, whole_row.alias("new"))) as batch:
+            stored = self._stored_for(batch.select(*keys))
+            paired = batch.join(stored.select(*keys, LAST_BATCH, whole_row.alias("old")), keys, "left")
+            pending = paired.where(F.coalesce(LAST_BATCH, F.lit(_BEFORE_ANY_BATCH)) < batch_id)
+            both = pending.select(F.inline(F.array_compact(F.array("old", "new"))))
+            self.store.append(self.name, self._stamped(self.merge(both), batch_id))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
@@ -66,5 +81,40 @@ class UpsertTable:
         """Nothing is left behind in a keyed store."""
         return []
 
+    @property
+    def _marks_name(self) -> str:
+        return f"{self.name}_marks"
+
+    def _marks(self) -> dict[str, str]:
+        return dict(self.store.read(self._marks_name).select(*_MARKS.names).collect())
+
+    def _mark(self, mark: str, value: str = "") -> None:
+        row = self.store.spark.range(1, numPartitions=1).select(F.lit(mark), F.lit(value))
+        self.store.append(self._marks_name, row.toDF(*_MARKS.names))
+
+    def _claim(self) -> None:
+        """Tie the table to its first writer, since another would number its batches from 0."""
+        marks, writer = self._marks(), current_stream_id(self.store.spark) or "by hand"
+        if _is_half_seeded(marks):
+            raise RuntimeError(f"seeding {self.name} was interrupted; set it up again first")
+        if marks.get("writer", writer) != writer:
+            raise ForeignStreamError(self.name)
+        if "writer" not in marks:
+            self._mark("writer", writer)
+
+    def _stored_for(self, batch_keys: DataFrame) -> DataFrame:
+        """The stored rows of these keys. The store is asked only for their leading values."""
+        leading = F.col(batch_keys.columns[0])
+        values = [row[0] for row in batch_keys.select(leading).distinct().take(_MAX_LISTED_KEYS + 1)]
+        if len(values) <= _MAX_LISTED_KEYS:
+            wanted = leading.isin(values)
+        else:
+            wanted = leading.between(*batch_keys.agg(F.min(leading), F.max(leading)).first())
+        return self.store.read(self.name).where(wanted).join(batch_keys, batch_keys.columns)
+
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return conform(rows, self.schema).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint"))
+
+
+def _is_half_seeded(marks: dict[str, str]) -> bool:
+    return "seeding" in marks and "seeded" not in marks

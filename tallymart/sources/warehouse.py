@@ -1,6 +1,5 @@
 """The warehouse: the star schema as analysts query it."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,13 +28,10 @@ class Warehouse:
         created = run_together(self.store.spark, steps)
         return {table.warehouse_name for table, is_new in zip(STAR, created, strict=True) if is_new}
 
-    def overwrite(self, contents: Mapping[StarTable, DataFrame]) -> None:
-        """Replace the rows of each given table in full."""
-        steps = [
-            partial(self.store.overwrite, table.warehouse_name, rows)
-            for table, rows in contents.items()
-        ]
-        run_together(self.store.spark, steps)
+    def overwrite(self, table: StarTable, rows: DataFrame) -> None:
+        """Replace a table's rows in full, or raise ``RequiredValueError`` and keep the former."""
+        self.store.ensure(table.warehouse_name, table.warehouse_schema)
+        self.store.overwrite(table.warehouse_name, rows)
 
     def read(self, table: StarTable) -> DataFrame:
         """One table as stored."""

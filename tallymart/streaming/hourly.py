@@ -26,11 +26,14 @@ _HOURLY_SALES = layout(
 
 
 def hourly_sales(lines: DataFrame) -> DataFrame:
-    """Totals of accepted lines per hour and location; lines without a time are skipped."""
+    """Totals of accepted lines per hour and location.
+
+    Lines without a time are skipped, and so are those dated beyond what a timestamp can hold.
+    """
     on_the_hour = whole_units(F.col("order_time"), MICROS_PER_HOUR) * MICROS_PER_HOUR
     return (
-        lines.where(F.isnotnull("order_time"))
-        .withColumn("hour_start", order_instant(F.col("order_date"), on_the_hour))
+        lines.withColumn("hour_start", order_instant(F.col("order_date"), on_the_hour))
+        .where(F.isnotnull("hour_start"))
         .groupBy(*_KEYS)
         .agg(
             F.count("*").alias("line_count"),

@@ -8,6 +8,7 @@ from tallymart.functions.clock import epoch_millis
 from tallymart.functions.nulls import all_present
 from tallymart.operators.changes import INSERT, select_tables, unwrap
 from tallymart.operators.messages import decode_lines, sales_messages, with_invoice_numbers
+from tallymart.operators.skew import spread
 from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import layout
 from tallymart.sources.batch_table import BatchTable
@@ -39,7 +40,7 @@ def track_capture_latency(
     """
     inserts = with_invoice_numbers(unwrap(select_tables(events).where(F.col("op") == INSERT)))
     captured = inserts.select(*_LINE_KEY, F.col("ts_ms").alias("captured_ms"))
-    published = decode_lines(sales_messages(records)).select(
+    published = decode_lines(spread(sales_messages(records), "msg_offset")).select(
         *_LINE_KEY, epoch_millis(F.col("msg_timestamp")).alias("published_ms")
     )
     table = BatchTable(events.sparkSession, path, _SIGHTING, _earliest)

@@ -3,11 +3,15 @@
 Spark's own progress reports vanish with the process and know nothing of rejected lines.
 """
 
+import json
 import time
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, TimestampNTZType
 
 from tallymart.functions.amounts import sum_or_zero
@@ -15,7 +19,7 @@ from tallymart.functions.clock import MICROS_PER_SECOND, from_epoch_micros
 from tallymart.operators.star import is_accepted
 from tallymart.schemas import layout
 from tallymart.sources.batch_table import BatchTable
-from tallymart.sources.topics import Topic
+from tallymart.sources.topics import FolderTopic, Topic
 
 _OFFSET_RANGE = layout(msg_partition=IntegerType(), first_offset=LongType(), last_offset=LongType())
 BATCH_PROGRESS = layout(
@@ -29,26 +33,52 @@ BATCH_PROGRESS = layout(
     newest_message=TimestampNTZType(),
     offsets=ArrayType(_OFFSET_RANGE),
 )
+_REPORTED = layout(batch_id=LongType(), behind=LongType())
 
 
-@dataclass(frozen=True)
+def offsets_behind(latest: Mapping[str, Mapping], reached: Mapping[str, Mapping]) -> int:
+    """The records between two of Kafka's positions, which hold offsets by topic and partition."""
+    return sum(
+        max(offset - reached.get(topic, {}).get(partition, 0), 0)
+        for topic, offsets in latest.items()
+        for partition, offset in offsets.items()
+    )
+
+
+@dataclass
 class ProgressLog:
     """One row per batch, across restarts; ``run_id`` changes with each of them.
 
-    ``backlog`` is the number of messages on the topic that no logged batch has taken in yet,
-    null if the topic cannot tell.
+    ``backlog`` is the number of messages on the topic that no logged batch has taken in yet.
+    In a folder, each file is counted once per run. A broker's offsets tell it just after the
+    batch, so it stays null if the process dies at that moment.
     """
 
     topic: Topic
     path: str
+    _counted_files: set[str] = field(default_factory=set, init=False, repr=False)
+    _received: int = field(default=0, init=False, repr=False)
 
     @property
     def _table(self) -> BatchTable:
-        return BatchTable(self.topic.spark, self.path, BATCH_PROGRESS)
+        return BatchTable(self.topic.spark, f"{self.path}/batches", BATCH_PROGRESS)
+
+    @property
+    def _reports(self) -> BatchTable:
+        return BatchTable(self.topic.spark, f"{self.path}/reports", _REPORTED)
 
     def read(self) -> DataFrame:
         """Every batch recorded so far."""
-        return self._table.read()
+        batches = self._table.read().join(self._reports.read(), "batch_id", "left")
+        return batches.withColumn("backlog", F.coalesce("backlog", "behind")).drop("behind")
+
+    def note_report(self, report: StreamingQueryProgress) -> None:
+        """Keep a broker's backlog from Spark's account of a finished batch."""
+        source = json.loads(report.json)["sources"][0]
+        if not isinstance(self.topic, FolderTopic) and source.get("latestOffset"):
+            behind = offsets_behind(source["latestOffset"], source["endOffset"])
+            row = self.topic.spark.range(1).select(F.lit(report.batchId), F.lit(behind))
+            self._reports.append(row.toDF(*_REPORTED.names), report.batchId)
 
     def record(self, decoded: DataFrame, batch_id: int, run_id: str, started: float) -> None:
         """Log a finished batch that began at ``started``, in seconds since 1970."""
@@ -71,11 +101,16 @@ class ProgressLog:
             F.max("newest").alias("newest_message"),
             F.sort_array(F.collect_list(F.struct(*_OFFSET_RANGE.names))).alias("offsets"),
         )
-        self._table.append(row, batch_id)
+        taken = F.col("accepted_lines") + F.col("rejected_lines") + self._taken()
+        self._table.append(row, batch_id, note=lambda r: {"taken": r.select(taken).first()[0]})
+
+    def _taken(self) -> int:
+        return self._table.notes().get("taken", 0)
 
     def _waiting(self) -> int | None:
-        received = self.topic.message_count()
-        if received is None:
+        if not isinstance(self.topic, FolderTopic):
             return None
-        taken = sum_or_zero(F.col("accepted_lines") + F.col("rejected_lines"))
-        return received - self.read().agg(taken).first()[0]
+        new_files = set(map(unquote, self.topic.read().inputFiles())) - self._counted_files
+        self._received += self.topic.message_count(new_files)
+        self._counted_files |= new_files
+        return self._received - self._taken()

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
-from tallymart.functions.clock import as_utc, month_key
+from tallymart.functions.clock import from_epoch_micros, month_key
 from tallymart.operators.changes import change_messages
 from tallymart.operators.messages import encode_change_records, sales_messages
 from tallymart.runtime.streams import StreamRun
-from tallymart.schemas import TOPIC_RECORD, layout, types_of
+from tallymart.schemas import SALES_TOPIC, TOPIC_RECORD, layout, types_of
 from tallymart.sources.log import TransactionLog
 from tallymart.sources.topics import Topic
 
@@ -20,22 +20,31 @@ ARCHIVED_RECORD = layout(
 
 def publish_changes(events: DataFrame, topic: Topic, run: StreamRun) -> None:
     """Send each new or updated sales line of a change feed as one flat JSON message."""
-    topic.publish(change_messages(events), run)
+    topic.publish_with_new_offsets(change_messages(events), run)
 
 
-def publish_log(log: TransactionLog, topic: Topic, run: StreamRun) -> None:
-    """Send the log lines that no earlier run has sent, stamped with the time of their batch."""
-    topic.publish(encode_change_records(log.stream(), as_utc(F.current_timestamp())), run)
+def publish_log(
+    log: TransactionLog, topic: Topic, run: StreamRun, after: int | None = None
+) -> None:
+    """Send the log lines that no earlier run has sent, if given only those ``after`` a position.
+
+    Each is stamped with the time at which it was logged and has its position as its offset, so
+    arrival order follows ``line_seq`` however the log's files fall into batches.
+    """
+    lines = log.stream() if after is None else log.stream().where(F.col("line_seq") > after)
+    topic.publish(encode_change_records(lines, from_epoch_micros(F.col("logged_micros"))), run)
 
 
-def archive_topic(records: DataFrame, path: str, run: StreamRun) -> DataFrame:
+def archive_topic(
+    records: DataFrame, path: str, run: StreamRun, name: str = SALES_TOPIC
+) -> DataFrame:
     """Land the sales topic's records, unparsed, in folders by UTC month of arrival.
 
     The archive keeps the topic's layout, so any job can follow it as a ``FolderTopic`` after
     the broker has dropped the records. Returns the whole archive.
     """
     arrival_date = F.col("msg_timestamp").cast("date")
-    dated = sales_messages(records).withColumns(
+    dated = sales_messages(records, name).withColumns(
         {"arrival_date": arrival_date, "arrival_month": month_key(arrival_date)}
     )
     run.into_folder(dated, path, partition_by=["arrival_month"])

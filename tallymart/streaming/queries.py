@@ -5,6 +5,9 @@ from there. Called again with the same ``home``, it resumes; without one, it sta
 scratch folder.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +19,10 @@ from tallymart.operators.messages import (
     parse_transactions,
     sales_messages,
 )
+from tallymart.operators.skew import spread
 from tallymart.runtime.scratch import scratch_folder
 from tallymart.runtime.streams import StreamRun
-from tallymart.schemas import ARRIVAL, CHANGE_EVENT, LINE
+from tallymart.schemas import ARRIVAL, CHANGE_EVENT, LINE, SALES_TOPIC
 from tallymart.sources.describe import staging_totals
 from tallymart.sources.files import read_table, stream_files, table_path
 from tallymart.sources.staging import Staging, StagingExport
@@ -35,7 +39,7 @@ from tallymart.streaming.progress import ProgressLog
 from tallymart.streaming.quarantine import quarantine
 from tallymart.streaming.running_totals import TOTAL_KEYS, running_totals
 from tallymart.streaming.sessions import track_order_sessions
-from tallymart.streaming.star import stage_accepted_lines, stage_sales_topic
+from tallymart.streaming.star import stage_accepted_lines, stage_sales_topic, stage_topics
 
 _RECORD = ("msg_partition", "msg_offset", "msg_timestamp")
 
@@ -53,7 +57,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.accepted_messages(decode_lines(sales_messages(_records(spark, data_dir))))
+    messages = spread(sales_messages(_records(spark, data_dir)), "msg_offset")
+    return star.accepted_messages(decode_lines(messages))
 
 
 def _workplace(spark: SparkSession, job: str, home: str | None = None) -> tuple[str, StreamRun]:
@@ -123,6 +128,17 @@ def stream_star_schema(spark: SparkSession, data_dir: str, home: str | None = No
     return star.stack(staging.read_all(), star.STAGING_ROW)
 
 
+def stage_chosen_topics(
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    topics: Sequence[str] = (SALES_TOPIC, f"{SALES_TOPIC}_test"),
+) -> DataFrame:
+    """Stage several topics, each into its own star schema, and account for all their records."""
+    staged = stage_topics(_topic(spark, data_dir), topics, *_workplace(spark, "topics", home))
+    return reduce(DataFrame.union, [topic.summary() for topic in staged])
+
+
 def stream_sales_fact(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Running amount and weight per invoice, product and day."""
     return _keep_table(spark, data_dir, home, star.SALES)

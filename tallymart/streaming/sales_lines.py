@@ -5,16 +5,23 @@ from pyspark.sql import DataFrame
 from tallymart.operators.messages import decode_lines, sales_messages
 from tallymart.operators.skew import spread
 from tallymart.operators.star import accepted_messages
-from tallymart.runtime.streams import BatchHandler, StreamRun
+from tallymart.runtime.streams import BatchHandler, ReportHandler, StreamRun
+from tallymart.schemas import SALES_TOPIC
 
 
-def each_decoded_batch(records: DataFrame, run: StreamRun, handle: BatchHandler) -> None:
+def each_decoded_batch(
+    records: DataFrame,
+    run: StreamRun,
+    handle: BatchHandler,
+    topic: str = SALES_TOPIC,
+    report: ReportHandler | None = None,
+) -> None:
     """Hand over every batch of sales messages, decoded but not yet checked."""
 
     def decode(batch: DataFrame, batch_id: int) -> None:
         handle(decode_lines(spread(batch, "msg_offset")), batch_id)
 
-    run.each_batch(sales_messages(records), decode)
+    run.each_batch(sales_messages(records, topic), decode, report=report)
 
 
 def each_accepted_batch(records: DataFrame, run: StreamRun, handle: BatchHandler) -> None:

@@ -46,7 +46,8 @@ def _merge_fragments(fragments: DataFrame) -> DataFrame:
 
 def _fragments(lines: DataFrame, gap_micros: int) -> DataFrame:
     ordered_at = order_instant(F.col("order_date"), F.col("order_time"))
-    single_lines = lines.where(F.isnotnull("order_time")).select(
+    # A line without a time, or dated beyond what a timestamp can hold, is in no session.
+    single_lines = lines.where(ordered_at.isNotNull()).select(
         "crm",
         whole_units(epoch_micros(ordered_at), gap_micros).alias("slot"),
         "invoice_number",

@@ -2,12 +2,20 @@
 
 import time
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallymart.operators.star import accepted_messages
+from tallymart.operators.star import accepted_messages, is_accepted
 from tallymart.runtime.caching import cached
+from tallymart.runtime.concurrency import run_together
 from tallymart.runtime.streams import StreamRun
+from tallymart.sources.batch_table import BatchTable
+from tallymart.sources.describe import staging_totals
 from tallymart.sources.staging import Staging
 from tallymart.sources.topics import Topic
 from tallymart.streaming.progress import ProgressLog
@@ -35,13 +43,55 @@ def stage_sales_topic(
     def stage(batch: DataFrame, batch_id: int) -> None:
         started = time.time()
         with cached(without_accepted_bytes(batch)) as decoded:
-            # Written alone, so that the cache is filled before the tables read it side by side.
-            rejects.append(rejected_messages(decoded), batch_id)
-            staging.add(accepted_messages(decoded), batch_id)
+            # Counted first, so that the cache is filled before the tables read it side by side.
+            accepted = rejects.notes().get("accepted", 0) + decoded.where(is_accepted()).count()
+            refused = rejected_messages(decoded)
+            writes = [
+                partial(rejects.append, refused, batch_id, note=lambda _: {"accepted": accepted}),
+                partial(staging.add, accepted_messages(decoded), batch_id),
+            ]
+            run_together(topic.spark, writes)
             if progress:
                 progress.record(decoded, batch_id, run_id, started)
 
-    each_decoded_batch(topic.stream(), run, stage)
+    each_decoded_batch(topic.stream(), run, stage, topic.name, progress and progress.note_report)
+
+
+@dataclass(frozen=True)
+class StagedTopic:
+    """What the staging stream has written for one topic."""
+
+    name: str
+    staging: Staging
+    rejects: BatchTable
+
+    def summary(self) -> DataFrame:
+        """Each table's keys and totals, and the records ``accepted`` and ``rejected``."""
+        accepted = F.lit(self.rejects.notes().get("accepted", 0)).cast("bigint").alias("accepted")
+        records = self.rejects.read().agg(accepted, F.count("*").alias("rejected"))
+        counts = records.unpivot([], records.columns, "table_name", "row_count")
+        rows = staging_totals(self.staging).unionByName(counts, allowMissingColumns=True)
+        return rows.select(F.lit(self.name).alias("topic"), "*")
+
+
+def stage_topics(
+    source: Topic, names: Iterable[str], path: str, run: StreamRun
+) -> list[StagedTopic]:
+    """Stage each named topic of a broker or folder into seven tables and rejects of its own.
+
+    The topics run side by side, each with a folder of its own under ``path`` and under the run's
+    checkpoint. So a topic that is chosen later still starts from its earliest record.
+    """
+
+    def stage(name: str) -> StagedTopic:
+        folder = f"topic-{quote(name, safe='').replace('%', '+')}"
+        staging = Staging.at(source.spark, f"{path}/{folder}/staging")
+        rejects_path = f"{path}/{folder}/rejects"
+        own_run = replace(run, checkpoint=f"{run.checkpoint}/{folder}")
+        stage_sales_topic(replace(source, name=name), staging, rejects_path, own_run)
+        return StagedTopic(name, staging, rejects_table(source.spark, rejects_path))
+
+    return run_together(source.spark, [partial(stage, name) for name in dict.fromkeys(names)])
 
 
 def stage_accepted_lines(records: DataFrame, staging: Staging, run: StreamRun) -> None:

@@ -49,6 +49,12 @@ _POOLS = {
     "total_price": _MONEY,
     "ordered_at": _INSTANTS,
 }
+_POOLS |= {
+    "paid_at": _INSTANTS,
+    "amount": _MONEY,
+    "received_date": _POOLS["order_date"],
+    "unit_cost": _MONEY,
+}
 _STAGED_POOLS = _POOLS | {
     "invoice_number": [1, 2, 3, 7, 8, 9, 99_999, 100_000],
     "order_time": ["00:00:00", "23:59:59"],
@@ -127,7 +133,7 @@ def _records(rng, rows):
 
 
 def odd_tables(seed=0):
-    """The rows of all twelve input tables by name."""
+    """The rows of all input tables by name."""
     rng = random.Random(seed)
     lines = _with_repeats(rng, [_row(rng, LINE.names) for _ in range(900)])
     events = _with_repeats(rng, [_event(rng) for _ in range(300)])
@@ -147,4 +153,8 @@ def odd_tables(seed=0):
         filled, count = _NEVER_NULL.get(name, table.keys), 5 * len(table.keys) ** 2
         rows = [_row(rng, table.columns, _STAGED_POOLS, filled) for _ in range(count)]
         tables[name] = list({tuple(row[key] for key in table.keys): row for row in rows}.values())
+    for name, count in [("payments", 300), ("stock_receipts", 150)]:
+        key, *columns = INPUT_TABLES[name].names
+        tables[name] = [{key: n} | _row(rng, columns) for n in rng.sample(range(9999), count)]
+    tables["payments"] = _with_repeats(rng, tables["payments"])
     return tables

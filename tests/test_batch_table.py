@@ -1,6 +1,8 @@
 """A batch table stays right through repeats, stops and compaction."""
 
+from contextlib import contextmanager
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallymart.operators.keyed import sum_by_key
+from tallymart.runtime.folders import Folder
 from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import layout
 from tallymart.sources.batch_table import BatchTable
-from tallymart.sources.files import COMPLETE_MARK, stream_files
+from tallymart.sources.files import stream_files
 from tests.tables import assert_rows
 
 TOTALS = layout(key=StringType(), total=LongType())
@@ -33,6 +36,19 @@ def totals(spark):
     return build
 
 
+@contextmanager
+def stopping_in_mid_commit():
+    write_text = Folder.write_text
+
+    def write_half(file, text):
+        write_text(file, text[: len(text) // 2])
+        raise OSError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "write_text", write_half)
+        yield
+
+
 def test_a_repeated_batch_counts_once_even_after_compaction(table, totals):
     table.append(totals(a=1, b=2), 0)
     table.append(totals(a=10), 1)
@@ -52,21 +68,65 @@ def test_batches_do_not_pile_up(table, totals):
     assert_rows(table.stored_rows(), [("a", 4), ("a", 1)])
 
 
-def test_a_half_written_batch_is_invisible_and_written_again(table, totals, home):
+def test_routine_merging_leaves_a_large_folder_alone(spark, table, totals, home):
+    table = replace(table, compact_after=2)
+    large = spark.range(50_000).select(F.sha2(F.col("id").cast("string"), 256), "id")
+    table.append(large.toDF(*TOTALS.names), 0)
+    for batch_id in range(1, 5):
+        table.append(totals(a=1), batch_id)
+    assert f"{home}/segment=batch-0" not in table.superseded()
+    assert_rows(table.stored_rows().where("key = 'a'"), [("a", 3), ("a", 1)])
+
+
+def test_neither_a_batch_nor_a_reader_lists_the_old_folders(table, totals, monkeypatch):
     table.append(totals(a=1), 0)
-    table.append(totals(a=5), 1)
-    Path(home, "segment=batch-1", COMPLETE_MARK).unlink()
+    monkeypatch.delattr(Folder, "names")
+    table.append(totals(a=2), 1)
+    assert_rows(table.read(), [("a", 3)])
+
+
+def test_only_folders_of_this_process_expire(table, totals, home):
+    table = replace(table, grace=timedelta(0))
+    table.ensure()
+    Path(home, "segment=merged-1").mkdir()
+    for batch_id in range(4):
+        table.replace(totals(a=batch_id), batch_id)
+    assert table.superseded() == [f"{home}/segment=merged-1"]
+    assert_rows(table.read(), [("a", 3)])
+
+
+def test_a_followed_table_never_writes_a_batch_twice(table, totals, home):
+    table = replace(table, followed=True)
+    table.ensure()
+    with stopping_in_mid_commit():
+        table.append(totals(a=1), 0)
+    files = sorted(Path(home).rglob("*.parquet"))
+    table.append(totals(a=1), 0)
+    assert sorted(Path(home).rglob("*.parquet")) == files
+    assert_rows(table.read(), [("a", 1)])
+
+
+def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(table, totals, home):
+    totals(a=1).write.parquet(home)
+    with pytest.raises(ValueError, match="not those of a batch table"):
+        table.append(totals(b=2), 0)
+
+
+def test_a_half_written_batch_is_invisible_and_written_again(table, totals):
+    table.append(totals(a=1), 0)
+    with stopping_in_mid_commit():
+        table.append(totals(a=5), 1)
     assert_rows(table.read(), [("a", 1)])
     table.compact()
     table.append(totals(a=5), 1)
     assert_rows(table.read(), [("a", 6)])
 
 
-def test_a_stop_during_compaction_loses_and_doubles_nothing(table, totals, home):
+def test_a_stop_during_compaction_loses_and_doubles_nothing(table, totals):
     table.append(totals(a=1), 0)
     table.append(totals(a=2), 1)
-    table.compact()
-    Path(home, "segment=snapshot-1-2", COMPLETE_MARK).unlink()
+    with stopping_in_mid_commit():
+        table.compact()
     assert_rows(table.read(), [("a", 3)])
     assert table.superseded() == []
     table.append(totals(a=4), 2)

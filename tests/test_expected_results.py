@@ -3,27 +3,59 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tallymart.expected import has_expected_sql
 from tallymart.queries import all_queries
+from tallymart.streaming import hourly
 from tests.tables import assert_matches_sql, assert_rows
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_expected_sql(name)]
 OPEN = [name for name in QUERIES if name not in EXACT]
+# These report on their own run, and so have rows even without input.
+REPORTING = ("enforce_required_columns", "stage_chosen_topics", "stream_progress_log")
 
 # Operators that leave the JVM, or whose work grows with the product of two inputs.
 UNSCALABLE = ("EvalPython", "InPandas", "InArrow", "CartesianProduct", "NestedLoopJoin")
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNSCALABLE if operator in plan], plan
+
+
+@pytest.fixture
+def guarded_writes(monkeypatch):
+    """Inspect the plan of everything that is written, since a job returns only a scan of it."""
+
+    def guarded(write):
+        def checked_write(writer, *args, **kwargs):
+            assert_scalable(writer._df)
+            write(writer, *args, **kwargs)
+
+        return checked_write
+
+    for method in ("save", "parquet", "insertInto", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, guarded(getattr(DataFrameWriter, method)))
+
+
 def check(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
-    plan = spark.sql("EXPLAIN SELECT * FROM {result}", result=result).first().plan
-    assert "Physical Plan" in plan
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_scalable(result)
     assert_matches_sql(result, name, data_dir)
 
 
+@pytest.mark.usefixtures("guarded_writes")
+def test_a_cross_join_inside_a_writing_job_is_noticed(spark, small_dir, monkeypatch):
+    totals = hourly.hourly_sales
+    monkeypatch.setattr(hourly, "hourly_sales", lambda rows: totals(rows.crossJoin(spark.range(2))))
+    with pytest.raises(StreamingQueryException, match="NestedLoopJoin"):
+        QUERIES["stream_hourly_sales"](spark, small_dir)
+
+
+@pytest.mark.usefixtures("guarded_writes")
 @pytest.mark.parametrize("name", EXACT)
 def test_on_sample_tables(spark, medium_dir, side_by_side):
     side_by_side(partial(check, spark, medium_dir))
@@ -54,7 +86,7 @@ def test_on_empty_tables(spark, empty_dir, side_by_side):
     side_by_side(partial(check, spark, empty_dir))
 
 
-@pytest.mark.parametrize("name", [name for name in OPEN if name != "stream_progress_log"])
+@pytest.mark.parametrize("name", [name for name in OPEN if name not in REPORTING])
 def test_estimates_and_models_of_nothing(spark, empty_dir, name):
     overall_rows = {"approx_distinct_buyers": [(None, None, 0, 0, 0)]}
     assert_rows(QUERIES[name](spark, empty_dir), overall_rows.get(name, []))

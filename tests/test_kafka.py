@@ -1,30 +1,58 @@
 """The broker-backed topic, against an in-process stand-in for Spark's Kafka connector."""
 
+import pickle
+import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+import pytest
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceStreamReader,
+    DataSourceStreamWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
 
-from tallymart.operators.star import INVOICES
+from tallymart.operators.star import CUSTOMER, INVOICES
 from tallymart.plans.mart import Mart
-from tests.tables import assert_rows, line, message
+from tallymart.runtime.streams import StreamRun
+from tallymart.sources.topics import KafkaTopic
+from tallymart.streaming.progress import offsets_behind
+from tallymart.streaming.publish import publish_log
+from tests.tables import assert_rows, frame, line, logged
 
 
-def connector_serving(values, expected_options):
-    """A source with the Kafka connector's columns, which insists on the given options."""
+def connector_on(folder, expected_options):
+    """A connector with Kafka's columns, which insists on the given options for reading.
+
+    It keeps records in files and serves each task's in reverse, as a broker might receive them.
+    """
+    topic = expected_options["subscribe"]
+
+    def records():
+        files = sorted(folder.glob("*.records"))
+        return [record for file in files for record in reversed(pickle.loads(file.read_bytes()))]
 
     class Reader(DataSourceStreamReader):
         def initialOffset(self):
-            return {"offset": 0}
+            return {topic: {"0": 0}}
 
         def latestOffset(self):
-            return {"offset": len(values)}
+            return {topic: {"0": len(records())}}
 
         def partitions(self, start, end):
-            return [InputPartition(range(start["offset"], end["offset"]))]
+            return [InputPartition(range(start[topic]["0"], end[topic]["0"]))]
 
         def read(self, partition):
-            topic, sent = expected_options["subscribe"], datetime(2025, 1, 1, tzinfo=UTC)
-            return ((None, values[offset], topic, 0, offset, sent, 0) for offset in partition.value)
+            for offset in partition.value:
+                name, key, value, headers = records()[offset]
+                yield key, value, name, 0, offset, datetime(2025, 1, 1, tzinfo=UTC), 0, headers
+
+    class Writer(DataSourceStreamWriter):
+        def write(self, rows):
+            sent = [(row.topic, row.key, row.value, list(map(tuple, row.headers))) for row in rows]
+            (folder / f"{uuid.uuid4().hex}.records").write_bytes(pickle.dumps(sent))
+            return WriterCommitMessage()
 
     class Connector(DataSource):
         @classmethod
@@ -34,7 +62,8 @@ def connector_serving(values, expected_options):
         def schema(self):
             return (
                 "key binary, value binary, topic string, partition int, offset bigint, "
-                "timestamp timestamp, timestampType int"
+                "timestamp timestamp, timestampType int, "
+                "headers array<struct<key: string, value: binary>>"
             )
 
         def streamReader(self, schema):
@@ -42,25 +71,42 @@ def connector_serving(values, expected_options):
                 raise ValueError(f"unexpected options {self.options}")
             return Reader()
 
+        def streamWriter(self, schema, overwrite):
+            return Writer()
+
     return Connector
 
 
-def test_a_refresh_reads_the_broker_from_its_earliest_record(spark, home):
+def test_the_log_travels_through_a_chosen_topic_and_keeps_its_order(spark, home, tmp_path):
     expected_options = {
         "kafka.bootstrap.servers": "broker.example.com:9092",
-        "subscribe": "postgres.public.transactions",
+        "subscribe": "shop.sales",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         "minPartitions": "4",
     }
-    session = spark.newSession()
-    session.dataSource.register(connector_serving([message(line())] * 2 + [None], expected_options))
+    spark.dataSource.register(connector_on(tmp_path, expected_options))
     topic = {
         "servers": "broker.example.com:9092",
+        "name": "shop.sales",
         "options": {"minPartitions": "4"},
         "format": "kafka_stand_in",
     }
-    mart = Mart.at(session, home, topic=topic, log_progress=True)
+    mart = Mart.at(spark, home, topic=topic, log_progress=True)
+    lines = logged([line(), line(customer_name="Renamed"), line(crm=None)])
+    mart.log.ensure(frame(spark, "transaction_log", lines).coalesce(1))
+    publish_log(mart.log, mart.topic, StreamRun(f"{home}/publishing"))
     mart.refresh()
     assert_rows(mart.warehouse.read(INVOICES).select("total_amount"), [(8400.0,)])
+    assert_rows(mart.warehouse.read(CUSTOMER).select("customer_name"), [("Renamed",)])
     progress = mart.progress.read().select("accepted_lines", "rejected_lines", "backlog")
-    assert_rows(progress, [(2, 1, None)])
+    assert_rows(progress, [(2, 1, 0)])
+
+
+def test_the_backlog_is_the_distance_between_offsets():
+    assert offsets_behind({"t": {"0": 70, "1": 5, "2": 3}}, {"t": {"0": 50, "1": 5}}) == 23
+
+
+def test_a_topic_cannot_be_chosen_behind_the_back_of_its_readers(spark):
+    with pytest.raises(ValueError, match="by its name"):
+        KafkaTopic(spark, "broker.example.com:9092", {"subscribe": "other"})

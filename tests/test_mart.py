@@ -1,22 +1,28 @@
 """The whole flow on a few hand-written lines, and its recovery from stops."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tallymart.operators import queries as steps
 from tallymart.operators.star import CUSTOMER, INVENTORY, INVOICES, STAGING_ROW, stack
 from tallymart.plans import queries
 from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.clean_log import distinct_lines
+from tallymart.plans.inventory import InventoryTotals
 from tallymart.plans.load import load_warehouse
 from tallymart.plans.mart import Mart
-from tallymart.sources import files
+from tallymart.runtime.streams import ForeignStreamError, StreamRun
+from tallymart.sources import files, stores
 from tallymart.sources.files import read_table, table_path
 from tallymart.sources.log import TransactionLog
 from tallymart.sources.staging import Staging, StagingExport
-from tallymart.sources.stores import FolderStore
+from tallymart.streaming.publish import PUBLISHED_CHANGE, publish_log
 from tests.tables import (
     assert_matches_sql,
     assert_rows,
@@ -130,21 +136,101 @@ def test_a_withheld_row_is_loaded_once_a_later_line_completes_it(spark, mart):
     assert_rows(mart.warehouse.read(CUSTOMER), [("C1", 1.5e6, "Alpha", "North")])
 
 
-def test_a_refresh_without_new_records_completes_a_stopped_load(mart, monkeypatch):
-    overwrite = FolderStore.overwrite
-
-    def fail_on_sales(store, name, rows):
+def test_a_failed_load_keeps_the_old_tables_and_a_refresh_completes_it(mart, monkeypatch):
+    def fail_on_sales(rows, path):
         stopping = rows.where("raise_error('lost the warehouse') IS NULL")
-        overwrite(store, name, stopping if name == "sales_fact" else rows)
+        files.overwrite_files(stopping if "sales_fact" in path else rows, path)
 
-    write_tables(mart.home, topic_records=[record(n, row) for n, row in enumerate(FIVE_LINES)])
+    records = [record(n, row) for n, row in enumerate(FIVE_LINES)]
+    write_tables(mart.home, topic_records=records[:2])
+    mart.refresh()
+    before = {name: rows_of(rows) for name, rows in mart.warehouse.read_all().items()}
+    write_tables(mart.home, topic_records=records[2:])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost the warehouse"):
-        patch.setattr(FolderStore, "overwrite", fail_on_sales)
+        patch.setattr(stores, "overwrite_files", fail_on_sales)
         mart.refresh()
+    assert {name: rows_of(rows) for name, rows in mart.warehouse.read_all().items()} == before
+    mart.refresh()
+    assert_five_line_warehouse(mart)
+
+
+def test_the_last_line_wins_however_the_log_falls_into_batches(spark, mart, monkeypatch):
+    monkeypatch.setattr(files, "BATCH_BYTES_PER_TASK", 1)
+    history = frame(spark, "transaction_log", logged(FIVE_LINES))
+    mart.log.ensure(history.repartitionByRange(3, "line_seq"))
+    for age, file in enumerate(sorted(Path(mart.home, "log").rglob("*.parquet"))):
+        os.utime(file, (0, file.stat().st_mtime - 60 * age))
+    publish_log(mart.log, mart.topic, StreamRun(f"{mart.home}/publishing"))
+    assert len(list(Path(mart.home, "publishing", "commits").glob("[0-9]*"))) == 3
     mart.refresh()
     assert_five_line_warehouse(mart)
 
 
+def test_a_backfill_and_the_hourly_chain_count_the_history_once(spark, mart, catalogs):
+    mart.setup(frame(spark, "transaction_log", logged(FIVE_LINES)))
+    mart.stage()
+    mart.backfill()
+    write_tables(mart.home, order_lines=[order(1)])
+    mart.run_hourly_chain(table_path(mart.home, "order_lines"), catalogs)
+    invoices = mart.warehouse.read(INVOICES).select("invoice_number", "total_amount")
+    assert_rows(invoices, [(1, 5199.99), (2, 10500.0), (3, 160.4), (4, 2100.0)])
+
+
+def test_nothing_runs_on_a_half_finished_backfill(spark, mart):
+    log = frame(spark, "transaction_log", logged(FIVE_LINES))
+    with pytest.raises(Exception, match="unreadable"):
+        mart.backfill(log.withColumn("quantity", F.raise_error("unreadable").cast("int")))
+    with pytest.raises(RuntimeError, match="backfill has not finished"):
+        mart.refresh()
+
+
+def test_a_second_publisher_is_refused_even_after_an_empty_feed(mart, catalogs):
+    write_tables(mart.home, change_events=[], order_lines=[order(1)])
+    mart.publish_changes(table_path(mart.home, "change_events"))
+    with pytest.raises(ForeignStreamError):
+        mart.capture(table_path(mart.home, "order_lines"), catalogs)
+
+
+def test_published_changes_get_offsets_of_their_own_in_log_order(mart):
+    def event(lsn):
+        source = {"schema": "public", "table": "transactions", "lsn": lsn}
+        return {"ts_ms": 1, "op": "r", "source": source, "after": line()}
+
+    for positions in ([9, 7, 7, None], [7, 7]):
+        write_tables(mart.home, change_events=map(event, positions))
+        mart.publish_changes(table_path(mart.home, "change_events"))
+    records = mart.topic.read(PUBLISHED_CHANGE).orderBy("msg_offset").collect()
+    assert [each.lsn for each in records] == [None, 7, 7, 9, 7, 7]
+    assert len({each.msg_offset for each in records}) == 6
+
+
+def test_a_second_delivery_is_captured_without_reading_the_log(spark, mart, catalogs):
+    mart.log.ensure(frame(spark, "transaction_log", logged(FIVE_LINES)))
+    for file in Path(mart.home, "log").rglob("*.parquet"):
+        file.write_text("deliberately corrupted for the test")
+    for quantity, label in [(1, "INV00004"), (2, "INV00005"), (1, "INV00004")]:
+        orders = frame(spark, "order_lines", [order(1, quantity)])
+        captured = capture_orders(orders, catalogs, mart.log)
+        assert_rows(captured.select("invoice_number", "quantity"), [(label, quantity)])
+
+
+def test_later_lines_are_merged_and_overlapping_ones_refused(spark, home):
+    totals, lines = InventoryTotals(spark, home), logged([line(), line(), line()])
+    for delivery in (lines[:1], lines[1:2], lines[:1]):
+        totals.merge(frame(spark, "transaction_log", delivery))
+    with pytest.raises(ValueError, match="are merged"):
+        totals.merge(frame(spark, "transaction_log", lines))
+    assert_rows(totals.read().select("total_quantity"), [(4,)])
+
+
+def test_the_batch_tables_count_lines_that_lack_a_key(spark, home):
+    lines = [line(), line(location=None), line(crm=None), line(invoice_number="VOID")]
+    write_tables(home, transaction_log=logged(lines))
+    assert_rows(steps.inventory_track_dim(spark, home), [("PA", DEC_11, 8)])
+    invoices = steps.invoice_dim(spark, home).drop("order_date")
+    assert_rows(invoices, [(1, "C1", 8400), (1, None, 4200), (None, "C1", 4200)])
+
+
 def test_one_bad_staging_table_leaves_the_warehouse_untouched(spark, mart, small_dir, odd_dir):
     class UnreadableInventory(StagingExport):
         def read(self, table):
@@ -178,8 +264,8 @@ def test_numbers_continue_after_the_greatest_and_a_retry_keeps_them(spark, mart,
 def test_the_hourly_chain_stops_at_a_failure_and_repeats_nothing(mart, catalogs, monkeypatch):
     orders_path, append = table_path(mart.home, "order_lines"), TransactionLog.append
 
-    def append_and_stop(log, lines, batch_id):
-        append(log, lines, batch_id)
+    def append_and_stop(log, *batch):
+        append(log, *batch)
         raise OSError("stopped after the append")
 
     write_tables(mart.home, order_lines=[order(1), order(2, 2)])

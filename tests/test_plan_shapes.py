@@ -38,7 +38,7 @@ def test_only_the_needed_columns_are_read(plan_of):
     [
         ("decode_sales_lines", "EqualTo(topic,postgres.public.transactions)"),
         ("cdc_select_tables", "EqualNullSafe(source.table,transactions)"),
-        ("sales_fact", "IsNotNull(crm)"),
+        ("latest_by_key", "IsNotNull(crm)"),
     ],
 )
 def test_filters_reach_the_scan(plan_of, name, pushed):

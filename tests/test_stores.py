@@ -7,22 +7,25 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
-from tallymart.operators.conform import KEY, flagged
+from tallymart.operators.conform import KEY, RequiredValueError, flagged, valid_rows
 from tallymart.operators.keyed import latest_by_key
 from tallymart.operators.star import INVENTORY, STAR, WAREHOUSE_ROW, accepted_log_lines, stack
 from tallymart.plans import queries
-from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.mart import Mart, read_settings
 from tallymart.runtime.folders import Folder
 from tallymart.runtime.scratch import materialize, scratch_folder, shared_folder, temporary_folder
-from tallymart.schemas import SALES_TABLE, TOPIC_RECORD, types_of
-from tallymart.sources.files import read_table
-from tallymart.sources.staging import Staging
-from tallymart.sources.stores import CatalogStore, ConnectorStore, FolderStore
-from tallymart.sources.topics import KafkaTopic, from_kafka, to_kafka
+from tallymart.runtime.streams import StreamRun
+from tallymart.schemas import TOPIC_RECORD, types_of
+from tallymart.sources.files import read_table, table_path
+from tallymart.sources.queries import enforce_required_columns
+from tallymart.sources.staging import Staging, StagingExport
+from tallymart.sources.stores import CatalogStore, ConnectorStore, DatabaseStore, FolderStore
+from tallymart.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tallymart.sources.upsert_table import LAST_BATCH
+from tallymart.sources.warehouse import Warehouse
+from tallymart.streaming.star import stage_accepted_lines
 from tests.tables import assert_matches_sql, assert_rows, forget_last_commit, rows_of
 
 EXAMPLE_SETTINGS = Path(__file__).parent.parent / "examples" / "external_stores.toml"
@@ -32,6 +35,8 @@ class UpsertingStore(ConnectorStore):
     """Files that read like a store with primary keys: only a key's last write shows."""
 
     def read(self, name):
+        if name.endswith("_marks"):
+            return super().read(name)
         (table,) = (table for table in STAR if table.name == name)
         return latest_by_key(super().read(name), flagged(table.staging_schema, KEY), [LAST_BATCH])
 
@@ -45,7 +50,7 @@ def store(request, spark, home):
     return {
         "folder": FolderStore(spark, home),
         "catalog": CatalogStore(spark, f"m_{uuid.uuid4().hex}", properties={"team": "it's ours"}),
-        "connector": ConnectorStore(spark, **orc_at(home)),
+        "connector": ConnectorStore(spark, "parquet", {"path": f"{home}/{{table}}"}),
     }[request.param]
 
 
@@ -90,17 +95,46 @@ def test_refreshing_through_a_keyed_store(spark, small_dir, home):
     assert_matches_sql(loaded, "incremental_refresh", small_dir)
 
 
-def test_a_retried_capture_inserts_only_what_the_database_lacks(spark, odd_dir, home):
-    mart = Mart.at(spark, home, database=orc_at(f"{home}/database"))
-    mart.log.ensure(read_table(spark, odd_dir, "transaction_log"))
-    orders, customers, products = (
-        read_table(spark, odd_dir, name)
-        for name in ("order_lines", "customer_catalog", "product_catalog")
-    )
-    captured = capture_orders(orders, Catalogs(customers, products), mart.log, 0)
-    mart.database.append(SALES_TABLE, captured.sample(0.5, seed=1))
-    capture_orders(orders, Catalogs(customers, products), mart.log, 0, mart.database)
-    assert_matches_sql(mart.database.read(SALES_TABLE), "capture_orders", odd_dir)
+def test_a_keyed_store_refuses_a_second_checkpoint(spark, small_dir, home):
+    staging = Staging(UpsertingStore(spark, upserts=True, **orc_at(home)), [INVENTORY])
+    records = FolderTopic(spark, table_path(small_dir, "topic_records")).stream()
+    staging.ensure()
+    stage_accepted_lines(records, staging, StreamRun(f"{home}/first"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        stage_accepted_lines(records, staging, StreamRun(f"{home}/second"))
+
+
+def test_a_keyed_store_is_seeded_after_a_stop(spark, small_dir, home, monkeypatch):
+    staging = Staging(UpsertingStore(spark, upserts=True, **orc_at(home)), [INVENTORY])
+    export = StagingExport(spark, small_dir)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(UpsertingStore, "overwrite", None)
+        staging.ensure(export)
+    assert staging.ensure(export) == {INVENTORY.name}
+    assert staging.ensure(export) == set()
+    assert_rows(staging.read(INVENTORY), rows_of(export.read(INVENTORY)))
+
+
+def test_every_store_refuses_a_null_in_a_required_column(spark, odd_dir, store):
+    warehouse = Warehouse(store)
+    rows = INVENTORY.for_warehouse(StagingExport(spark, odd_dir).read(INVENTORY))
+    complete = valid_rows(rows, INVENTORY.warehouse_schema)
+    store.ensure_namespace()
+    warehouse.overwrite(INVENTORY, complete)
+    with pytest.raises(RequiredValueError) as refusal:
+        store.overwrite(INVENTORY.warehouse_name, complete.replace({"PA": None}))
+    assert refusal.value.column == "product_code"
+    assert_rows(warehouse.read(INVENTORY), rows_of(complete))
+
+
+def test_refused_writes_leave_what_the_load_would_store(spark, odd_dir):
+    loaded = dict(queries.load_warehouse(spark, odd_dir).groupBy("table_name").count().collect())
+    attempts = enforce_required_columns(spark, odd_dir).collect()
+    assert len(attempts) == 14 and not all(attempt.accepted for attempt in attempts)
+    for attempt in attempts:
+        assert attempt.stored_rows == loaded[attempt.table_name]
+        is_complete = attempt.offered_rows == attempt.stored_rows
+        assert attempt.accepted == is_complete == (attempt.refused_column is None)
 
 
 def test_a_settings_file_moves_the_warehouse_into_the_catalog(spark, small_dir, tmp_path, set_conf):
@@ -119,6 +153,7 @@ def test_the_example_settings_open_and_keep_their_secret(spark, monkeypatch):
     mart = Mart.at(spark, **read_settings(EXAMPLE_SETTINGS))
     assert isinstance(mart.topic, KafkaTopic)
     assert isinstance(mart.staging.store, CatalogStore)
+    assert isinstance(mart.database, DatabaseStore)
     assert mart.warehouse.store.format == "bigquery"
     assert mart.database.options["password"] == "not-a-real-password"
     assert "not-a-real-password" not in repr(mart)
@@ -142,7 +177,7 @@ def test_kafka_rows_become_topic_records_in_utc(spark):
     records = from_kafka(rows)
     assert types_of(records.schema) == types_of(TOPIC_RECORD)
     assert_rows(records, [(4, 3, "t", datetime(2024, 3, 10, 2, 30), 0, b"\x01", b"\x02")])
-    assert_rows(to_kafka(records), rows_of(rows.select("topic", "key", "value")))
+    assert_rows(to_kafka(records).drop("headers"), rows_of(rows.select("topic", "key", "value")))
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

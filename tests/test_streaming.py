@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tallymart.expected import expected_sql
 from tallymart.operators.messages import decode_lines, sales_messages
 from tallymart.operators.star import CUSTOMER, STAGING_ROW, STAR, stack
+from tallymart.runtime.session import ROCKSDB, STATE_STORE
 from tallymart.runtime.streams import StreamRun
 from tallymart.sources import files
 from tallymart.sources.batch_table import BatchTable
@@ -119,10 +120,10 @@ def test_resends_are_recognised_across_restarts(spark, data_dir, home):
 def test_a_stop_between_tables_and_then_compaction(spark, data_dir, home, topic, run, monkeypatch):
     staging, append = Staging.at(spark, f"{home}/staging"), BatchTable.append
 
-    def fail_on_invoices(table, rows, batch_id):
+    def fail_on_invoices(table, *batch):
         if table.path.endswith("/invoices"):
             raise OSError("lost the disk")
-        append(table, rows, batch_id)
+        append(table, *batch)
 
     for part in deliveries(data_dir):
         if part == 1:
@@ -167,6 +168,36 @@ def test_a_late_line_joins_two_sessions(spark, data_dir, home):
     assert_rows(deliver(40), [(3, 1)])
 
 
+def test_a_date_beyond_all_timestamps_is_in_no_hour_or_session(spark, data_dir):
+    epoch_seconds = line(order_date=1_700_000_000)
+    write_tables(data_dir, topic_records=[record(0, line()), record(1, epoch_seconds)])
+    for query in (queries.stream_hourly_sales, queries.stream_order_sessions):
+        assert_rows(query(spark, data_dir).select("line_count"), [(1,)])
+
+
+def test_state_stays_off_the_heap_on_a_plain_session(spark, small_dir, home):
+    assert spark.conf.get(STATE_STORE, None) is None
+    queries.sink_snapshot(spark, small_dir, home)
+    assert ROCKSDB in Path(home, "snapshot", "checkpoint", "offsets", "0").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
+def test_chosen_topics_stay_apart_and_one_can_be_added_later(spark, data_dir, home):
+    values = [line(), line(), line(crm=None)]
+    north = [record(n, value, topic="north/sales") for n, value in enumerate(values)]
+    others = [record(0, line(quantity=5), topic=name) for name in ("south", "South")]
+    write_tables(data_dir, topic_records=north[:1] + others)
+    queries.stage_chosen_topics(spark, data_dir, home, ["north/sales"])
+    forget_last_commit(*Path(home, "topics", "checkpoint").iterdir())
+    write_tables(data_dir, topic_records=north[1:])
+    result = queries.stage_chosen_topics(spark, data_dir, home, ["north/sales", "south", "quiet"])
+    rows = {(row.topic, row.table_name): row for row in result.collect()}
+    assert len(rows) == 27
+    for topic, expected in {"north/sales": (2, 1, 4), "south": (1, 0, 5), "quiet": (0, 0, None)}.items():
+        counts = [rows[topic, name].row_count for name in ("accepted", "rejected")]
+        assert (*counts, rows[topic, "inventory_track"].total_quantity) == expected
+
+
 def test_a_return_that_arrived_earlier_withdraws_an_alert(spark, data_dir, home):
     def deliver(offset, amount):
         purchase = line(credit_limit=Decimal(100), total_price=Decimal(amount))
