@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,9 @@ from tallymart.llm.units import Words, scrambled
 from tallymart.operators.skew import lookup
 from tallymart.runtime.scratch import materialize, temporary_folder
 
+# In periodic text, a run stands for ``repeats`` equal ones that lie ``period`` words apart.
+_SEED = f"{RUN}, period int, repeats int"
+
 
 def remove_repeated_passages(
     documents: DataFrame, min_words: int = 50, max_bucket: int = 4000
@@ -51,7 +55,7 @@ def remove_repeated_passages(
     texts = keyed_texts(documents)
     named = texts.where("doc_id IS NOT NULL")
     with temporary_folder(documents.sparkSession) as scratch:
-        runs = materialize(map_batches(named, partial(_seeds, windows), RUN), scratch)
+        runs = materialize(map_batches(named, partial(_seeds, windows), _SEED), scratch)
         shared = runs.groupBy("bucket").agg(
             F.count("*").alias("size"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
         )
@@ -68,8 +72,28 @@ def remove_repeated_passages(
 
 
 def _seeds(windows: Windows, batches: Batches) -> Iterator[Columns]:
+    """The runs of all texts. Equal runs in a row share their fate, so the first goes for all."""
     for block in blocks(batches):
-        yield from windows.runs(block, Words(block["text"]))
+        words = Words(block["text"])
+        for runs in windows.runs(block, words):
+            text_start = runs["at"] - runs["start"]
+            is_new = opens_run(text_start, runs["bucket"], runs["windows"])
+            alike = chosen(runs, ~is_new)
+            pieces = windows.pieces(words, alike["at"], alike["windows"])
+            before = windows.pieces(words, alike["at"] - alike["windows"], alike["windows"])
+            is_new[~is_new] = pc.not_equal(pieces, before).to_numpy(zero_copy_only=False)
+            firsts = np.flatnonzero(is_new)
+            repeats = np.diff(firsts, append=len(is_new))
+            yield chosen(runs, firsts) | {"period": runs["windows"][firsts], "repeats": repeats}
+
+
+def _unfolded(found: Columns) -> Columns:
+    """Found ranges in every run that theirs stands for; one range where they touch."""
+    is_whole = found["windows"] == found["period"]
+    copies = np.where(is_whole, 1, found["repeats"])
+    found = found | {"windows": found["windows"] * np.where(is_whole, found["repeats"], 1)}
+    found = chosen(found, np.repeat(np.arange(len(copies)), copies))
+    return found | {"start": found["start"] + found["period"] * ranges(0 * copies, copies)}
 
 
 class _Alignment:
@@ -129,15 +153,20 @@ def _extend_fully(windows: Windows, block: pa.RecordBatch) -> Iterator[Columns]:
         earliest = np.flatnonzero(opens)[np.cumsum(opens) - 1]
         is_later = runs["doc_id"] > runs["doc_id"][earliest]
         matched, runs = alignment.extend(runs, runs["row"][earliest])
-        yield chosen(matched, is_later & (matched["windows"] > 0))
+        yield _unfolded(chosen(matched, is_later & (matched["windows"] > 0)))
 
 
 def _extend_by_join(windows: Windows, pieces: DataFrame) -> DataFrame:
-    """One extension across the cluster, for seeds that are too frequent for a task."""
+    """One extension across the cluster, for seeds that are too frequent for a task.
+
+    Of the earliest document's occurrences, a random one is taken, so that the seeds of periodic
+    text grow by halves and not word by word.
+    """
     occurrence = F.struct(*(F.col(c).alias(f"first_{c}") for c in ("doc_id", "lead", "piece")))
-    earliest = pieces.groupBy("bucket").agg(F.min(occurrence).alias("earliest"))
+    order = F.struct("doc_id", F.xxhash64("bucket", "piece"))
+    earliest = pieces.groupBy("bucket").agg(F.min_by(occurrence, order).alias("earliest"))
     paired = lookup(pieces, earliest.select("bucket", "earliest.*"), ["bucket"], "inner")
-    return map_batches(paired, partial(_extend_pairs, windows), f"{RUN}, piece binary")
+    return map_batches(paired, partial(_extend_pairs, windows), f"{_SEED}, piece binary")
 
 
 def _extend_pairs(windows: Windows, batches: Batches) -> Iterator[Columns]:
@@ -149,7 +178,8 @@ def _extend_pairs(windows: Windows, batches: Batches) -> Iterator[Columns]:
             np.concatenate([runs["lead"], runs["first_lead"]]),
         )
         matched, outside = alignment.extend(runs, runs["row"] + len(block))
-        found = chosen(matched, (runs["doc_id"] > runs["first_doc_id"]) & (matched["windows"] > 0))
+        is_later = runs["doc_id"] > runs["first_doc_id"]
+        found = _unfolded(chosen(matched, is_later & (matched["windows"] > 0)))
         yield found | {"piece": pa.nulls(len(found["row"]))}
         at = (alignment.words.offsets[: len(block)] - runs["start"])[outside["row"]]
         pieces = windows.pieces(alignment.words, at + outside["start"], outside["windows"])

@@ -30,6 +30,8 @@ ROWS = [
     (211, PASSAGE.replace(" ", " ")),
     (212, LONG),
     (-(2**62), LONG[60_000:70_000] + LONG[-150_000:-100_000]),
+    (216, " ".join(["do re mi fa so la ti"] * 7 + ["do re mi"])),
+    (217, "do re mi fa so la ti " * 40),
     (213, None),
     (214, ""),
     (215, " \n "),
@@ -76,7 +78,8 @@ def passages_by_brute_force(rows, size):
 
 
 def plain(result, read_kept):
-    return in_order((*row[:3], [*map(tuple, row.spans)], read_kept(row[4])) for row in result.collect())
+    rows = result.collect()
+    return in_order((*row[:3], [*map(tuple, row.spans)], read_kept(row[4])) for row in rows)
 
 
 @pytest.mark.parametrize(
