@@ -52,5 +52,5 @@ def in_order(rows):
 
 def true_runs(flags):
     """The maximal ranges of true flags."""
-    edges = [i for i, pair in enumerate(zip([False, *flags], [*flags, False])) if len(set(pair)) > 1]
+    edges = [i for i, (a, b) in enumerate(zip([False, *flags], [*flags, False])) if a != b]
     return list(zip(edges[::2], edges[1::2]))

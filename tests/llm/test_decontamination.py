@@ -99,7 +99,8 @@ def test_fingerprints_are_the_majority_of_each_bit(spark):
     for row in window_fingerprints(starts, WINDOW_SIZES).collect():
         window = hashes[row.start :][: WINDOW_SIZES[row.size_class]]
         for bit in range(64):
-            assert row.fingerprint >> bit & 1 == (2 * sum(h >> bit & 1 for h in window) > len(window))
+            ones = sum(each >> bit & 1 for each in window)
+            assert row.fingerprint >> bit & 1 == (2 * ones > len(window))
 
 
 @pytest.mark.parametrize("radius", [3, 9])

@@ -61,7 +61,8 @@ def test_secrets_are_masked_and_all_else_is_left_alone(spark, scanner):
         lines = [context.format(show(value)) for context, value in SECRETS] + HARMLESS
         each = [(i, f"{prose(i, 12)} {line} {prose(-i, 9)}") for i, line in enumerate(lines)]
         together = "\n".join([prose(0, 50_000), *lines])
-        return [*each, each[0], (0, lines[2]), (90, together), (91, None), (92, ""), (None, lines[3])]
+        odd = [each[0], (0, lines[2]), (90, together), (91, None), (92, ""), (None, lines[3])]
+        return each + odd
 
     documents = corpus(spark, rows(str))
     redacted = redact(documents, scanner.scan(documents))
