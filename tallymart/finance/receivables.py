@@ -165,7 +165,8 @@ def monthly_statements(log: DataFrame, payments: DataFrame, as_of: date) -> Data
         }
     )
     later = F.sequence(F.lit(0), F.when(closing != 0, F.col("quiet")).otherwise(0))
-    invoiced, paid = (F.when(F.col("later") == 0, F.col(c)).otherwise(0) for c in ("invoiced", "paid"))
+    has_entries = F.col("later") == 0
+    invoiced, paid = (F.when(has_entries, F.col(c)).otherwise(0) for c in ("invoiced", "paid"))
     figures = {
         "opening_balance": closing - invoiced + paid,
         "invoiced": invoiced,

@@ -54,16 +54,16 @@ def gross_margin(log: DataFrame, receipts: DataFrame) -> DataFrame:
     join finds: no month is paired with all of a product's lots.
     """
     quantity, lot_cost = F.col("quantity"), F.col("quantity") * F.col("unit_cost")
-    lots = receipts.where(all_present("product_code", "received_date", "unit_cost") & (quantity > 0))
+    is_lot = all_present("product_code", "received_date", "unit_cost") & (quantity > 0)
+    lots = receipts.where(is_lot)
     bought = lots.select(
         "product_code",
         month_start(F.col("received_date")).alias("month_start"),
         quantity.alias("received"),
         lot_cost.alias("spent"),
     )
-    sold = _sales(log).select(
-        "product_code", month_start(F.col("order_date")).alias("month_start"), quantity, "total_price"
-    )
+    sold_in = month_start(F.col("order_date")).alias("month_start")
+    sold = _sales(log).select("product_code", sold_in, quantity, "total_price")
     months = (
         bought.unionByName(sold, allowMissingColumns=True)
         .groupBy("product_code", "month_start")
@@ -77,8 +77,9 @@ def gross_margin(log: DataFrame, receipts: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("product_code").orderBy("month_start")
     needed = F.greatest(F.sum("units_sold").over(in_time), F.lit(0))
     consumed = F.least(needed, F.sum("received").over(in_time))
+    spent = F.sum("spent").over(in_time)
     months = months.withColumns(
-        {"unit": consumed, "uncosted_units": needed - consumed, "spent": F.sum("spent").over(in_time)}
+        {"unit": consumed, "uncosted_units": needed - consumed, "spent": spent}
     )
 
     before = {"first_unit": sum_before(quantity), "cost_before": sum_before(lot_cost)}

@@ -38,7 +38,9 @@ def repaired_lines(rejects: DataFrame) -> DataFrame:
     iso_days = F.unix_date(iso_date.try_cast("date"))
     wire["order_date"] = F.coalesce(wire["order_date"], iso_days)
     repairs = (
-        F.when(F.isnull("new_row"), "iso_date").when(iso_days.isNull(), "unwrapped").otherwise("both")
+        F.when(F.isnull("new_row"), "iso_date")
+        .when(iso_days.isNull(), "unwrapped")
+        .otherwise("both")
     )
     lines = from_wire(rows.withColumns(wire))
     line = F.when(is_accepted(), F.struct(*DECODED_LINE.names)).alias("line")

@@ -151,7 +151,8 @@ class BatchTable:
 
     def compact(self) -> None:
         """Fold all folders into one, whatever their sizes."""
-        if len(self._state().segment_bytes) > 1:
+        state = self._state()
+        if set(state.segment_bytes) - {f"merged-{state.merges}"}:
             self.replace(self.read())
 
     def stored_rows(self) -> DataFrame:

@@ -86,5 +86,5 @@ def _maxima(earlier: dict, written: DataFrame) -> dict:
         F.max("line_seq").alias("last_position"),
         greatest_invoice_number().alias("last_number"),
         F.max("logged_micros").alias("last_stamp"),
-    )
-    return {key: max(value or 0, earlier.get(key, 0)) for key, value in found.first().asDict().items()}
+    ).first()
+    return {key: max(value or 0, earlier.get(key, 0)) for key, value in found.asDict().items()}

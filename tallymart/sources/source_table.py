@@ -87,5 +87,5 @@ def _near(stored: DataFrame, lines: DataFrame) -> DataFrame:
     overlap = any(a.length == b.length and a.high >= b.low for a, b in zip(ranges, ranges[1:]))
     if not 0 < len(ranges) <= _MAX_READS or overlap or ranges[0].length is None:
         return stored
-    reads = [stored.where(label.between(r.low, r.high) & (F.length(label) == r.length)) for r in ranges]
-    return reduce(DataFrame.union, reads)
+    wanted = [label.between(low, high) & (F.length(label) == n) for n, _, low, high in ranges]
+    return reduce(DataFrame.union, map(stored.where, wanted))

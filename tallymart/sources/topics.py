@@ -54,7 +54,8 @@ class FolderTopic:
         def append(batch: DataFrame, batch_id: int) -> None:
             first = table.notes().get("next_offset", 0)
             end = F.coalesce(F.max("msg_offset") + 1, F.lit(first)).alias("next_offset")
-            placed = {"topic": F.lit(self.name), "msg_offset": F.monotonically_increasing_id() + first}
+            offset = F.monotonically_increasing_id() + first
+            placed = {"topic": F.lit(self.name), "msg_offset": offset}
             numbered = batch.orderBy(*ARRIVAL.names).withColumns(placed)
             table.append(numbered, batch_id, note=lambda rows: rows.agg(end).first().asDict())
 

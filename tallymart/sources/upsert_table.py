@@ -65,7 +65,8 @@ class UpsertTable:
         keys, whole_row = flagged(self.schema, KEY), F.struct(*self.schema.names).cast(self.schema)
         with cached(rows.select(*keys, whole_row.alias("new"))) as batch:
             stored = self._stored_for(batch.select(*keys))
-            paired = batch.join(stored.select(*keys, LAST_BATCH, whole_row.alias("old")), keys, "left")
+            stored = stored.select(*keys, LAST_BATCH, whole_row.alias("old"))
+            paired = batch.join(stored, keys, "left")
             pending = paired.where(F.coalesce(LAST_BATCH, F.lit(_BEFORE_ANY_BATCH)) < batch_id)
             both = pending.select(F.inline(F.array_compact(F.array("old", "new"))))
             self.store.append(self.name, self._stamped(self.merge(both), batch_id))
@@ -105,9 +106,9 @@ class UpsertTable:
     def _stored_for(self, batch_keys: DataFrame) -> DataFrame:
         """The stored rows of these keys. The store is asked only for their leading values."""
         leading = F.col(batch_keys.columns[0])
-        values = [row[0] for row in batch_keys.select(leading).distinct().take(_MAX_LISTED_KEYS + 1)]
+        values = batch_keys.select(leading).distinct().take(_MAX_LISTED_KEYS + 1)
         if len(values) <= _MAX_LISTED_KEYS:
-            wanted = leading.isin(values)
+            wanted = leading.isin([value for (value,) in values])
         else:
             wanted = leading.between(*batch_keys.agg(F.min(leading), F.max(leading)).first())
         return self.store.read(self.name).where(wanted).join(batch_keys, batch_keys.columns)

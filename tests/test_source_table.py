@@ -58,5 +58,6 @@ def test_a_database_gets_its_own_types_and_required_columns(spark):
     source, warehouse, select = database.asked
     assert source.startswith('CREATE TABLE IF NOT EXISTS shop.sales ("customer_name" VARCHAR(255),')
     assert '"order_date" DATE, "order_time" TIME(6),' in source
-    assert '"total_amount" DOUBLE PRECISION NOT NULL, "payment_received" DOUBLE PRECISION,' in warehouse
+    assert '"total_amount" DOUBLE PRECISION NOT NULL,' in warehouse
+    assert '"payment_received" DOUBLE PRECISION,' in warehouse
     assert 'CAST("order_time" AS VARCHAR(15))' in select

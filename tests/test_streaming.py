@@ -193,7 +193,8 @@ def test_chosen_topics_stay_apart_and_one_can_be_added_later(spark, data_dir, ho
     result = queries.stage_chosen_topics(spark, data_dir, home, ["north/sales", "south", "quiet"])
     rows = {(row.topic, row.table_name): row for row in result.collect()}
     assert len(rows) == 27
-    for topic, expected in {"north/sales": (2, 1, 4), "south": (1, 0, 5), "quiet": (0, 0, None)}.items():
+    by_topic = {"north/sales": (2, 1, 4), "south": (1, 0, 5), "quiet": (0, 0, None)}
+    for topic, expected in by_topic.items():
         counts = [rows[topic, name].row_count for name in ("accepted", "rejected")]
         assert (*counts, rows[topic, "inventory_track"].total_quantity) == expected
 
