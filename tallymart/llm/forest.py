@@ -1,27 +1,60 @@
 """A random forest, trained by Spark's own library and applied as a plain SQL expression."""
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.once import with_column_once
+
 _SPLIT_OR_LEAF = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+_NODES = "array<struct<feature: int, bound: double, below: int, above: int, vote: double>>"
+
+
+class Node(NamedTuple):
+    """A split names the nodes that follow it. A leaf names itself, and has a vote of 0 or 1."""
+
+    feature: int
+    bound: float
+    below: int
+    above: int
+    vote: float
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Each tree as a SQL expression over the feature columns that gives 0 or 1."""
+    """The nodes of all trees, which start at the ``roots`` and are at most ``depth`` deep."""
+
+    features: Sequence[str]
+    nodes: list[Node]
+    roots: list[int]
+    depth: int
 
-    trees: tuple[str, ...]
+    def with_votes(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the share of the trees that say 1.
 
-    def votes(self) -> Column:
-        """The share of the trees that say 1."""
-        votes = F.array(*map(F.expr, self.trees))
-        return F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / len(self.trees)
+        The trees are one constant that a small expression walks, so the plan does not grow with
+        them.
+        """
+        nodes = F.from_json(F.lit(json.dumps([node._asdict() for node in self.nodes])), _NODES)
+
+        def descend(position: Column, _: Column) -> Column:
+            node = F.get(nodes, position)
+            is_below = F.get(name, node["feature"]) <= node["bound"]
+            return F.when(is_below, node["below"]).otherwise(node["above"])
+
+        def add_vote(total: Column, root: Column) -> Column:
+            leaf = F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), root, descend)
+            return total + F.get(nodes, leaf)["vote"]
+
+        votes = F.aggregate(F.lit(self.roots), F.lit(0.0), add_vote) / len(self.roots)
+        return with_column_once(rows, name, _values(self.features)).withColumn(name, votes)
 
 
 def fit_forest(
@@ -33,20 +66,26 @@ def fit_forest(
     depth: int = 10,
 ) -> Forest:
     """Train on at most ``max_rows`` random rows with non-null features and a boolean label."""
-    values = F.array(*(F.col(name).cast("double") for name in features))
+    values = _values(features)
     drawn = rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows)
     sample = drawn.select(
         array_to_vector(values).alias("features"), F.col(label).cast("double").alias("label")
     )
     model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0).fit(sample)
-    nodes = iter(_SPLIT_OR_LEAF.findall(model.toDebugString))
-    return Forest(tuple(_subtree(nodes, features) for _ in range(trees)))
+    listed, nodes = iter(_SPLIT_OR_LEAF.findall(model.toDebugString)), []
+    return Forest(features, nodes, [_add_subtree(listed, nodes) for _ in range(trees)], depth)
+
+
+def _values(features: Sequence[str]) -> Column:
+    return F.array(*(F.col(name).cast("double") for name in features))
 
 
-def _subtree(nodes: Iterator[tuple[str, str, str]], features: Sequence[str]) -> str:
-    """The SQL of the next subtree among nodes in preorder."""
-    feature, bound, prediction = next(nodes)
+def _add_subtree(listed: Iterator[tuple[str, str, str]], nodes: list[Node]) -> int:
+    """Move the next subtree of a listing in preorder to ``nodes``; return its root's position."""
+    feature, bound, prediction = next(listed)
     if prediction:
-        return f"{prediction}D"
-    below, above = _subtree(nodes, features), _subtree(nodes, features)
-    return f"IF(double({features[int(feature)]}) <= {bound}D, {below}, {above})"
+        nodes.append(Node(0, 0.0, len(nodes), len(nodes), float(prediction)))
+    else:
+        below, above = _add_subtree(listed, nodes), _add_subtree(listed, nodes)
+        nodes.append(Node(int(feature), float(bound), below, above, 0.0))
+    return len(nodes) - 1

@@ -83,8 +83,7 @@ class SecretScanner:
         have no candidates. Rows equal in id and text are scanned once, under their least path.
         """
         described = _described(_candidates(documents, path), self.dictionary)
-        scored = described.withColumn("score", self.forest.votes())
-        return scored.select(
+        return self.forest.with_votes(described, "score").select(
             "doc_id",
             "text_hash",
             "start",
