@@ -4,7 +4,7 @@ A naive Bayes classifier, learned from a labelled table, gives each document a p
 domains, so a document may belong to several in part. Projected gradient descent then fits one
 non-negative rate per document, the expected number of its copies, such that the expected tokens of
 the domains come as close to their targets as they can, by least squares. A step is one aggregation
-over a narrow table, and only the domains' totals reach the driver.
+over a narrow table, and only the domains' totals are collected.
 """
 
 from collections.abc import Mapping, Sequence

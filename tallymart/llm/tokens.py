@@ -40,7 +40,7 @@ def token_count(text: str | Column, path: str) -> Column:
     """The tokens in a text, by a ``tokenizers`` (.json) or ``sentencepiece`` (.model) file.
 
     No special tokens are added, nothing is truncated or padded, and special strings in a text
-    are treated as the library does by default. Null counts as empty. Only the driver needs the
+    are treated as the library does by default. Null counts as empty. Executors do not need the
     file. Tokenizers that are not plain byte-level BPE have no cut that is known to be safe, and
     get their texts whole.
     """
