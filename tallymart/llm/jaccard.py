@@ -9,13 +9,17 @@ No pair is ever shuffled. Equal texts take part once. A bucket goes to the *neig
 least member, so texts that share many buckets still travel once. Large neighbourhoods are cut
 into blocks, each pair of blocks is a tile of bounded size, and a tile returns no more than each
 text's number of links and one edge that keeps it connected.
+
+A crowd of near copies would still need every pair of its blocks. So its texts are first measured
+against their consensus. Those so close to it that any two must reach the threshold form a *clique*,
+whose links are known from its size. Its texts meet only the texts outside it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +45,13 @@ from tallymart.runtime.scratch import materialize, temporary_folder
 from tallymart.runtime.session import shuffle_partitions
 
 MINHASHES = 192
+_FACTORS = scrambled(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _COMPARED_AT_ONCE = 32
 # A text's bands in a neighbourhood are the bits of one long.
 _MOST_BANDS = 64
+# These two decide how much work cliques save, never the result.
+_CROWD_BLOCKS = 3
+_WITNESSES = 7
 
 
 @dataclass(frozen=True)
@@ -101,16 +109,22 @@ class _Sketches:
         counts = np.diff(slots) - size + 1
         self._shingles = gram_hashes(padded, size)[ranges(slots[:-1], counts)]
         self._offsets = offsets_of(counts)
+        self._band_rows = similarity.band_rows
 
+    @cached_property
+    def signatures(self) -> np.ndarray:
+        """A row of MinHash values for each text."""
         odd = (scrambled(self._shingles) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        factors = scrambled(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
         firsts = self._offsets[:-1]
-        minima = [np.minimum.reduceat(odd * each, firsts) for each in factors.astype(np.uint32)]
-        self.signatures = np.column_stack(minima)
+        minima = [np.minimum.reduceat(odd * each, firsts) for each in _FACTORS.astype(np.uint32)]
+        return np.column_stack(minima)
 
-        used = _band_count(similarity.band_rows) * similarity.band_rows
-        terms = scrambled(self.signatures * factors)[:, :used]
-        self.bands = terms.reshape(len(texts), -1, similarity.band_rows).sum(axis=2).view(np.int64)
+    @cached_property
+    def bands(self) -> np.ndarray:
+        """A row of band keys for each text."""
+        used = _band_count(self._band_rows) * self._band_rows
+        terms = scrambled(self.signatures * _FACTORS)[:, :used]
+        return terms.reshape(len(terms), -1, self._band_rows).sum(axis=2).view(np.int64)
 
     def shingle_set(self, row: int) -> np.ndarray:
         """The distinct shingles of one text."""
@@ -141,8 +155,13 @@ def jaccard_classes(
         sketches = materialize(_least_by(sketches, "doc_id", "digest").drop("copies"), scratch)
         distinct = materialize(_least_by(sketches, "digest", "doc_id"), scratch)
 
-        seats = _tile_seats(distinct, block_texts, block_bytes, scratch)
-        links = materialize(_links(texts, seats, similarity), scratch)
+        members = materialize(_members(distinct, block_texts, block_bytes), scratch)
+        with_texts = partial(_with_texts, texts, distinct)
+        crowds = materialize(_crowds(members, block_bytes), scratch)
+        cliques = _cliques(with_texts(_with_witnesses(crowds)), similarity, scratch)
+        seats = with_texts(_tile_seats(members, cliques, block_bytes))
+        links = materialize(_links(seats, similarity), scratch)
+        links = links.union(cliques.select("doc_id", "links", "clique"))
         classes = connected_components(links.select("doc_id", "connected_to"))
         by_digest = (
             distinct.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -197,61 +216,173 @@ def _sketch(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
         }
 
 
-def _tile_seats(
-    distinct: DataFrame, block_texts: int, block_bytes: int, scratch: TemporaryFolder
-) -> DataFrame:
-    """The ``seats`` of each text that shares a bucket.
+def _members(distinct: DataFrame, block_texts: int, block_bytes: int) -> DataFrame:
+    """Each neighbourhood's ``leader`` with every text that shares one of its buckets.
 
-    A seat names a neighbourhood by its ``leader``, with its number of ``blocks`` and the bands
-    that lead the text there.
+    ``band_bits`` are the bands that lead the text there, and ``room`` is what it takes of a block.
     """
-    entries = distinct.select("doc_id", "n_bytes", F.posexplode("bands").alias("band", "bucket"))
+    room = F.least(F.greatest("n_bytes", F.lit(block_bytes // block_texts)), F.lit(block_bytes))
+    buckets = F.posexplode("bands").alias("band", "bucket")
+    entries = distinct.select("doc_id", room.alias("room"), buckets)
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     members = lookup(entries, shared.where("n > 1"), ["bucket"], "inner")
     band_bits = F.expr("bit_or(shiftleft(1L, band))").alias("band_bits")
-    members = materialize(members.groupBy("leader", "doc_id", "n_bytes").agg(band_bits), scratch)
-    needed = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("n_bytes") / block_bytes))
-    sizes = members.groupBy("leader").agg(F.least(needed, F.count("*")).alias("blocks"))
-    seats = lookup(members, sizes, ["leader"], "inner").groupBy("doc_id")
-    seats = seats.agg(F.collect_list(F.struct("leader", "blocks", "band_bits")).alias("seats"))
-    return seats.join(distinct.select("doc_id", "digest", "copies"), "doc_id")
+    return members.groupBy("leader", "doc_id", "room").agg(band_bits)
+
+
+def _with_texts(texts: DataFrame, distinct: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``text`` that stands for each ``doc_id``, and its number of ``copies``."""
+    known = rows.join(distinct.select("doc_id", "digest", "copies"), "doc_id")
+    return texts.join(known, "doc_id").where(_digest() == F.col("digest"))
+
+
+def _own_block(block_count: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), block_count)
+
+
+def _in_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return dealt.sortWithinPartitions(*keys, "doc_id")
+
+
+def _whole_groups(
+    batches: Batches, keys: list[str]
+) -> Iterator[tuple[pa.Array, dict[str, np.ndarray], list[np.ndarray]]]:
+    """Rows ``_in_groups``, a few groups at a time: texts, other columns and each group's rows."""
+    for block in group_blocks(batches, keys, "text"):
+        block = block.filter(opens_run(*(block[name].to_numpy() for name in [*keys, "doc_id"])))
+        numbers = {name: block[name].to_numpy() for name in block.column_names if name != "text"}
+        firsts = np.flatnonzero(opens_run(*(numbers[key] for key in keys)))
+        yield block["text"], numbers, np.split(np.arange(len(block)), firsts[1:])
+
+
+def _crowds(members: DataFrame, block_bytes: int) -> DataFrame:
+    """For each text of a large neighbourhood: the ``leader`` and ``blocks`` of its busiest."""
+    sizes = members.groupBy("leader").agg(
+        F.ceil(F.sum("room") / block_bytes).alias("blocks"),
+        F.sum(F.bit_count("band_bits")).alias("entries"),
+    )
+    crowded = lookup(members, sizes.where(F.col("blocks") >= _CROWD_BLOCKS), ["leader"], "inner")
+    busiest = F.max(F.struct("entries", "leader", "blocks")).alias("crowd")
+    return crowded.groupBy("doc_id").agg(busiest).select("doc_id", "crowd.leader", "crowd.blocks")
+
+
+def _with_witnesses(crowds: DataFrame) -> DataFrame:
+    """Set ``witness`` to 1 for a few random texts of each crowd, which define its consensus."""
+    draw = F.xxhash64(F.lit("witness"), "doc_id")
+    lots = crowds.groupBy("leader", F.pmod(draw, F.lit(_WITNESSES)))
+    drawn = lots.agg(F.min(F.struct(draw, "doc_id")).alias("first"))
+    witnesses = drawn.select("first.doc_id", F.lit(1).alias("witness"))
+    return crowds.join(witnesses, "doc_id", "left").fillna(0, "witness")
+
+
+def _cliques(crowds: DataFrame, similarity: Similarity, scratch: TemporaryFolder) -> DataFrame:
+    """Each text of a clique, with its ``links`` inside it and the least id as its ``clique``.
+
+    A text travels to one block of its crowd; only the witnesses go to all of them.
+    """
+    keys = ["leader", "block"]
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    visited = F.when(F.col("witness") == 1, every_block).otherwise(F.array(_own_block("blocks")))
+    dealt = crowds.withColumn("block", F.explode(visited))
+    close = map_batches(
+        _in_groups(dealt.select(*keys, "witness", "doc_id", "copies", "text"), keys),
+        partial(_close_to_consensus, similarity, keys),
+        "leader long, doc_id long, copies long",
+    )
+    close = materialize(close.distinct(), scratch)
+    least = F.min("doc_id").alias("clique")
+    totals = close.groupBy("leader").agg(least, F.sum("copies").alias("n"))
+    counted = lookup(close, totals, ["leader"], "inner")
+    return materialize(counted.selectExpr("doc_id", "clique", "n - copies AS links"), scratch)
+
+
+def _close_to_consensus(
+    similarity: Similarity, keys: list[str], batches: Batches
+) -> Iterator[Columns]:
+    """The texts of each block that belong to its crowd's clique.
+
+    The consensus is the c shingles that most witnesses have. Two texts that together lack m of
+    them and have e others share at least c - m of at most c + e shingles. So they reach the
+    threshold t if m + t e <= (1 - t) c, and each text is allowed half of that.
+    """
+    t = similarity.threshold
+    for texts, numbers, groups in _whole_groups(batches, keys):
+        sketches, is_close = _Sketches(texts, similarity), np.zeros(len(texts), bool)
+        for rows in groups:
+            sets = [sketches.shingle_set(row) for row in rows]
+            witnessed = list(compress(sets, numbers["witness"][rows]))
+            shingles, votes = np.unique(np.concatenate(witnessed), return_counts=True)
+            consensus = shingles[2 * votes > len(witnessed)]
+            sizes = np.array([len(each) for each in sets])
+            agrees = np.isin(np.concatenate(sets), consensus)
+            shared = np.add.reduceat(agrees, offsets_of(sizes)[:-1], dtype=np.int64)
+            departure = len(consensus) - shared + t * (sizes - shared)
+            is_close[rows] = 2 * departure < (1 - t - 1e-9) * len(consensus)
+        yield {name: column[is_close] for name, column in numbers.items()}
+
+
+def _tile_seats(members: DataFrame, cliques: DataFrame, block_bytes: int) -> DataFrame:
+    """The ``seats`` of each text that has a candidate outside its ``clique``.
+
+    A seat names a neighbourhood by its ``leader``, the text's ``block`` there, how many blocks it
+    ``meets`` and its ``band_bits``. The neighbourhood's main clique fills the last blocks, which
+    do not meet one another. A text in no clique counts as one of its own.
+    """
+    members = members.join(cliques.select("doc_id", "clique"), "doc_id", "left")
+    members = members.withColumn("clique", F.coalesce("clique", "doc_id"))
+    by_clique = members.groupBy("leader", "clique").agg(F.sum("room").alias("room"))
+    sizes = by_clique.groupBy("leader").agg(
+        F.max(F.struct("room", "clique")).alias("main"), F.sum("room").alias("room")
+    )
+    is_split = F.col("main.room") > block_bytes
+    set_apart = F.when(is_split, F.col("main.room")).otherwise(0)
+    sizes = sizes.where(F.col("room") > F.col("main.room")).select(
+        "leader",
+        F.when(is_split, F.col("main.clique")).alias("main"),
+        F.ceil((F.col("room") - set_apart) / block_bytes).alias("mixed"),
+        F.ceil(set_apart / block_bytes).alias("apart"),
+    )
+    in_main, mixed = F.col("clique") == F.col("main"), F.col("mixed")
+    seat = F.struct(
+        "leader",
+        F.when(in_main, mixed + _own_block("apart")).otherwise(_own_block("mixed")).alias("block"),
+        F.when(in_main, mixed).otherwise(mixed + F.col("apart")).alias("meets"),
+        "band_bits",
+    )
+    seated = lookup(members, sizes, ["leader"], "inner")
+    return seated.groupBy("doc_id", "clique").agg(F.collect_list(seat).alias("seats"))
 
 
-def _links(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked text: its number of ``links`` and a text that it is ``connected_to``."""
-    tile = ["leader", "low", "high"]
-    seated = texts.join(seats, "doc_id").where(_digest() == F.col("digest"))
-    seated = seated.select("doc_id", "copies", "text", F.inline("seats"))
-    dealt = seated.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tile, carried = ["leader", "low", "high"], ["doc_id", "clique", "copies", "text"]
+    seated = seats.select(*carried, F.inline("seats"))
+    dealt = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    dealt = dealt.withColumns(sides).select(*tile, "block", "band_bits", "doc_id", "copies", "text")
-    dealt = dealt.repartition(shuffle_partitions(texts.sparkSession), *tile)
     return map_batches(
-        dealt.sortWithinPartitions(*tile, "doc_id"),
+        _in_groups(dealt.withColumns(sides).select(*tile, "block", "band_bits", *carried), tile),
         partial(_link_tiles, similarity, tile),
         "doc_id long, links long, connected_to long",
     )
 
 
 def _link_tiles(similarity: Similarity, tile: list[str], batches: Batches) -> Iterator[Columns]:
-    for block in group_blocks(batches, tile, "text"):
-        block = block.filter(opens_run(*(block[name].to_numpy() for name in [*tile, "doc_id"])))
-        numbers = (column.to_numpy() for column in block.drop_columns("text").columns)
-        leader, low, high, own_block, band_bits, ids, copies = numbers
-        sketches = _Sketches(block["text"], similarity)
+    for texts, numbers, tiles in _whole_groups(batches, tile):
+        ids, cliques, copies = numbers["doc_id"], numbers["clique"], numbers["copies"]
+        sketches = _Sketches(texts, similarity)
         pairs = []
-        for first, end in pairwise([*np.flatnonzero(opens_run(leader, low, high)), len(block)]):
-            rows = np.arange(first, end)
-            sides = (rows[own_block[rows] == side[first]] for side in (low, high))
-            left, right = _candidates(sketches.bands, band_bits, *sides)
-            left, right = prune(sketches.signatures, left, right, similarity)
+        for rows in tiles:
+            sides = (rows[numbers["block"][rows] == numbers[side][rows]] for side in tile[1:])
+            left, right = _candidates(sketches.bands, numbers["band_bits"], *sides)
+            is_open = cliques[left] != cliques[right]
+            left, right = prune(sketches.signatures, left[is_open], right[is_open], similarity)
             pairs.append(_verified(sketches, left, right, similarity.threshold))
         left, right = (np.concatenate(side) for side in zip(*pairs))
-        links = np.zeros(len(block), np.int64)
+        links = np.zeros(len(texts), np.int64)
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
-        roots, linked = _roots(len(block), left, right), links > 0
+        roots, linked = _roots(len(texts), left, right), links > 0
         yield {"doc_id": ids[linked], "links": links[linked], "connected_to": ids[roots[linked]]}
 
 

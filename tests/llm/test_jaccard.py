@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tallymart.llm import jaccard
 from tallymart.llm.jaccard import (
     MINHASHES,
     Similarity,
@@ -58,6 +59,30 @@ def test_classes_and_links_equal_all_pairs(spark, block_texts):
     assert in_order(result.collect()) == by_all_pairs(ROWS)
 
 
+def crowd(first_id, seed, size, most_edits):
+    text = prose(seed, 300)
+    return [(first_id + i, edited(text, i, 1 + i % most_edits)) for i in range(size)]
+
+
+def test_cliques_and_the_texts_around_them_equal_all_pairs(spark):
+    rows = [*crowd(0, "loose", 90, 8), *crowd(100, "tight", 40, 2), *crowd(200, "tight", 15, 2)]
+    result = jaccard_classes(corpus(spark, rows + rows[:9]), block_texts=8)
+    assert in_order(result.collect()) == by_all_pairs(rows)
+
+
+def test_a_crowd_of_close_copies_is_linked_without_any_tile(spark, monkeypatch):
+    seated, links = [], jaccard._links
+
+    def counted_links(seats, similarity):
+        seated.append(seats.count())
+        return links(seats, similarity)
+
+    monkeypatch.setattr(jaccard, "_links", counted_links)
+    result = jaccard_classes(corpus(spark, crowd(0, "close", 3000, 2)))
+    assert in_order(result.collect()) == in_order((doc_id, 0, 2999) for doc_id in range(3000))
+    assert seated == [0]
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     rows = [(2, prose(0, 99)), *[(1, prose(0, 100))] * 2, (3, None), (4, "this"), (4, "that")]
     documents = corpus(spark, rows)
