@@ -156,10 +156,10 @@ def jaccard_classes(
         distinct = materialize(_least_by(sketches, "digest", "doc_id"), scratch)
 
         members = materialize(_members(distinct, block_texts, block_bytes), scratch)
-        with_texts = partial(_with_texts, texts, distinct)
-        crowds = materialize(_crowds(members, block_bytes), scratch)
-        cliques = _cliques(with_texts(_with_witnesses(crowds)), similarity, scratch)
-        seats = with_texts(_tile_seats(members, cliques, block_bytes))
+        member_texts = _member_texts(texts, distinct, members, scratch)
+        crowds = _with_witnesses(materialize(_crowds(members, block_bytes), scratch))
+        cliques = _cliques(member_texts.join(crowds, "doc_id"), similarity, scratch)
+        seats = member_texts.join(_tile_seats(members, cliques, block_bytes), "doc_id")
         links = materialize(_links(seats, similarity), scratch)
         links = links.union(cliques.select("doc_id", "links", "clique"))
         classes = connected_components(links.select("doc_id", "connected_to"))
@@ -230,10 +230,16 @@ def _members(distinct: DataFrame, block_texts: int, block_bytes: int) -> DataFra
     return members.groupBy("leader", "doc_id", "room").agg(band_bits)
 
 
-def _with_texts(texts: DataFrame, distinct: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the ``text`` that stands for each ``doc_id``, and its number of ``copies``."""
-    known = rows.join(distinct.select("doc_id", "digest", "copies"), "doc_id")
-    return texts.join(known, "doc_id").where(_digest() == F.col("digest"))
+def _member_texts(
+    texts: DataFrame, distinct: DataFrame, members: DataFrame, scratch: TemporaryFolder
+) -> DataFrame:
+    """``doc_id``, ``copies`` and ``text`` of the members alone, which is all that later steps read.
+
+    Their ids are written first, so that Spark knows whether they are few enough to broadcast.
+    """
+    wanted = distinct.select("doc_id", "digest", "copies").join(members, "doc_id", "semi")
+    found = texts.join(materialize(wanted, scratch), "doc_id").where(_digest() == F.col("digest"))
+    return materialize(found.select("doc_id", "copies", "text"), scratch)
 
 
 def _own_block(block_count: str) -> Column:
