@@ -37,6 +37,7 @@ from tallymart.llm.batches import (
     opens_run,
     ranges,
 )
+from tallymart.llm.sieve import sieve
 from tallymart.llm.units import Words, gram_hashes, scrambled
 from tallymart.operators.components import connected_components
 from tallymart.operators.skew import lookup
@@ -233,12 +234,10 @@ def _members(distinct: DataFrame, block_texts: int, block_bytes: int) -> DataFra
 def _member_texts(
     texts: DataFrame, distinct: DataFrame, members: DataFrame, scratch: TemporaryFolder
 ) -> DataFrame:
-    """``doc_id``, ``copies`` and ``text`` of the members alone, which is all that later steps read.
-
-    Their ids are written first, so that Spark knows whether they are few enough to broadcast.
-    """
+    """``doc_id``, ``copies`` and ``text`` of the members, which is all that later steps read."""
     wanted = distinct.select("doc_id", "digest", "copies").join(members, "doc_id", "semi")
-    found = texts.join(materialize(wanted, scratch), "doc_id").where(_digest() == F.col("digest"))
+    wanted = materialize(wanted, scratch)
+    found = sieve(texts, wanted).join(wanted, "doc_id").where(_digest() == F.col("digest"))
     return materialize(found.select("doc_id", "copies", "text"), scratch)
 
 
