@@ -5,10 +5,11 @@
 2. Fingerprints are cut into blocks (multi-index hashing: Norouzi, Punjani and Fleet, 2012). Two
    that lie within the Hamming radius differ in at most one bit of some block, and the index lists
    each block with every such flip, so an equi-join finds them all.
-3. A hit lays the whole item over the document. The exact weighted share of the item's shingles in
-   that stretch decides.
+3. A hit lays the whole item over the document. Frequent words bring unrelated windows close, so
+   most hits are false; they go at once if the stretch has none of the item's *telltale* words.
+4. The exact weighted share of the item's shingles in the stretch decides.
 
-The index is broadcast, so the corpus is only scanned: nothing but the hits is shuffled.
+The index is broadcast, so the corpus is only scanned: nothing but the remaining hits is shuffled.
 """
 
 import math
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.once import with_column_once
@@ -28,6 +29,8 @@ WINDOW_SIZES = (3, 5, 9, 13, 19, 27, 39)
 _STRIDE = 4
 _SHINGLE_WORDS = 5
 _WEIGHT_UNITS = 1000
+# An item that needs more has all its hits verified, so this never changes the result.
+MOST_TELLTALES = 32
 
 
 def benchmark_matches(
@@ -66,13 +69,14 @@ def benchmark_matches(
 
         index = materialize(_index(items, sizes, radius), scratch)
         parts = max(math.ceil(index.count() / max_index_rows), 1)
-        part = F.pmod(F.xxhash64("item", "offset", "key"), F.lit(parts))
-        probes = _probes(texts, sizes, stride, radius)
+        part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
+        weighted = materialize(_weighted_shingles(items), scratch)
+        probes, telltales = _probes(texts, sizes, stride, radius), _telltales(weighted, threshold)
         hits = [
-            materialize(_hits(probes, F.broadcast(index.where(part == each))), scratch)
+            materialize(_hits(probes, index.where(part == each), telltales), scratch)
             for each in range(parts)
         ]
-        return materialize(_verified(reduce(DataFrame.union, hits), items, threshold))
+        return materialize(_verified(reduce(DataFrame.union, hits), weighted, threshold))
 
 
 def contamination(documents: DataFrame, matches: DataFrame) -> DataFrame:
@@ -99,10 +103,14 @@ def _words() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _shingles(words: str) -> Column:
+def _grams(words: str) -> Column:
+    """The words of each shingle, in order and with repeats."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
-    return F.array_distinct(shingles)
+    return F.transform(starts, lambda start: F.slice(words, start, _SHINGLE_WORDS))
+
+
+def _shingles(words: str) -> Column:
+    return F.array_distinct(F.transform(_grams(words), lambda gram: F.xxhash64(gram)))
 
 
 def _items(benchmark: DataFrame, threshold: float, radius: int) -> DataFrame:
@@ -206,21 +214,50 @@ def _probes(texts: DataFrame, sizes: Sequence[int], stride: int, radius: int) ->
     return probe_keys(window_fingerprints(starts, sizes), radius)
 
 
-def _hits(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """The distinct item-sized stretches that a pair of near fingerprints lays an item over."""
+def _weighted_shingles(items: DataFrame) -> DataFrame:
+    """Each item's distinct shingles, with their words as ``gram`` and their ``weight``."""
+    grams = items.select("item", "item_id", F.explode(_grams("words")).alias("gram")).distinct()
+    shingles = grams.withColumn("shingle", F.xxhash64("gram"))
+    # Whole numbers add up alike in any order.
+    weight = F.ceil(F.log1p(items.count() / F.count("*")) * _WEIGHT_UNITS).alias("weight")
+    return lookup(shingles, shingles.groupBy("shingle").agg(weight), ["shingle"], "inner")
+
+
+def _telltales(weighted: DataFrame, threshold: float) -> DataFrame:
+    """For each item, a few rare words of which every stretch that reaches the threshold has one.
+
+    A stretch lacks every shingle whose rarest word it lacks. Shingles are taken by the rarity of
+    that word until they weigh more than a match may lack.
+    """
+    words = weighted.select("item", "shingle", "weight", F.explode("gram").alias("word"))
+    counted = lookup(words, words.groupBy("word").count(), ["word"], "inner")
+    rarest = F.min(F.struct("count", "word")).alias("rarest")
+    shingles = counted.groupBy("item", "shingle", "weight").agg(rarest)
+
+    of_item = Window.partitionBy("item")
+    not_taken = F.sum("weight").over(of_item.orderBy(F.desc("rarest")))
+    reachable = shingles.withColumn("reachable", not_taken / F.sum("weight").over(of_item))
+    taken = reachable.where(F.col("reachable") >= threshold).groupBy("item")
+    telltales = taken.agg(F.collect_set("rarest.word").alias("telltales"))
+    return telltales.where(F.size("telltales") <= MOST_TELLTALES)
+
+
+def _hits(probes: DataFrame, index: DataFrame, telltales: DataFrame) -> DataFrame:
+    """The distinct stretches that near fingerprints lay an item over, and that may match it."""
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     start = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
     stretch = F.slice("words", start + 1, F.col("length"))
-    near = probes.join(index, "key").where(distance <= F.col("radius"))
-    return near.select("doc_id", "item", start.alias("start"), stretch.alias("stretch")).distinct()
+    near = probes.join(F.broadcast(index), "key").where(distance <= F.col("radius"))
+    laid = near.select("doc_id", "item", start.alias("start"), stretch.alias("stretch"))
+    # Every window has over 64 rows in the index, so these are smaller than the index itself.
+    of_index = telltales.join(F.broadcast(index.select("item").distinct()), "item", "semi")
+    may_match = F.col("telltales").isNull() | F.arrays_overlap("stretch", "telltales")
+    hopeful = laid.join(F.broadcast(of_index), "item", "left").where(may_match)
+    return hopeful.select(*laid.columns).distinct()
 
 
-def _verified(hits: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+def _verified(hits: DataFrame, weighted: DataFrame, threshold: float) -> DataFrame:
     """The best hit of each document and item, where it reaches the threshold."""
-    shingles = items.select("item", "item_id", F.explode(_shingles("words")).alias("shingle"))
-    # Whole numbers add up alike in any order.
-    weight = F.ceil(F.log1p(items.count() / F.count("*")) * _WEIGHT_UNITS).alias("weight")
-    weighted = lookup(shingles, shingles.groupBy("shingle").agg(weight), ["shingle"], "inner")
     by_item = weighted.groupBy("item", "item_id").agg(
         F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
         F.sum("weight").alias("total"),

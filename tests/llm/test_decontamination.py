@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from tallymart.llm import decontamination
 from tallymart.llm.decontamination import (
     WINDOW_SIZES,
     benchmark_matches,
@@ -17,7 +18,7 @@ from tallymart.llm.decontamination import (
     window_fingerprints,
     without_contaminated,
 )
-from tests.llm.corpora import corpus, prose, table, words
+from tests.llm.corpora import corpus, edited, in_order, prose, table, words
 
 ITEM_FIELDS = {"item_id": pa.int64(), "text": pa.string()}
 TEMPLATE = prose("template", 60, "south")
@@ -91,6 +92,20 @@ def test_matches_equal_brute_force(spark, max_index_rows):
     assert len(flags) == len(ROWS) and {r.doc_id for r in flags if not r.contaminated} == clean
 
 
+def test_telltale_words_cost_no_match_whichever_words_are_changed(spark, monkeypatch):
+    items = [(n, prose(f"item {n}", n, "south")) for n in (29, 59, 200, 1000)]
+    changed = [with_word_changed(n, place) for n in (29, 59) for place in range(n)]
+    changed += [edited(text, seed, n // 25) for n, text in items for seed in range(5)]
+    documents = corpus(spark, [around(doc_id, text) for doc_id, text in enumerate(changed)])
+    benchmark = table(spark, items, ITEM_FIELDS)
+
+    filtered = benchmark_matches(documents, benchmark).collect()
+    monkeypatch.setattr(decontamination, "MOST_TELLTALES", 0)
+    assert in_order(filtered) == in_order(benchmark_matches(documents, benchmark).collect())
+    assert {row.item_id for row in filtered} == {29, 59, 200, 1000}
+    assert min(row.similarity for row in filtered) == 0.8
+
+
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     chance = random.Random(0)
     hashes = [chance.getrandbits(64) - 2**63 for _ in range(45)]
