@@ -18,6 +18,8 @@ DEFAULTS = {
     # One run starts several streams over the same plans; these let them share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every batch builds its plans anew, and noting each column's call site takes calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from tallymart.functions.clock import as_utc, epoch_micros, from_epoch_micros
 from tallymart.operators.messages import decode_lines, sales_messages
 from tallymart.operators.skew import spread
+from tallymart.runtime.caching import cached
+from tallymart.runtime.concurrency import run_together
 from tallymart.runtime.folders import Folder
 from tallymart.runtime.streams import StreamRun
 from tallymart.schemas import ARRIVAL, SALES_TOPIC, SENT_AS, TOPIC_RECORD, layout, types_of
@@ -56,8 +59,10 @@ class FolderTopic:
             end = F.coalesce(F.max("msg_offset") + 1, F.lit(first)).alias("next_offset")
             offset = F.monotonically_increasing_id() + first
             placed = {"topic": F.lit(self.name), "msg_offset": offset}
-            numbered = batch.orderBy(*ARRIVAL.names).withColumns(placed)
-            table.append(numbered, batch_id, note=lambda rows: rows.agg(end).first().asDict())
+            # A sort reads its input twice, which would encode every message twice.
+            with cached(batch):
+                numbered = batch.orderBy(*ARRIVAL.names).withColumns(placed)
+                table.append(numbered, batch_id, note=lambda rows: rows.agg(end).first().asDict())
 
         run.each_batch(records, append)
 
@@ -77,15 +82,16 @@ class FolderTopic:
         Periods of the same records that were added before are not added again.
         """
         table = BatchTable(self.spark, self.path, TOPIC_RECORD, followed=True)
-        series = delivery_series(records.select("topic", *ARRIVAL.names))
         sent = epoch_micros(F.col("msg_timestamp"))
-        first, last = records.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
+        span = records.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent)))
+        identify = partial(delivery_series, records.select("topic", *ARRIVAL.names))
+        series, (first, last) = run_together(self.spark, [identify, span.first])
         length = (last - first) // periods + 1
         for period in range(periods):
             start = from_epoch_micros(F.lit(first + period * length))
             end = from_epoch_micros(F.lit(first + (period + 1) * length))
             due = records.where((F.col("msg_timestamp") >= start) & (F.col("msg_timestamp") < end))
-            table.append(due, period, series)
+            table.append(spread(due, "msg_offset"), period, series)
             yield period
 
 

@@ -96,7 +96,7 @@ def publish_changes(spark: SparkSession, data_dir: str, home: str | None = None)
     output, run = _workplace(spark, "published", home)
     topic = FolderTopic(spark, output)
     publish.publish_changes(_feed(spark, data_dir), topic, run)
-    written = parse_transactions(topic.read(publish.PUBLISHED_CHANGE))
+    written = parse_transactions(spread(topic.read(publish.PUBLISHED_CHANGE), "msg_offset"))
     return written.select("topic", "lsn", *LINE.names)
 
 
