@@ -1,13 +1,14 @@
 """Finding benchmark items inside documents by SimHash, in built-in expressions only.
 
-1. Every item is fingerprinted by the SimHash of its windows, whose size follows the item's length.
-   Documents are fingerprinted by windows of the same sizes, at every few words.
+1. Every item is fingerprinted by the SimHash of its windows: long ones, whose size follows the
+   item's length, and short ones of a single shingle, of which every match has one intact.
+   Documents are fingerprinted by windows of the same sizes, at every word.
 2. Fingerprints are cut into blocks (multi-index hashing: Norouzi, Punjani and Fleet, 2012). Two
    that lie within the Hamming radius differ in at most one bit of some block, and the index lists
    each block with every such flip, so an equi-join finds them all.
 3. A hit lays the whole item over the document. Frequent words bring unrelated windows close, so
    most hits are false; they go at once if the stretch has none of the item's *telltale* words.
-4. The exact weighted share of the item's shingles in the stretch decides.
+4. The exact weighted share of the item's shingles decides, in every stretch around the hit.
 
 The index is broadcast, so the corpus is only scanned: nothing but the remaining hits is shuffled.
 """
@@ -26,7 +27,6 @@ from tallymart.runtime.scratch import materialize, temporary_folder
 
 # Odd, so that no bit is ever tied. Each size in use costs a lookup at every position.
 WINDOW_SIZES = (3, 5, 9, 13, 19, 27, 39)
-_STRIDE = 4
 _SHINGLE_WORDS = 5
 _WEIGHT_UNITS = 1000
 # An item that needs more has all its hits verified, so this never changes the result.
@@ -47,10 +47,10 @@ def benchmark_matches(
     length, over the weight of them all. A shingle weighs its inverse frequency among the items,
     so a template that many items share counts for little.
 
-    An item, or an unbroken part with the ``threshold`` share of its shingles, always holds a whole
-    window and is always examined. An edited one is examined if any window stays within ``radius``
-    bits, or a third of that for an item too short to reach the threshold with an inner word
-    changed. An index of over ``max_index_rows`` rows is used in parts, each with its own scan.
+    Every stretch that reaches the ``threshold`` is found, however it was edited, because it holds
+    an intact shingle. A place is also examined if a long window there lies within ``radius`` bits,
+    or a third of that for an item too short to reach the threshold with an inner word changed.
+    An index of over ``max_index_rows`` rows is used in parts, each with its own scan.
 
     Null texts, items under five words and documents without an id match nothing. Repeated rows
     count once, and rows that share an id are reported together.
@@ -60,18 +60,15 @@ def benchmark_matches(
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", _words().alias("words"))
     with temporary_folder(documents.sparkSession) as scratch:
         items = materialize(_items(benchmark, threshold, radius), scratch)
-        shortest = items.agg(F.min("least_part")).first()[0] or _SHINGLE_WORDS
-        stride = min(_STRIDE, shortest - WINDOW_SIZES[0] + 1)
-        room = F.col("least_part") - (stride - 1)
-        fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= room)
+        fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= F.col("least_part"))
         items = items.withColumn("size", F.array_max(fitting))
-        sizes = sorted(items.agg(F.collect_set("size")).first()[0]) or WINDOW_SIZES[:1]
+        sizes = sorted({_SHINGLE_WORDS, *items.agg(F.collect_set("size")).first()[0]})
 
         index = materialize(_index(items, sizes, radius), scratch)
         parts = max(math.ceil(index.count() / max_index_rows), 1)
         part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
         weighted = materialize(_weighted_shingles(items), scratch)
-        probes, telltales = _probes(texts, sizes, stride, radius), _telltales(weighted, threshold)
+        probes, telltales = _probes(texts, sizes, radius), _telltales(weighted, threshold)
         hits = [
             materialize(_hits(probes, index.where(part == each), telltales), scratch)
             for each in range(parts)
@@ -109,10 +106,6 @@ def _grams(words: str) -> Column:
     return F.transform(starts, lambda start: F.slice(words, start, _SHINGLE_WORDS))
 
 
-def _shingles(words: str) -> Column:
-    return F.array_distinct(F.transform(_grams(words), lambda gram: F.xxhash64(gram)))
-
-
 def _items(benchmark: DataFrame, threshold: float, radius: int) -> DataFrame:
     """The usable items, each with the words of the ``least_part`` that reaches the threshold."""
     items = with_column_once(benchmark.select("item_id", "text"), "words", _words())
@@ -194,11 +187,16 @@ def index_keys(windows: DataFrame, radius: int) -> DataFrame:
 
 
 def _index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
-    """Every window of every item, in the item's own size, under its keys."""
-    offsets = F.sequence(F.lit(0), F.col("length") - F.col("size"))
+    """Every window of every item, in the item's own size and in a shingle's, under its keys."""
+    offsets = F.sequence(F.lit(0), F.col("length") - _SHINGLE_WORDS)
     windows = window_fingerprints(items.withColumn("start", F.explode(offsets)), sizes)
-    windows = windows.where(F.lit(list(sizes))[F.col("size_class")] == F.col("size"))
-    return index_keys(windows, radius).select(
+    size = F.lit(list(sizes))[F.col("size_class")]
+    windows = windows.where(F.col("start") + size <= F.col("length")).drop("words")
+    near = index_keys(windows.where(size == F.col("size")), radius)
+    # An intact shingle agrees in every block, so one of its keys is enough.
+    short = probe_keys(windows.where(size == _SHINGLE_WORDS).withColumn("radius", F.lit(0)), radius)
+    intact = short.groupBy(*windows.columns).agg(F.max("key").alias("key"))
+    return near.unionByName(intact).select(
         "key",
         F.col("fingerprint").alias("item_fingerprint"),
         "item",
@@ -208,15 +206,16 @@ def _index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
     )
 
 
-def _probes(texts: DataFrame, sizes: Sequence[int], stride: int, radius: int) -> DataFrame:
+def _probes(texts: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
     last = F.greatest(F.size("words") - min(sizes), F.lit(0))
-    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
+    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
     return probe_keys(window_fingerprints(starts, sizes), radius)
 
 
 def _weighted_shingles(items: DataFrame) -> DataFrame:
     """Each item's distinct shingles, with their words as ``gram`` and their ``weight``."""
-    grams = items.select("item", "item_id", F.explode(_grams("words")).alias("gram")).distinct()
+    gram = F.explode(_grams("words")).alias("gram")
+    grams = items.select("item", "item_id", "length", gram).distinct()
     shingles = grams.withColumn("shingle", F.xxhash64("gram"))
     # Whole numbers add up alike in any order.
     weight = F.ceil(F.log1p(items.count() / F.count("*")) * _WEIGHT_UNITS).alias("weight")
@@ -243,32 +242,56 @@ def _telltales(weighted: DataFrame, threshold: float) -> DataFrame:
 
 
 def _hits(probes: DataFrame, index: DataFrame, telltales: DataFrame) -> DataFrame:
-    """The distinct stretches that near fingerprints lay an item over, and that may match it."""
+    """The distinct places that near fingerprints lay an item over, and that may match it.
+
+    Moved, added or dropped words shift the best stretch, so each place comes as a ``passage``,
+    from the document's word ``first`` on, that has the item's length to spare on either side.
+    """
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     start = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
     stretch = F.slice("words", start + 1, F.col("length"))
     near = probes.join(F.broadcast(index), "key").where(distance <= F.col("radius"))
-    laid = near.select("doc_id", "item", start.alias("start"), stretch.alias("stretch"))
-    # Every window has over 64 rows in the index, so these are smaller than the index itself.
+    # At most one short row for each item of the index.
     of_index = telltales.join(F.broadcast(index.select("item").distinct()), "item", "semi")
-    may_match = F.col("telltales").isNull() | F.arrays_overlap("stretch", "telltales")
-    hopeful = laid.join(F.broadcast(of_index), "item", "left").where(may_match)
-    return hopeful.select(*laid.columns).distinct()
+    may_match = F.col("telltales").isNull() | F.arrays_overlap(stretch, "telltales")
+    hopeful = near.join(F.broadcast(of_index), "item", "left").where(may_match)
+    first = F.greatest(start - F.col("length"), F.lit(0))
+    passage = F.slice("words", first + 1, 3 * F.col("length")).alias("passage")
+    return hopeful.select("doc_id", "item", first.alias("first"), passage).distinct()
 
 
 def _verified(hits: DataFrame, weighted: DataFrame, threshold: float) -> DataFrame:
-    """The best hit of each document and item, where it reaches the threshold."""
-    by_item = weighted.groupBy("item", "item_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
-        F.sum("weight").alias("total"),
-    )
+    """The earliest best stretch of each document and item, where it reaches the threshold.
 
-    present = F.map_from_entries(F.transform(_shingles("stretch"), lambda s: F.struct(s, F.lit(1))))
-    products = F.map_zip_with("weights", present, lambda _, w, p: F.coalesce(w * p, F.lit(0)))
-    shared = F.aggregate(F.map_values(products), F.lit(0).cast("long"), lambda a, b: a + b)
-    hit = F.struct((shared / F.col("total")).alias("similarity"), (-F.col("start")).alias("early"))
-    paired = lookup(hits, by_item, ["item"], "inner")
-    best = paired.groupBy("doc_id", "item_id").agg(F.max(hit).alias("best"))
-    return best.where(F.col("best.similarity") >= threshold).select(
+    As a stretch slides over a passage, a shingle adds its weight on entering and takes it away on
+    leaving. A repeated one enters only once its previous occurrence has left.
+    """
+    total = F.sum("weight").over(Window.partitionBy("item")).alias("total")
+    weights = weighted.select("item", "shingle", "item_id", "length", "weight", total)
+    last = F.greatest(F.size("passage") - _SHINGLE_WORDS, F.lit(0))
+    hits = hits.withColumn("hit", F.xxhash64("item", "first", "passage"))
+    shingles = hits.withColumn("offset", F.explode(F.sequence(F.lit(0), last))).select(
+        "doc_id",
+        "item",
+        "hit",
+        (F.col("first") + F.col("offset")).alias("place"),
+        F.xxhash64(F.slice("passage", F.col("offset") + 1, _SHINGLE_WORDS)).alias("shingle"),
+    )
+    shared = lookup(shingles, weights, ["item", "shingle"], "inner")
+
+    of_hit = Window.partitionBy("doc_id", "hit")
+    previous = F.lag("place").over(of_hit.orderBy("shingle", "place"))
+    is_repeat = F.lag("shingle").over(of_hit.orderBy("shingle", "place")) == F.col("shingle")
+    in_reach = F.col("place") + _SHINGLE_WORDS - F.col("length")
+    enters = F.greatest(in_reach, F.when(is_repeat, previous + 1).otherwise(0))
+    entering = F.struct(F.col("enters").alias("start"), F.col("weight").alias("change"))
+    leaving = F.struct((F.col("place") + 1).alias("start"), (-F.col("weight")).alias("change"))
+    changes = shared.withColumn("enters", enters).select("*", F.inline(F.array(entering, leaving)))
+    similarity = F.sum("change").over(of_hit.orderBy("start")) / F.col("total")
+    stretches = changes.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+
+    stretch = F.struct("similarity", (-F.col("start")).alias("early"))
+    best = stretches.groupBy("doc_id", "item_id").agg(F.max(stretch).alias("best"))
+    return best.select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.early")).alias("start")
     )

@@ -62,12 +62,12 @@ def shingles(text):
     return [tuple(parts[i : i + 5]) for i in range(len(parts) - 4)]
 
 
-def by_brute_force():
-    items = {item_id: shingles(text) for item_id, text in ITEMS if shingles(text)}
+def by_brute_force(rows=ROWS[:-1], items=ITEMS):
+    items = {item_id: shingles(text) for item_id, text in items if shingles(text)}
     frequency = Counter(shingle for item in items.values() for shingle in set(item))
     weight = {shingle: math.log1p(len(items) / n) for shingle, n in frequency.items()}
     found = {}
-    for doc_id, text in ROWS[:-1]:
+    for doc_id, text in rows:
         text = shingles(text)
         starts = [start for start, shingle in enumerate(text) if shingle in weight]
         for item_id, item in items.items():
@@ -92,6 +92,27 @@ def test_matches_equal_brute_force(spark, max_index_rows):
     assert len(flags) == len(ROWS) and {r.doc_id for r in flags if not r.contaminated} == clean
 
 
+def similarities(spark, rows, items):
+    matches = benchmark_matches(corpus(spark, rows), table(spark, items, ITEM_FIELDS))
+    return {(row.doc_id, row.item_id): row.similarity for row in matches.collect()}
+
+
+def test_copies_with_several_words_edited_equal_brute_force(spark):
+    items = [(n, prose(f"item {n}", n, "south")) for n in (29, 36, 44, 50, 59, 120)]
+    items.append((1, " ".join([prose("refrain", 12, "south")] * 3 + words(1, 30, "south"))))
+    # Deliberately corrupted copies, made up for the test.
+    copies = []
+    for _, text in items:
+        parts = text.split()
+        for at in range(len(parts) // 2 - 4, len(parts) // 2 + 4):
+            head, tail, other = parts[:at], parts[at:], words(at, 4, "east")
+            copies += [head + other + tail[4:], head + other + tail, head + tail[3:], tail + head]
+    rows = [around(doc_id, " ".join(copy)) for doc_id, copy in enumerate(copies)]
+    found, expected = similarities(spark, rows, items), by_brute_force(rows, items)
+    assert len(rows) > len(found) == len(expected) > len(rows) / 2
+    assert found == expected
+
+
 def test_telltale_words_cost_no_match_whichever_words_are_changed(spark, monkeypatch):
     items = [(n, prose(f"item {n}", n, "south")) for n in (29, 59, 200, 1000)]
     changed = [with_word_changed(n, place) for n in (29, 59) for place in range(n)]
