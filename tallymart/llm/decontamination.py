@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents by SimHash, in built-in expressions only.
 
-1. Every item is fingerprinted by the SimHash of its windows: long ones, whose size follows the
-   item's length, and short ones of a single shingle, of which every match has one intact.
+1. Every item is fingerprinted by the SimHash of its windows: long ones, which fit its shortest
+   matching part, and short ones of a single shingle, of which every match has one intact.
    Documents are fingerprinted by windows of the same sizes, at every word.
 2. Fingerprints are cut into blocks (multi-index hashing: Norouzi, Punjani and Fleet, 2012). Two
    that lie within the Hamming radius differ in at most one bit of some block, and the index lists
@@ -49,7 +49,7 @@ def benchmark_matches(
 
     Every stretch that reaches the ``threshold`` is found, however it was edited, because it holds
     an intact shingle. A place is also examined if a long window there lies within ``radius`` bits,
-    or a third of that for an item too short to reach the threshold with an inner word changed.
+    or a third of that for an item whose shortest matching part spares fewer than five words.
     An index of over ``max_index_rows`` rows is used in parts, each with its own scan.
 
     Null texts, items under five words and documents without an id match nothing. Repeated rows
@@ -59,15 +59,14 @@ def benchmark_matches(
         raise ValueError("need a threshold in (0, 1] and a radius from 0 to 31")
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", _words().alias("words"))
     with temporary_folder(documents.sparkSession) as scratch:
-        items = materialize(_items(benchmark, threshold, radius), scratch)
-        fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= F.col("least_part"))
-        items = items.withColumn("size", F.array_max(fitting))
+        items = materialize(_items(benchmark), scratch)
+        weighted = materialize(_weighted_shingles(items), scratch)
+        items = materialize(_with_windows(items, weighted, threshold, radius), scratch)
         sizes = sorted({_SHINGLE_WORDS, *items.agg(F.collect_set("size")).first()[0]})
 
         index = materialize(_index(items, sizes, radius), scratch)
         parts = max(math.ceil(index.count() / max_index_rows), 1)
         part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
-        weighted = materialize(_weighted_shingles(items), scratch)
         probes, telltales = _probes(texts, sizes, radius), _telltales(weighted, threshold)
         hits = [
             materialize(_hits(probes, index.where(part == each), telltales), scratch)
@@ -106,19 +105,41 @@ def _grams(words: str) -> Column:
     return F.transform(starts, lambda start: F.slice(words, start, _SHINGLE_WORDS))
 
 
-def _items(benchmark: DataFrame, threshold: float, radius: int) -> DataFrame:
-    """The usable items, each with the words of the ``least_part`` that reaches the threshold."""
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The distinct items that have a shingle."""
     items = with_column_once(benchmark.select("item_id", "text"), "words", _words())
-    shingles = F.size("words") - (_SHINGLE_WORDS - 1)
-    items = items.where(shingles > 0).select("item_id", "words").distinct()
-    needed = F.ceil(shingles * threshold - 1e-9)
-    return items.withColumns(
-        {
-            "item": F.xxhash64("item_id", "words"),
-            "length": F.size("words"),
-            "least_part": needed + (_SHINGLE_WORDS - 1),
-            "radius": F.when(shingles - _SHINGLE_WORDS >= needed, radius).otherwise(radius // 3),
-        }
+    items = items.where(F.size("words") >= _SHINGLE_WORDS).select("item_id", "words").distinct()
+    return items.withColumns({"item": F.xxhash64("item_id", "words"), "length": F.size("words")})
+
+
+def _with_windows(
+    items: DataFrame, weighted: DataFrame, threshold: float, radius: int
+) -> DataFrame:
+    """Add the ``size`` and ``radius`` of each item's long windows, which fit its ``least_part``.
+
+    That is the number of words in the shortest run of shingles whose weight reaches the threshold.
+    A shingle repeated within a run counts each time, which can only shorten the windows.
+    """
+    of_item = Window.partitionBy("item")
+    needed = F.ceil(F.sum("weight").over(of_item) * threshold - 1e-9).alias("needed")
+    grams = items.select("item", F.posexplode(_grams("words")).alias("place", "gram"))
+    placed = grams.join(weighted.select("item", "gram", "weight", needed), ["item", "gram"])
+    summed = placed.withColumn("level", F.sum("weight").over(of_item.orderBy("place")))
+
+    # A run ends at the first shingle whose running weight has reached the run's goal.
+    goal = F.greatest(F.col("level") - F.col("weight") + F.col("needed"), "level")
+    opening = F.struct(goal.alias("level"), F.lit(True).alias("opens"))
+    closing = F.struct("level", F.lit(False).alias("opens"))
+    marks = summed.select("item", "place", F.inline(F.array(opening, closing)))
+    downwards = of_item.orderBy(F.desc("level"))
+    end = F.min(F.when(~F.col("opens"), F.col("place"))).over(downwards)
+    runs = marks.withColumn("run", end - F.col("place") + _SHINGLE_WORDS).where("opens")
+    least = runs.groupBy("item").agg(F.min("run").alias("least_part"))
+
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= F.col("least_part"))
+    has_room = F.col("length") - F.col("least_part") >= _SHINGLE_WORDS
+    return items.join(least, "item").withColumns(
+        {"size": F.array_max(fitting), "radius": F.when(has_room, radius).otherwise(radius // 3)}
     )
 
 

@@ -113,6 +113,26 @@ def test_copies_with_several_words_edited_equal_brute_force(spark):
     assert found == expected
 
 
+def test_the_question_of_a_templated_item_is_found_alone(spark):
+    questions = [prose(f"question {i}", 32, "east") for i in range(1000)]
+    instruction = prose("instruction", 20, "south")
+    items = [(i, f"{instruction} {question}") for i, question in enumerate(questions)]
+    rows = [*(around(i, questions[i]) for i in range(40)), around(40, instruction)]
+    found = similarities(spark, rows, items)
+    assert len(found) == 40
+    assert found == by_brute_force(rows, items)
+
+
+def test_long_windows_fit_the_part_that_carries_the_weight(spark):
+    rows = [(i, f"{prose('instruction', 20, 'south')} {prose(i, 32, 'east')}") for i in range(200)]
+    rows += [(-n, prose(f"item {n}", n)) for n in (5, 23, 52)]
+    items = decontamination._items(table(spark, rows, ITEM_FIELDS))
+    sized = decontamination._with_windows(items, decontamination._weighted_shingles(items), 0.8, 9)
+    windows = {row.item_id: (row.least_part, row.size, row.radius) for row in sized.collect()}
+    assert [windows[-n] for n in (5, 23, 52)] == [(5, 5, 3), (20, 19, 3), (43, 39, 9)]
+    assert {windows[i][1:] for i in range(200)} == {(27, 9)}
+
+
 def test_telltale_words_cost_no_match_whichever_words_are_changed(spark, monkeypatch):
     items = [(n, prose(f"item {n}", n, "south")) for n in (29, 59, 200, 1000)]
     changed = [with_word_changed(n, place) for n in (29, 59) for place in range(n)]
