@@ -8,7 +8,6 @@ all chunks go through one hidden layer to a single probability.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,13 +70,12 @@ def fit_quality(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 6000,
-    max_chunks: int = 12,
     steps: int = 800,
 ) -> QualityModel:
     """Learn from the texts of ``documents`` and ``labels`` (``doc_id``, ``label`` 0 or 1).
 
     The network is trained for ``steps`` steps on a bounded sample: at most ``max_documents``
-    random labelled texts, each by at most ``max_chunks`` chunks spread evenly over its length.
+    random labelled texts, each read from end to end in the same chunks as when it is scored.
     Other labels, null among them, are ignored, and an id labelled both ways counts as 0. With no
     labelled text at all, every score is one half.
     """
@@ -88,7 +86,7 @@ def fit_quality(
     drawn = F.broadcast(usable.orderBy(draw).limit(max_documents))
     sample = map_batches(
         documents.select("doc_id", "text").join(drawn, "doc_id"),
-        partial(_training_chunks, max_chunks),
+        _training_chunks,
         "doc_id long, label int, chunks binary",
     )
     rows = sample.orderBy(draw, "chunks").take(max_documents)
@@ -101,12 +99,12 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return documents.select("doc_id", model.score("text").alias("score"))
 
 
-def covering_chunks(texts: pa.Array, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def covering_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Evenly spaced chunks from each text's first byte to its last, and their number per text."""
     data, offsets = flat_bytes(texts)
     lengths = np.diff(offsets)
     last_start = np.maximum(lengths - CHUNK_BYTES, 0)
-    counts = np.clip(1 - last_start // -(CHUNK_BYTES - FILTER_BYTES + 1), 1, most)
+    counts = 1 - last_start // -(CHUNK_BYTES - FILTER_BYTES + 1)
     text = np.repeat(np.arange(len(counts)), counts)
     place = ranges(np.zeros_like(counts), counts)
     starts = offsets[text] + place * last_start[text] // np.maximum(counts - 1, 1)[text]
@@ -116,9 +114,9 @@ def covering_chunks(texts: pa.Array, most: int | None = None) -> tuple[np.ndarra
     return chunks, counts
 
 
-def _training_chunks(most: int, batches: Batches) -> Iterator[Columns]:
+def _training_chunks(batches: Batches) -> Iterator[Columns]:
     for block in blocks(batches):
-        chunks, counts = covering_chunks(block["text"], most)
+        chunks, counts = covering_chunks(block["text"])
         by_text = cut_at(chunks.ravel(), offsets_of(counts) * CHUNK_BYTES)
         yield {"doc_id": block["doc_id"], "label": block["label"], "chunks": by_text}
 
@@ -167,8 +165,8 @@ def gradients(
     weights: Weights, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray
 ) -> Weights:
     """The gradient of the mean cross-entropy. Only the window at each peak has a part in it."""
-    responses = np.concatenate(list(_responses(weights, chunks)), axis=1)
-    peaks = responses.max(axis=0)
+    portions = [(each.max(axis=0), each.argmax(axis=0)) for each in _responses(weights, chunks)]
+    peaks, peak_starts = map(np.concatenate, zip(*portions))
     pooled = _pooled(peaks, counts)
     hidden, probability = _head(weights, pooled)
 
@@ -180,7 +178,7 @@ def gradients(
     ties = np.add.reduceat(is_greatest, offsets_of(counts)[:-1], dtype=np.int64)
     by_peak = (by_greatest / ties)[text] * is_greatest + (by_mean / counts[:, None])[text]
 
-    positions = (responses == peaks).argmax(axis=0)[:, :, None] + np.arange(FILTER_BYTES)
+    positions = peak_starts[:, :, None] + np.arange(FILTER_BYTES)
     peak_bytes = chunks[np.arange(len(chunks))[:, None, None], positions].astype(np.intp)
     taps = np.arange(_FILTERS * FILTER_BYTES).reshape(_FILTERS, FILTER_BYTES)
     cells = (peak_bytes * taps.size + taps).ravel()

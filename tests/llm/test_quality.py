@@ -36,6 +36,18 @@ def test_held_out_texts_are_told_apart_and_odd_ones_scored(spark):
     assert by_id[-1] == pytest.approx(by_id[-2])
 
 
+def test_junk_in_a_small_part_of_long_texts_is_learned(spark):
+    def long_text(doc_id):
+        """Every other text has one patch of junk, deliberately corrupted for the test."""
+        text = prose(doc_id, 1000)[:4000]
+        return text if doc_id % 2 else f"{text[:200]}{'#|' * 40}{text[280:]}"
+
+    documents = corpus(spark, [(i, long_text(i)) for i in range(140)])
+    labels = table(spark, [(i, i % 2) for i in range(100)], LABEL_FIELDS)
+    scores = dict(score_quality(documents, fit_quality(documents, labels, steps=120)).collect())
+    assert sum((scores[i] > 0.5) == i % 2 for i in range(100, 140)) == 40
+
+
 def test_without_labels_every_score_is_one_half(spark):
     documents = corpus(spark, [(1, "anything")])
     model = fit_quality(documents, table(spark, [], LABEL_FIELDS))
