@@ -5,7 +5,7 @@
    Documents are fingerprinted by windows of the same sizes, at every word.
 2. Fingerprints are cut into blocks (multi-index hashing: Norouzi, Punjani and Fleet, 2012). Two
    that lie within the Hamming radius differ in at most one bit of some block, and the index lists
-   each block with every such flip, so an equi-join finds them all.
+   each block with every such flip, so an equi-join finds them all, in one row for each block.
 3. A hit lays the whole item over the document. Frequent words bring unrelated windows close, so
    most hits are false; they go at once if the stretch has none of the item's *telltale* words.
 4. The exact weighted share of the item's shingles decides, in every stretch around the hit.
@@ -213,12 +213,16 @@ def _index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
     windows = window_fingerprints(items.withColumn("start", F.explode(offsets)), sizes)
     size = F.lit(list(sizes))[F.col("size_class")]
     windows = windows.where(F.col("start") + size <= F.col("length")).drop("words")
-    near = index_keys(windows.where(size == F.col("size")), radius)
+    own = windows.where(size == F.col("size"))
+    # Fewer differing bits than there are blocks leave one block as it is, so no flip is needed.
+    is_narrow = F.col("radius") < _block_layout(radius)[0]
+    near = index_keys(own.where(~is_narrow), radius).union(probe_keys(own.where(is_narrow), radius))
     # An intact shingle agrees in every block, so one of its keys is enough.
     short = probe_keys(windows.where(size == _SHINGLE_WORDS).withColumn("radius", F.lit(0)), radius)
     intact = short.groupBy(*windows.columns).agg(F.max("key").alias("key"))
     return near.unionByName(intact).select(
         "key",
+        "size_class",
         F.col("fingerprint").alias("item_fingerprint"),
         "item",
         "length",
@@ -262,20 +266,38 @@ def _telltales(weighted: DataFrame, threshold: float) -> DataFrame:
     return telltales.where(F.size("telltales") <= MOST_TELLTALES)
 
 
+def _buckets(index: DataFrame) -> DataFrame:
+    """One row per ``key``, with its distinct fingerprints as ``bucket`` and their widest radius."""
+    bucket = F.collect_set("item_fingerprint").alias("bucket")
+    return index.groupBy("key").agg(bucket, F.max("radius").alias("reach"))
+
+
+def _near(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Each probe with the item windows that share its key and have it within their radius.
+
+    Nearly all that share a key are too far. A probe therefore fetches one row of bare
+    fingerprints, and only for the near ones the windows that they stand for.
+    """
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    met = probes.join(F.broadcast(_buckets(index)), "key")
+    near = met.withColumn("item_fingerprint", F.explode("bucket")).where(distance <= F.col("reach"))
+    windows = F.broadcast(index.drop("key").distinct())
+    return near.join(windows, ["size_class", "item_fingerprint"]).where(distance <= F.col("radius"))
+
+
 def _hits(probes: DataFrame, index: DataFrame, telltales: DataFrame) -> DataFrame:
     """The distinct places that near fingerprints lay an item over, and that may match it.
 
     Moved, added or dropped words shift the best stretch, so each place comes as a ``passage``,
     from the document's word ``first`` on, that has the item's length to spare on either side.
     """
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     start = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-    stretch = F.slice("words", start + 1, F.col("length"))
-    near = probes.join(F.broadcast(index), "key").where(distance <= F.col("radius"))
-    # At most one short row for each item of the index.
-    of_index = telltales.join(F.broadcast(index.select("item").distinct()), "item", "semi")
-    may_match = F.col("telltales").isNull() | F.arrays_overlap(stretch, "telltales")
-    hopeful = near.join(F.broadcast(of_index), "item", "left").where(may_match)
+    near = _near(probes, index).withColumn("stretch", F.slice("words", start + 1, F.col("length")))
+    # A row per word, or one null, for each item: ``arrays_overlap`` would build a set per hit.
+    of_index = index.select("item").distinct().join(telltales, "item", "left")
+    rare = of_index.select(F.col("item").alias("owner"), F.explode_outer("telltales").alias("word"))
+    may_match = F.col("word").isNull() | F.array_contains("stretch", F.col("word"))
+    hopeful = near.join(F.broadcast(rare), (F.col("item") == F.col("owner")) & may_match, "semi")
     first = F.greatest(start - F.col("length"), F.lit(0))
     passage = F.slice("words", first + 1, 3 * F.col("length")).alias("passage")
     return hopeful.select("doc_id", "item", first.alias("first"), passage).distinct()

@@ -171,3 +171,42 @@ def test_fingerprints_within_the_radius_share_a_key(spark, radius):
 
     indexed, probed = index_keys(windows(originals), radius), probe_keys(windows(moved), radius)
     assert indexed.join(probed, ["pair", "key"]).select("pair").distinct().count() == 500
+
+
+def indexed_items(spark, rows):
+    items = decontamination._items(table(spark, rows, ITEM_FIELDS))
+    weighted = decontamination._weighted_shingles(items)
+    items = decontamination._with_windows(items, weighted, 0.8, 9).localCheckpoint()
+    sizes = sorted({5, *(row.size for row in items.collect())})
+    return decontamination._index(items, sizes, 9).localCheckpoint(), sizes
+
+
+def test_windows_with_a_narrow_radius_are_indexed_without_flips(spark):
+    index, _ = indexed_items(spark, [(23, prose("item 23", 23))])
+    keys = Counter((row.radius, row.offset) for row in index.collect())
+    assert {(radius, count) for (radius, _), count in keys.items()} == {(0, 1), (3, 5)}
+
+
+def test_one_row_per_key_finds_every_window_within_its_radius(spark):
+    index, sizes = indexed_items(spark, [(n, prose(f"item {n}", n, "south")) for n in (23, 29, 59)])
+    rows = index.collect()
+    assert decontamination._buckets(index).count() == len({row.key for row in rows}) < len(rows)
+
+    # Deliberately corrupted copies, made up for the test.
+    copies = [with_word_changed(n, place) for n in (23, 29, 59) for place in range(0, n, 4)]
+    documents = corpus(spark, [around(doc_id, text) for doc_id, text in enumerate(copies)])
+    texts = documents.select("doc_id", decontamination._words().alias("words"))
+    probes = decontamination._probes(texts, sizes, 9).drop("words")
+    windows = index.drop("key").distinct().collect()
+    expected = {
+        (probe.doc_id, probe.start, probe.size_class, window.item, window.offset): distance
+        for probe in probes.drop("key").distinct().collect()
+        for window in windows
+        if probe.size_class == window.size_class
+        for distance in [((probe.fingerprint ^ window.item_fingerprint) % 2**64).bit_count()]
+        if distance <= window.radius
+    }
+    near = decontamination._near(probes, index)
+    found = near.select("doc_id", "start", "size_class", "item", "offset").collect()
+    assert set(map(tuple, found)) == set(expected)
+    assert {0, 9} <= set(expected.values())
