@@ -1,6 +1,6 @@
 """Sales totals along the calendar and the star's dimensions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import money_sum, sum_or_zero, weight_sum
@@ -43,17 +43,29 @@ def star_sales_cube(staging: Staging | StagingExport) -> DataFrame:
 
 
 def calendar_rollup(log: DataFrame) -> DataFrame:
-    """Lines, totals and exact distinct invoices and customers by day, month, year and overall."""
-    invoices = (
-        with_invoice_numbers(log.where(F.isnotnull("order_date")))
-        .groupBy("order_date", "invoice_number", "crm")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("total_price").alias("amount"),
-            F.sum("total_weight").alias("weight"),
-        )
+    """Lines, totals and exact distinct invoices and customers by day, month, year and overall.
+
+    An invoice or a customer counts on its first day within each period. Such counts add up, so
+    the roll-up multiplies only a few rows per day, however many invoices there are.
+    """
+    lines = with_invoice_numbers(log.where(F.isnotnull("order_date")))
+    days = lines.groupBy("order_date").agg(
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("total_price").alias("amount"),
+        F.sum("total_weight").alias("weight"),
     )
+    for key in ("invoice_number", "crm"):
+        days = days.unionByName(_first_appearances(lines, key), allowMissingColumns=True)
+
+    def distinct_count(key: str) -> Column:
+        return (
+            F.when(F.grouping("day") == 0, sum_or_zero(f"{key}_day"))
+            .when(F.grouping("month") == 0, sum_or_zero(f"{key}_month"))
+            .when(F.grouping("year") == 0, sum_or_zero(f"{key}_year"))
+            .otherwise(sum_or_zero(f"{key}_all"))
+        )
+
     grain = (
         F.when(F.isnotnull("day"), "day")
         .when(F.isnotnull("month"), "month")
@@ -61,13 +73,13 @@ def calendar_rollup(log: DataFrame) -> DataFrame:
         .otherwise("all")
     )
     return (
-        with_null_row(invoices)
+        with_null_row(days)
         .withColumns(calendar_parts(F.col("order_date")))
         .rollup("year", "month", "day")
         .agg(
             sum_or_zero("lines").alias("line_count"),
-            F.count_distinct("invoice_number").alias("invoice_count"),
-            F.count_distinct("crm").alias("customer_count"),
+            distinct_count("invoice_number").alias("invoice_count"),
+            distinct_count("crm").alias("customer_count"),
             sum_or_zero("quantity").alias("total_quantity"),
             money_sum("amount").alias("total_amount"),
             weight_sum("weight").alias("total_weight"),
@@ -75,3 +87,26 @@ def calendar_rollup(log: DataFrame) -> DataFrame:
         .where((F.col("line_count") > 0) | (F.grouping("year") == 1))
         .select(grain.alias("grain"), "*")
     )
+
+
+def _first_appearances(lines: DataFrame, key: str) -> DataFrame:
+    """Per ``order_date``, the number of ``key`` values new to the day, month, year and log.
+
+    Repeats go first, so the window holds one row per day even for the busiest customer.
+    """
+    seen = lines.select(key, "order_date").distinct()
+    previous = F.lag("order_date").over(Window.partitionBy(key).orderBy("order_date"))
+
+    def new_since(start: Column) -> Column:
+        return F.count(F.when(F.isnull("previous") | (F.col("previous") < start), F.col(key)))
+
+    return (
+        seen.withColumn("previous", previous)
+        .groupBy("order_date")
+        .agg(
+            F.count(key).alias(f"{key}_day"),
+            new_since(F.trunc("order_date", "month")).alias(f"{key}_month"),
+            new_since(F.trunc("order_date", "year")).alias(f"{key}_year"),
+            F.count(F.when(F.isnull("previous"), F.col(key))).alias(f"{key}_all"),
+        )
+    )
