@@ -108,6 +108,10 @@ class BatchTable:
         """Whether this batch is part of the table already."""
         return self._state().holds(batch_id, series)
 
+    def has_folder(self, batch_id: int | None = None, series: str = STREAM) -> bool:
+        """Whether a batch, or else the initial rows, were written, if only by a stopped run."""
+        return self._segment("merged-1" if batch_id is None else f"{series}-{batch_id}").exists()
+
     def notes(self) -> dict:
         """What the writers have noted, which spares them a look at the rows."""
         return self._state().notes

@@ -1,12 +1,12 @@
 """The transaction log: an insert-only table with one row per invoice line."""
 
 import time
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from tallymart.operators.conform import conform
 from tallymart.operators.orders import greatest_invoice_number
 from tallymart.schemas import LINE, LOGGED_LINE, layout, types_of
 from tallymart.sources.batch_table import STREAM, BatchTable, Note
@@ -19,8 +19,8 @@ _STAMPED_LINE = layout(**types_of(LOGGED_LINE), logged_micros=LongType())
 class TransactionLog:
     """The 14 business columns of every line, with the position at which it was written.
 
-    The greatest position and invoice number are noted with each delivery, so adding the next
-    one reads no earlier line.
+    The greatest position and invoice number are noted while a delivery is written, so it is not
+    read back, and adding the next one reads no earlier line.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,7 +32,7 @@ class TransactionLog:
 
     def ensure(self, history: DataFrame | None = None) -> bool:
         """Create the log, starting from ``history``, unless it exists. True if it was created."""
-        if history is None:
+        if history is None or self.exists():
             return self._table.ensure()
         return self._table.ensure(*self._stamped(history))
 
@@ -43,7 +43,7 @@ class TransactionLog:
     def append(self, lines: DataFrame, batch_id: int, series: str = STREAM) -> None:
         """Add lines, repeats included, behind all earlier ones. A batch is added only once."""
         position = F.monotonically_increasing_id() + self.last_position() + 1
-        rows, note = self._stamped(lines.withColumn("line_seq", position))
+        rows, note = self._stamped(lines.withColumn("line_seq", position), batch_id, series)
         self._table.append(rows, batch_id, series, note)
 
     def last_position(self) -> int:
@@ -75,16 +75,24 @@ class TransactionLog:
         table = self._table
         return stream_files(table.spark, table.path, _STAMPED_LINE, recursiveFileLookup="true")
 
-    def _stamped(self, lines: DataFrame) -> tuple[DataFrame, Note]:
+    def _stamped(
+        self, lines: DataFrame, batch_id: int | None = None, series: str = STREAM
+    ) -> tuple[DataFrame, Note]:
         earlier = self._table.notes()
         stamp = max(time.time_ns() // 1000, earlier.get("last_stamp", 0))
-        return lines.withColumn("logged_micros", F.lit(stamp)), partial(_maxima, earlier)
-
-
-def _maxima(earlier: dict, written: DataFrame) -> dict:
-    found = written.agg(
-        F.max("line_seq").alias("last_position"),
-        greatest_invoice_number().alias("last_number"),
-        F.max("logged_micros").alias("last_stamp"),
-    ).first()
-    return {key: max(value or 0, earlier.get(key, 0)) for key, value in found.asDict().items()}
+        rows = lines.withColumn("logged_micros", F.lit(stamp))
+        greatest = [
+            F.max("line_seq").alias("last_position"),
+            greatest_invoice_number().alias("last_number"),
+            F.max("logged_micros").alias("last_stamp"),
+        ]
+        if self._table.has_folder(batch_id, series):
+            # The files of a stopped run are kept instead of these rows, so nothing is observed.
+            return rows, lambda kept: _maxima(earlier, kept.agg(*greatest).first().asDict())
+        written = Observation()
+        observed = conform(rows, _STAMPED_LINE).observe(written, *greatest)
+        return observed, lambda _: _maxima(earlier, written.get)
+
+
+def _maxima(earlier: dict, found: dict) -> dict:
+    return {key: max(value or 0, earlier.get(key, 0)) for key, value in found.items()}
