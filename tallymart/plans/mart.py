@@ -17,6 +17,7 @@ from tallymart.plans.backfill import backfill_star_schema
 from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.load import load_warehouse
 from tallymart.plans.repair import repair_rejects
+from tallymart.runtime.caching import cached_on_disk
 from tallymart.runtime.folders import Folder
 from tallymart.runtime.state import StateFile
 from tallymart.runtime.streams import StreamRun
@@ -166,7 +167,10 @@ class Mart:
         """
 
         def capture_delivery(orders: DataFrame, batch_id: int) -> None:
-            lines = capture_orders(orders, catalogs, self.log, batch_id, source and source.read())
+            issued_elsewhere = source and source.read()
+            # Numbering and each lookup need one column, but a stream's batch is always read whole.
+            with cached_on_disk(orders):
+                lines = capture_orders(orders, catalogs, self.log, batch_id, issued_elsewhere)
             if source:
                 source.insert(lines, f"{self.rejects_path('capture')}/delivery={batch_id}")
 

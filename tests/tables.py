@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymart.expected import expected_sql
@@ -80,6 +81,17 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def counted(rows, reads):
+    """The same rows; the accumulator ``reads`` grows whenever one of them is computed."""
+
+    @F.udf("boolean")
+    def count():
+        reads.add(1)
+        return True
+
+    return rows.where(count())
+
+
 def duck(data_dir):
     """An in-process DuckDB connection with a view of every table in the data folder."""
     connection = duckdb.connect()

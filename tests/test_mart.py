@@ -26,6 +26,7 @@ from tallymart.streaming.publish import PUBLISHED_CHANGE, publish_log
 from tests.tables import (
     assert_matches_sql,
     assert_rows,
+    counted,
     forget_last_commit,
     frame,
     line,
@@ -291,6 +292,23 @@ def test_an_order_split_over_files_gets_one_invoice(mart, catalogs, monkeypatch)
     assert_rows(mart.log.read().select("invoice_number"), [("INV00001",)] * 2)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_delivery_of_orders_is_read_once(spark, mart, catalogs, monkeypatch):
+    def counted_files(*source, **options):
+        return counted(files.stream_files(*source, **options), reads)
+
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("tallymart.plans.mart.stream_files", counted_files)
+    orders = [order(5), order(5), order(2) | {"crm": None}, order(9) | {"product_code": None}]
+    for delivery in ([], orders):
+        write_tables(mart.home, order_lines=delivery)
+        mart.capture(table_path(mart.home, "order_lines"), catalogs)
+    lines = mart.log.read().select("invoice_number", "customer_name", "total_price")
+    repeated = [("INV00002", "Alpha", 2100)] * 2
+    assert_rows(lines, [("INV00001", None, 2100), *repeated, ("INV00003", "Alpha", None)])
+    assert reads.value == len(orders)
+
+
 def test_a_repeated_merge_adds_nothing(spark, odd_dir, home):
     queries.merge_inventory_totals(spark, odd_dir, home)
     merged_again = queries.merge_inventory_totals(spark, odd_dir, home)
