@@ -1,16 +1,22 @@
 """The warehouse load: check all of staging, then refresh every warehouse table in full."""
 
+from contextlib import nullcontext
 from functools import partial
 
 from tallymart.operators.conform import valid_rows, violations
 from tallymart.operators.star import STAR, StarTable
+from tallymart.runtime.caching import cached_on_disk
 from tallymart.runtime.concurrency import run_together
 from tallymart.runtime.scratch import temporary_folder
+from tallymart.runtime.session import session_default
 from tallymart.sources.files import overwrite_files, packed
 from tallymart.sources.staging import Staging, StagingExport
 from tallymart.sources.stores import Switch
 from tallymart.sources.warehouse import Warehouse
 
+# Without it, Spark caches a part per shuffle task, and a small table would get as many files.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def load_warehouse(
     staging: Staging | StagingExport, warehouse: Warehouse, rejects_path: str
@@ -25,15 +31,14 @@ def load_warehouse(
     """
     spark = warehouse.store.spark
     warehouse.ensure()
-    with temporary_folder(spark) as scratch:
+    with temporary_folder(spark) as scratch, session_default(spark, _COALESCE_CACHED, "true"):
 
         def prepare(table: StarTable) -> Switch:
             rows, schema = table.for_warehouse(staging.read(table)), table.warehouse_schema
             name, withheld = table.warehouse_name, packed(violations(rows, schema))
-            writes = [
-                partial(warehouse.store.prepare, name, valid_rows(rows, schema), scratch),
-                partial(overwrite_files, withheld, f"{rejects_path}/{name}"),
-            ]
-            return run_together(spark, writes)[0]
+            # Both outputs share one merge. A plain scan is cheaper to repeat than to keep.
+            with cached_on_disk(rows) if staging.merges_on_read(table) else nullcontext():
+                overwrite_files(withheld, f"{rejects_path}/{name}")
+                return warehouse.store.prepare(name, valid_rows(rows, schema), scratch)
 
         run_together(spark, run_together(spark, [partial(prepare, table) for table in STAR]))

@@ -159,6 +159,10 @@ class BatchTable:
         if set(state.segment_bytes) - {f"merged-{state.merges}"}:
             self.replace(self.read())
 
+    def merges_on_read(self) -> bool:
+        """Whether ``read`` has to reduce the rows of several folders, instead of only scanning."""
+        return self.merge is not None and len(self._state().segment_bytes) > 1
+
     def stored_rows(self) -> DataFrame:
         """The rows as they lie in the files: up to one per key and folder."""
         return self._scan(self._state().segment_bytes)

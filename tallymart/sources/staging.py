@@ -50,6 +50,10 @@ class StagingExport:
             return entries_in_force(catalog.select("entry_no", *table.columns), "product_code")
         return read_table(self.spark, self.data_dir, EXPORT_NAMES[table]).select(*table.columns)
 
+    def merges_on_read(self, table: StarTable) -> bool:
+        """An export has no batches to merge."""
+        return False
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -91,6 +95,10 @@ class Staging:
         """One row per key of the table."""
         return self.stored(table).read().select(*table.columns)
 
+    def merges_on_read(self, table: StarTable) -> bool:
+        """Whether every read of the table merges its batches, which takes a shuffle."""
+        return isinstance(self.store, FolderStore) and self.stored(table).merges_on_read()
+
     def read_all(self) -> dict[str, DataFrame]:
         """Every table by its name."""
         return {table.name: self.read(table) for table in self.tables}

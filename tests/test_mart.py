@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallymart.operators import queries as steps
-from tallymart.operators.star import CUSTOMER, INVENTORY, INVOICES, STAGING_ROW, stack
+from tallymart.operators.star import CUSTOMER, INVENTORY, INVOICES, STAGING_ROW, STAR, stack
 from tallymart.plans import queries
 from tallymart.plans.capture import Catalogs, capture_orders
 from tallymart.plans.clean_log import distinct_lines
@@ -19,6 +19,7 @@ from tallymart.plans.load import load_warehouse
 from tallymart.plans.mart import Mart
 from tallymart.runtime.streams import ForeignStreamError, StreamRun
 from tallymart.sources import files, stores
+from tallymart.sources.batch_table import BatchTable
 from tallymart.sources.files import read_table, table_path
 from tallymart.sources.log import TransactionLog
 from tallymart.sources.staging import Staging, StagingExport
@@ -137,6 +138,40 @@ def test_a_withheld_row_is_loaded_once_a_later_line_completes_it(spark, mart):
     assert_rows(mart.warehouse.read(CUSTOMER), [("C1", 1.5e6, "Alpha", "North")])
 
 
+def stage_in_batches(mart, *batches):
+    for number, lines in enumerate(batches):
+        records = [record(100 * number + n, row) for n, row in enumerate(lines)]
+        write_tables(mart.home, topic_records=records)
+        mart.stage()
+
+
+def test_a_load_merges_the_batches_once_for_loaded_and_withheld_rows(spark, mart, monkeypatch):
+    unpriced = line(invoice_number="2", total_price=None)
+    first = [line(total_price=None), unpriced, line(crm=None)]
+    stage_in_batches(mart, first, [], [line(), line(), unpriced | {"customer_name": None}])
+    staged = sum(mart.staging.stored(table).stored_rows().count() for table in STAR)
+    reads, scan = spark.sparkContext.accumulator(0), BatchTable._scan
+    monkeypatch.setattr(BatchTable, "_scan", lambda *folders: counted(scan(*folders), reads))
+    mart.load()
+    assert reads.value == staged
+    assert_rows(mart.warehouse.read(INVOICES), [(1, "C1", DEC_11, 8400.0, None, None)])
+    assert mart.warehouse.read(CUSTOMER).isEmpty()
+    withheld = {
+        "invoice_dimension": [(2, "C1", DEC_11, None, None, None, "total_amount")],
+        "customer_dimension": [("C1", 1.5e6, None, "North", "customer_name")],
+        "product_dimension": [],
+    }
+    for name, rows in withheld.items():
+        assert_rows(spark.read.parquet(f"{mart.rejects_path('load')}/{name}"), rows)
+
+
+def test_a_small_merged_table_is_loaded_as_one_file(mart):
+    lines = [line(invoice_number=str(number)) for number in range(40)]
+    stage_in_batches(mart, lines, lines)
+    mart.load()
+    assert len(mart.warehouse.read(INVOICES).inputFiles()) == 1
+
+
 def test_a_failed_load_keeps_the_old_tables_and_a_refresh_completes_it(mart, monkeypatch):
     def fail_on_sales(rows, path):
         stopping = rows.where("raise_error('lost the warehouse') IS NULL")
