exchange_source_table: skip the comparison for an empty table

Symptom: A first insert shuffled every line on all 14 columns, only to subtract the rows of a table that had none.
Evidence: With 1,592,608 log lines, the subtraction shuffled 168 MB, and finding label ranges for it took another scan of the log.
Fix: The store is first asked whether the table has a row, a database with a single EXISTS query. Only a table with rows is compared against, so a retry still inserts nothing twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1051 -> 711 s, shuffle 1.76 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.30 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 436 -> 0 MB; at 6 GB of input CPU 4778 -> 2914 s, shuffle 10.66 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.54 -> 14.31 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 872 -> 0 MB; with hot keys, at 1 GB of input CPU 1006 -> 700 s, shuffle 1.71 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.28 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 436 -> 0 MB.

@@ -66,10 +66,12 @@ class SourceTable:
         overwrite_files(packed(checked.where("unfit_columns != ''")), rejects_path)
 
         stored = self.read()
-        fitting = checked.where("unfit_columns = ''").to(stored.schema.toNullable())
-        missing = fitting.exceptAll(_near(stored, fitting))
+        missing = checked.where("unfit_columns = ''").to(stored.schema.toNullable())
+        if not self.store.is_empty(self.name):
+            missing = missing.exceptAll(_near(stored, missing))
         missing = missing.withColumn("order_time", exact_time_text(F.col("order_time")))
-        # Fixed first, so that a repeated task does not compare against half-inserted rows.
+        # Fixed first, so that nothing is sent unless all lines can be read, and a repeated task
+        # does not compare against half-inserted rows.
         with temporary_folder(self.store.spark) as scratch:
             self.store.append(self.name, materialize(conform(missing, SOURCE_LINE), scratch))
 

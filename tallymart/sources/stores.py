@@ -62,6 +62,10 @@ class TableStore(ABC):
         """The whole table under the schema that it was created with."""
         return conform(self.read(name), schema)
 
+    def is_empty(self, name: str) -> bool:
+        """Whether the table has no row."""
+        return self.read(name).isEmpty()
+
     def prepare(self, name: str, rows: DataFrame, scratch: TemporaryFolder) -> Switch:
         """Check and write new content for a table, which shows it once the result is called.
 
@@ -273,3 +277,8 @@ class DatabaseStore(ConnectorStore):
         ]
         query = f"SELECT {', '.join(columns)} FROM {self._options(name)['dbtable']}"
         return conform(self._query(name, query), schema)
+
+    def is_empty(self, name: str) -> bool:
+        # The connector passes no limit on, so the database would send all rows.
+        query = f"SELECT 1 AS one WHERE EXISTS (SELECT 1 FROM {self._options(name)['dbtable']})"
+        return self._query(name, query).isEmpty()

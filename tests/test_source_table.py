@@ -1,11 +1,14 @@
 """The source database's table: its types, its rejects and retried inserts."""
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pytest
 
 from tallymart.operators.conform import no_rows
 from tallymart.operators.star import INVOICES
+from tallymart.runtime.scratch import materialize
+from tallymart.sources import source_table
 from tallymart.sources.source_table import SOURCE_LINE, SourceTable
 from tallymart.sources.stores import DatabaseStore, FolderStore
 from tests.tables import assert_rows, frame, line, logged
@@ -50,6 +53,34 @@ def test_a_retry_inserts_only_what_is_missing(spark, table, home, odd_labels):
     assert_rows(table.read().select("invoice_number"), zip(labels))
 
 
+def test_only_a_table_with_rows_is_compared_against(spark, table, home, monkeypatch, capsys):
+    def explained(rows, within):
+        rows.explain()
+        return materialize(rows, within)
+
+    monkeypatch.setattr(source_table, "materialize", explained)
+    for lines, shuffles in [([], False), ([line()], False), ([line()], True)]:
+        table.insert(frame(spark, "transaction_log", logged(lines)), f"{home}/rejects")
+        assert ("Exchange" in capsys.readouterr().out) == shuffles
+    assert table.read().count() == 1
+
+
+def test_nulls_and_repeats_are_stored_as_given_and_a_retry_adds_none(spark, table, home):
+    nulls = dict.fromkeys(line())
+    lines = [line(), line(), nulls, nulls, line(invoice_number="", crm=None)]
+    for _ in range(2):
+        table.insert(frame(spark, "transaction_log", logged(lines)), f"{home}/rejects")
+        assert Counter(map(tuple, table.read().collect())) == Counter(
+            tuple(each.values()) for each in lines
+        )
+
+
+def test_a_database_is_asked_only_whether_it_has_a_row(spark):
+    database = RecordingDatabase(spark, "jdbc", {"dbtable": "shop.{table}"})
+    assert database.is_empty("sales")
+    assert database.asked == ["SELECT 1 AS one WHERE EXISTS (SELECT 1 FROM shop.sales)"]
+
+
 def test_a_database_gets_its_own_types_and_required_columns(spark):
     database = RecordingDatabase(spark, "jdbc", {"dbtable": "shop.{table}"})
     database.create("sales", SOURCE_LINE)
